@@ -1,0 +1,126 @@
+"""File layout: fewer files, and files that lookups can skip."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.entities import Entity
+from rowtide.layers.silver import SilverTable
+from rowtide.plans.silver import is_live, winning_events
+from rowtide.storage.lake import Lake
+from rowtide.storage.tables import Table
+
+log = logging.getLogger(__name__)
+
+# Range bounds come from a sample. Aiming below the limit keeps ranges from spilling into a second,
+# tiny file.
+_RANGE_FILL = 0.9
+
+
+@dataclass(frozen=True)
+class Compaction:
+    rows: int
+    files_before: int
+    files_after: int
+
+
+def compact(table: Table, rows_per_file: int, keep_partitions: bool = True) -> Compaction:
+    """Rewrite a table's files as few large ones.
+
+    The table switches over only once the new files are found to hold all rows. Without partitions,
+    files are merged without a shuffle.
+    """
+    latest = table.latest()
+    row_count, files_before = _rows_and_files(table)
+    partition_by = latest.layout["partition_by"] if keep_partitions else []
+    rows = table.read()
+    table.replace(
+        rows if partition_by else rows.coalesce(max(1, ceil(row_count / rows_per_file))),
+        marks=latest.marks,
+        partition_by=partition_by,
+        rows_per_file=rows_per_file,
+        expected_rows=row_count,
+    )
+    _, files_after = _rows_and_files(table)
+    log.info("compacted %s from %d to %d files", table.folder.path, files_before, files_after)
+    return Compaction(row_count, files_before, files_after)
+
+
+def write_clustered(
+    rows: DataFrame,
+    target: Table,
+    columns: Sequence[str],
+    key: str,
+    rows_per_file: int,
+    marks: Mapping[str, Any] | None = None,
+) -> Table:
+    """Replace `target` by `rows`, sorted by `columns` across and within its files.
+
+    The unique `key` ends the sort order, so that even rows that agree in all `columns` can be
+    divided between tasks.
+    """
+    ranges = max(1, ceil(rows.count() / (rows_per_file * _RANGE_FILL)))
+    ordered = rows.repartitionByRange(ranges, *columns, key).sortWithinPartitions(*columns, key)
+    return target.replace(ordered, marks=marks, rows_per_file=rows_per_file)
+
+
+class ClusteredSilver:
+    """A copy of a silver table that stays clustered without being rewritten after each merge.
+
+    New orders come from customers all over the key range, so every file of a clustered table
+    overlaps each merge. The copy therefore has two tiers, each clustered in itself: the settled
+    files, and the recent ones with whatever changed since. A refresh clusters the new changes
+    together with the recent files they overlap and leaves the settled files alone, so a lookup
+    reads one range of each tier. The tiers become one when the recent tier outgrows the settled
+    one or silver itself is rewritten.
+    """
+
+    def __init__(self, lake: Lake, entity: Entity, columns: Sequence[str], rows_per_file: int):
+        self.entity = entity
+        self.columns = columns
+        self.rows_per_file = rows_per_file
+        self.silver = SilverTable(lake, entity)
+        self.settled = lake.table("silver", f"{entity.silver_name}_clustered")
+        self.recent = lake.table("silver", f"{entity.silver_name}_clustered_recent")
+
+    def read(self, file_column: str | None = None) -> DataFrame:
+        """The silver rows as of the last refresh."""
+        settled = self.settled.read(file_column=file_column)
+        if not self._has_recent_tier():
+            return settled
+        recent = self.recent.read(file_column=file_column)
+        unchanged = settled.join(recent, self.entity.key, "left_anti")
+        return unchanged.unionByName(recent.where(is_live("last_operation")))
+
+    def refresh(self) -> None:
+        """Catch up with silver."""
+        version = self.silver.version()
+        newest_tier = self.recent if self._has_recent_tier() else self.settled
+        if newest_tier.marks().get("silver") == version:
+            return
+        current = self.silver.current()
+        changes = self.silver.changes_since(self.settled.marks().get("silver"))
+        if changes is None or changes.count() > self.settled.read().count():
+            self._write(current, self.settled, {"silver": version})
+            return
+        changed = winning_events(changes, self.entity).withColumnRenamed("_cdc_op", "last_operation")
+        marks = {"silver": version, "settled": self.settled.latest().number}
+        self._write(changed.select(*current.columns), self.recent, marks)
+
+    def _has_recent_tier(self) -> bool:
+        """Whether there are recent files that belong to the present settled ones."""
+        belongs_to = self.recent.marks().get("settled")
+        return belongs_to is not None and belongs_to == self.settled.latest().number
+
+    def _write(self, rows: DataFrame, tier: Table, marks: Mapping[str, Any]) -> None:
+        write_clustered(rows, tier, self.columns, self.entity.key, self.rows_per_file, marks)
+
+
+def _rows_and_files(table: Table) -> tuple[int, int]:
+    rows, files = table.read(file_column="_file").agg(F.count("*"), F.count_distinct("_file")).first()
+    return rows, files
