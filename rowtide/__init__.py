@@ -1,6 +1,10 @@
 """Change-data pipelines and analytics on stock Apache Spark."""
 
+import logging
+
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.storage.lake import Lake
 
 __all__ = ["CUSTOMERS", "ORDERS", "Entity", "Lake"]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

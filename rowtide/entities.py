@@ -36,6 +36,10 @@ class Entity:
     partition_time: str | None = None
     keeps_delete_flag: bool = False
 
+    @property
+    def key_field(self) -> StructField:
+        return StructField(self.key, LongType())
+
     @property
     def values(self) -> list[str]:
         """The names of the non-key columns."""

@@ -11,7 +11,8 @@ DAY_MS = 24 * HOUR_MS
 
 # The parts of an ISO-8601 date-time in extended format.
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_TIME = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_MINUTE = r"[T ]\d{2}:\d{2}"
+_SECOND = r":\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
@@ -40,11 +41,17 @@ def parse_iso(text: Column) -> Column:
 
     The shape is checked first because a plain cast also reads a bare year or a time of day.
     """
-    zoned = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+
+    def has_shape(*parts: str) -> Column:
+        return text.rlike(rf"\A{''.join(parts)}\z")
+
+    # The cast takes a zone only after seconds, and without one it would use the session's.
+    with_seconds = F.overlay(text, F.lit(":00"), len("2024-01-31T09:05") + 1, 0)
+    complete = (
+        F.when(has_shape(_DATE, _MINUTE, _SECOND, _ZONE), text)
+        .when(has_shape(_DATE, _MINUTE, _SECOND), F.concat(text, F.lit("Z")))
+        .when(has_shape(_DATE, _MINUTE, _ZONE), with_seconds)
+        .when(has_shape(_DATE, _MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(has_shape(_DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
-    # The cast accepts a zone only after seconds.
-    with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp_ltz")
+    return complete.try_cast("timestamp_ltz")

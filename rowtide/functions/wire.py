@@ -20,16 +20,21 @@ from pyspark.sql.types import (
 from rowtide.functions.times import format_iso, parse_iso
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
-def json_fields(value: Column, names: Iterable[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless `value` is one JSON object.
+def json_fields(value: Column, fields: Iterable[StructField]) -> Column:
+    """The given top-level fields as a struct for `from_wire`; null unless it is one JSON object.
 
-    Variants keep the difference between `7` and `"7"`. Other fields are skipped unread, and a
-    repeated field has its last value.
+    Other fields are skipped unread, and a repeated field has its last value.
     """
-    return _json_object(value, StructType([StructField(name, VariantType()) for name in names]))
+
+    def unconverted(field: StructField) -> StructField:
+        # Unlike text, a variant keeps the difference between 7 and "7".
+        is_integer = isinstance(field.dataType, IntegralType)
+        return StructField(field.name, VariantType() if is_integer else StringType())
+
+    return _json_object(value, StructType([unconverted(field) for field in fields]))
 
 
 def json_entries(value: Column) -> Column:
@@ -60,15 +65,15 @@ def json_types(value: Column) -> Column:
     )
 
 
-def from_wire(field: Column, data_type: DataType) -> Column:
-    """A variant field as `data_type`; null if it is missing, unreadable or too large.
+def from_wire(fields: Column, field: StructField) -> Column:
+    """One of `json_fields` in its declared type; null if it is missing, unreadable or too large.
 
     Integers must be unquoted. Decimals may be text or numbers and are rounded half up.
     """
+    raw, data_type = fields[field.name], field.dataType
     if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast(data_type))
-    text = field.try_cast("string")
-    return parse_iso(text) if isinstance(data_type, TimestampType) else text.try_cast(data_type)
+        return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast(data_type))
+    return parse_iso(raw) if isinstance(data_type, TimestampType) else raw.try_cast(data_type)
 
 
 def to_wire(value: Column, data_type: DataType) -> Column:

@@ -10,14 +10,18 @@ from rowtide.entities import Entity
 from rowtide.plans.bronze import with_day_column
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
-from rowtide.streaming.bronze import ingest
+from rowtide.streaming.bronze import ingest, ingest_evolving
 from rowtide.streaming.runner import AfterBatch
 
 log = logging.getLogger(__name__)
 
 
 def run_ingestion(
-    lake: Lake, topics: Mapping[Entity, DataFrame], after_batch: AfterBatch | None = None
+    lake: Lake,
+    topics: Mapping[Entity, DataFrame],
+    *,
+    evolve: bool = False,
+    after_batch: AfterBatch | None = None,
 ) -> None:
     """Append each topic's new messages to its bronze table, one topic after the other.
 
@@ -25,10 +29,12 @@ def run_ingestion(
 
     Args:
         topics: A stream of messages for each entity, in the order of ingestion.
+        evolve: Add a column for each undeclared field instead of dropping it.
         after_batch: See `StreamJob.drain`.
     """
+    job = ingest_evolving if evolve else ingest
     for entity, messages in topics.items():
-        ingest(lake, entity, messages).drain(after_batch)
+        job(lake, entity, messages).drain(after_batch)
         log.info("bronze %s is up to date", entity.name)
 
 

@@ -3,19 +3,16 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.functions.numbers import MONEY_TOTAL, money_sum
 from rowtide.jobs.quality import run_checks
-from rowtide.layers.gold import (
-    DAILY_REVENUE,
-    FACT_ORDERS,
-    rebuild_daily_revenue,
-    rebuild_fact_orders,
-)
+from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS, rebuild_gold
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
 from rowtide.storage.lake import Lake
@@ -47,17 +44,16 @@ def run_transform(
         run_no: The number to file the run under; see `run_checks`.
     """
 
-    def merged(entity: Entity) -> SilverTable:
+    def merged(entity: Entity) -> DataFrame:
         if bronze is None:
-            return merge_stored_bronze(lake, entity)
-        return SilverTable(lake, entity).catch_up(bronze[entity], cursor_column)
+            return merge_stored_bronze(lake, entity).current()
+        return SilverTable(lake, entity).catch_up(bronze[entity], cursor_column).current()
 
-    orders, customers = (merged(entity).current() for entity in ENTITIES)
+    orders, customers = concurrently(lake.spark, [partial(merged, entity) for entity in ENTITIES])
     checks = run_checks(lake, run_no)
     publish = checks.passed or not gated
     if publish:
-        rebuild_fact_orders(lake, orders, customers, checks.run_no)
-        rebuild_daily_revenue(lake, orders, checks.run_no)
+        rebuild_gold(lake, orders, customers, checks.run_no)
     log.info("run %d %s gold", checks.run_no, "replaced" if publish else "held back")
     return TransformRun(checks.run_no, checks.passed, publish)
 
@@ -92,7 +88,7 @@ def published_gold(lake: Lake) -> DataFrame:
     All four are null while nothing is published.
     """
     fact, daily = lake.table("gold", FACT_ORDERS), lake.table("gold", DAILY_REVENUE)
-    if not daily.exists():
+    if not (fact.exists() and daily.exists()):
         schema = f"gold_run int, fact_rows bigint, day_rows bigint, total_revenue {MONEY_TOTAL}"
         return lake.spark.createDataFrame([(None, None, None, None)], schema)
     days = daily.read().agg(

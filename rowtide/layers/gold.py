@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ORDERS
 from rowtide.functions.numbers import money_mean, money_sum
 from rowtide.functions.times import utc_day
@@ -19,6 +20,7 @@ from rowtide.plans.gold import daily_revenue, fact_orders
 from rowtide.plans.silver import is_live, live_values, silver_view, winning_events
 from rowtide.storage.keyed import PREVIOUS, REMOVED
 from rowtide.storage.lake import Lake
+from rowtide.storage.scratch import cached
 from rowtide.storage.tables import Table
 
 FACT_ORDERS, DAILY_REVENUE = "fact_orders", "agg_daily_revenue"
@@ -37,6 +39,17 @@ def rebuild_daily_revenue(lake: Lake, orders: DataFrame, run_no: int | None = No
     return table.replace(daily_revenue(orders), marks={"run_no": run_no})
 
 
+def rebuild_gold(
+    lake: Lake, orders: DataFrame, customers: DataFrame, run_no: int | None = None
+) -> None:
+    """Replace both gold tables. Each notes the `run_no` that wrote it in its marks."""
+    rebuilds = [
+        lambda: rebuild_fact_orders(lake, orders, customers, run_no),
+        lambda: rebuild_daily_revenue(lake, orders, run_no),
+    ]
+    concurrently(lake.spark, rebuilds)
+
+
 class MaintainedRevenue:
     """Daily revenue that is corrected by each change instead of being summed up again.
 
@@ -117,10 +130,10 @@ class MaintainedFact:
         changed = winning_events(order_changes, ORDERS)
         others = self.orders.current().join(changed, ORDERS.key, "left_anti")
         renamed = lookup_join(others, _renamed(customer_changes), [CUSTOMERS.key], "left_semi")
-        rows = self._rows_for(silver_view(changed, ORDERS).unionByName(renamed), run_no)
         deleted = changed.where(~is_live()).select(ORDERS.key, F.lit(True).alias(REMOVED))
-        differing = rows.where(F.col(LAST_CHANGED) == run_no)
-        self.table.upsert(union_all([differing, deleted]), marks=versions)
+        with cached(silver_view(changed, ORDERS).unionByName(renamed)) as affected:
+            differing = self._rows_for(affected, run_no).where(F.col(LAST_CHANGED) == run_no)
+            self.table.upsert(union_all([differing, deleted]), marks=versions)
 
     def _rows_for(self, orders: DataFrame, run_no: int) -> DataFrame:
         rows, stored = fact_orders(orders, self.customers.current()), None

@@ -1,5 +1,6 @@
 """The stored silver tables and their merges."""
 
+from datetime import datetime
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from rowtide.entities import Entity
 from rowtide.plans.silver import (
     current_rows,
     event_order,
+    is_live,
     silver_view,
     waiting_rows,
     winning_events,
@@ -90,6 +92,14 @@ class SilverTable:
         self.state.upsert(newer.drop("_stored_order"), marks=marks)
         return self
 
+    def forget_deletes(self, ingested_before: datetime) -> Self:
+        """Drop the old deletes that the table remembers, which would otherwise pile up forever.
+
+        Choose a time so far back that no event older than those deletes can still arrive.
+        """
+        self.state.fold(keep=is_live() | (F.col("_ingested_at") >= ingested_before))
+        return self
+
     def _winners(self, events: DataFrame) -> DataFrame:
         partition = F.col("_partition") if "_partition" in events.columns else F.lit(None)
         return winning_events(events, self.entity).select(

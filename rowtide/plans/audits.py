@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, UPDATE, Entity
 from rowtide.functions.times import HOUR_MS
 from rowtide.functions.wire import from_wire, json_fields, json_types, to_wire
 from rowtide.operators.timelines import Timeline
-from rowtide.plans.bronze import declared_fields
+from rowtide.plans.bronze import OPERATION_FIELD, declared_fields, decode_messages
 from rowtide.plans.capture import row_changes, row_image, source_values
 
 # How many consecutive offsets, log positions or batch numbers of a hot key share a task.
@@ -92,7 +91,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def unpaired_tombstones(messages: DataFrame) -> DataFrame:
     """Deletes that no tombstone follows, and tombstones that follow no delete."""
-    operation = from_wire(json_fields(F.col("msg_value"), ["__op"])["__op"], StringType())
+    operation = from_wire(json_fields(F.col("msg_value"), [OPERATION_FIELD]), OPERATION_FIELD)
     kinds = messages.where(F.col("msg_key").isNotNull()).select(
         "msg_partition",
         "msg_key",
@@ -113,6 +112,24 @@ def unpaired_tombstones(messages: DataFrame) -> DataFrame:
     return flagged.dropna(subset="problem")
 
 
+def misplaced_keys(messages: DataFrame, entity: Entity) -> DataFrame:
+    """The records whose messages lack their key, carry another, or lie in several partitions.
+
+    A topic keeps a record's changes in order only while its key sends them all to one partition,
+    and silver relies on that order for events of the same millisecond.
+    """
+    key = F.col(entity.key)
+    sent_under = from_wire(json_fields(F.col("msg_key"), [entity.key_field]), entity.key_field)
+    events = decode_messages(messages, entity, keep=["msg_key"])
+    records = events.groupBy(key.alias("record_id")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.col("msg_key").isNull()).alias("without_key"),
+        F.count_if(F.col("msg_key").isNotNull() & ~sent_under.eqNullSafe(key)).alias("wrong_key"),
+        (F.min("_partition") != F.max("_partition")).alias("several_partitions"),
+    )
+    return records.where("without_key > 0 OR wrong_key > 0 OR several_partitions")
+
+
 def field_inventory(messages: DataFrame, entity: Entity) -> DataFrame:
     """Every top-level field and JSON type in a topic, and whether ingestion declares the field."""
     fields = messages.select("msg_time", F.inline(json_types(F.col("msg_value"))))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructField
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, SNAPSHOT_READ, UPDATE, Entity
 from rowtide.functions.times import utc_day
@@ -14,10 +14,14 @@ from rowtide.operators.latest import top_distinct
 
 TOMBSTONE = "tombstone"
 
+OPERATION_FIELD = StructField("__op", StringType())
+_TIME_FIELD = StructField("__ts_ms", LongType())
+_DELETED_FIELD = StructField("__deleted", StringType())
+
 
 def declared_fields(entity: Entity) -> list[str]:
     """The message fields that ingestion knows about. It drops all others."""
-    return [*_stored_fields(entity), "__db", "__table"]
+    return [*(field.name for field in _stored_fields(entity)), "__db", "__table"]
 
 
 def decode_messages(messages: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,15 +34,14 @@ def decode_messages(messages: DataFrame, entity: Entity, keep: Sequence[str] = (
         keep: Columns of `messages` to pass through.
     """
     fields = F.col("_fields")
-    delete_flag = (from_wire(fields["__deleted"], StringType()) == "true").alias("_cdc_deleted")
+    delete_flag = (from_wire(fields, _DELETED_FIELD) == "true").alias("_cdc_deleted")
     typed = _with_fields(messages, _stored_fields(entity)).select(
         F.col("msg_partition").alias("_partition"),
         F.col("msg_offset").alias("_seq"),
-        from_wire(fields[entity.key], LongType()).alias(entity.key),
-        *(from_wire(fields[each.name], each.dataType).alias(each.name) for each in entity.fields),
+        *(from_wire(fields, each).alias(each.name) for each in (entity.key_field, *entity.fields)),
         *([delete_flag] if entity.keeps_delete_flag else []),
-        from_wire(fields["__op"], StringType()).alias("_cdc_op"),
-        from_wire(fields["__ts_ms"], LongType()).alias("_cdc_ts_ms"),
+        from_wire(fields, OPERATION_FIELD).alias("_cdc_op"),
+        from_wire(fields, _TIME_FIELD).alias("_cdc_ts_ms"),
         *keep,
     )
     return typed.where(F.col(entity.key).isNotNull())
@@ -61,9 +64,9 @@ def with_reject_reason(messages: DataFrame, entity: Entity) -> DataFrame:
         F.when(F.col("msg_value").isNull(), TOMBSTONE)
         .when(F.col("_fields").isNull(), "not_json_object")
         .when(key.isNull() | F.is_variant_null(key), "missing_key")
-        .when(from_wire(key, LongType()).isNull(), "bad_key")
+        .when(from_wire(F.col("_fields"), entity.key_field).isNull(), "bad_key")
     )
-    return _with_fields(messages, [entity.key]).withColumn("reason", reason).drop("_fields")
+    return _with_fields(messages, [entity.key_field]).withColumn("reason", reason).drop("_fields")
 
 
 def rejected_messages(messages: DataFrame, entity: Entity) -> DataFrame:
@@ -105,13 +108,13 @@ def most_recent(bronze: DataFrame, entity: Entity, k: int = 1) -> DataFrame:
     return top_distinct(bronze, ["_ingested_at", "_seq", entity.key], k)
 
 
-def _stored_fields(entity: Entity) -> list[str]:
-    delete_flag = ["__deleted"] if entity.keeps_delete_flag else []
-    return [entity.key, *entity.values, *delete_flag, "__op", "__ts_ms"]
+def _stored_fields(entity: Entity) -> list[StructField]:
+    delete_flag = [_DELETED_FIELD] if entity.keeps_delete_flag else []
+    return [entity.key_field, *entity.fields, *delete_flag, OPERATION_FIELD, _TIME_FIELD]
 
 
-def _with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_fields(messages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     # Spark doesn't push filters through a generator. Behind a plain projection, every filter on a
     # field would get its own copy of the parser.
-    parsed = F.explode(F.array(json_fields(F.col("msg_value"), names)))
+    parsed = F.explode(F.array(json_fields(F.col("msg_value"), fields)))
     return messages.withColumn("_fields", parsed)

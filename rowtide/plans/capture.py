@@ -53,10 +53,18 @@ def snapshot_diff(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
 
 def row_changes(envelopes: DataFrame, entity: Entity) -> DataFrame:
     """The envelopes that change a row of the entity's table. Truncates name no row."""
-    return envelopes.where(
-        (F.col("db_name") == entity.database)
-        & (F.col("src_table") == entity.name)
-        & F.col("op").isin(*ROW_OPERATIONS)
+    return envelopes.where(_is_about(entity) & F.col("op").isin(*ROW_OPERATIONS))
+
+
+def routing_report(
+    binlog: DataFrame, entities: Sequence[Entity], prefix: str = TOPIC_PREFIX
+) -> DataFrame:
+    """Per table and operation: the topic, if any, and how many changes are published or skipped."""
+    topic = F.coalesce(*(F.when(_is_about(each), each.topic(prefix)) for each in entities))
+    key = F.coalesce(*(F.when(_is_about(each), row_image()[each.key]) for each in entities))
+    is_published = F.col("op").isin(*ROW_OPERATIONS) & key.isNotNull()
+    return binlog.groupBy("db_name", "src_table", "op", topic.alias("topic")).agg(
+        F.count_if(is_published).alias("published"), F.count_if(~is_published).alias("skipped")
     )
 
 
@@ -83,6 +91,24 @@ def unwrap(envelopes: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> Da
     return flat.where(F.col(entity.key).isNotNull())
 
 
+def snapshot_events(rows: DataFrame, entity: Entity, ts_ms: int, op: Column | None = None) -> DataFrame:
+    """Source rows as bronze events at `ts_ms`, for loading them without the detour of a topic.
+
+    Any streamed event of the same millisecond counts as newer.
+
+    Args:
+        op: The operation of each row; by default a snapshot read.
+    """
+    return rows.select(
+        entity.key,
+        *entity.values,
+        (F.lit(SNAPSHOT_READ) if op is None else op).alias("_cdc_op"),
+        F.lit(ts_ms).cast("bigint").alias("_cdc_ts_ms"),
+        F.current_timestamp().alias("_ingested_at"),
+        F.lit(-1).cast("bigint").alias("_seq"),
+    )
+
+
 def with_json(flat: DataFrame, entity: Entity) -> DataFrame:
     """Add `key_json` and `value_json` to unwrapped changes. Nulls are written, not left out."""
 
@@ -135,3 +161,7 @@ def restore(dump: DataFrame, binlog: DataFrame, entity: Entity, until_ms: int) -
     last = latest_per_key(changes, [entity.key], ["log_pos"])
     untouched = dump.join(last, entity.key, "left_anti").select(*columns)
     return untouched.unionByName(last.where(F.col("__op") != DELETE).select(*columns))
+
+
+def _is_about(entity: Entity) -> Column:
+    return (F.col("db_name") == entity.database) & (F.col("src_table") == entity.name)

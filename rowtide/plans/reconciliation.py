@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.entities import ORDERS, Entity
+from rowtide.entities import DELETE, ORDERS, SNAPSHOT_READ, Entity
 from rowtide.functions.numbers import floor_to
 from rowtide.operators.combine import (
     by_presence,
@@ -16,6 +16,7 @@ from rowtide.operators.combine import (
     pair_by_key,
     union_all,
 )
+from rowtide.plans.capture import snapshot_events
 from rowtide.storage.scratch import materialize
 
 RANGE_WIDTHS = (2**24, 2**16, 2**8, 2**4)
@@ -86,6 +87,17 @@ def disagreeing_ranges(
     return union_all(levels)
 
 
+def repair_events(silver: DataFrame, source: DataFrame, entity: Entity, read_at_ms: int) -> DataFrame:
+    """The events that bring silver in line with the source as it was read at `read_at_ms`.
+
+    They carry that time, so merging them overrides every earlier event and no later one.
+    """
+    wrong = only_changed(pair_by_key(silver, source, [entity.key], entity.values))
+    operation = F.when(F.col("after").isNull(), DELETE).otherwise(SNAPSHOT_READ)
+    rows = wrong.withColumn("row", F.coalesce("after", "before")).select("*", "row.*")
+    return snapshot_events(rows, entity, read_at_ms, operation)
+
+
 def merge_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     """The orders on which a stored silver table differs from the true current state."""
     return only_changed(pair_by_key(stored, true, [ORDERS.key], ORDERS.values)).select(

@@ -6,7 +6,7 @@ from rowtide.entities import ENTITIES, ORDERS
 from rowtide.operators.combine import labelled_union, union_all
 from rowtide.plans import audits
 from rowtide.queries.capture import ROW_CHANGES
-from rowtide.queries.shared import MESSAGES, TOPICS, iso_sql, read_each
+from rowtide.queries.shared import MESSAGES, TOPICS, integer_sql, iso_sql, object_sql, read_each
 from rowtide.sources.datasets import read_table
 
 
@@ -83,6 +83,23 @@ UNPAIRED_TOMBSTONES_SQL = f"""
     QUALIFY problem IS NOT NULL"""
 
 
+def topic_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records whose changes a topic may have reordered, because of a missing or wrong key."""
+    topics = read_each(spark, sf_dir, TOPICS)
+    found = {entity.name: audits.misplaced_keys(topic, entity) for entity, topic in topics.items()}
+    return labelled_union("table_name", found)
+
+
+MISPLACED_KEYS_SQL = f"""
+    SELECT table_name, record_id, count(*) AS message_count,
+        count(*) - count(msg_key) AS without_key,
+        count(msg_key) FILTER ({integer_sql("key_field", "key_doc")} IS DISTINCT FROM record_id)
+            AS wrong_key,
+        count(DISTINCT msg_partition) > 1 AS several_partitions
+    FROM (SELECT *, {object_sql("msg_key")} AS key_doc FROM {MESSAGES} WHERE record_id IS NOT NULL)
+    GROUP BY 1, 2 HAVING without_key > 0 OR wrong_key > 0 OR several_partitions"""
+
+
 def message_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types that the topics really carry, declared or not."""
     topics = read_each(spark, sf_dir, TOPICS)

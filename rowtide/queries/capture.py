@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.entities import ORDERS
+from rowtide.entities import ENTITIES, ORDERS
 from rowtide.jobs.capture import publish_changes, store_snapshot
+from rowtide.jobs.ingestion import run_ingestion
+from rowtide.jobs.transform import merge_stored_bronze
+from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import prefixed, union_all
 from rowtide.plans import capture
-from rowtide.queries.shared import SOURCES, iso_sql, read_each
+from rowtide.queries.shared import SOURCES, current_sql, iso_sql, read_each
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 
-SNAPSHOT_MS = 1_707_350_400_000  # 2024-02-08 00:00 UTC
+DUMP_MS = 1_707_091_200_000  # 2024-02-05 00:00 UTC
 RESTORE_POINT_MS = 1_707_220_800_000  # 2024-02-06 12:00 UTC
+SNAPSHOT_MS = 1_707_350_400_000  # 2024-02-08 00:00 UTC
 
 _KEY_FIELDS = "order_id bigint, customer_id bigint"
 _VALUE_FIELDS = (
@@ -27,6 +31,19 @@ ROW_CHANGES = """(
         AND op IN ('c', 'u', 'd', 'r'))"""
 
 
+def cdc_table_route(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the binlog's changes go: published to a topic, or skipped, per table and operation."""
+    return capture.routing_report(read_table(spark, sf_dir, "binlog_changes"), ENTITIES)
+
+
+ROUTING_SQL = f"""
+    SELECT b.db_name, b.src_table, b.op,
+        if(b.db_name = 'source_db' AND b.src_table IN ('orders', 'customers'),
+            'cdc.source_db.' || b.src_table, NULL) AS topic,
+        count(record_id) AS published, count(*) - published AS skipped
+    FROM binlog_changes b LEFT JOIN {ROW_CHANGES} r USING (log_pos) GROUP BY 1, 2, 3"""
+
+
 def cdc_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the binlog to one folder per topic, and list the written messages' fields."""
     root = (Lake.scratch(spark).root / "topics").path
@@ -61,6 +78,27 @@ PUBLISHED_MESSAGES_SQL = f"""
     SELECT log_pos, true AS is_tombstone, topic, record_id FROM routed WHERE op = 'd'"""
 
 
+def cdc_replica_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver orders that start from the dump and follow the binlog through topic and bronze."""
+    lake = Lake.scratch(spark)
+    dump, binlog = (read_table(spark, sf_dir, name) for name in ("backup_orders", "binlog_changes"))
+    SilverTable(lake, ORDERS).rebuild(capture.snapshot_events(dump, ORDERS, DUMP_MS))
+    topics = publish_changes(binlog, (lake.root / "topics").path, [ORDERS])
+    run_ingestion(lake, {ORDERS: topics[ORDERS].stream()})
+    return merge_stored_bronze(lake, ORDERS).current().drop("_ingested_at")
+
+
+_DUMP_AND_BINLOG = f"""(
+    SELECT *, 'r' AS _cdc_op, {DUMP_MS} AS _cdc_ts_ms, -1 AS _seq FROM backup_orders
+    UNION ALL BY NAME
+    SELECT image.* REPLACE (to_timestamp(floor(epoch(image.order_date))) AS order_date),
+        op AS _cdc_op, ts_ms AS _cdc_ts_ms, log_pos AS _seq
+    FROM {ROW_CHANGES} WHERE src_table = 'orders' AND record_id IS NOT NULL)"""
+REPLICA_SQL = f"""
+    SELECT order_id, customer_id, amount, order_date, last_operation, _cdc_ts_ms
+    FROM {current_sql(_DUMP_AND_BINLOG, "order_id")}"""
+
+
 def cdc_snapshot_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every source order and customer as a snapshot-read envelope, and list their images."""
     sources = read_each(spark, sf_dir, SOURCES)

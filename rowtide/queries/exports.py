@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.entities import ENTITIES, ORDERS
 from rowtide.jobs.exports import GOLD_EXPORTS, export, run_exports
-from rowtide.layers.gold import rebuild_daily_revenue, rebuild_fact_orders
+from rowtide.layers.gold import rebuild_daily_revenue, rebuild_fact_orders, rebuild_gold
 from rowtide.plans.gold import daily_revenue, in_bi_types
 from rowtide.queries.gold import DAILY_REVENUE_SQL, FACT_ORDERS_SQL
 from rowtide.queries.shared import MEAN_AMOUNT, current
@@ -36,9 +36,7 @@ CUSTOMER_DETAIL_SQL = f"""
 def bi_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of an export run in which the second of three queries names an absent table."""
     lake = Lake.scratch(spark)
-    orders, customers = (current(spark, sf_dir, entity) for entity in ENTITIES)
-    rebuild_fact_orders(lake, orders, customers)
-    rebuild_daily_revenue(lake, orders)
+    rebuild_gold(lake, *(current(spark, sf_dir, entity) for entity in ENTITIES))
     queries = {
         "daily_revenue_summary": GOLD_EXPORTS["daily_revenue_summary"],
         "missing_table": lambda source: source.table("gold", "missing_table").read(),

@@ -1,8 +1,11 @@
 """The gold tables, the jobs that publish them, and dashboards on top."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS
 from rowtide.jobs.transform import published_gold, run_transform, table_totals
 from rowtide.layers.gold import (
@@ -11,7 +14,6 @@ from rowtide.layers.gold import (
     rebuild_daily_revenue,
     rebuild_fact_orders,
 )
-from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
 from rowtide.plans.bronze import as_of_time, as_of_version
 from rowtide.plans.dashboards import cohort_revenue, revenue_trend
@@ -25,6 +27,7 @@ from rowtide.queries.shared import (
     WEEK_2,
     WEEK_4,
     as_seen_by_three_runs,
+    both_stored_silver,
     current,
     current_sql,
     daily_revenue_sql,
@@ -65,8 +68,7 @@ _SILVER_OF_THREE_RUNS = [
 def fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the fact table: every current order with its customer's current name."""
     lake = Lake.scratch(spark)
-    orders, customers = (stored_silver(lake, sf_dir, entity) for entity in ENTITIES)
-    return rebuild_fact_orders(lake, orders, customers).read()
+    return rebuild_fact_orders(lake, *both_stored_silver(lake, sf_dir)).read()
 
 
 FACT_ORDERS_SQL = fact_sql(CURRENT_ORDERS, CURRENT_CUSTOMERS)
@@ -112,8 +114,11 @@ def fact_orders_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     fact = MaintainedFact(Lake.scratch(spark))
     runs = zip(*map(as_seen_by_three_runs, read_each(spark, sf_dir, LOGS).values()))
     for run_no, (order_log, customer_log) in enumerate(runs, start=1):
-        fact.orders.catch_up(order_log, cursor_column="_ingested_at")
-        fact.customers.catch_up(customer_log, cursor_column="_ingested_at")
+        merges = [
+            partial(fact.orders.catch_up, order_log, cursor_column="_ingested_at"),
+            partial(fact.customers.catch_up, customer_log, cursor_column="_ingested_at"),
+        ]
+        concurrently(spark, merges)
         fact.refresh(run_no)
     return fact.read()
 

@@ -11,11 +11,11 @@ from rowtide.queries.shared import (
     LOGS,
     MID_MONTH,
     WEEK_4,
-    current,
     current_sql,
     daily_revenue_sql,
     instant_sql,
     read_each,
+    stored_silver,
 )
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -96,8 +96,8 @@ CUSTOMER_VERSIONS_SQL = _version_history_sql(CUSTOMERS)
 
 def fact_orders_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each current order with the name that its customer had when it was placed."""
-    customer_log = read_table(spark, sf_dir, "customer_log")
-    return history.names_at_order_time(current(spark, sf_dir, ORDERS), customer_log)
+    orders = stored_silver(Lake.scratch(spark), sf_dir, ORDERS)
+    return history.names_at_order_time(orders, read_table(spark, sf_dir, "customer_log"))
 
 
 NAMES_AT_ORDER_TIME_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.entities import ENTITIES
+from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS
 from rowtide.jobs.quality import quarantine_orders
 from rowtide.operators.checks import Tables, Unique, check_report
 from rowtide.operators.combine import labelled_union
@@ -12,9 +12,9 @@ from rowtide.queries.shared import (
     CURRENT_CUSTOMERS,
     CURRENT_ORDERS,
     LOGS,
+    both_stored_silver,
     current,
     read_each,
-    stored_silver,
 )
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -93,8 +93,8 @@ STRAY_OPERATIONS_SQL = f"""
 
 def dq_suite_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failures of each of the eleven silver checks."""
-    lake = Lake.scratch(spark)
-    silver = {entity.silver_name: stored_silver(lake, sf_dir, entity) for entity in ENTITIES}
+    orders, customers = both_stored_silver(Lake.scratch(spark), sf_dir)
+    silver = {ORDERS.silver_name: orders, CUSTOMERS.silver_name: customers}
     return check_report(silver, quality.SILVER_CHECKS)
 
 

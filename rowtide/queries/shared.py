@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.layers.silver import SilverTable
 from rowtide.plans.silver import current_rows
@@ -37,6 +39,11 @@ def stored_silver(lake: Lake, sf_dir: str, entity: Entity) -> DataFrame:
     return SilverTable(lake, entity).rebuild(read_table(lake.spark, sf_dir, LOGS[entity])).current()
 
 
+def both_stored_silver(lake: Lake, sf_dir: str) -> list[DataFrame]:
+    """`stored_silver` of the orders and of the customers."""
+    return concurrently(lake.spark, [partial(stored_silver, lake, sf_dir, each) for each in LOGS])
+
+
 def as_seen_by_three_runs(log: DataFrame) -> Iterator[DataFrame]:
     """A log as it stood at the start of the second and of the fourth week, and as it is now."""
     for cutoff in (WEEK_2, WEEK_4):
@@ -92,9 +99,16 @@ def fact_sql(orders: str, customers: str) -> str:
         FROM {orders} o LEFT JOIN {customers} c ON o.customer_id = c.customer_id"""
 
 
-def _integer_sql(field: str) -> str:
-    return f"""CASE WHEN json_type(doc, {field}) IN ('BIGINT', 'UBIGINT')
-        THEN try_cast(doc ->> {field} AS BIGINT) END"""
+def object_sql(column: str) -> str:
+    """The text of a column of bytes if it is a UTF-8 JSON object."""
+    text = f"decode({column}, 'replace')"
+    return rf"""CASE WHEN encode({text}) = {column} AND json_valid({text})
+        AND regexp_matches({text}, '^\s*[{{]') THEN {text} END"""
+
+
+def integer_sql(field: str, doc: str = "doc") -> str:
+    return f"""CASE WHEN json_type({doc}, {field}) IN ('BIGINT', 'UBIGINT')
+        THEN try_cast({doc} ->> {field} AS BIGINT) END"""
 
 
 def _time_sql(field: str) -> str:
@@ -104,19 +118,17 @@ def _time_sql(field: str) -> str:
 
 
 # Both topics, with `doc` set for JSON objects and `record_id` for those with a usable key.
-MESSAGES = rf"""(
-    SELECT *, {_integer_sql("key_field")} AS record_id FROM (
-        SELECT *, decode(msg_value, 'replace') AS body,
-            if(encode(body) = msg_value AND json_valid(body) AND regexp_matches(body, '^\s*[{{]'),
-                body, NULL) AS doc
+MESSAGES = f"""(
+    SELECT *, {integer_sql("key_field")} AS record_id FROM (
+        SELECT *, {object_sql("msg_value")} AS doc
         FROM (SELECT 'orders' AS table_name, 'order_id' AS key_field, * FROM order_messages
             UNION ALL SELECT 'customers', 'customer_id', * FROM customer_messages)))"""
 
 _EVENT_COLUMNS = f"""msg_partition AS _partition, msg_offset AS _seq, doc ->> '__op' AS _cdc_op,
-    {_integer_sql("'__ts_ms'")} AS _cdc_ts_ms, NULL::TIMESTAMPTZ AS _ingested_at"""
+    {integer_sql("'__ts_ms'")} AS _cdc_ts_ms, NULL::TIMESTAMPTZ AS _ingested_at"""
 
 ORDER_EVENTS = f"""(
-    SELECT record_id AS order_id, {_integer_sql("'customer_id'")} AS customer_id,
+    SELECT record_id AS order_id, {integer_sql("'customer_id'")} AS customer_id,
         try_cast(doc ->> 'amount' AS DECIMAL(10, 2)) AS amount,
         try_cast(doc ->> 'discount' AS DECIMAL(5, 2)) AS discount,
         {_time_sql("order_date")} AS order_date,

@@ -113,6 +113,20 @@ WAITING_ROWS_SQL = f"""
     WHERE high_watermark IS NULL OR _ingested_at > high_watermark"""
 
 
+def silver_delete_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What silver stores, deletes included, once it forgets those from before the fourth week."""
+    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(read_table(spark, sf_dir, "order_log"))
+    state = silver.forget_deletes(ingested_before=WEEK_4).state.read()
+    return state.select("order_id", "_cdc_op", "_cdc_ts_ms", "_ingested_at")
+
+
+REMEMBERED_EVENTS_SQL = f"""
+    SELECT order_id, _cdc_op, _cdc_ts_ms, _ingested_at FROM order_log
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY _cdc_ts_ms DESC NULLS LAST, _seq DESC) = 1
+        AND (_cdc_op <> 'd' OR _ingested_at >= {instant_sql(WEEK_4)})"""
+
+
 def _merged_in_three_runs(spark: SparkSession, sf_dir: str, entity: Entity) -> DataFrame:
     silver = SilverTable(Lake.scratch(spark), entity)
     for bronze in as_seen_by_three_runs(read_table(spark, sf_dir, LOGS[entity])):

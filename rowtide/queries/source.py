@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.jobs.bootstrap import merge_extract, seed_if_empty
 from rowtide.jobs.headcount import run_headcount
+from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union, union_all
-from rowtide.plans.reconciliation import amount_discrepancies, disagreeing_ranges, disagreements
+from rowtide.plans.reconciliation import (
+    amount_discrepancies,
+    disagreeing_ranges,
+    disagreements,
+    repair_events,
+)
 from rowtide.plans.silver import current_rows
+from rowtide.queries.capture import SNAPSHOT_MS
 from rowtide.queries.shared import CURRENT_ORDERS, LOGS, SOURCES, current, current_sql, read_each
 from rowtide.sources.database import DumpTable, scan_in_ranges
 from rowtide.sources.datasets import read_table
@@ -123,6 +130,24 @@ DISAGREEING_RANGES_SQL = f"""
     GROUP BY 1, 2 HAVING bool_or(differs)"""
 
 
+def reconciliation_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver orders after merging a correcting event for each that disagrees with the source."""
+    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(read_table(spark, sf_dir, "order_log"))
+    source = read_table(spark, sf_dir, "source_orders")
+    silver.merge(repair_events(silver.current(), source, ORDERS, SNAPSHOT_MS))
+    return silver.current().drop("_ingested_at")
+
+
+# Holds as long as no event in the log is newer than the source's snapshot.
+REPAIRED_ORDERS_SQL = f"""
+    SELECT s.order_id, s.customer_id, s.amount, s.order_date,
+        coalesce(last_operation, 'r') AS last_operation,
+        if(l.order_id IS NULL, {SNAPSHOT_MS}, _cdc_ts_ms) AS _cdc_ts_ms
+    FROM source_orders s LEFT JOIN {CURRENT_ORDERS} l ON s.order_id = l.order_id
+        AND (s.customer_id, s.amount, s.order_date)
+            IS NOT DISTINCT FROM (l.customer_id, l.amount, l.order_date)"""
+
+
 def department_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headcount job's summary for each of the three departments."""
     employees = read_table(spark, sf_dir, "employees")

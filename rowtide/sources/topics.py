@@ -25,8 +25,10 @@ def kafka_options(servers: str, topic: str) -> dict[str, str]:
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The messages of a Kafka topic. Needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic) | options)
-    return from_kafka_records(reader.load())
+    # By default there would be one task per topic partition, however many cores are waiting.
+    spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    settings = kafka_options(servers, topic) | spread | options
+    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ class Folder:
         system, path = self._locate()
         if not system.exists(path):
             return []
-        return [status.getPath().getName() for status in system.listStatus(path)]
+        # Joined on the JVM's side, so that a long listing doesn't cost a call per entry.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(children).mkString("\n")
+        return [child.rpartition("/")[2] for child in listing.splitlines()]
 
     def read_json(self, name: str) -> Any:
         system, path = (self / name)._locate()
@@ -63,5 +66,8 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def _locate(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -88,10 +88,15 @@ class KeyedTable(VersionedFolder):
         self._write(changes, dataclasses.replace(latest, number=latest.number + 1, marks=marks))
         return self
 
-    def fold(self) -> Self:
-        """Rewrite all layers as one. Readers of changes who were up to date miss nothing."""
+    def fold(self, keep: Column | None = None) -> Self:
+        """Rewrite all layers as one. Readers of changes who were up to date carry on from it.
+
+        Args:
+            keep: Leave out the rows that don't meet this, without reporting them as changes.
+        """
         latest = self.latest()
-        return self._write_copy(self.read(), latest.marks, changes_since=latest.number)
+        rows = self.read() if keep is None else self.read().where(keep)
+        return self._write_copy(rows, latest.marks, changes_since=latest.number)
 
     def sync_columns(self, schema: StructType) -> SchemaChanges:
         """Add, drop and retype stored columns to match `schema`, and say what differed."""
@@ -103,7 +108,8 @@ class KeyedTable(VersionedFolder):
 
     def _write_copy(self, rows: DataFrame, marks: dict[str, Any], changes_since: int) -> Self:
         number = self.next_number()
-        layout = {"buckets": self.buckets, "changes_since": changes_since, "id": uuid.uuid4().hex}
+        table_id = self.latest().layout["id"] if self.exists() else uuid.uuid4().hex
+        layout = {"id": table_id, "buckets": self.buckets, "changes_since": changes_since}
         self._write(rows, Version(number, number, rows.schema, layout, marks))
         return self
 
@@ -118,14 +124,15 @@ class KeyedTable(VersionedFolder):
 
     def _scan(self, latest: Version, first: int) -> DataFrame:
         """The rows of the layers from `first` on, read through an external catalog entry."""
-        identity = f"{self.folder.path} {latest.layout['id']}"
+        buckets = latest.layout["buckets"]
+        identity = repr((self.folder.path, latest.layout["id"], buckets, latest.schema.simpleString()))
         entry = f"rowtide_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
         columns = StructType(list(latest.schema)).add(REMOVED, BooleanType())
         columns = columns.add(PREVIOUS, latest.schema).add(VERSION, LongType()).toNullable()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {entry} ({columns.toDDL()}) USING parquet
             PARTITIONED BY ({VERSION})
-            CLUSTERED BY (`{self.keys[0]}`) INTO {latest.layout["buckets"]} BUCKETS
+            CLUSTERED BY (`{self.keys[0]}`) INTO {buckets} BUCKETS
             LOCATION {{location}}""",
             location=self.folder.path,
         )

@@ -5,9 +5,12 @@ table, never expires, and is what readers query anyway. The merges ignore events
 applied, so a repeated batch does no harm.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.layers.gold import MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
@@ -45,8 +48,11 @@ def live_fact(lake: Lake, order_events: DataFrame, customer_events: DataFrame) -
     events = labelled_union("_entity", {ORDERS.name: order_events, CUSTOMERS.name: customer_events})
 
     def store(batch: Batch) -> None:
-        for silver in (fact.orders, fact.customers):
-            silver.merge(batch.rows.where(F.col("_entity") == silver.entity.name))
+        merges = [
+            partial(silver.merge, batch.rows.where(F.col("_entity") == silver.entity.name))
+            for silver in (fact.orders, fact.customers)
+        ]
+        concurrently(lake.spark, merges)
         fact.refresh(run_no=batch.number + 1)
 
     return StreamJob(events, store, lake.progress("gold", "live_fact"))

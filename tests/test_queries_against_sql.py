@@ -33,6 +33,7 @@ SQL = {
     silver.customers_silver_incremental_compat: silver.UPSERT_ONLY_CUSTOMERS_SQL,
     silver.silver_compat_drift: silver.MERGE_DRIFT_SQL,
     silver.incremental_filter: silver.WAITING_ROWS_SQL,
+    silver.silver_delete_expiry: silver.REMEMBERED_EVENTS_SQL,
     gold.fact_orders: gold.FACT_ORDERS_SQL,
     gold.agg_daily_revenue: gold.DAILY_REVENUE_SQL,
     gold.order_point_lookup: gold.NEWEST_ORDER_SQL,
@@ -61,7 +62,10 @@ SQL = {
     source.source_reconciliation: source.AMOUNT_DISCREPANCIES_SQL,
     source.source_full_reconciliation: source.DISAGREEMENTS_SQL,
     source.reconciliation_range_drilldown: source.DISAGREEING_RANGES_SQL,
+    source.reconciliation_repair: source.REPAIRED_ORDERS_SQL,
     source.department_headcount_job: source.HEADCOUNT_SQL,
+    capture.cdc_table_route: capture.ROUTING_SQL,
+    capture.cdc_replica_build: capture.REPLICA_SQL,
     capture.cdc_publish_job: capture.PUBLISHED_MESSAGES_SQL,
     capture.cdc_snapshot_events: capture.SNAPSHOT_EVENTS_SQL,
     capture.cdc_json_encode: capture.ENCODED_ORDERS_SQL,
@@ -71,6 +75,7 @@ SQL = {
     audits.binlog_continuity_audit: audits.CONTINUITY_BREAKS_SQL,
     audits.topic_offset_gaps: audits.OFFSET_GAPS_SQL,
     audits.tombstone_audit: audits.UNPAIRED_TOMBSTONES_SQL,
+    audits.topic_key_audit: audits.MISPLACED_KEYS_SQL,
     audits.message_schema_drift: audits.FIELD_INVENTORY_SQL,
     audits.late_event_report: audits.LATE_EVENTS_SQL,
     audits.operation_sequence_anomalies: audits.LIFE_CYCLE_ANOMALIES_SQL,
