@@ -1,52 +1,66 @@
 """File layout: fewer files, and files that lookups can skip."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.entities import Entity
 from rowtide.layers.silver import SilverTable
-from rowtide.plans.silver import is_live, winning_events
+from rowtide.operators.combine import signed_rows
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
+from rowtide.storage.versions import Marks
 
 log = logging.getLogger(__name__)
 
 # Range bounds come from a sample. Aiming below the limit keeps ranges from spilling into a second,
 # tiny file.
 _RANGE_FILL = 0.9
+_COMPACTED = "compacted_up_to"
 
 
 @dataclass(frozen=True)
 class Compaction:
+    """The rows that one compaction rewrote, and the files that held them before and after."""
+
     rows: int
     files_before: int
     files_after: int
 
 
 def compact(table: Table, rows_per_file: int, keep_partitions: bool = True) -> Compaction:
-    """Rewrite a table's files as few large ones.
+    """Rewrite the files that a table has gained since its last compaction as few large ones.
 
     The table switches over only once the new files are found to hold all rows. Without partitions,
     files are merged without a shuffle.
+
+    Args:
+        keep_partitions: If false, a partitioned table is rewritten whole, without its folders.
     """
     latest = table.latest()
-    row_count, files_before = _rows_and_files(table)
-    partition_by = latest.layout["partition_by"] if keep_partitions else []
-    rows = table.read()
-    table.replace(
-        rows if partition_by else rows.coalesce(max(1, ceil(row_count / rows_per_file))),
-        marks=latest.marks,
-        partition_by=partition_by,
-        rows_per_file=rows_per_file,
-        expected_rows=row_count,
-    )
-    _, files_after = _rows_and_files(table)
+    partition_by = table.partition_columns() if keep_partitions else []
+    settled = latest.marks.get(_COMPACTED) if partition_by == table.partition_columns() else None
+    row_count, files_before = _rows_and_files(table, after=settled)
+    if not row_count:
+        return Compaction(rows=0, files_before=0, files_after=0)
+
+    rows = table.read(after=settled)
+    if not partition_by:
+        rows = rows.coalesce(ceil(row_count / rows_per_file))
+    options = {
+        "marks": latest.marks | {_COMPACTED: latest.number + 1},
+        "rows_per_file": rows_per_file,
+        "expected_rows": row_count,
+    }
+    if settled is None:
+        table.replace(rows, partition_by=partition_by, **options)
+    else:
+        table.replace_after(settled, rows, **options)
+    _, files_after = _rows_and_files(table, after=settled)
     log.info("compacted %s from %d to %d files", table.folder.path, files_before, files_after)
     return Compaction(row_count, files_before, files_after)
 
@@ -57,15 +71,17 @@ def write_clustered(
     columns: Sequence[str],
     key: str,
     rows_per_file: int,
-    marks: Mapping[str, Any] | None = None,
+    marks: Marks | None = None,
 ) -> Table:
     """Replace `target` by `rows`, sorted by `columns` across and within its files.
 
-    The unique `key` ends the sort order, so that even rows that agree in all `columns` can be
-    divided between tasks.
+    The `key` ends the sort order, so that even rows that agree in all `columns` can be divided
+    between tasks. The table's `rows` mark gets the number of rows.
     """
-    ranges = max(1, ceil(rows.count() / (rows_per_file * _RANGE_FILL)))
+    row_count = rows.count()
+    ranges = max(1, ceil(row_count / (rows_per_file * _RANGE_FILL)))
     ordered = rows.repartitionByRange(ranges, *columns, key).sortWithinPartitions(*columns, key)
+    marks = {**(marks or {}), "rows": row_count}
     return target.replace(ordered, marks=marks, rows_per_file=rows_per_file)
 
 
@@ -74,53 +90,58 @@ class ClusteredSilver:
 
     New orders come from customers all over the key range, so every file of a clustered table
     overlaps each merge. The copy therefore has two tiers, each clustered in itself: the settled
-    files, and the recent ones with whatever changed since. A refresh clusters the new changes
-    together with the recent files they overlap and leaves the settled files alone, so a lookup
-    reads one range of each tier. The tiers become one when the recent tier outgrows the settled
-    one or silver itself is rewritten.
+    files, and the recent ones with the old and the new form of each row that changed since. A
+    refresh clusters the new changes together with the recent files they overlap and leaves the
+    settled files alone, so a lookup reads one range of each tier. The tiers become one once the
+    recent tier has outgrown the settled one, or when silver itself is rewritten.
     """
 
     def __init__(self, lake: Lake, entity: Entity, columns: Sequence[str], rows_per_file: int):
         self.entity = entity
-        self.columns = columns
+        self.columns = list(columns)
         self.rows_per_file = rows_per_file
         self.silver = SilverTable(lake, entity)
         self.settled = lake.table("silver", f"{entity.silver_name}_clustered")
         self.recent = lake.table("silver", f"{entity.silver_name}_clustered_recent")
 
-    def read(self, file_column: str | None = None) -> DataFrame:
-        """The silver rows as of the last refresh."""
-        settled = self.settled.read(file_column=file_column)
-        if not self._has_recent_tier():
+    def read(self, where: Column | str = "true", **file_columns: str) -> DataFrame:
+        """The silver rows as of the last refresh.
+
+        Args:
+            where: A condition on the rows. One on the cluster columns skips files in both tiers.
+            file_columns: See `Table.read`.
+        """
+        settled = self.settled.read(**file_columns).where(where)
+        if not self._recent_marks():
             return settled
-        recent = self.recent.read(file_column=file_column)
-        unchanged = settled.join(recent, self.entity.key, "left_anti")
-        return unchanged.unionByName(recent.where(is_live("last_operation")))
+        recent = self.recent.read(**file_columns).where(where)
+        unchanged = settled.join(recent.where("sign < 0"), self.entity.key, "left_anti")
+        return unchanged.unionByName(recent.where("sign > 0").drop("sign"))
 
     def refresh(self) -> None:
-        """Catch up with silver."""
-        version = self.silver.version()
-        newest_tier = self.recent if self._has_recent_tier() else self.settled
-        if newest_tier.marks().get("silver") == version:
+        """Catch up with silver, and with a change of the cluster columns."""
+        wanted = {"silver": self.silver.version(), "columns": self.columns}
+        settled, recent = self.settled.marks(), self._recent_marks()
+        if wanted.items() <= (recent or settled).items():
             return
-        current = self.silver.current()
-        changes = self.silver.changes_since(self.settled.marks().get("silver"))
-        if changes is None or changes.count() > self.settled.read().count():
-            self._write(current, self.settled, {"silver": version})
-            return
-        changed = winning_events(changes, self.entity).withColumnRenamed("_cdc_op", "last_operation")
-        marks = {"silver": version, "settled": self.settled.latest().number}
-        self._write(changed.select(*current.columns), self.recent, marks)
-
-    def _has_recent_tier(self) -> bool:
-        """Whether there are recent files that belong to the present settled ones."""
-        belongs_to = self.recent.marks().get("settled")
-        return belongs_to is not None and belongs_to == self.settled.latest().number
-
-    def _write(self, rows: DataFrame, tier: Table, marks: Mapping[str, Any]) -> None:
+        keep = settled.get("columns") == self.columns and recent.get("rows", 0) <= settled["rows"]
+        changes = self.silver.changes_since(settled["silver"]) if keep else None
+        if changes is None:
+            self._write(self.silver.current(), self.settled, wanted)
+        else:
+            marks = wanted | {"settled": self.settled.latest().number}
+            self._write(signed_rows(changes), self.recent, marks)
+
+    def _recent_marks(self) -> Marks:
+        """The marks of the recent tier; none unless it belongs to the present settled files."""
+        marks = self.recent.marks()
+        return marks if marks and marks["settled"] == self.settled.latest().number else {}
+
+    def _write(self, rows: DataFrame, tier: Table, marks: Marks) -> None:
         write_clustered(rows, tier, self.columns, self.entity.key, self.rows_per_file, marks)
 
 
-def _rows_and_files(table: Table) -> tuple[int, int]:
-    rows, files = table.read(file_column="_file").agg(F.count("*"), F.count_distinct("_file")).first()
+def _rows_and_files(table: Table, after: int | None) -> tuple[int, int]:
+    numbered = table.read(after, _row_in_file="row_index")
+    rows, files = numbered.agg(F.count("*"), F.count_if(F.col("_row_in_file") == 0)).first()
     return rows, files

@@ -14,13 +14,12 @@ from rowtide.entities import CUSTOMERS, ORDERS
 from rowtide.functions.numbers import money_mean, money_sum
 from rowtide.functions.times import utc_day
 from rowtide.layers.silver import SilverTable
-from rowtide.operators.combine import union_all
+from rowtide.operators.combine import signed_rows, union_all
+from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.skew import lookup_join
 from rowtide.plans.gold import daily_revenue, fact_orders
-from rowtide.plans.silver import is_live, live_values, silver_view, winning_events
-from rowtide.storage.keyed import PREVIOUS, REMOVED
+from rowtide.storage.keyed import REMOVED
 from rowtide.storage.lake import Lake
-from rowtide.storage.scratch import cached
 from rowtide.storage.tables import Table
 
 FACT_ORDERS, DAILY_REVENUE = "fact_orders", "agg_daily_revenue"
@@ -75,19 +74,18 @@ class MaintainedRevenue:
         stored = self.table.read() if self.table.exists() else None
         changes = self.orders.changes_since(reflected)
         if changes is None:
-            entries = self._entries(self.orders.current(), sign=1)
+            entries = self._entries(self.orders.current().withColumn("sign", F.lit(1)))
         else:
-            added = self._entries(changes.where(is_live()), sign=1)
-            taken_back = self._entries(changes.select(f"{PREVIOUS}.*").where(is_live()), sign=-1)
-            entries = union_all([stored, added, taken_back])
+            entries = union_all([stored, self._entries(signed_rows(changes))])
         # Inside a struct, the null day equals itself.
         days = _stamped(self._totals(entries), stored, F.struct(self._DAY), self._FIGURES, run_no)
         self.table.replace(days, marks={ORDERS.name: version})
 
-    def _entries(self, orders: DataFrame, sign: int) -> DataFrame:
-        return orders.select(
+    def _entries(self, signed_orders: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return signed_orders.select(
             utc_day("order_date").alias(self._DAY),
-            F.lit(sign).alias("total_orders"),
+            sign.alias("total_orders"),
             F.when(F.col("amount").isNotNull(), sign).otherwise(0).alias("priced_orders"),
             (F.col("amount") * sign).alias("total_revenue"),
         )
@@ -124,29 +122,38 @@ class MaintainedFact:
         order_changes = self.orders.changes_since(reflected.get(ORDERS.name))
         customer_changes = self.customers.changes_since(reflected.get(CUSTOMERS.name))
         if order_changes is None or customer_changes is None:
-            self.table.replace(self._rows_for(self.orders.current(), run_no), marks=versions)
-            return
-
-        changed = winning_events(order_changes, ORDERS)
-        others = self.orders.current().join(changed, ORDERS.key, "left_anti")
-        renamed = lookup_join(others, _renamed(customer_changes), [CUSTOMERS.key], "left_semi")
-        deleted = changed.where(~is_live()).select(ORDERS.key, F.lit(True).alias(REMOVED))
-        with cached(silver_view(changed, ORDERS).unionByName(renamed)) as affected:
-            differing = self._rows_for(affected, run_no).where(F.col(LAST_CHANGED) == run_no)
-            self.table.upsert(union_all([differing, deleted]), marks=versions)
+            self.table.replace(self._rebuilt(run_no), marks=versions)
+        else:
+            changes = self._changes(order_changes, customer_changes)
+            self.table.upsert(changes.withColumn(LAST_CHANGED, F.lit(run_no)), marks=versions)
 
-    def _rows_for(self, orders: DataFrame, run_no: int) -> DataFrame:
-        rows, stored = fact_orders(orders, self.customers.current()), None
+    def _rebuilt(self, run_no: int) -> DataFrame:
+        rows, stored = fact_orders(self.orders.current(), self.customers.current()), None
         if self.table.exists():
             rows, stored = self.table.colocate(rows), self.table.read()
         return _stamped(rows, stored, F.col(ORDERS.key), rows.columns, run_no)
 
-
-def _renamed(customer_changes: DataFrame) -> DataFrame:
-    """The customers whose name as the fact table shows it has changed; most updates leave it."""
-    name = live_values(CUSTOMERS)["customer_name"]
-    previous_name = live_values(CUSTOMERS, F.col(PREVIOUS))["customer_name"]
-    return customer_changes.where(~name.eqNullSafe(previous_name)).select(CUSTOMERS.key).distinct()
+    def _changes(self, order_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
+        """The fact rows to overwrite and the keys to remove."""
+        changed = order_changes.where(~_as_in_fact("before").eqNullSafe(_as_in_fact("after")))
+        gone = F.col("after").isNull()
+        rewritten = fact_orders(changed.where(~gone).select("after.*"), self.customers.current())
+        removed = changed.where(gone).select(ORDERS.key, F.lit(True).alias(REMOVED))
+
+        # Most customer updates leave the name as it is, and most orders belong to other customers.
+        name = F.col("after.customer_name")
+        renamed = customer_changes.where(~name.eqNullSafe(F.col("before.customer_name")))
+        names = renamed.select(CUSTOMERS.key, name)
+        stored = likely_matches(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
+        untouched = stored.join(changed, ORDERS.key, "left_anti")
+        relabelled = lookup_join(untouched, names, [CUSTOMERS.key], "inner")
+        return union_all([rewritten, relabelled, removed])
+
+
+def _as_in_fact(order: str) -> Column:
+    """A struct with a silver order, without the details that the fact table doesn't show."""
+    row = F.col(order)
+    return row.dropFields("_cdc_ts_ms").withField("order_date", utc_day(row["order_date"]))
 
 
 def _stamped(

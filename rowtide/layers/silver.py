@@ -1,23 +1,26 @@
 """The stored silver tables and their merges."""
 
 from datetime import datetime
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rowtide.entities import Entity
+from rowtide.operators.combine import only_changed
 from rowtide.plans.silver import (
     current_rows,
     event_order,
     is_live,
+    silver_row,
     silver_view,
     waiting_rows,
     winning_events,
 )
 from rowtide.storage.keyed import PREVIOUS, KeyedTable
 from rowtide.storage.lake import Lake
+from rowtide.storage.versions import VERSION, Marks
 
 
 class SilverTable:
@@ -40,11 +43,19 @@ class SilverTable:
         return self.state.latest().number
 
     def changes_since(self, version: int | None) -> DataFrame | None:
-        """The events that won after `version`, each with the event it beat in `_previous`.
+        """Each key whose row has changed since `version`, with the structs `before` and `after`.
 
+        A struct is null where the key was absent. Only the changed rows are read. The result is
         None if the table has been rewritten since, in which case the reader must start over.
         """
-        return self.state.changes_since(version)
+        events = self.state.changes_since(version)
+        if events is None:
+            return None
+        net = events.groupBy(self.entity.key).agg(
+            F.min_by(silver_row(self.entity, F.col(PREVIOUS)), VERSION).alias("before"),
+            F.max_by(silver_row(self.entity), VERSION).alias("after"),
+        )
+        return only_changed(net)
 
     def cursor(self, column: str) -> int | None:
         """The greatest value of a bronze column that `catch_up` has merged."""
@@ -73,7 +84,7 @@ class SilverTable:
             return self
         return self.merge(bronze, marks={cursor_column: reached})
 
-    def merge(self, events: DataFrame, marks: dict[str, Any] | None = None) -> Self:
+    def merge(self, events: DataFrame, marks: Marks | None = None) -> Self:
         """Apply those of `events` that are newer than what is stored.
 
         If the entity's columns have changed since the last merge, the table is aligned first.

@@ -34,6 +34,12 @@ def only_changed(pairs: DataFrame) -> DataFrame:
     return pairs.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
+def signed_rows(pairs: DataFrame) -> DataFrame:
+    """The fields of each `before` with a `sign` of -1, and of each `after` with a `sign` of 1."""
+    sides = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("sign", "row")
+    return pairs.select(sides).dropna(subset="row").select("row.*", "sign")
+
+
 def by_presence(only_before: str, only_after: str, both: str) -> Column:
     """A label that says which of `before` and `after` a row has."""
     return (

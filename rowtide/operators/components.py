@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Composing from the last pass backwards joins each of the larger maps only once.
     labels = passes.pop()
     while passes:
-        labels = materialize(_relabelled(passes.pop(), "leader", labels))
+        merged = _with_leader(passes.pop(), labels, of="leader")
+        labels = materialize(merged.select("node", F.col("new_leader").alias("leader")))
 
     groups = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -54,11 +55,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return _simplified(_relabelled(_relabelled(edges, "left", leaders), "right", leaders))
+    # The old ends stay until both joins are done, so that the rows differ and can be salted.
+    both = _with_leader(_with_leader(edges, leaders, of="left"), leaders, of="right")
+    return _simplified(both.selectExpr("new_left AS left", "new_right AS right"))
 
 
-def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    found = lookup_join(rows, mapping, [column])
-    return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _with_leader(rows: DataFrame, leaders: DataFrame, of: str) -> DataFrame:
+    """Add `new_<of>`: the leader of the node in column `of`, or the node itself if it has none."""
+    name = f"new_{of}"
+    mapping = leaders.select(F.col("node").alias(of), F.col("leader").alias(name))
+    return lookup_join(rows, mapping, [of]).withColumn(name, F.coalesce(name, of))

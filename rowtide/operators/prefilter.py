@@ -1,0 +1,33 @@
+"""Thinning out a large table before a join that few of its rows will survive."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_WORD_INDEX_BITS = 20
+_BITS_PER_KEY = 3
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose keys occur in `wanted`, and a few others, without shuffling `rows`.
+
+    The wanted keys become a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most
+    2**20 words, so the broadcast is bounded however many they are. With ten million keys about one
+    other row in twenty passes, and with far more nearly all do; the exact join that follows decides.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)
+    bits = (_bit(F.shiftright(hashed, 6 * index)) for index in range(_BITS_PER_KEY))
+    mask = reduce(lambda found, bit: found.bitwiseOR(bit), bits)
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
+def _bit(number: Column) -> Column:
+    """A 64-bit word with the one bit set that the lowest six bits of `number` name."""
+    position = number.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from rowtide.session import shuffle_width
+
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 _DEFAULT_PIECE_ROWS = 10_000
 _SLOTS = 65_536
 _MOST_HOT_SLOTS = 512
-_MOST_PIECES = 16_384
+_PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -33,16 +35,26 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count `rows` in one pass over the key columns."""
+        """Count `rows` in one pass over the key columns.
+
+        A key is hot if it has rows for several pieces and half of a task's fair share of them all.
+        """
+        spark, count = rows.sparkSession, F.col("count")
         fields = [rows.schema[key] for key in keys]
-        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
-        counts = rows.groupBy(_slot(fields)).count().where(F.col("count") >= piece_rows)
-        fullest = counts.orderBy(F.desc("count")).take(_MOST_HOT_SLOTS)
-        if len(fullest) == _MOST_HOT_SLOTS:
-            # In a large table every slot is full, and hot means well above the others.
-            piece_rows = fullest[-1]["count"]
-        pieces = {slot: min(count // piece_rows, _MOST_PIECES) for slot, count in fullest}
-        return cls(fields, {slot: count for slot, count in pieces.items() if count > 1})
+        piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+        large = F.collect_list(F.when(count >= 2 * piece_rows, F.struct(count, "slot")))
+        slots = rows.groupBy(_slot(fields).alias("slot")).count()
+        total, fullest = slots.agg(
+            F.sum(count), F.slice(F.sort_array(large, asc=False), 1, _MOST_HOT_SLOTS)
+        ).first()
+        # With more tasks than this, an average slot would already count as hot.
+        tasks = min(shuffle_width(spark), _SLOTS // 4)
+        pieces = {
+            slot: min(size // piece_rows, _PIECES_PER_TASK * tasks)
+            for size, slot in fullest
+            if 2 * size * tasks >= total
+        }
+        return cls(fields, pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -63,7 +75,8 @@ def lookup_join(
 
     A dimension below Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the
     rows of each hot key (null included) are salted by their content, and only those keys'
-    dimension rows are repeated once per salt.
+    dimension rows are repeated once per salt. A retried task thus sends each row where it went
+    before, but identical rows stay together: aggregate those first.
 
     Args:
         how: One of inner, left, left_semi and left_anti.
@@ -78,6 +91,17 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
+    """Divide a scan among all cores before costly work, unless it keeps half of them busy as it is.
+
+    Compressed messages are so small that a few files can hold minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *unique_columns)
+
+
 def _slot(keys: Sequence[StructField]) -> Column:
     typed = [F.col(key.name).try_cast(key.dataType) for key in keys]
     return F.pmod(F.xxhash64(*typed), F.lit(_SLOTS)).cast("int")

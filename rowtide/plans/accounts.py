@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.components import connected_components
+from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.skew import lookup_join
+from rowtide.storage.scratch import materialize
 
 
 def linked_accounts(order_log: DataFrame) -> DataFrame:
@@ -14,12 +16,13 @@ def linked_accounts(order_log: DataFrame) -> DataFrame:
     """
     owners = order_log.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     # Linking each owner to the order's least one connects them all without forming every pair.
-    reassigned = (
+    reassigned = materialize(
         owners.groupBy("order_id")
         .agg(F.min("customer_id").alias("left"), F.max("customer_id").alias("greatest"))
         .where(F.col("left") < F.col("greatest"))
     )
-    links = lookup_join(owners, reassigned, ["order_id"], "inner").select(
+    candidates = likely_matches(owners, reassigned, ["order_id"]).distinct()
+    links = lookup_join(candidates, reassigned, ["order_id"], "inner").select(
         "left", F.col("customer_id").alias("right")
     )
     groups = connected_components(links).withColumnRenamed("node", "customer_id")

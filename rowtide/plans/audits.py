@@ -1,9 +1,10 @@
 """Signs of lost, late or malformed changes in the binlog, the topics and bronze."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, UPDATE, Entity
+from rowtide.functions.numbers import floor_to
 from rowtide.functions.times import HOUR_MS
 from rowtide.functions.wire import from_wire, json_fields, json_types, to_wire
 from rowtide.operators.timelines import Timeline
@@ -74,13 +75,28 @@ def continuity_breaks(binlog: DataFrame, entity: Entity) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of absent offsets between two messages of a partition."""
-    ordered = Timeline(["msg_partition"], "msg_offset", _POSITION_BLOCK).apply(
-        messages.select("msg_partition", "msg_offset", "msg_time"),
-        lambda events, timeline: timeline.with_neighbours(events, "msg_offset"),
+    """Each run of absent offsets between two messages of a partition.
+
+    Offsets are counted in blocks first. Only the messages of blocks that come up short are ever
+    shuffled, and a partition's own task sees one row per block.
+    """
+    offset, previous = F.col("msg_offset"), F.col("previous")
+    block = ["msg_partition", "block"]
+    offsets = messages.withColumn("block", floor_to(offset, _POSITION_BLOCK))
+    blocks = offsets.groupBy(*block).agg(
+        F.min(offset).alias("msg_offset"),
+        F.min_by("msg_time", offset).alias("msg_time"),
+        F.max(offset).alias("last"),
+        (F.count("*") <= F.max(offset) - F.min(offset)).alias("has_holes"),
+    )
+    columns = [*block, "msg_offset", "msg_time"]
+    last_before = F.lag("last").over(Window.partitionBy("msg_partition").orderBy("block"))
+    between_blocks = blocks.select(*columns, last_before.alias("previous"))
+    within_blocks = offsets.join(blocks.where("has_holes"), block, "left_semi").select(
+        *columns, F.lag(offset).over(Window.partitionBy(*block).orderBy(offset)).alias("previous")
     )
-    offset, previous = F.col("msg_offset"), F.col("previous.msg_offset")
-    return ordered.where(offset > previous + 1).select(
+    after_gaps = between_blocks.unionByName(within_blocks).where(offset > previous + 1)
+    return after_gaps.select(
         "msg_partition",
         (previous + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
@@ -146,9 +162,10 @@ def late_events(bronze: DataFrame, entity: Entity) -> DataFrame:
     columns = [entity.key, "_seq", "_batch_id", "_cdc_op", "_cdc_ts_ms"]
 
     def behind(events: DataFrame, timeline: Timeline) -> DataFrame:
-        seen = timeline.with_running_max(events, "_cdc_ts_ms", "newest_ms", strictly_earlier=True)
+        once = events.distinct()
+        seen = timeline.with_running_max(once, "_cdc_ts_ms", "newest_ms", strictly_earlier=True)
         lag = (F.col("newest_ms") - F.col("_cdc_ts_ms")).alias("behind_ms")
-        return seen.select(*columns, lag).where(F.col("behind_ms") > 0).distinct()
+        return seen.select(*columns, lag).where(F.col("behind_ms") > 0)
 
     timed = bronze.where(F.col("_cdc_ts_ms").isNotNull()).select(*columns)
     return Timeline([entity.key], "_batch_id", _POSITION_BLOCK).apply(timed, behind)

@@ -3,6 +3,7 @@
 A key's newest event wins. If that event is a delete, or has no operation, the key is gone.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,15 +29,19 @@ def is_live(operation: Column | str = "_cdc_op") -> Column:
     return F.coalesce(operation, F.lit(DELETE)) != DELETE
 
 
-def live_values(entity: Entity, event: Column | None = None) -> Column:
-    """The entity's values as a struct, or null if the event removes its key.
+def live_values(entity: Entity) -> Column:
+    """The entity's values as a struct, or null if the event removes its key."""
+    return F.when(is_live(), F.struct(*entity.values))
+
+
+def silver_row(entity: Entity, event: Column | None = None) -> Column:
+    """What readers of silver see of a winning event, as a struct; null if it removes its key.
 
     Args:
         event: A struct that holds the event; by default the row itself does.
     """
     field = F.col if event is None else event.getField
-    values = F.struct(*(field(name).alias(name) for name in entity.values))
-    return F.when(is_live(field("_cdc_op")), values)
+    return F.when(is_live(field("_cdc_op")), F.struct(*_silver_columns(entity, field)))
 
 
 def winning_events(events: DataFrame, entity: Entity) -> DataFrame:
@@ -46,13 +51,7 @@ def winning_events(events: DataFrame, entity: Entity) -> DataFrame:
 
 def silver_view(winners: DataFrame, entity: Entity) -> DataFrame:
     """The live ones among winning events, with the columns that readers of silver see."""
-    return winners.where(is_live()).select(
-        entity.key,
-        *entity.values,
-        F.col("_cdc_op").alias("last_operation"),
-        "_cdc_ts_ms",
-        "_ingested_at",
-    )
+    return winners.where(is_live()).select(*_silver_columns(entity, F.col))
 
 
 def current_rows(events: DataFrame, entity: Entity) -> DataFrame:
@@ -88,3 +87,8 @@ def waiting_rows(bronze: DataFrame, target: DataFrame) -> DataFrame:
     mark = F.timestamp_micros(F.lit(micros).cast("bigint"))
     waiting = bronze if micros is None else bronze.where(F.col("_ingested_at") > mark)
     return waiting.withColumn("high_watermark", mark)
+
+
+def _silver_columns(entity: Entity, field: Callable[[str], Column]) -> list[Column]:
+    names = [entity.key, *entity.values, "_cdc_op", "_cdc_ts_ms", "_ingested_at"]
+    return [field(name).alias("last_operation" if name == "_cdc_op" else name) for name in names]

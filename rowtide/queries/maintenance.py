@@ -102,7 +102,7 @@ def compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = Lake.scratch(spark).table("bronze", ORDERS.name)
     table.replace(read_table(spark, sf_dir, "order_log"), partition_by=["_batch_id"])
     compact(table, COMPACTED_FILE_ROWS, keep_partitions=False)
-    return table.read(file_column="file_name")
+    return table.read(file_name="file_path")
 
 
 COMPACTED_LOG_SQL = "SELECT * FROM order_log"
@@ -113,4 +113,4 @@ def _clustered_orders(spark: SparkSession) -> ClusteredSilver:
 
 
 def _orders_with_files(clustered: ClusteredSilver) -> DataFrame:
-    return clustered.read(file_column="file_name").select(ORDERS.key, *ORDERS.values, "file_name")
+    return clustered.read(file_name="file_path").select(ORDERS.key, *ORDERS.values, "file_name")

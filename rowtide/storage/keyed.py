@@ -5,11 +5,10 @@ partitions of one bucketed Spark table, so picking each key's newest row, and jo
 it, leaves the stored rows where they are.
 """
 
-import dataclasses
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
-from typing import Any, Self
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.schemas import SchemaChanges, align, schema_changes
-from rowtide.storage.scratch import runs_on_one_machine
-from rowtide.storage.versions import VERSION, Version, VersionedFolder
+from rowtide.session import shuffle_width
+from rowtide.storage.versions import VERSION, Marks, Version, VersionedFolder
 
 REMOVED = "_removed"
 PREVIOUS = "_previous"
@@ -43,16 +42,15 @@ class KeyedTable(VersionedFolder):
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.buckets = buckets or _default_buckets(spark)
+        self.buckets = buckets or shuffle_width(spark)
         self.max_layers = max_layers
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         latest = self.latest()
-        rows = self._scan(latest, first=latest.base)
-        if latest.number > latest.base:
-            newest = latest_per_key(rows, self.keys, [VERSION])
-            rows = newest.where(~F.col(REMOVED).eqNullSafe(True))
+        rows = self._layers(latest)
+        if len(latest.folders) > 1:
+            rows = _without_removed(latest_per_key(rows, self.keys, [VERSION]))
         return rows.select(*latest.schema.names)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
@@ -60,32 +58,31 @@ class KeyedTable(VersionedFolder):
         latest = self.latest()
         if number is None or number < latest.layout["changes_since"]:
             return None
-        return self._scan(latest, first=max(number, latest.base) + 1)
+        return self._layers(latest).where(F.col(VERSION) > max(number, latest.folders[0]))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Partition `rows` like the table, so that a join with it moves only them."""
         return rows.repartition(self.latest().layout["buckets"], self.keys[0])
 
-    def replace(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None) -> Self:
+    def replace(self, rows: DataFrame, *, marks: Marks | None = None) -> Self:
         """Make `rows`, which must be unique in the keys, the whole table."""
-        return self._write_copy(rows, dict(marks or {}), changes_since=self.next_number())
+        return self._write_copy(rows, marks or {}, changes_since=self.next_number())
 
-    def upsert(self, changes: DataFrame, *, marks: Mapping[str, Any] | None = None) -> Self:
+    def upsert(self, changes: DataFrame, *, marks: Marks | None = None) -> Self:
         """Insert or overwrite one row per key, creating the table if it is absent.
 
         Besides the table's columns, `changes` may have `_removed`, which takes the key out of the
         table, and `_previous`, the replaced row, which is kept for readers of `changes_since`.
         """
         if not self.exists():
-            kept = changes.where(~F.col(REMOVED)) if REMOVED in changes.columns else changes
+            kept = _without_removed(changes) if REMOVED in changes.columns else changes
             return self.replace(kept.drop(REMOVED, PREVIOUS), marks=marks)
         latest = self.latest()
         if differences := schema_changes(latest.schema, changes.drop(REMOVED, PREVIOUS).schema):
             raise ValueError(f"the changes don't fit {self.folder.path}: {differences}")
-        if latest.number - latest.base >= self.max_layers:
+        if len(latest.folders) > self.max_layers:
             latest = self.fold().latest()
-        marks = latest.marks | dict(marks or {})
-        self._write(changes, dataclasses.replace(latest, number=latest.number + 1, marks=marks))
+        self._write(changes, latest.extended(marks))
         return self
 
     def fold(self, keep: Column | None = None) -> Self:
@@ -106,11 +103,11 @@ class KeyedTable(VersionedFolder):
             self.replace(align(self.read(), schema), marks=latest.marks)
         return differences
 
-    def _write_copy(self, rows: DataFrame, marks: dict[str, Any], changes_since: int) -> Self:
+    def _write_copy(self, rows: DataFrame, marks: Marks, changes_since: int) -> Self:
         number = self.next_number()
         table_id = self.latest().layout["id"] if self.exists() else uuid.uuid4().hex
         layout = {"id": table_id, "buckets": self.buckets, "changes_since": changes_since}
-        self._write(rows, Version(number, number, rows.schema, layout, marks))
+        self._write(rows, Version(number, [number], rows.schema, layout, dict(marks)))
         return self
 
     def _write(self, rows: DataFrame, version: Version) -> None:
@@ -122,27 +119,24 @@ class KeyedTable(VersionedFolder):
             writer.sortBy(*self.keys).saveAsTable(entry, format="parquet", path=path)
             self.spark.sql(f"DROP TABLE {entry}")
 
-    def _scan(self, latest: Version, first: int) -> DataFrame:
-        """The rows of the layers from `first` on, read through an external catalog entry."""
-        buckets = latest.layout["buckets"]
-        identity = repr((self.folder.path, latest.layout["id"], buckets, latest.schema.simpleString()))
+    def _layers(self, version: Version) -> DataFrame:
+        """The rows of all layers of a version, read through an external catalog entry."""
+        buckets = version.layout["buckets"]
+        columns = StructType(list(version.schema)).add(REMOVED, BooleanType())
+        ddl = columns.add(PREVIOUS, version.schema).add(VERSION, LongType()).toNullable().toDDL()
+        identity = repr((self.folder.path, version.layout["id"], buckets, ddl))
         entry = f"rowtide_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
-        columns = StructType(list(latest.schema)).add(REMOVED, BooleanType())
-        columns = columns.add(PREVIOUS, latest.schema).add(VERSION, LongType()).toNullable()
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {entry} ({columns.toDDL()}) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {entry} ({ddl}) USING parquet
             PARTITIONED BY ({VERSION})
             CLUSTERED BY (`{self.keys[0]}`) INTO {buckets} BUCKETS
             LOCATION {{location}}""",
             location=self.folder.path,
         )
-        layers = (f"PARTITION ({VERSION} = {n})" for n in range(latest.base, latest.number + 1))
+        layers = (f"PARTITION ({VERSION} = {number})" for number in version.folders)
         self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(layers)}")
-        return self.spark.table(entry).where(F.col(VERSION).between(first, latest.number))
+        return self.spark.table(entry).where(F.col(VERSION).isin(version.folders))
 
 
-def _default_buckets(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if runs_on_one_machine(spark):
-        return min(partitions, spark.sparkContext.defaultParallelism)
-    return partitions
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED).eqNullSafe(True))

@@ -6,13 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.session import runs_on_one_machine
 from rowtide.storage.folders import Folder
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that all executors share, below the one named by `spark.checkpoint.dir`.
 

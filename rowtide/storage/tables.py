@@ -1,15 +1,15 @@
-"""Parquet tables that are appended to or replaced as a whole."""
+"""Parquet tables that are appended to or replaced."""
 
 import dataclasses
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Any, Self
+from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowtide.operators.schemas import widened
-from rowtide.storage.versions import Version, VersionedFolder
+from rowtide.storage.versions import Marks, Version, VersionedFolder
 
 
 class RowCountMismatch(RuntimeError):
@@ -22,30 +22,32 @@ class Table(VersionedFolder):
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
-            self._record(Version(0, 0, schema, {"partition_by": list(partition_by)}, marks={}))
+            self._record(Version(0, [], schema, {"partition_by": list(partition_by)}, marks={}))
         return self
 
-    def read(self, after: int | None = None, file_column: str | None = None) -> DataFrame:
+    def read(self, after: int | None = None, **file_columns: str) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame.
 
         Args:
             after: Skip, without listing them, the files written up to this version.
-            file_column: Add a column of this name with the path of each row's file.
+            file_columns: Columns to add from Spark's file metadata, such as `path="file_path"`.
         """
         latest = self.latest()
-        first = latest.base if after is None else max(latest.base, after + 1)
-        numbers = [number for number in self._numbers() if first <= number <= latest.number]
+        numbers = [number for number in latest.folders if after is None or number > after]
         reader = self.spark.read.schema(latest.schema).option("basePath", self.folder.path)
         files = reader.parquet(*(self._folder_of(n).path for n in numbers or [latest.number]))
-        extra = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        extra = [F.col("_metadata")[field].alias(name) for name, field in file_columns.items()]
         rows = files.select(*latest.schema.names, *extra)
         return rows if numbers else rows.limit(0)
 
+    def partition_columns(self) -> list[str]:
+        return self.latest().layout["partition_by"]
+
     def replace(
         self,
         rows: DataFrame,
         *,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks | None = None,
         partition_by: Sequence[str] = (),
         rows_per_file: int | None = None,
         expected_rows: int | None = None,
@@ -62,28 +64,28 @@ class Table(VersionedFolder):
         """
         number = max(self.next_number(), least_number)
         layout = {"partition_by": list(partition_by)}
-        with self._writing(Version(number, number, rows.schema, layout, dict(marks or {}))) as path:
-            _write_files(rows, path, partition_by, rows_per_file)
-            if expected_rows is not None:
-                written = self.spark.read.schema(rows.schema).parquet(path).count()
-                if written != expected_rows:
-                    raise RowCountMismatch(f"{path} holds {written} rows, not {expected_rows}")
-        return self
+        version = Version(number, [number], rows.schema, layout, dict(marks or {}))
+        return self._write(rows, version, rows_per_file, expected_rows)
+
+    def replace_after(
+        self,
+        number: int,
+        rows: DataFrame,
+        *,
+        marks: Marks | None = None,
+        rows_per_file: int | None = None,
+        expected_rows: int | None = None,
+    ) -> Self:
+        """Like `replace`, but only for the files written after version `number`."""
+        latest = self.latest()
+        kept = dataclasses.replace(latest, folders=[n for n in latest.folders if n <= number])
+        return self._write(rows, kept.extended(marks), rows_per_file, expected_rows)
 
-    def append(self, rows: DataFrame, *, marks: Mapping[str, Any] | None = None) -> Self:
+    def append(self, rows: DataFrame, *, marks: Marks | None = None) -> Self:
         """Add `rows` without touching earlier files. New columns widen the table."""
         if not self.exists():
             return self.replace(rows, marks=marks)
-        latest = self.latest()
-        version = dataclasses.replace(
-            latest,
-            number=latest.number + 1,
-            schema=widened(latest.schema, rows.schema),
-            marks=latest.marks | dict(marks or {}),
-        )
-        with self._writing(version) as path:
-            _write_files(rows, path, latest.layout["partition_by"])
-        return self
+        return self._write(rows, self.latest().extended(marks))
 
     def add_columns(self, fields: Iterable[StructField]) -> Self:
         """Add the columns that the table lacks. No file is rewritten; old rows read null."""
@@ -93,19 +95,29 @@ class Table(VersionedFolder):
             self._record(dataclasses.replace(latest, number=latest.number + 1, schema=schema))
         return self
 
+    def _write(
+        self,
+        rows: DataFrame,
+        version: Version,
+        rows_per_file: int | None = None,
+        expected_rows: int | None = None,
+    ) -> Self:
+        version = dataclasses.replace(version, schema=widened(version.schema, rows.schema))
+        if partition_by := version.layout["partition_by"]:
+            # Gathers each value's rows into few files, and splits a value that holds too many.
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.partitionBy(*partition_by)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        with self._writing(version) as path:
+            writer.parquet(path)
+            if expected_rows is not None:
+                written = self.spark.read.schema(rows.schema).parquet(path).count()
+                if written != expected_rows:
+                    raise RowCountMismatch(f"{path} holds {written} rows, not {expected_rows}")
+        return self
+
     def _record(self, version: Version) -> None:
         """Add a version that has no rows of its own."""
         with self._writing(version):
             pass
-
-
-def _write_files(
-    rows: DataFrame, path: str, partition_by: Sequence[str], rows_per_file: int | None = None
-) -> None:
-    if partition_by:
-        # Gathers each value's rows into few files, and splits a value that holds too many.
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.partitionBy(*partition_by)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path)

@@ -5,10 +5,10 @@ table that it replaces. Like a streaming checkpoint, this needs a file system wi
 and one writer per table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from rowtide.storage.folders import Folder
 VERSION = "_version"
 _NOTE = "_table.json"
 
+Marks = Mapping[str, Any]
+
 
 class TableNotFound(LookupError):
     """A table was read before anything had been written to it."""
@@ -29,18 +31,24 @@ class Version:
 
     Attributes:
         number: The number of the folder that the write added.
-        base: The first folder that is still part of the table.
+        folders: The numbers of the folders that hold the table's rows, in ascending order.
         schema: The table's columns. Files that lack one read it as null.
         layout: How the files are partitioned or bucketed.
         marks: The writer's progress, such as cursors, which is stored together with the rows.
     """
 
     number: int
-    base: int
+    folders: list[int]
     schema: StructType
     layout: dict[str, Any]
     marks: dict[str, Any]
 
+    def extended(self, marks: Marks | None) -> Self:
+        """The version after this one, with one more folder."""
+        number = self.number + 1
+        merged = self.marks | dict(marks or {})
+        return replace(self, number=number, folders=[*self.folders, number], marks=merged)
+
 
 class VersionedFolder:
     """The part that all kinds of table share: finding the latest write and adding the next."""
@@ -68,8 +76,9 @@ class VersionedFolder:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's own expiry rules."""
-        base = self.latest().base
-        return [self._folder_of(number).path for number in self._numbers() if number < base]
+        latest = self.latest()
+        unused = {number for number in self._numbers() if number < latest.number}
+        return [self._folder_of(number).path for number in sorted(unused - set(latest.folders))]
 
     @contextmanager
     def _writing(self, version: Version) -> Iterator[str]:
