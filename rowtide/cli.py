@@ -1,34 +1,43 @@
 """Run the pipeline's jobs from a scheduler or a shell."""
 
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.entities import ENTITIES, TOPIC_PREFIX
+from rowtide.entities import ENTITIES, ORDERS, TOPIC_PREFIX, Entity
 from rowtide.jobs.capture import publish_changes
 from rowtide.jobs.exports import run_exports
 from rowtide.jobs.headcount import run_headcount
 from rowtide.jobs.ingestion import run_ingestion
-from rowtide.jobs.layout import compact
+from rowtide.jobs.layout import ClusteredSilver, compact
+from rowtide.jobs.quality import reconcile_amounts
 from rowtide.jobs.transform import run_transform, table_totals
 from rowtide.layers.views import register_views
+from rowtide.plans.bronze import arriving_events
+from rowtide.session import create_session
+from rowtide.sources.database import DumpTable, JdbcTable, scan_in_ranges
+from rowtide.sources.datasets import SCHEMAS
 from rowtide.sources.topics import TopicFolder, kafka_stream
 from rowtide.storage.lake import Lake
+from rowtide.streaming.live_tables import live_fact
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_ROWS_PER_FILE = 10_000_000
+# Connection properties, and the environment variables that keep them off the command line.
+_CREDENTIALS = {"user": "ROWTIDE_JDBC_USER", "password": "ROWTIDE_JDBC_PASSWORD"}
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in a new session unless one is given, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"rowtide {options.name}")
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
-    return options.command(spark, options) or 0
+    return options.command(spark or create_session(f"rowtide {options.name}"), options) or 0
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -40,13 +49,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the topics' new messages to bronze."""
-    topics = {
-        entity: kafka_stream(spark, options.kafka, entity.topic(options.prefix))
-        if options.kafka
-        else TopicFolder(spark, options.topics, entity.topic(options.prefix)).stream()
-        for entity in ENTITIES
-    }
-    run_ingestion(Lake(spark, options.lake, options.progress), topics, evolve=options.evolve)
+    lake = Lake(spark, options.lake, options.progress)
+    run_ingestion(lake, _topics(spark, options), evolve=options.evolve)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> int:
@@ -58,22 +62,51 @@ def _transform(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep silver and the maintained fact table up to date straight from the topics."""
+    events = [arriving_events(topic, entity) for entity, topic in _topics(spark, options).items()]
+    job = live_fact(Lake(spark, options.lake, options.progress), *events)
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.drain()
+
+
 def _export(spark: SparkSession, options: Namespace) -> int:
     """Export gold as CSV. Fails, after trying all exports, if one of them did."""
     results = run_exports(Lake(spark, options.lake), options.output)
     return 0 if all(result.succeeded for result in results) else 1
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> int:
+    """Compare gold's amounts with the source's. Fails if any are more than a cent apart."""
+    schema = SCHEMAS["source_orders"]
+    if options.jdbc:
+        login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        source = JdbcTable(spark, options.jdbc, ORDERS.name, schema, login)
+    else:
+        source = DumpTable(spark.read.schema(schema).parquet(options.dump))
+    orders = scan_in_ranges(source, ORDERS.key, options.ranges)
+    discrepancies = reconcile_amounts(Lake(spark, options.lake), orders).read()
+    discrepancies.show()
+    return 0 if discrepancies.isEmpty() else 1
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the bronze tables' small files as large ones."""
     for entity in ENTITIES:
         compact(Lake(spark, options.lake).table("bronze", entity.name), options.rows_per_file)
 
 
-def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over views such as bronze_orders, silver_orders and gold_fact_orders."""
-    register_views(Lake(spark, options.lake))
-    spark.sql(options.statement).show(options.rows, truncate=False)
+def _cluster(spark: SparkSession, options: Namespace) -> None:
+    """Bring the clustered copy of the silver orders up to date."""
+    ClusteredSilver(Lake(spark, options.lake), ORDERS, options.by, options.rows_per_file).refresh()
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table needs anymore, for the storage's expiry job."""
+    for path in Lake(spark, options.lake).superseded_folders():
+        print(path)
 
 
 def _headcount(spark: SparkSession, options: Namespace) -> None:
@@ -81,6 +114,12 @@ def _headcount(spark: SparkSession, options: Namespace) -> None:
     print(run_headcount(spark.read.parquet(options.employees), options.dept).first()["summary"])
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL over views such as bronze_orders, silver_orders and gold_fact_orders."""
+    register_views(Lake(spark, options.lake))
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Show the result of a ready-made query over a folder of table dumps."""
     module, _, function = options.query.partition(".")
@@ -88,9 +127,18 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     query(spark, options.folder).show(options.rows, truncate=False)
 
 
+def _topics(spark: SparkSession, options: Namespace) -> dict[Entity, DataFrame]:
+    def stream(topic: str) -> DataFrame:
+        if options.kafka:
+            return kafka_stream(spark, options.kafka, topic)
+        return TopicFolder(spark, options.topics, topic).stream()
+
+    return {entity: stream(entity.topic(options.prefix)) for entity in ENTITIES}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rowtide", description=__doc__)
-    commands = parser.add_subparsers(dest="name", required=True)
+    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, **positionals: str) -> ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -107,19 +155,35 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--drop-tombstones", action="store_true")
 
     ingest = add("ingest", _ingest, lake=lake)
-    source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    source.add_argument("--topics", metavar="FOLDER", help=topics)
-    ingest.add_argument("--progress", metavar="FOLDER", help="where to keep the checkpoints")
     ingest.add_argument("--evolve", action="store_true", help="add a column for each new field")
-    for command in (publish, ingest):
-        command.add_argument("--prefix", default=TOPIC_PREFIX, help="the start of topic names")
 
     transform = add("transform", _transform, lake=lake)
     transform.add_argument("--no-gate", action="store_true", help="publish even if checks fail")
 
+    follow = add("follow", _follow, lake=lake)
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+
+    for command in (ingest, follow):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+        source.add_argument("--topics", metavar="FOLDER", help=topics)
+        command.add_argument("--progress", metavar="FOLDER", help="where to keep the checkpoints")
+    for command in (publish, ingest, follow):
+        command.add_argument("--prefix", default=TOPIC_PREFIX, help="the start of topic names")
+
     add("export", _export, lake=lake, output="the folder to export to")
-    add("compact", _compact, lake=lake).add_argument("--rows-per-file", type=int, default=10**7)
+
+    reconcile = add("reconcile", _reconcile, lake=lake)
+    source = reconcile.add_mutually_exclusive_group(required=True)
+    source.add_argument("--jdbc", metavar="URL", help="the live source database")
+    source.add_argument("--dump", metavar="PATH", help="Parquet files of the source's orders")
+    reconcile.add_argument("--ranges", type=int, default=8, help="how many connections to use")
+
+    cluster = add("cluster", _cluster, lake=lake)
+    cluster.add_argument("--by", nargs="+", default=["customer_id", "order_date"], metavar="COLUMN")
+    for command in (cluster, add("compact", _compact, lake=lake)):
+        command.add_argument("--rows-per-file", type=int, default=_ROWS_PER_FILE)
+    add("superseded", _superseded, lake=lake)
 
     headcount = add("headcount", _headcount, employees="Parquet files of employees")
     headcount.add_argument("--dept", default="offices")

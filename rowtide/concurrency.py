@@ -1,12 +1,14 @@
 """Submitting independent Spark jobs at the same time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -18,3 +20,10 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(
+    spark: SparkSession, items: Collection[Item], step: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run `step` on all `items` concurrently, and return each item's result."""
+    return dict(zip(items, concurrently(spark, [partial(step, item) for item in items])))

@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 from rowtide.functions.times import format_iso, parse_iso
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# What RFC 8259 allows between the quotes of a string.
+_CHARACTERS = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
 
 
 def json_fields(value: Column, fields: Iterable[StructField]) -> Column:
@@ -55,7 +56,7 @@ def json_entries(value: Column) -> Column:
 def json_types(value: Column) -> Column:
     """An array of each top-level `field_name` and `json_type`; null unless it is an object."""
     # With an "s" put at the start of each string, a value's first character tells its type.
-    marked = F.regexp_replace(F.try_validate_utf8(value.cast("string")), _STRING_LITERAL, '"s$1"')
+    marked = F.regexp_replace(_utf8(value), f'"({_CHARACTERS})"', '"s$1"')
     return F.transform(
         json_entries(marked),
         lambda entry: F.struct(
@@ -65,6 +66,16 @@ def json_types(value: Column) -> Column:
     )
 
 
+def json_outline(value: Column) -> Column:
+    """The message with its texts emptied and its whole numbers cut to one digit.
+
+    Field names, types and syntax errors stay as they are. A topic has few outlines however many
+    messages it has, so questions about its structure need to parse only those.
+    """
+    name, simple_value = f'"{_CHARACTERS}"', rf'(:)\s*(?:("){_CHARACTERS}(")|([1-9])\d*)'
+    return F.regexp_replace(_utf8(value), rf"({name})\s*(?:{simple_value})?", "$1$2$3$4$5")
+
+
 def from_wire(fields: Column, field: StructField) -> Column:
     """One of `json_fields` in its declared type; null if it is missing, unreadable or too large.
 
@@ -83,10 +94,14 @@ def to_wire(value: Column, data_type: DataType) -> Column:
     return value.cast("string") if isinstance(data_type, DecimalType) else value
 
 
+def _utf8(value: Column) -> Column:
+    return F.try_validate_utf8(value.cast("string"))
+
+
 def _json_object(value: Column, shape: DataType) -> Column:
     # `from_json` ignores whatever follows the first value. Inside a two-element array, trailing
     # text breaks the array or changes its length.
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), _utf8(value), F.lit(",null]"))
     pair = F.from_json(wrapped, ArrayType(shape), _STANDARD_JSON)
     return _once(pair, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rowtide.concurrency import for_each
 from rowtide.entities import ENTITIES, TOPIC_PREFIX, Entity
 from rowtide.operators.combine import union_all
 from rowtide.plans.capture import snapshot_envelopes, topic_messages
@@ -23,12 +24,13 @@ def publish_changes(
 
     Changes that a topic already holds are not published again.
     """
-    topics = {}
-    for entity in entities:
+
+    def publish(entity: Entity) -> TopicFolder:
         topic = TopicFolder(binlog.sparkSession, topic_root, entity.topic(prefix))
-        topic.deliver(topic_messages(binlog, entity, prefix, keep_tombstones=keep_tombstones))
-        topics[entity] = topic
-    return topics
+        topic.append_new(topic_messages(binlog, entity, prefix, keep_tombstones=keep_tombstones))
+        return topic
+
+    return for_each(binlog.sparkSession, entities, publish)
 
 
 def store_snapshot(lake: Lake, sources: Mapping[Entity, DataFrame], ts_ms: int) -> Table:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.entities import Entity
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import signed_rows
+from rowtide.session import shuffle_width
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 from rowtide.storage.versions import Marks
@@ -79,7 +80,8 @@ def write_clustered(
     between tasks. The table's `rows` mark gets the number of rows.
     """
     row_count = rows.count()
-    ranges = max(1, ceil(row_count / (rows_per_file * _RANGE_FILL)))
+    files = ceil(row_count / (rows_per_file * _RANGE_FILL))
+    ranges = max(1, min(files, shuffle_width(rows.sparkSession)))
     ordered = rows.repartitionByRange(ranges, *columns, key).sortWithinPartitions(*columns, key)
     marks = {**(marks or {}), "rows": row_count}
     return target.replace(ordered, marks=marks, rows_per_file=rows_per_file)

@@ -8,17 +8,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from rowtide.concurrency import for_each
 from rowtide.entities import ORDERS, Entity
-from rowtide.layers.gold import rebuild_daily_revenue
 from rowtide.jobs.ingestion import run_ingestion
 from rowtide.jobs.transform import TransformRun, merge_stored_bronze, run_transform
+from rowtide.layers.gold import rebuild_daily_revenue
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 
 
 def run_cycle(lake: Lake, topics: Mapping[Entity, DataFrame], gated: bool = False) -> TransformRun:
     """Ingest the waiting messages of both topics, and bring silver and gold up to date."""
-    run_ingestion(lake, topics)
+    for_each(lake.spark, topics, lambda entity: run_ingestion(lake, {entity: topics[entity]}))
     return run_transform(lake, gated=gated)
 
 

@@ -7,19 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.entities import ENTITIES, Entity
+from rowtide.entities import ENTITIES, ORDERS, Entity
+from rowtide.layers.gold import FACT_ORDERS
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.checks import Check, check_report
 from rowtide.operators.combine import labelled_union
-from rowtide.plans.bronze import rejected_messages
+from rowtide.plans.bronze import recovered_events, rejected_messages
 from rowtide.plans.quality import SILVER_CHECKS, with_quarantine_reasons
+from rowtide.plans.reconciliation import amount_discrepancies
 from rowtide.storage.lake import Lake
-from rowtide.storage.scratch import cached
 from rowtide.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
 CHECK_RESULTS = "silver_checks"
+MESSAGE_REJECTS = "message_rejects"
 
 
 @dataclass(frozen=True)
@@ -58,20 +60,34 @@ def run_checks(
     return CheckRun(run_no, passed=not failed)
 
 
+def reconcile_amounts(lake: Lake, source_orders: DataFrame) -> Table:
+    """Store the orders whose amounts in the fact table and in the source are over a cent apart."""
+    found = amount_discrepancies(lake.table("gold", FACT_ORDERS).read(), source_orders)
+    return lake.table("quality", "amount_discrepancies").replace(found)
+
+
 def quarantine_orders(lake: Lake, orders: DataFrame, customers: DataFrame) -> tuple[Table, Table]:
     """Split silver orders into a clean table and a quarantine table, and return both.
 
     Gold can then be built on the clean orders instead of waiting for a few bad ones.
     """
-    with cached(with_quarantine_reasons(orders, customers)) as judged:
-        faultless = F.col("reasons") == ""
-        return (
-            lake.table("silver", "orders_clean").replace(judged.where(faultless).drop("reasons")),
-            lake.table("quality", "orders_quarantine").replace(judged.where(~faultless)),
-        )
+    faulty = with_quarantine_reasons(orders, customers).where(F.col("reasons") != "")
+    held = lake.table("quality", "orders_quarantine").replace(faulty)
+    rest = orders.join(held.read(), ORDERS.key, "left_anti")
+    return lake.table("silver", "orders_clean").replace(rest), held
 
 
 def quarantine_messages(lake: Lake, topics: Mapping[Entity, DataFrame]) -> Table:
     """Store the messages that ingestion drops, with their original bytes and the reason."""
     rejects = {entity.name: rejected_messages(topic, entity) for entity, topic in topics.items()}
-    return lake.table("quality", "message_rejects").replace(labelled_union("table_name", rejects))
+    return lake.table("quality", MESSAGE_REJECTS).replace(labelled_union("table_name", rejects))
+
+
+def replay_rejects(lake: Lake, entity: Entity) -> SilverTable:
+    """Merge into silver those of the entity's quarantined messages that can be repaired.
+
+    They keep their event times and offsets, so each takes effect only if nothing newer has.
+    """
+    rejects = lake.table("quality", MESSAGE_REJECTS).read()
+    events = recovered_events(rejects.where(F.col("table_name") == entity.name), entity)
+    return SilverTable(lake, entity).merge(events)

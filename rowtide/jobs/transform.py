@@ -3,18 +3,18 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.concurrency import concurrently
+from rowtide.concurrency import for_each
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.functions.numbers import MONEY_TOTAL, money_sum
 from rowtide.jobs.quality import run_checks
 from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS, rebuild_gold
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
+from rowtide.sources.literals import literal_rows
 from rowtide.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def run_transform(
             return merge_stored_bronze(lake, entity).current()
         return SilverTable(lake, entity).catch_up(bronze[entity], cursor_column).current()
 
-    orders, customers = concurrently(lake.spark, [partial(merged, entity) for entity in ENTITIES])
+    orders, customers = for_each(lake.spark, ENTITIES, merged).values()
     checks = run_checks(lake, run_no)
     publish = checks.passed or not gated
     if publish:
@@ -90,7 +90,7 @@ def published_gold(lake: Lake) -> DataFrame:
     fact, daily = lake.table("gold", FACT_ORDERS), lake.table("gold", DAILY_REVENUE)
     if not (fact.exists() and daily.exists()):
         schema = f"gold_run int, fact_rows bigint, day_rows bigint, total_revenue {MONEY_TOTAL}"
-        return lake.spark.createDataFrame([(None, None, None, None)], schema)
+        return literal_rows(lake.spark, [(None, None, None, None)], schema)
     days = daily.read().agg(
         F.count("*").alias("day_rows"), money_sum("total_revenue").alias("total_revenue")
     )

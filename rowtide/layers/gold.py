@@ -15,6 +15,7 @@ from rowtide.functions.numbers import money_mean, money_sum
 from rowtide.functions.times import utc_day
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import signed_rows, union_all
+from rowtide.operators.latest import latest_per_key
 from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.skew import lookup_join
 from rowtide.plans.gold import daily_revenue, fact_orders
@@ -136,18 +137,20 @@ class MaintainedFact:
     def _changes(self, order_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
         """The fact rows to overwrite and the keys to remove."""
         changed = order_changes.where(~_as_in_fact("before").eqNullSafe(_as_in_fact("after")))
-        gone = F.col("after").isNull()
-        rewritten = fact_orders(changed.where(~gone).select("after.*"), self.customers.current())
-        removed = changed.where(gone).select(ORDERS.key, F.lit(True).alias(REMOVED))
+        orders = changed.select(ORDERS.key, F.col("after").dropFields(ORDERS.key).alias("after"))
+        rewritten = fact_orders(orders.select(ORDERS.key, "after.*"), self.customers.current())
+        rewritten = rewritten.withColumn(REMOVED, F.col("last_operation").isNull())
 
         # Most customer updates leave the name as it is, and most orders belong to other customers.
         name = F.col("after.customer_name")
         renamed = customer_changes.where(~name.eqNullSafe(F.col("before.customer_name")))
         names = renamed.select(CUSTOMERS.key, name)
         stored = likely_matches(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
-        untouched = stored.join(changed, ORDERS.key, "left_anti")
-        relabelled = lookup_join(untouched, names, [CUSTOMERS.key], "inner")
-        return union_all([rewritten, relabelled, removed])
+        relabelled = lookup_join(stored, names, [CUSTOMERS.key], "inner")
+
+        # Of an order that is in both, the rewritten row wins, because its flag is not null.
+        both = self.table.colocate(union_all([rewritten, relabelled]))
+        return latest_per_key(both, [ORDERS.key], [REMOVED])
 
 
 def _as_in_fact(order: str) -> Column:

@@ -20,7 +20,7 @@ from rowtide.plans.silver import (
 )
 from rowtide.storage.keyed import PREVIOUS, KeyedTable
 from rowtide.storage.lake import Lake
-from rowtide.storage.versions import VERSION, Marks
+from rowtide.storage.versions import Marks
 
 
 class SilverTable:
@@ -51,11 +51,9 @@ class SilverTable:
         events = self.state.changes_since(version)
         if events is None:
             return None
-        net = events.groupBy(self.entity.key).agg(
-            F.min_by(silver_row(self.entity, F.col(PREVIOUS)), VERSION).alias("before"),
-            F.max_by(silver_row(self.entity), VERSION).alias("after"),
-        )
-        return only_changed(net)
+        before = silver_row(self.entity, F.col(PREVIOUS)).alias("before")
+        after = silver_row(self.entity).alias("after")
+        return only_changed(events.select(self.entity.key, before, after))
 
     def cursor(self, column: str) -> int | None:
         """The greatest value of a bronze column that `catch_up` has merged."""
@@ -95,7 +93,7 @@ class SilverTable:
             return self
         self.state.sync_columns(winners.schema)
         order = F.struct(*event_order(winners))
-        stored = self.state.read().select(
+        stored = self.state.read_for(events).select(
             self.entity.key, F.struct("*").alias(PREVIOUS), order.alias("_stored_order")
         )
         paired = self.state.colocate(winners).join(stored, self.entity.key, "left")

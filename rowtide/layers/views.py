@@ -1,7 +1,7 @@
 """The lake's tables as SQL views."""
 
 from rowtide.entities import ENTITIES
-from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS
+from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS, MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
 from rowtide.storage.lake import Lake
 
@@ -18,6 +18,10 @@ def register_views(lake: Lake) -> list[str]:
     for entity in ENTITIES:
         if (silver := SilverTable(lake, entity)).state.exists():
             views[f"silver_{entity.name}"] = silver.current()
+    maintained = {FACT_ORDERS: MaintainedFact(lake), DAILY_REVENUE: MaintainedRevenue(lake)}
+    for name, gold in maintained.items():
+        if gold.table.exists():
+            views[f"gold_{name}_maintained"] = gold.read()
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

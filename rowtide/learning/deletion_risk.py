@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.entities import CREATE, DELETE, ORDERS
 from rowtide.functions.times import utc_hour
 from rowtide.operators.frequent import frequent_values
+from rowtide.sources.literals import literal_rows
 from rowtide.storage.tables import Table
 
 # An account with this share of all orders, such as a guest login, is used by many people.
@@ -82,7 +83,7 @@ class DeletionRiskModel:
         return cls(*table.read().first())
 
     def save(self, table: Table) -> None:
-        table.replace(table.spark.createDataFrame([astuple(self)], _MODEL_SCHEMA))
+        table.replace(literal_rows(table.spark, [astuple(self)], _MODEL_SCHEMA))
 
     def risk(self) -> Column:
         """The probability of deletion for rows with `amount`, `order_date` and `customer_id`."""
@@ -91,8 +92,9 @@ class DeletionRiskModel:
 
     def _features(self) -> list[Column]:
         priced = F.coalesce(F.col("amount") > 0, F.lit(False))
+        capped = F.least(F.col("amount").cast("double"), F.lit(self.amount_cap))
         features = [
-            F.when(priced, F.log1p(F.least(F.col("amount").cast("double"), F.lit(self.amount_cap)))),
+            F.when(priced, F.log1p(capped)),
             ~priced,
             utc_hour("order_date") < _NIGHT_ENDS_AT_HOUR,
             F.col("customer_id").isin(self.shared_accounts),

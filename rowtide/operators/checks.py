@@ -31,7 +31,16 @@ class Check(ABC):
 
 
 @dataclass(frozen=True)
-class RowRule(Check):
+class ScanCheck(Check):
+    """A check that one aggregate can count, so that a table's checks of this kind share a scan."""
+
+    @abstractmethod
+    def failure_count(self) -> Column:
+        """Aggregate: the number of violations."""
+
+
+@dataclass(frozen=True)
+class RowRule(ScanCheck):
     """Fails for each row on which the SQL condition `rule` is false. Unknown passes."""
 
     rule: str
@@ -43,6 +52,9 @@ class RowRule(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.is_broken())
 
+    def failure_count(self) -> Column:
+        return F.count_if(self.is_broken())
+
 
 def not_null(table: str, column: str) -> RowRule:
     """Fails for each row that lacks the value."""
@@ -60,15 +72,20 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ScanCheck):
     """Fails for each distinct non-null value that is not among `values`."""
 
     values: Sequence[str]
     name: str = "accepted_values"
 
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
     def violations(self, tables: Tables) -> DataFrame:
-        strays = tables[self.table].where(~F.col(self.column).isin(*self.values))
-        return _value_counts(strays, self.column)
+        return _value_counts(tables[self.table].where(self.is_broken()), self.column)
+
+    def failure_count(self) -> Column:
+        return F.count_distinct(F.when(self.is_broken(), F.col(self.column)))
 
 
 @dataclass(frozen=True)
@@ -97,17 +114,17 @@ class Relationship(Check):
 def check_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its `failures` and whether it `passed`.
 
-    A failing check doesn't stop the others, and all row rules of a table share one scan.
+    A failing check doesn't stop the others.
     """
-    parts, rules_by_table = [], defaultdict(list)
+    parts, sharing_a_scan = [], defaultdict(list)
     for check in checks:
-        if isinstance(check, RowRule):
-            rules_by_table[check.table].append(check)
+        if isinstance(check, ScanCheck):
+            sharing_a_scan[check.table].append(check)
         else:
             result = _result(check, F.col("failures"))
             parts.append(check.failures(tables).select(F.array(result).alias("results")))
-    for table, rules in rules_by_table.items():
-        results = [_result(rule, F.count_if(rule.is_broken())) for rule in rules]
+    for table, group in sharing_a_scan.items():
+        results = [_result(check, check.failure_count()) for check in group]
         parts.append(tables[table].agg(F.array(*results).alias("results")))
     return union_all(parts).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 

@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import lookup_join
@@ -13,17 +13,17 @@ from rowtide.storage.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes that the `left` and `right` columns of `links` connect.
 
-    In each pass every node merges into the neighbour, or itself, that hashes lowest. The graph
-    shrinks by a constant factor in expectation, so a chain of n nodes takes about log n passes,
-    and all passes together cost a small multiple of the first.
+    In each pass every node merges into the one that hashes lowest within two links of it. A hub
+    with all its spokes thus takes one pass and a chain of n nodes about log n. The graph shrinks by
+    a constant factor each time, so all passes together cost a small multiple of the first.
 
     Returns:
         `node`, `component` (its least node) and `size`, for each node that is linked to another.
     """
     edges = materialize(_simplified(links))
-    passes = [materialize(_leaders(edges, seed=0))]
+    passes = [_leaders(edges, seed=0)]
     while not (edges := materialize(_contracted(edges, passes[-1]))).isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+        passes.append(_leaders(edges, seed=len(passes)))
 
     # Composing from the last pass backwards joins each of the larger maps only once.
     labels = passes.pop()
@@ -44,22 +44,28 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+    """Each `node` with its `leader`, the node that hashes lowest within two edges of it."""
 
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        F.least(rank("left"), rank("right")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    def lowest(rows: DataFrame, *candidates: str) -> DataFrame:
+        offers = rows.withColumn("node", F.explode(F.array("left", "right")))
+        offers = offers.withColumn("leader", F.explode(F.array(*candidates)))
+        best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+        return materialize(offers.groupBy("node").agg(best.alias("leader")))
+
+    within_one = lowest(edges, "left", "right")
+    return lowest(_with_both_leaders(edges, within_one), "new_left", "new_right")
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    # The old ends stay until both joins are done, so that the rows differ and can be salted.
-    both = _with_leader(_with_leader(edges, leaders, of="left"), leaders, of="right")
+    both = _with_both_leaders(edges, leaders)
     return _simplified(both.selectExpr("new_left AS left", "new_right AS right"))
 
 
+def _with_both_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    # The old ends stay until both joins are done, so that the rows differ and can be salted.
+    return _with_leader(_with_leader(edges, leaders, of="left"), leaders, of="right")
+
+
 def _with_leader(rows: DataFrame, leaders: DataFrame, of: str) -> DataFrame:
     """Add `new_<of>`: the leader of the node in column `of`, or the node itself if it has none."""
     name = f"new_{of}"

@@ -24,6 +24,8 @@ def top_distinct(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
 
     They lie within the `k` greatest values of that column, so only those rows are deduplicated.
     """
+    if k == 1:
+        return rows.orderBy(*map(F.desc, order)).limit(1)
     leading = order[0]
     greatest = rows.select(leading).distinct().orderBy(F.desc(leading)).limit(k)
     candidates = rows.where(F.col(leading) >= greatest.agg(F.min(leading)).scalar())

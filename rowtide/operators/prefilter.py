@@ -15,7 +15,7 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
     The wanted keys become a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most
     2**20 words, so the broadcast is bounded however many they are. With ten million keys about one
-    other row in twenty passes, and with far more nearly all do; the exact join that follows decides.
+    other row in twenty passes, and with far more nearly all do. An exact join must follow.
     """
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from rowtide.operators.sizes import fits_broadcast
 from rowtide.session import shuffle_width
 
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
@@ -83,7 +84,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched dimension rows")
-    if _fits_broadcast(dimension) or not (hot := HotKeys.find(rows, keys)):
+    if fits_broadcast(dimension) or not (hot := HotKeys.find(rows, keys)):
         return rows.join(dimension, list(keys), how)
     pieces = hot.piece_count()
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
@@ -91,23 +92,6 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
-    """Divide a scan among all cores before costly work, unless it keeps half of them busy as it is.
-
-    Compressed messages are so small that a few files can hold minutes of parsing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *unique_columns)
-
-
 def _slot(keys: Sequence[StructField]) -> Column:
     typed = [F.col(key.name).try_cast(key.dataType) for key in keys]
     return F.pmod(F.xxhash64(*typed), F.lit(_SLOTS)).cast("int")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,135 +1,195 @@
 """Windows over each key's ordered events that hold up when one key has a large share of them.
 
 A plain window sorts all rows of a key in one task. Ordinary keys get just that, in one shuffle.
-The events of hot keys are cut into blocks of consecutive positions instead. Each block is worked
-on by itself, and only one or two rows per block meet in the key's task to stitch them together.
+The events of hot keys are cut at quantiles into blocks of about equal size instead. Each block is
+worked on by itself, and only one or two rows per block meet in the key's task to stitch them up.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from functools import cached_property
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.numbers import floor_to
 from rowtide.operators.combine import union_all
 from rowtide.operators.skew import HotKeys, lookup_join
+from rowtide.storage.scratch import materialize
 
 _BLOCK = "_block"
+_MOST_BLOCKS = 16_384
 _START = Window.unboundedPreceding
 
 
-@dataclass(frozen=True)
 class Timeline:
-    """How events are grouped and ordered.
+    """How events are grouped and ordered, and the windows that can be computed over them.
 
-    Attributes:
+    Unless a method says otherwise, a key must have few events per position: aggregate copies first.
+
+    Args:
         keys: The columns that say whose event a row is.
-        position: An integer column, such as a time or an offset, that orders a key's events.
-        block_width: How many consecutive positions of a hot key share a task.
+        position: A number, such as a time or an offset, that orders a key's events. Never null.
         ties: Columns that order events at the same position.
-        in_blocks: Whether the rows at hand are those of hot keys. Set by `apply`.
     """
 
-    keys: Sequence[str]
-    position: str
-    block_width: int
-    ties: Sequence[str] = ()
-    in_blocks: bool = False
+    def __init__(self, keys: Sequence[str], position: str, ties: Sequence[str] = ()):
+        self.keys = list(keys)
+        self.position = position
+        self.ties = list(ties)
+        self.window = Window.partitionBy(*keys).orderBy(position, *ties)
 
     def apply(
         self, events: DataFrame, compute: Callable[[DataFrame, "Timeline"], DataFrame]
     ) -> DataFrame:
-        """Run `compute` on the events of ordinary keys and, if there are any, of hot keys."""
+        """Run `compute` on the events of ordinary keys and, if there are any, of hot keys.
+
+        Each call gets the timeline whose methods suit those events.
+        """
         hot = HotKeys.find(events, self.keys)
         if not hot:
             return compute(events.repartition(*self.keys), self)
-        ordinary = compute(events.where(~hot.is_hot()).repartition(*self.keys), self)
-        split = compute(events.where(hot.is_hot()), replace(self, in_blocks=True))
-        return ordinary.unionByName(split)
+        ordinary, crowded = events.where(~hot.is_hot()), events.where(hot.is_hot())
+        in_blocks = _BlockedTimeline(self, crowded, min(sum(hot.pieces.values()), _MOST_BLOCKS))
+        return union_all(
+            [compute(ordinary.repartition(*self.keys), self), compute(crowded, in_blocks)]
+        )
 
     def with_neighbours(self, events: DataFrame, *columns: str) -> DataFrame:
-        """Add the structs `previous` and `next` with `columns` of the adjacent events, or null.
+        """Add the structs `previous` and `next` with `columns` of the adjacent events, or null."""
+        return events.withColumns(self._neighbours(columns))
 
-        A key must have few events per position; aggregate copies first.
+    def with_running_max(self, events: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the greatest `column` among the key's events so far."""
+        return events.withColumn(name, F.max(column).over(self.window.rowsBetween(_START, 0)))
+
+    def with_earlier_max(self, events: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the greatest `column` among the key's events at strictly smaller positions.
+
+        This is for few positions, such as batch numbers, each with any number of events.
         """
-        value = F.struct(*columns)
+        by_position = Window.partitionBy(*self.keys).orderBy(self.position)
+        return events.withColumn(name, F.max(column).over(by_position.rangeBetween(_START, -1)))
 
-        def looking_around(window: WindowSpec) -> dict[str, Column]:
-            return {"previous": F.lag(value).over(window), "next": F.lead(value).over(window)}
+    def stretches(self, events: DataFrame, state: str) -> DataFrame:
+        """One row per run of a key's events that have the same, non-null `state`.
 
-        across_key = looking_around(self._ordered())
-        if not self.in_blocks:
-            return events.withColumns(across_key)
-        local = self._blocked(events).withColumns(looking_around(self._ordered(_BLOCK)))
+        Returns:
+            The keys, `state`, the run's `number` from 1, its first position as `start`, and as
+            `end` the position of the next different state, null included, if there is one.
+        """
+        return self._runs(events, state).where(F.col(state).isNotNull())
+
+    def _neighbours(self, columns: Sequence[str]) -> dict[str, Column]:
+        value = F.struct(*columns)
+        return {"previous": F.lag(value).over(self.window), "next": F.lead(value).over(self.window)}
+
+    def _runs(self, events: DataFrame, state: str) -> DataFrame:
+        """Like `stretches`, but with the runs of nulls, which don't count towards `number`."""
+        is_first = F.row_number().over(self.window) == 1
+        differs = ~F.col(state).eqNullSafe(F.lag(state).over(self.window))
+        turns = events.withColumn("_is_turn", is_first | differs).where("_is_turn")
+        return turns.select(
+            *self.keys,
+            state,
+            F.count(state).over(self.window.rowsBetween(_START, 0)).alias("number"),
+            F.col(self.position).alias("start"),
+            F.lead(self.position).over(self.window).alias("end"),
+        )
+
+
+class _BlockedTimeline(Timeline):
+    """The same windows for `events` of hot keys, which are cut into at most `blocks` blocks."""
+
+    def __init__(self, whole: Timeline, events: DataFrame, blocks: int):
+        super().__init__(whole.keys, whole.position, whole.ties)
+        self.events = events
+        self.blocks = blocks
+        self.within = Timeline([*self.keys, _BLOCK], self.position, self.ties)
+        self.across = Timeline(self.keys, _BLOCK)
+
+    def with_neighbours(self, events: DataFrame, *columns: str) -> DataFrame:
+        local = self.within.with_neighbours(self._blocked(events), *columns)
         at_edge = F.col("previous").isNull() | F.col("next").isNull()
-        stitched = {name: F.coalesce(name, across) for name, across in across_key.items()}
+        stitched = {name: F.coalesce(name, far) for name, far in self._neighbours(columns).items()}
         edges = local.where(at_edge).withColumns(stitched)
         return local.where(~at_edge).unionByName(edges).drop(_BLOCK)
 
-    def with_row_number(self, events: DataFrame, name: str) -> DataFrame:
-        """Number each key's events from 1. A key must have few events per position."""
-        if not self.in_blocks:
-            return events.withColumn(name, F.row_number().over(self._ordered()))
-        carried = self._with_carry(events, F.count("*"), F.sum)
-        number = F.coalesce("_carry", F.lit(0)) + F.row_number().over(self._ordered(_BLOCK))
-        return carried.withColumn(name, number.cast("int")).drop(_BLOCK, "_carry")
+    def with_running_max(self, events: DataFrame, column: str, name: str) -> DataFrame:
+        blocked = self._blocked(events)
+        maxima = blocked.groupBy(*self.within.keys).agg(F.max(column).alias(column))
+        carries = self.across.with_earlier_max(maxima, column, "_carry").drop(column)
+        local = self.within.with_running_max(blocked, column, name)
+        carried = local.join(carries, self.within.keys, "left")
+        return carried.withColumn(name, F.greatest(name, "_carry")).drop(_BLOCK, "_carry")
 
-    def with_running_max(
-        self, events: DataFrame, column: str, name: str, *, strictly_earlier: bool = False
-    ) -> DataFrame:
-        """Add the greatest `column` among the key's events up to each event's position.
-
-        Any number of events may share a position. Those with a null key or position must have a
-        null `column`, and get null.
-        """
-
-        def running(*block: str) -> Column:
-            window = Window.partitionBy(*self.keys, *block).orderBy(self.position)
-            return F.max(column).over(window.rangeBetween(_START, -1 if strictly_earlier else 0))
-
-        if not self.in_blocks:
-            return events.withColumn(name, running())
+    def with_earlier_max(self, events: DataFrame, column: str, name: str) -> DataFrame:
         moment = [*self.keys, self.position]
-        moments = events.groupBy(*moment).agg(F.max(column).alias(column))
-        carried = self._with_carry(moments, F.max(column), F.max)
-        resolved = carried.select(*moment, F.greatest("_carry", running(_BLOCK)).alias(name))
-        return lookup_join(events, resolved, moment)
-
-    def _ordered(self, *block: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *block).orderBy(self.position, *self.ties)
+        maxima = events.groupBy(*moment).agg(F.max(column).alias(column))
+        earlier = super().with_earlier_max(maxima, column, name).drop(column)
+        return lookup_join(events, materialize(earlier), moment)
+
+    def _runs(self, events: DataFrame, state: str) -> DataFrame:
+        local = self.within._runs(self._blocked(events), state)
+        blocks = local.groupBy(*self.within.keys).agg(
+            F.min_by(F.struct(state, "start", "end"), "start").alias("first"),
+            F.max_by(state, "start").alias("last_state"),
+            F.max("number").alias("counted"),
+        )
+        # A block's first run may only continue the last one of the block before.
+        first, forwards = F.col("first"), self.across.window
+        continues = first[state].eqNullSafe(F.lag("last_state").over(forwards))
+        counted_twice = (F.col("continues") & first[state].isNotNull()).cast("int")
+        so_far = F.sum(F.col("counted") - counted_twice).over(forwards)
+        first_turn = F.when(F.col("continues"), first["end"]).otherwise(first["start"])
+        later = Window.partitionBy(*self.keys).orderBy(F.desc(_BLOCK)).rowsBetween(_START, -1)
+        corrections = blocks.withColumn("continues", continues).select(
+            *self.within.keys,
+            F.when(F.col("continues"), first["start"]).alias("_false_start"),
+            (so_far - F.col("counted")).alias("_earlier_runs"),
+            F.min(first_turn).over(later).alias("_next_turn"),
+        )
+        return (
+            local.join(corrections, self.within.keys)
+            .where(~F.col("start").eqNullSafe(F.col("_false_start")))
+            .withColumn("number", F.col("number") + F.col("_earlier_runs"))
+            .withColumn("end", F.coalesce("end", "_next_turn"))
+            .select(*self.keys, state, "number", "start", "end")
+        )
+
+    @cached_property
+    def _cutter(self) -> Bucketizer:
+        shares = [index / self.blocks for index in range(1, self.blocks)]
+        cuts = self.events.approxQuantile(self.position, shares, relativeError=0.25 / self.blocks)
+        splits = [-inf, *sorted(set(cuts)), inf]
+        return Bucketizer(splits=splits, inputCol=self.position, outputCol=_BLOCK)
 
     def _blocked(self, events: DataFrame) -> DataFrame:
-        return events.withColumn(_BLOCK, floor_to(F.col(self.position), self.block_width))
-
-    def _with_carry(
-        self, events: DataFrame, per_block: Column, across_blocks: Callable[[str], Column]
-    ) -> DataFrame:
-        """Add each event's block, and `_carry`, an aggregate over the key's earlier blocks."""
-        blocked, block = self._blocked(events), [*self.keys, _BLOCK]
-        earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(_START, -1)
-        totals = blocked.groupBy(*block).agg(per_block.alias("_total"))
-        carries = totals.select(*block, across_blocks("_total").over(earlier).alias("_carry"))
-        return blocked.join(carries, block, "left")
+        return self._cutter.transform(events).withColumn(_BLOCK, F.col(_BLOCK).cast("int"))
 
 
-def as_of_join(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, block_width: int
-) -> DataFrame:
+def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each probe the other columns of its key's latest version at or before its `time`.
 
     Both sides have the `keys` and the integer column `time`, in which `versions` is unique. A
     probe without such a version gets nulls. The sides are sorted into one timeline, so no probe
     is ever paired with more than one version.
     """
-    values = [name for name in versions.columns if name not in (*keys, time)]
-    packed = versions.dropna(subset=[*keys, time]).select(
-        *keys, time, F.struct(time, *values).alias("_offered")
+    placing = [*keys, time]
+    values = [name for name in versions.columns if name not in placing]
+    offers = versions.select(*placing, F.struct(time, *values).alias("_offer"))
+    # Probes lie a varying fraction after their time, so that a crowd at one instant can be cut.
+    fraction = F.pmod(F.hash(*probes.columns), F.lit(1024)) / 1024
+    events = union_all(
+        [
+            offers.withColumns({"_position": F.col(time).cast("double"), "_asks": F.lit(False)}),
+            probes.withColumns({"_position": F.col(time) + fraction, "_asks": F.lit(True)}),
+        ]
     )
-
-    def match(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        matched = timeline.with_running_max(rows, "_offered", "_match")
-        return matched.where(F.col("_offered").isNull())
-
-    matched = Timeline(keys, time, block_width).apply(union_all([probes, packed]), match)
-    return matched.select(*probes.columns, *(F.col("_match")[name].alias(name) for name in values))
+    matched = Timeline(keys, "_position", ties=[time, "_asks"]).apply(
+        events.dropna(subset=placing),
+        lambda rows, timeline: timeline.with_running_max(rows, "_offer", "_match"),
+    )
+    unplaced = probes.where(" OR ".join(f"`{name}` IS NULL" for name in placing))
+    found = (F.col("_match")[name].alias(name) for name in values)
+    return union_all([matched.where("_asks").select(*probes.columns, *found), unplaced])

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, UPDATE, Entity
 from rowtide.functions.numbers import floor_to
-from rowtide.functions.times import HOUR_MS
 from rowtide.functions.wire import from_wire, json_fields, json_types, to_wire
 from rowtide.operators.timelines import Timeline
-from rowtide.plans.bronze import OPERATION_FIELD, declared_fields, decode_messages
+from rowtide.plans.bronze import OPERATION_FIELD, declared_fields, decode_messages, outlines
 from rowtide.plans.capture import row_changes, row_image, source_values
 
-# How many consecutive offsets, log positions or batch numbers of a hot key share a task.
-_POSITION_BLOCK = 16_384
+_OFFSETS_PER_BLOCK = 16_384
 
 
 def column_changes(binlog: DataFrame, entity: Entity) -> DataFrame:
@@ -54,7 +52,7 @@ def continuity_breaks(binlog: DataFrame, entity: Entity) -> DataFrame:
         F.struct(*(f"row_before.{name}" for name in compared)).alias("before"),
         F.struct(*(f"row_after.{name}" for name in compared)).alias("after"),
     )
-    chained = Timeline([entity.key], "log_pos", _POSITION_BLOCK).apply(
+    chained = Timeline([entity.key], "log_pos").apply(
         changes.where(F.col(entity.key).isNotNull()),
         lambda events, timeline: timeline.with_neighbours(events, "log_pos", "op", "after"),
     )
@@ -82,7 +80,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """
     offset, previous = F.col("msg_offset"), F.col("previous")
     block = ["msg_partition", "block"]
-    offsets = messages.withColumn("block", floor_to(offset, _POSITION_BLOCK))
+    offsets = messages.withColumn("block", floor_to(offset, _OFFSETS_PER_BLOCK))
     blocks = offsets.groupBy(*block).agg(
         F.min(offset).alias("msg_offset"),
         F.min_by("msg_time", offset).alias("msg_time"),
@@ -115,7 +113,7 @@ def unpaired_tombstones(messages: DataFrame) -> DataFrame:
         F.col("msg_value").isNull().alias("is_tombstone"),
         operation.eqNullSafe(DELETE).alias("is_delete"),
     )
-    ordered = Timeline(["msg_partition", "msg_key"], "msg_offset", _POSITION_BLOCK).apply(
+    ordered = Timeline(["msg_partition", "msg_key"], "msg_offset").apply(
         kinds,
         lambda events, timeline: timeline.with_neighbours(events, "is_tombstone", "is_delete"),
     )
@@ -148,11 +146,11 @@ def misplaced_keys(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def field_inventory(messages: DataFrame, entity: Entity) -> DataFrame:
     """Every top-level field and JSON type in a topic, and whether ingestion declares the field."""
-    fields = messages.select("msg_time", F.inline(json_types(F.col("msg_value"))))
+    fields = outlines(messages).select("*", F.inline(json_types(F.col("msg_value"))))
     seen = fields.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("message_count"),
-        F.min("msg_time").alias("first_seen"),
-        F.max("msg_time").alias("last_seen"),
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return seen.withColumn("declared", F.col("field_name").isin(declared_fields(entity)))
 
@@ -162,13 +160,12 @@ def late_events(bronze: DataFrame, entity: Entity) -> DataFrame:
     columns = [entity.key, "_seq", "_batch_id", "_cdc_op", "_cdc_ts_ms"]
 
     def behind(events: DataFrame, timeline: Timeline) -> DataFrame:
-        once = events.distinct()
-        seen = timeline.with_running_max(once, "_cdc_ts_ms", "newest_ms", strictly_earlier=True)
+        seen = timeline.with_earlier_max(events.distinct(), "_cdc_ts_ms", "newest_ms")
         lag = (F.col("newest_ms") - F.col("_cdc_ts_ms")).alias("behind_ms")
         return seen.select(*columns, lag).where(F.col("behind_ms") > 0)
 
     timed = bronze.where(F.col("_cdc_ts_ms").isNotNull()).select(*columns)
-    return Timeline([entity.key], "_batch_id", _POSITION_BLOCK).apply(timed, behind)
+    return Timeline([entity.key], "_batch_id").apply(timed, behind)
 
 
 def life_cycle_anomalies(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -180,7 +177,7 @@ def life_cycle_anomalies(bronze: DataFrame, entity: Entity) -> DataFrame:
         return timeline.with_neighbours(once, "_cdc_op")
 
     usable = bronze.where(F.col("_cdc_ts_ms").isNotNull() & operation.isin(*ROW_OPERATIONS))
-    ordered = Timeline([entity.key], "_cdc_ts_ms", HOUR_MS, ties=["_seq"]).apply(usable, in_order)
+    ordered = Timeline([entity.key], "_cdc_ts_ms", ties=["_seq"]).apply(usable, in_order)
 
     previous = F.col("previous._cdc_op")
     needs_row = operation.isin(UPDATE, DELETE)

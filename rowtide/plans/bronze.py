@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, SNAPSHOT_READ, UPDATE, Entity
 from rowtide.functions.times import utc_day
-from rowtide.functions.wire import from_wire, json_fields
+from rowtide.functions.wire import from_wire, json_fields, json_outline
 from rowtide.operators.latest import top_distinct
 
 TOMBSTONE = "tombstone"
@@ -17,6 +17,7 @@ TOMBSTONE = "tombstone"
 OPERATION_FIELD = StructField("__op", StringType())
 _TIME_FIELD = StructField("__ts_ms", LongType())
 _DELETED_FIELD = StructField("__deleted", StringType())
+_PAYLOAD_FIELD = StructField("payload", StringType())
 
 
 def declared_fields(entity: Entity) -> list[str]:
@@ -47,6 +48,11 @@ def decode_messages(messages: DataFrame, entity: Entity, keep: Sequence[str] = (
     return typed.where(F.col(entity.key).isNotNull())
 
 
+def arriving_events(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Decoded messages that count as ingested now, for merging them without a bronze table."""
+    return decode_messages(messages, entity).withColumn("_ingested_at", F.current_timestamp())
+
+
 def with_day_column(events: DataFrame, entity: Entity) -> DataFrame:
     """Add the UTC day that partitions the entity's bronze table, right after its timestamp."""
     if not entity.partition_time:
@@ -75,6 +81,29 @@ def rejected_messages(messages: DataFrame, entity: Entity) -> DataFrame:
     return rejected.withColumn("value_bytes", F.octet_length("msg_value"))
 
 
+def recovered_events(rejects: DataFrame, entity: Entity) -> DataFrame:
+    """The events in rejected messages whose fault leaves no doubt about what was meant.
+
+    These are records wrapped in `payload`, as a converter that embeds schemas writes them, and
+    keys that are quoted or named in another case.
+    """
+    value = F.col("msg_value")
+    payload = from_wire(json_fields(value, [_PAYLOAD_FIELD]), _PAYLOAD_FIELD)
+    record = F.coalesce(payload, F.try_validate_utf8(value.cast("string")))
+    key = rf'"(?i:{entity.key})"\s*:\s*(?:"(-?\d+)")?'
+    repaired = F.regexp_replace(record, key, f'"{entity.key}":$1')
+    return arriving_events(rejects.withColumn("msg_value", repaired), entity)
+
+
+def outlines(messages: DataFrame) -> DataFrame:
+    """One stand-in `msg_value` for all messages of one structure, with their number and period."""
+    return messages.groupBy(json_outline(F.col("msg_value")).alias("msg_value")).agg(
+        F.count("*").alias("message_count"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
+    )
+
+
 def as_of_version(bronze: DataFrame, version: int) -> DataFrame:
     """Bronze as it stood after `version`. Rows are only ever added, so a filter suffices."""
     return bronze.where(F.col("_batch_id") <= version)

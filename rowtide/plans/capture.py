@@ -91,7 +91,9 @@ def unwrap(envelopes: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> Da
     return flat.where(F.col(entity.key).isNotNull())
 
 
-def snapshot_events(rows: DataFrame, entity: Entity, ts_ms: int, op: Column | None = None) -> DataFrame:
+def snapshot_events(
+    rows: DataFrame, entity: Entity, ts_ms: int, op: Column | None = None
+) -> DataFrame:
     """Source rows as bronze events at `ts_ms`, for loading them without the detour of a topic.
 
     Any streamed event of the same millisecond counts as newer.
@@ -116,8 +118,8 @@ def with_json(flat: DataFrame, entity: Entity) -> DataFrame:
         fields = [to_wire(F.col(name), flat.schema[name].dataType).alias(name) for name in names]
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-    value_fields = [entity.key, *source_values(entity), *_EVENT_FIELDS]
-    return flat.withColumns({"key_json": encoded([entity.key]), "value_json": encoded(value_fields)})
+    value = encoded([entity.key, *source_values(entity), *_EVENT_FIELDS])
+    return flat.withColumns({"key_json": encoded([entity.key]), "value_json": value})
 
 
 def topic_messages(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import ORDERS, Entity
 from rowtide.functions.numbers import MONEY_TOTAL, money_or_zero
-from rowtide.functions.times import HOUR_MS, utc_day
+from rowtide.functions.times import utc_day
 from rowtide.operators.combine import by_presence, only_changed, prefixed
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.timelines import Timeline, as_of_join
 from rowtide.plans.silver import event_order, is_live, live_values, then_and_now, winning_events
+from rowtide.storage.scratch import materialize
 
 _BEFORE_ANY_TIME_MS = -(2**62)
 
@@ -27,23 +28,18 @@ def version_history(bronze: DataFrame, entity: Entity) -> DataFrame:
         states = latest_per_key(events, [entity.key, "_cdc_ts_ms"], ["_seq"]).select(
             entity.key, "_cdc_ts_ms", live_values(entity).alias("state")
         )
-        turns = (
-            timeline.with_neighbours(states, "state")
-            .where(~F.col("state").eqNullSafe(F.col("previous.state")))
-            .select(*states.columns)
-        )
-        lived = timeline.with_neighbours(turns, "_cdc_ts_ms").where(F.col("state").isNotNull())
-        return timeline.with_row_number(lived, "version_no").select(
-            entity.key,
-            "state.*",
-            "version_no",
-            F.col("_cdc_ts_ms").alias("valid_from_ms"),
-            F.col("next._cdc_ts_ms").alias("valid_to_ms"),
-            F.col("next").isNull().alias("is_current"),
-        )
+        return timeline.stretches(states, "state")
 
     timed = bronze.where(F.col("_cdc_ts_ms").isNotNull())
-    return Timeline([entity.key], "_cdc_ts_ms", HOUR_MS).apply(timed, periods)
+    versions = Timeline([entity.key], "_cdc_ts_ms").apply(timed, periods)
+    return versions.select(
+        entity.key,
+        "state.*",
+        F.col("number").cast("int").alias("version_no"),
+        F.col("start").alias("valid_from_ms"),
+        F.col("end").alias("valid_to_ms"),
+        F.col("end").isNull().alias("is_current"),
+    )
 
 
 def names_at_order_time(orders: DataFrame, customer_log: DataFrame) -> DataFrame:
@@ -63,7 +59,7 @@ def names_at_order_time(orders: DataFrame, customer_log: DataFrame) -> DataFrame
         F.lit("earliest").alias("name_basis"),
     )
     placed = orders.select(ORDERS.key, *ORDERS.values, F.unix_millis("order_date").alias("at_ms"))
-    named = as_of_join(placed, known.unionByName(backdated), ["customer_id"], "at_ms", HOUR_MS)
+    named = as_of_join(placed, materialize(known.unionByName(backdated)), ["customer_id"], "at_ms")
     return named.drop("at_ms").fillna({"name_basis": "none"})
 
 

@@ -24,9 +24,7 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct buyers per day, week and month, from the daily sketches alone."""
-    starts = sketches.select(
-        "buyers", "day", F.trunc("day", "week").alias("week"), F.trunc("day", "month").alias("month")
-    )
+    starts = sketches.withColumns({grain: F.trunc("day", grain) for grain in ("week", "month")})
     periods = starts.unpivot("buyers", ["day", "week", "month"], "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_customers")

@@ -47,7 +47,7 @@ def missing_values(silver: Tables, checks: Sequence[Check] = SILVER_CHECKS) -> D
     parts = {}
     for entity in ENTITIES:
         table = entity.silver_name
-        required = [each.column for each in checks if (each.table, each.name) == (table, "not_null")]
+        required = [check.column for check in checks if check == not_null(table, check.column)]
         lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))
         parts[table] = silver[table].select(
             F.explode(lacking).alias("column_name"), F.col(entity.key).alias("record_id")
@@ -64,7 +64,7 @@ def with_quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFram
         "unknown_customer": customer.isNotNull() & F.col("_known").isNull(),
         "null_amount": F.col("amount").isNull(),
         "not_positive": POSITIVE_AMOUNT.is_broken(),
-        "bad_operation": ~F.col("last_operation").isin(*LIVE_OPERATIONS),
+        "bad_operation": KNOWN_OPERATION.is_broken(),
     }
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     judged = lookup_join(orders, known, ["customer_id"])

@@ -29,7 +29,8 @@ def amount_discrepancies(
     ours = gold.select("order_id", F.col("amount").alias("gold_amount"))
     theirs = source.select("order_id", F.col("amount").alias("source_amount"))
     gap = F.col("gold_amount") - F.col("source_amount")
-    return ours.join(theirs, "order_id").withColumn("discrepancy", gap).where(F.abs(gap) > tolerance)
+    apart = ours.join(theirs, "order_id").where(F.abs(gap) > tolerance)
+    return apart.withColumn("discrepancy", gap)
 
 
 def disagreements(
@@ -87,7 +88,9 @@ def disagreeing_ranges(
     return union_all(levels)
 
 
-def repair_events(silver: DataFrame, source: DataFrame, entity: Entity, read_at_ms: int) -> DataFrame:
+def repair_events(
+    silver: DataFrame, source: DataFrame, entity: Entity, read_at_ms: int
+) -> DataFrame:
     """The events that bring silver in line with the source as it was read at `read_at_ms`.
 
     They carry that time, so merging them overrides every earlier event and no later one.
@@ -98,6 +101,18 @@ def repair_events(silver: DataFrame, source: DataFrame, entity: Entity, read_at_
     return snapshot_events(rows, entity, read_at_ms, operation)
 
 
+def snapshot_leftovers(silver: DataFrame, events: DataFrame, entity: Entity) -> DataFrame:
+    """The silver rows that are older than the snapshot among `events` and that no event mentions.
+
+    A snapshot says nothing about rows that were deleted while capture was down, so they would stay
+    in silver forever. Without a snapshot there is no row.
+    """
+    reads = events.where(F.col("_cdc_op") == SNAPSHOT_READ)
+    dated = silver.withColumn("snapshot_ms", reads.agg(F.min("_cdc_ts_ms")).scalar())
+    older = dated.where("coalesce(_cdc_ts_ms < snapshot_ms, snapshot_ms IS NOT NULL)")
+    return older.join(events.select(entity.key).distinct(), entity.key, "left_anti")
+
+
 def merge_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     """The orders on which a stored silver table differs from the true current state."""
     return only_changed(pair_by_key(stored, true, [ORDERS.key], ORDERS.values)).select(

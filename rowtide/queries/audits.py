@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.entities import ENTITIES, ORDERS
-from rowtide.operators.combine import labelled_union, union_all
+from rowtide.operators.combine import union_all
 from rowtide.plans import audits
 from rowtide.queries.capture import ROW_CHANGES
-from rowtide.queries.shared import MESSAGES, TOPICS, integer_sql, iso_sql, object_sql, read_each
+from rowtide.queries.shared import TOPICS, by_table, read_each
+from rowtide.queries.sql_parts import MESSAGES, integer_sql, iso_sql, object_sql
 from rowtide.sources.datasets import read_table
 
 
@@ -52,8 +53,7 @@ CONTINUITY_BREAKS_SQL = f"""
 def topic_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of offsets that the topics have lost, and that ingestion skips in silence."""
     topics = read_each(spark, sf_dir, TOPICS)
-    gaps = {entity.name: audits.offset_gaps(messages) for entity, messages in topics.items()}
-    return labelled_union("table_name", gaps)
+    return by_table({entity: audits.offset_gaps(topic) for entity, topic in topics.items()})
 
 
 OFFSET_GAPS_SQL = f"""
@@ -67,8 +67,7 @@ OFFSET_GAPS_SQL = f"""
 def tombstone_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deletes without a tombstone and the tombstones without a delete, in both topics."""
     topics = read_each(spark, sf_dir, TOPICS)
-    lone = {entity.name: audits.unpaired_tombstones(topic) for entity, topic in topics.items()}
-    return labelled_union("table_name", lone)
+    return by_table({each: audits.unpaired_tombstones(topic) for each, topic in topics.items()})
 
 
 UNPAIRED_TOMBSTONES_SQL = f"""
@@ -86,8 +85,7 @@ UNPAIRED_TOMBSTONES_SQL = f"""
 def topic_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records whose changes a topic may have reordered, because of a missing or wrong key."""
     topics = read_each(spark, sf_dir, TOPICS)
-    found = {entity.name: audits.misplaced_keys(topic, entity) for entity, topic in topics.items()}
-    return labelled_union("table_name", found)
+    return by_table({each: audits.misplaced_keys(topic, each) for each, topic in topics.items()})
 
 
 MISPLACED_KEYS_SQL = f"""
@@ -103,8 +101,7 @@ MISPLACED_KEYS_SQL = f"""
 def message_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and JSON types that the topics really carry, declared or not."""
     topics = read_each(spark, sf_dir, TOPICS)
-    found = {entity.name: audits.field_inventory(topic, entity) for entity, topic in topics.items()}
-    return labelled_union("table_name", found)
+    return by_table({each: audits.field_inventory(topic, each) for each, topic in topics.items()})
 
 
 FIELD_INVENTORY_SQL = f"""

@@ -10,7 +10,8 @@ from rowtide.jobs.transform import merge_stored_bronze
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import prefixed, union_all
 from rowtide.plans import capture
-from rowtide.queries.shared import SOURCES, current_sql, iso_sql, read_each
+from rowtide.queries.shared import SOURCES, read_each
+from rowtide.queries.sql_parts import current_sql, iso_sql
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 

@@ -7,7 +7,9 @@ from rowtide.jobs.exports import GOLD_EXPORTS, export, run_exports
 from rowtide.layers.gold import rebuild_daily_revenue, rebuild_fact_orders, rebuild_gold
 from rowtide.plans.gold import daily_revenue, in_bi_types
 from rowtide.queries.gold import DAILY_REVENUE_SQL, FACT_ORDERS_SQL
-from rowtide.queries.shared import MEAN_AMOUNT, current
+from rowtide.queries.shared import current
+from rowtide.queries.sql_parts import MEAN_AMOUNT
+from rowtide.sources.literals import literal_rows
 from rowtide.storage.csv_files import read_csv
 from rowtide.storage.lake import Lake
 
@@ -42,7 +44,8 @@ def bi_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "missing_table": lambda source: source.table("gold", "missing_table").read(),
         "customer_order_detail": GOLD_EXPORTS["customer_order_detail"],
     }
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         run_exports(lake, _output_dir(lake), queries),
         "export_name string, succeeded boolean, row_count bigint, error_text string",
     )

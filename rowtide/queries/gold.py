@@ -19,23 +19,25 @@ from rowtide.plans.bronze import as_of_time, as_of_version
 from rowtide.plans.dashboards import cohort_revenue, revenue_trend
 from rowtide.plans.gold import daily_revenue, find_order
 from rowtide.queries.shared import (
-    CURRENT_CUSTOMERS,
-    CURRENT_ORDERS,
     LOGS,
     MID_MONTH,
-    ORDER_DAY,
     WEEK_2,
     WEEK_4,
     as_seen_by_three_runs,
     both_stored_silver,
     current,
+    read_each,
+    stored_silver,
+)
+from rowtide.queries.sql_parts import (
+    CURRENT_CUSTOMERS,
+    CURRENT_ORDERS,
+    ORDER_DAY,
     current_sql,
     daily_revenue_sql,
     day_sql,
     fact_sql,
     instant_sql,
-    read_each,
-    stored_silver,
 )
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -192,8 +194,9 @@ def daily_revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 REVENUE_TREND_SQL = f"""
     WITH daily AS ({DAILY_REVENUE_SQL}),
     calendar AS (
-        SELECT unnest(generate_series(min(order_date_day), max(order_date_day), INTERVAL 1 DAY))::DATE
-            AS order_date_day FROM daily),
+        SELECT unnest(generate_series(
+            min(order_date_day), max(order_date_day), INTERVAL 1 DAY))::DATE AS order_date_day
+        FROM daily),
     filled AS (
         SELECT order_date_day, coalesce(total_orders, 0) AS total_orders,
             coalesce(total_revenue, 0)::DECIMAL(20, 2) AS total_revenue

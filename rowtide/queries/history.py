@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
-from rowtide.operators.combine import labelled_union
 from rowtide.plans import bronze, history
-from rowtide.queries.shared import (
+from rowtide.queries.shared import LOGS, MID_MONTH, WEEK_4, by_table, read_each, stored_silver
+from rowtide.queries.sql_parts import (
     BOTH_LOGS,
     CURRENT_ORDERS,
-    LOGS,
-    MID_MONTH,
-    WEEK_4,
     current_sql,
     daily_revenue_sql,
     instant_sql,
-    read_each,
-    stored_silver,
 )
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 
-_MID_MONTH_ORDERS = current_sql("order_log", "order_id", f"_ingested_at <= {instant_sql(MID_MONTH)}")
+_BY_MID_MONTH = f"_ingested_at <= {instant_sql(MID_MONTH)}"
+_MID_MONTH_ORDERS = current_sql("order_log", "order_id", _BY_MID_MONTH)
 
 
 def bronze_as_of_version(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,14 +38,14 @@ BRONZE_AT_TIME_SQL = f"SELECT * FROM order_log WHERE _ingested_at <= {instant_sq
 def bronze_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commits of both bronze tables, with their times and rows by operation."""
     logs = read_each(spark, sf_dir, LOGS)
-    commits = {entity.name: bronze.commit_history(log) for entity, log in logs.items()}
-    return labelled_union("table_name", commits)
+    return by_table({entity: bronze.commit_history(log) for entity, log in logs.items()})
 
 
 COMMIT_HISTORY_SQL = f"""
     SELECT table_name, _batch_id, max(_ingested_at) AS committed_at, count(*) AS row_count,
         count(*) FILTER (_cdc_op = 'c') AS creates, count(*) FILTER (_cdc_op = 'u') AS updates,
-        count(*) FILTER (_cdc_op = 'd') AS deletes, count(*) FILTER (_cdc_op = 'r') AS snapshot_reads,
+        count(*) FILTER (_cdc_op = 'd') AS deletes,
+        count(*) FILTER (_cdc_op = 'r') AS snapshot_reads,
         row_count - creates - updates - deletes - snapshot_reads AS other_ops
     FROM {BOTH_LOGS} GROUP BY 1, 2"""
 

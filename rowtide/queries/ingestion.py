@@ -2,35 +2,38 @@
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently, for_each
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.jobs.ingestion import load_history, run_ingestion
 from rowtide.jobs.pipeline import refresh_revenue, run_cycle
-from rowtide.jobs.quality import quarantine_messages
+from rowtide.jobs.quality import quarantine_messages, replay_rejects
 from rowtide.layers.gold import FACT_ORDERS
+from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
-from rowtide.queries.shared import (
+from rowtide.plans.bronze import arriving_events
+from rowtide.queries.shared import FEBRUARY, TOPICS, by_table, read_each
+from rowtide.queries.sql_parts import (
     CUSTOMER_EVENTS,
-    FEBRUARY,
     MESSAGES,
     ORDER_DAY,
     ORDER_EVENTS,
     TOPIC_TIES,
-    TOPICS,
     current_sql,
     daily_revenue_sql,
     fact_sql,
     instant_sql,
-    read_each,
+    order_events_sql,
 )
 from rowtide.sources.datasets import read_table, stream_table
 from rowtide.sources.topics import TopicFolder
 from rowtide.storage.lake import Lake
-from rowtide.streaming.bronze import DISCOVERED, UNPLACED, ingest, ingest_evolving
+from rowtide.streaming.bronze import DISCOVERED, ingest, ingest_evolving
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +71,8 @@ def bronze_ingestion_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     def sizes_after_run(topics: dict[Entity, DataFrame]) -> DataFrame:
         run_ingestion(lake, topics)
         total = F.count("*").alias("total_rows")
-        sizes = {e.name: lake.table("bronze", e.name).read().agg(total) for e in ENTITIES}
-        return labelled_union("table_name", sizes)
+        tables = {entity: lake.table("bronze", entity.name) for entity in ENTITIES}
+        return by_table({entity: table.read().agg(total) for entity, table in tables.items()})
 
     runs = {1: sizes_after_run(next(deliveries))}
     topics = next(deliveries)
@@ -129,11 +132,12 @@ def bronze_auto_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     for `_unplaced_fields` they are the rows with a field that couldn't become a column.
     """
     lake = Lake.scratch(spark)
-    inventories = {}
-    for entity, name in TOPICS.items():
-        ingest_evolving(lake, entity, stream_table(spark, sf_dir, name)).drain()
-        inventories[entity.name] = _column_inventory(lake, entity)
-    return labelled_union("table_name", inventories)
+
+    def ingested(entity: Entity) -> DataFrame:
+        ingest_evolving(lake, entity, stream_table(spark, sf_dir, TOPICS[entity])).drain()
+        return _column_inventory(lake, entity)
+
+    return by_table(for_each(spark, TOPICS, ingested))
 
 
 def message_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,6 +158,25 @@ MESSAGE_REJECTS_SQL = f"""
     FROM {MESSAGES} WHERE record_id IS NULL"""
 
 
+def rejects_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current orders from the topic, once the rejects that can be repaired are merged as well."""
+    lake, messages = Lake.scratch(spark), read_table(spark, sf_dir, "order_messages")
+    SilverTable(lake, ORDERS).merge(arriving_events(messages, ORDERS))
+    quarantine_messages(lake, {ORDERS: messages})
+    return replay_rejects(lake, ORDERS).current().drop("_ingested_at")
+
+
+_REPAIRED_MESSAGES = f"""(
+    SELECT * REPLACE (coalesce(record_id, try_cast(regexp_extract(
+        coalesce(doc -> upper(key_field), doc -> key_field), '^"?(-?\\d+)"?$', 1) AS BIGINT))
+        AS record_id)
+    FROM (SELECT * REPLACE (if(record_id IS NULL, coalesce(doc ->> 'payload', doc), doc) AS doc)
+        FROM {MESSAGES}))"""
+REPLAYED_ORDERS_SQL = f"""
+    SELECT order_id, customer_id, amount, order_date, last_operation, _cdc_ts_ms
+    FROM {current_sql(order_events_sql(_REPAIRED_MESSAGES), "order_id", ties=TOPIC_TIES)}"""
+
+
 class PlannedStop(Exception):
     """Ends a run of the restart drill."""
 
@@ -180,10 +203,11 @@ def _two_deliveries(lake: Lake, sf_dir: str) -> Iterator[dict[Entity, DataFrame]
     """Streams of both topics: once January's messages have arrived, and once all have."""
     root = (lake.root / "topics").path
     folders = {entity: TopicFolder(lake.spark, root, entity.topic()) for entity in TOPICS}
+    topics = read_each(lake.spark, sf_dir, TOPICS)
     in_january = F.col("msg_time") < FEBRUARY
     for arriving in (in_january, ~in_january):
-        for entity, messages in read_each(lake.spark, sf_dir, TOPICS).items():
-            folders[entity].deliver(messages.where(arriving))
+        appends = [partial(folders[each].append, topics[each].where(arriving)) for each in topics]
+        concurrently(lake.spark, appends)
         yield {entity: folder.stream() for entity, folder in folders.items()}
 
 
@@ -195,9 +219,7 @@ def _column_inventory(lake: Lake, entity: Entity) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             F.lit(discovered.get(name)).cast("bigint").alias("discovered_in_batch"),
-            F.count_if(F.size(name) > 0 if name == UNPLACED else F.isnotnull(name)).alias(
-                "filled_rows"
-            ),
+            F.count(name).alias("filled_rows"),
             F.count("*").alias("total_rows"),
         )
         for name, data_type in rows.dtypes

@@ -8,11 +8,10 @@ from rowtide.functions.times import utc_day
 from rowtide.learning import segments
 from rowtide.learning.deletion_risk import DeletionRiskModel, labelled_creates
 from rowtide.learning.forecast import forecast_revenue
-from rowtide.operators.combine import labelled_union
 from rowtide.plans import monitoring
 from rowtide.plans.accounts import linked_accounts
 from rowtide.plans.gold import daily_revenue
-from rowtide.queries.shared import LOGS, WEEK_4, current, read_each
+from rowtide.queries.shared import LOGS, WEEK_4, by_table, current, read_each
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 from rowtide.storage.scratch import materialize
@@ -33,8 +32,7 @@ def approx_order_value_percentiles(spark: SparkSession, sf_dir: str) -> DataFram
 def approx_ingest_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long changes took to reach bronze, per table and day."""
     logs = read_each(spark, sf_dir, LOGS)
-    lags = {entity.name: monitoring.ingest_lag(log) for entity, log in logs.items()}
-    return labelled_union("table_name", lags)
+    return by_table({entity: monitoring.ingest_lag(log) for entity, log in logs.items()})
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,10 +49,10 @@ HOT_KEYS_SQL = """
 def bronze_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of the bronze columns per day of ingestion."""
     profiles = {
-        entity.name: monitoring.column_profile(log, [entity.key, *entity.values, "_cdc_op"])
+        entity: monitoring.column_profile(log, [entity.key, *entity.values, "_cdc_op"])
         for entity, log in read_each(spark, sf_dir, LOGS).items()
     }
-    return labelled_union("table_name", profiles)
+    return by_table(profiles)
 
 
 def linked_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,13 +11,8 @@ from rowtide.jobs.ingestion import load_history
 from rowtide.jobs.layout import ClusteredSilver, compact
 from rowtide.jobs.preview import log_preview
 from rowtide.layers.silver import SilverTable
-from rowtide.queries.shared import (
-    CURRENT_ORDERS,
-    ORDER_EVENTS,
-    WEEK_3,
-    as_seen_by_three_runs,
-    instant_sql,
-)
+from rowtide.queries.shared import WEEK_3, as_seen_by_three_runs
+from rowtide.queries.sql_parts import CURRENT_ORDERS, ORDER_EVENTS, instant_sql
 from rowtide.sources.datasets import read_table, stream_table
 from rowtide.storage.lake import Lake
 from rowtide.streaming.bronze import ingest
@@ -43,7 +38,8 @@ def schema_merge_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze orders after an ingestion that also reads the messages' discount has widened them."""
     lake = Lake.scratch(spark)
     table = load_history(lake, ORDERS, read_table(spark, sf_dir, "order_log"))
-    ingest(lake, ORDERS.with_fields(DISCOUNT), stream_table(spark, sf_dir, "order_messages")).drain()
+    messages = stream_table(spark, sf_dir, "order_messages")
+    ingest(lake, ORDERS.with_fields(DISCOUNT), messages).drain()
     origin = F.when(F.col("_partition").isNull(), "log").otherwise("message")
     return table.read().select(origin.alias("origin"), "order_id", "_seq", "amount", "discount")
 
@@ -54,7 +50,7 @@ LOG_AND_MESSAGES_SQL = f"""
 
 
 def schema_sync_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver orders after two merges, between which the model added, dropped and retyped columns."""
+    """Silver orders after two merges, between which columns were added, dropped and retyped."""
     lake, log = Lake.scratch(spark), read_table(spark, sf_dir, "order_log")
     SilverTable(lake, ORDERS).catch_up(log.where(F.col("_ingested_at") < WEEK_3), "_ingested_at")
     fields = (

@@ -8,14 +8,8 @@ from rowtide.jobs.quality import quarantine_orders
 from rowtide.operators.checks import Tables, Unique, check_report
 from rowtide.operators.combine import labelled_union
 from rowtide.plans import quality
-from rowtide.queries.shared import (
-    CURRENT_CUSTOMERS,
-    CURRENT_ORDERS,
-    LOGS,
-    both_stored_silver,
-    current,
-    read_each,
-)
+from rowtide.queries.shared import LOGS, both_stored_silver, current, read_each
+from rowtide.queries.sql_parts import CURRENT_CUSTOMERS, CURRENT_ORDERS
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 
@@ -123,7 +117,8 @@ CHECK_REPORT_SQL = f"""
 
 def orders_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the current orders into a clean and a quarantine table, and list both together."""
-    clean, held = quarantine_orders(Lake.scratch(spark), *_silver(spark, sf_dir).values())
+    lake = Lake.scratch(spark)
+    clean, held = quarantine_orders(lake, *both_stored_silver(lake, sf_dir))
     both = {False: clean.read().withColumn("reasons", F.lit("")), True: held.read()}
     return labelled_union("quarantined", both).select(
         "order_id", "customer_id", "amount", "quarantined", "reasons"

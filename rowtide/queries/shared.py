@@ -1,15 +1,15 @@
-"""The moments, inputs and SQL fragments that several queries use."""
+"""The moments and inputs that several queries use."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.concurrency import concurrently
+from rowtide.concurrency import for_each
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.layers.silver import SilverTable
+from rowtide.operators.combine import labelled_union
 from rowtide.plans.silver import current_rows
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -25,10 +25,17 @@ MID_MONTH = datetime(2024, 1, 15, 12, tzinfo=UTC)
 FEBRUARY = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def read_each(spark: SparkSession, sf_dir: str, names: dict[Entity, str]) -> dict[Entity, DataFrame]:
+def read_each(
+    spark: SparkSession, sf_dir: str, names: Mapping[Entity, str]
+) -> dict[Entity, DataFrame]:
     return {entity: read_table(spark, sf_dir, name) for entity, name in names.items()}
 
 
+def by_table(results: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The results of all entities as one, led by `table_name`."""
+    return labelled_union("table_name", {entity.name: rows for entity, rows in results.items()})
+
+
 def current(spark: SparkSession, sf_dir: str, entity: Entity) -> DataFrame:
     """The entity's silver rows, computed from its log on the fly."""
     return current_rows(read_table(spark, sf_dir, LOGS[entity]), entity)
@@ -41,7 +48,7 @@ def stored_silver(lake: Lake, sf_dir: str, entity: Entity) -> DataFrame:
 
 def both_stored_silver(lake: Lake, sf_dir: str) -> list[DataFrame]:
     """`stored_silver` of the orders and of the customers."""
-    return concurrently(lake.spark, [partial(stored_silver, lake, sf_dir, each) for each in LOGS])
+    return list(for_each(lake.spark, LOGS, lambda each: stored_silver(lake, sf_dir, each)).values())
 
 
 def as_seen_by_three_runs(log: DataFrame) -> Iterator[DataFrame]:
@@ -49,95 +56,3 @@ def as_seen_by_three_runs(log: DataFrame) -> Iterator[DataFrame]:
     for cutoff in (WEEK_2, WEEK_4):
         yield log.where(F.col("_ingested_at") < cutoff)
     yield log
-
-
-def instant_sql(moment: datetime) -> str:
-    return f"TIMESTAMPTZ '{moment.isoformat()}'"
-
-
-def day_sql(column: str) -> str:
-    return f"make_timestamp(epoch_us({column}))::DATE"
-
-
-def iso_sql(column: str) -> str:
-    return f"strftime(make_timestamp(epoch_us({column})), '%Y-%m-%dT%H:%M:%SZ')"
-
-
-def current_sql(events: str, key: str, where: str = "true", ties: str = "_seq DESC") -> str:
-    """Each key's live winner among the rows of `events` that meet `where`."""
-    return f"""(
-        SELECT *, _cdc_op AS last_operation FROM {events} WHERE {where}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _cdc_ts_ms DESC NULLS LAST, {ties}) = 1
-            AND _cdc_op <> 'd')"""
-
-
-CURRENT_ORDERS = current_sql("order_log", "order_id")
-CURRENT_CUSTOMERS = current_sql("customer_log", "customer_id")
-ORDER_DAY = day_sql("order_date")
-
-BOTH_LOGS = """(
-    SELECT 'orders' AS table_name, * FROM order_log
-    UNION ALL BY NAME SELECT 'customers' AS table_name, * FROM customer_log)"""
-
-# The mean to six places, half up, in integers; DuckDB's own average is a double.
-MEAN_AMOUNT = """(
-    sign(sum(amount)) * ((2 * abs(sum(amount) * 1000000)::HUGEINT + count(amount))
-        // (2 * count(amount)))::DECIMAL(20, 0) * 0.000001)::DECIMAL(14, 6)"""
-
-
-def daily_revenue_sql(orders: str) -> str:
-    return f"""
-        SELECT {ORDER_DAY} AS order_date_day, count(*) AS total_orders,
-            sum(amount)::DECIMAL(20, 2) AS total_revenue, {MEAN_AMOUNT} AS avg_order_value
-        FROM {orders} GROUP BY 1"""
-
-
-def fact_sql(orders: str, customers: str) -> str:
-    return f"""
-        SELECT order_id, o.customer_id, customer_name, amount, {ORDER_DAY} AS order_date,
-            o.last_operation, o._ingested_at
-        FROM {orders} o LEFT JOIN {customers} c ON o.customer_id = c.customer_id"""
-
-
-def object_sql(column: str) -> str:
-    """The text of a column of bytes if it is a UTF-8 JSON object."""
-    text = f"decode({column}, 'replace')"
-    return rf"""CASE WHEN encode({text}) = {column} AND json_valid({text})
-        AND regexp_matches({text}, '^\s*[{{]') THEN {text} END"""
-
-
-def integer_sql(field: str, doc: str = "doc") -> str:
-    return f"""CASE WHEN json_type({doc}, {field}) IN ('BIGINT', 'UBIGINT')
-        THEN try_cast({doc} ->> {field} AS BIGINT) END"""
-
-
-def _time_sql(field: str) -> str:
-    text = f"(doc ->> '{field}')"
-    return rf"""try_cast(CASE WHEN regexp_matches({text}, 'T.*(Z|[+-]\d\d:\d\d)$') THEN {text}
-        WHEN regexp_matches({text}, 'T\d') THEN {text} || 'Z' END AS TIMESTAMPTZ)"""
-
-
-# Both topics, with `doc` set for JSON objects and `record_id` for those with a usable key.
-MESSAGES = f"""(
-    SELECT *, {integer_sql("key_field")} AS record_id FROM (
-        SELECT *, {object_sql("msg_value")} AS doc
-        FROM (SELECT 'orders' AS table_name, 'order_id' AS key_field, * FROM order_messages
-            UNION ALL SELECT 'customers', 'customer_id', * FROM customer_messages)))"""
-
-_EVENT_COLUMNS = f"""msg_partition AS _partition, msg_offset AS _seq, doc ->> '__op' AS _cdc_op,
-    {integer_sql("'__ts_ms'")} AS _cdc_ts_ms, NULL::TIMESTAMPTZ AS _ingested_at"""
-
-ORDER_EVENTS = f"""(
-    SELECT record_id AS order_id, {integer_sql("'customer_id'")} AS customer_id,
-        try_cast(doc ->> 'amount' AS DECIMAL(10, 2)) AS amount,
-        try_cast(doc ->> 'discount' AS DECIMAL(5, 2)) AS discount,
-        {_time_sql("order_date")} AS order_date,
-        (doc ->> '__deleted') = 'true' AS _cdc_deleted, {_EVENT_COLUMNS}
-    FROM {MESSAGES} WHERE table_name = 'orders' AND record_id IS NOT NULL)"""
-
-CUSTOMER_EVENTS = f"""(
-    SELECT record_id AS customer_id, doc ->> 'customer_name' AS customer_name,
-        {_time_sql("join_date")} AS join_date, {_EVENT_COLUMNS}
-    FROM {MESSAGES} WHERE table_name = 'customers' AND record_id IS NOT NULL)"""
-
-TOPIC_TIES = "_partition IS NULL, _seq DESC, _partition DESC"

@@ -8,17 +8,14 @@ from rowtide.layers.silver import SilverTable, UpsertOnlySilverTable
 from rowtide.plans.reconciliation import merge_drift
 from rowtide.plans.silver import current_rows, waiting_rows
 from rowtide.queries.shared import (
-    CURRENT_CUSTOMERS,
-    CURRENT_ORDERS,
     LOGS,
     WEEK_2,
     WEEK_4,
     as_seen_by_three_runs,
     current,
-    current_sql,
-    instant_sql,
     stored_silver,
 )
+from rowtide.queries.sql_parts import CURRENT_CUSTOMERS, CURRENT_ORDERS, current_sql, instant_sql
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
 
@@ -115,7 +112,8 @@ WAITING_ROWS_SQL = f"""
 
 def silver_delete_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What silver stores, deletes included, once it forgets those from before the fourth week."""
-    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(read_table(spark, sf_dir, "order_log"))
+    log = read_table(spark, sf_dir, "order_log")
+    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(log)
     state = silver.forget_deletes(ingested_before=WEEK_4).state.read()
     return state.select("order_id", "_cdc_op", "_cdc_ts_ms", "_ingested_at")
 

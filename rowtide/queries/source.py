@@ -7,16 +7,24 @@ from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.jobs.bootstrap import merge_extract, seed_if_empty
 from rowtide.jobs.headcount import run_headcount
 from rowtide.layers.silver import SilverTable
-from rowtide.operators.combine import labelled_union, union_all
+from rowtide.operators.combine import union_all
+from rowtide.plans.bronze import decode_messages
 from rowtide.plans.reconciliation import (
     amount_discrepancies,
     disagreeing_ranges,
     disagreements,
     repair_events,
+    snapshot_leftovers,
 )
 from rowtide.plans.silver import current_rows
 from rowtide.queries.capture import SNAPSHOT_MS
-from rowtide.queries.shared import CURRENT_ORDERS, LOGS, SOURCES, current, current_sql, read_each
+from rowtide.queries.shared import LOGS, SOURCES, by_table, current, read_each
+from rowtide.queries.sql_parts import (
+    CURRENT_CUSTOMERS,
+    CURRENT_ORDERS,
+    CUSTOMER_EVENTS,
+    current_sql,
+)
 from rowtide.sources.database import DumpTable, scan_in_ranges
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -89,10 +97,10 @@ def source_full_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order and customer on which silver and the source disagree, with mere lag marked."""
     sources = read_each(spark, sf_dir, SOURCES)
     found = {
-        entity.name: disagreements(current_rows(log, entity), sources[entity], log, entity)
+        entity: disagreements(current_rows(log, entity), sources[entity], log, entity)
         for entity, log in read_each(spark, sf_dir, LOGS).items()
     }
-    return labelled_union("table_name", found)
+    return by_table(found)
 
 
 def _disagreements_sql(entity: Entity) -> str:
@@ -123,7 +131,8 @@ DISAGREEING_RANGES_SQL = f"""
         count(source_id) AS source_rows
     FROM (
         SELECT unnest([16777216, 65536, 256, 16])::BIGINT AS range_width,
-            coalesce(l.order_id, s.order_id) AS id, l.order_id AS silver_id, s.order_id AS source_id,
+            coalesce(l.order_id, s.order_id) AS id,
+            l.order_id AS silver_id, s.order_id AS source_id,
             (l.order_id, l.customer_id, l.amount, l.order_date)
                 IS DISTINCT FROM (s.order_id, s.customer_id, s.amount, s.order_date) AS differs
         FROM {CURRENT_ORDERS} l FULL JOIN source_orders s ON l.order_id = s.order_id)
@@ -132,7 +141,8 @@ DISAGREEING_RANGES_SQL = f"""
 
 def reconciliation_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver orders after merging a correcting event for each that disagrees with the source."""
-    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(read_table(spark, sf_dir, "order_log"))
+    log = read_table(spark, sf_dir, "order_log")
+    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(log)
     source = read_table(spark, sf_dir, "source_orders")
     silver.merge(repair_events(silver.current(), source, ORDERS, SNAPSHOT_MS))
     return silver.current().drop("_ingested_at")
@@ -148,6 +158,21 @@ REPAIRED_ORDERS_SQL = f"""
             IS NOT DISTINCT FROM (l.customer_id, l.amount, l.order_date)"""
 
 
+def customers_missing_from_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The silver customers that the topic's new snapshot lacks, a sign of missed deletes."""
+    events = decode_messages(read_table(spark, sf_dir, "customer_messages"), CUSTOMERS)
+    leftovers = snapshot_leftovers(current(spark, sf_dir, CUSTOMERS), events, CUSTOMERS)
+    return leftovers.select("customer_id", "customer_name", "_cdc_ts_ms", "snapshot_ms")
+
+
+SNAPSHOT_LEFTOVERS_SQL = f"""
+    WITH events AS {CUSTOMER_EVENTS}
+    FROM (SELECT customer_id, customer_name, _cdc_ts_ms,
+            (SELECT min(_cdc_ts_ms) FROM events WHERE _cdc_op = 'r') AS snapshot_ms
+        FROM {CURRENT_CUSTOMERS} WHERE customer_id NOT IN (SELECT customer_id FROM events))
+    WHERE coalesce(_cdc_ts_ms, snapshot_ms - 1) < snapshot_ms"""
+
+
 def department_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headcount job's summary for each of the three departments."""
     employees = read_table(spark, sf_dir, "employees")

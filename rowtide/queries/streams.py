@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.entities import ORDERS
 from rowtide.layers.gold import LAST_CHANGED, MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
-from rowtide.queries.shared import LOGS, MESSAGES, ORDER_EVENTS, TOPIC_TIES, TOPICS, current_sql
+from rowtide.queries.shared import LOGS, TOPICS
+from rowtide.queries.sql_parts import MESSAGES, ORDER_EVENTS, TOPIC_TIES, current_sql
 from rowtide.sources.datasets import stream_table
 from rowtide.storage.lake import Lake
 from rowtide.streaming.first_seen import DistinctEvents, NewCustomerOrders
 from rowtide.streaming.live_tables import live_fact, live_revenue, live_silver
-from rowtide.streaming.monitors import ChangeRates, MessageHealth
+from rowtide.streaming.monitors import ChangeRates, MessageHealth, monitoring_session
 from rowtide.streaming.sessions import EditSessions
 
 
@@ -54,12 +55,13 @@ DISTINCT_EVENTS_SQL = """
 def stream_change_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order changes per hour of event time."""
     rates = ChangeRates(Lake.scratch(spark))
-    rates.follow(stream_table(spark, sf_dir, "order_log")).drain()
+    rates.follow(stream_table(monitoring_session(spark), sf_dir, "order_log")).drain()
     return rates.read()
 
 
 CHANGE_RATES_SQL = """
-    SELECT floor(_cdc_ts_ms / 3600000)::BIGINT * 3600000 AS window_start_ms, count(*) AS event_count,
+    SELECT floor(_cdc_ts_ms / 3600000)::BIGINT * 3600000 AS window_start_ms,
+        count(*) AS event_count,
         count(*) FILTER (_cdc_op = 'c') AS creates, count(*) FILTER (_cdc_op = 'u') AS updates,
         count(*) FILTER (_cdc_op = 'd') AS deletes,
         coalesce(sum(amount) FILTER (_cdc_op = 'c'), 0)::DECIMAL(20, 2) AS created_amount
@@ -68,8 +70,8 @@ CHANGE_RATES_SQL = """
 
 def stream_message_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both topics in sliding windows, with an alert where over 1% of messages were rejected."""
-    health = MessageHealth(Lake.scratch(spark))
-    topics = {entity: stream_table(spark, sf_dir, name) for entity, name in TOPICS.items()}
+    health, session = MessageHealth(Lake.scratch(spark)), monitoring_session(spark)
+    topics = {entity: stream_table(session, sf_dir, name) for entity, name in TOPICS.items()}
     health.follow(topics).drain()
     return health.read()
 
@@ -89,8 +91,8 @@ def stream_new_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 NEW_CUSTOMER_ORDERS_SQL = """
-    SELECT DISTINCT order_id, customer_id, o._cdc_ts_ms AS order_ts_ms, c._cdc_ts_ms AS signup_ts_ms,
-        order_ts_ms - signup_ts_ms AS delay_ms
+    SELECT DISTINCT order_id, customer_id, o._cdc_ts_ms AS order_ts_ms,
+        c._cdc_ts_ms AS signup_ts_ms, order_ts_ms - signup_ts_ms AS delay_ms
     FROM order_log o JOIN customer_log c USING (customer_id)
     WHERE o._cdc_op = 'c' AND c._cdc_op = 'c' AND delay_ms BETWEEN 0 AND 86400000"""
 

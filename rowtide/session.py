@@ -1,7 +1,6 @@
 """Creating a Spark session, and reading what an existing one says about its cluster."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding has no statistics, so no filter on a time could skip a file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every cycle runs the same plans again, and they need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -20,20 +23,14 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings within a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster and catalog that differs only in `settings`."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Like `createDataFrame`, but as part of the plan, so that no executor has to start Python."""
-    shape = schema.toNullable()
+    shape = StructType.fromDDL(ddl)
     structs = F.array(*(F.struct(*map(F.lit, row)).cast(shape) for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(structs.cast(ArrayType(shape))))

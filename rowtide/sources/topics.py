@@ -11,6 +11,10 @@ MESSAGE_SCHEMA = (
     "msg_key binary, msg_value binary"
 )
 
+# A backlog is taken in batches of some minutes' work, so that a stop loses no more than that.
+_BATCH_BYTES_PER_CORE = 2**30
+_BATCH_MESSAGES_PER_CORE = 20_000_000
+
 
 def kafka_options(servers: str, topic: str) -> dict[str, str]:
     """Subscribe over TLS from the earliest offset, and carry on past offsets that have expired."""
@@ -25,9 +29,10 @@ def kafka_options(servers: str, topic: str) -> dict[str, str]:
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The messages of a Kafka topic. Needs Spark's Kafka connector on the class path."""
+    cores = spark.sparkContext.defaultParallelism
     # By default there would be one task per topic partition, however many cores are waiting.
-    spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-    settings = kafka_options(servers, topic) | spread | options
+    pace = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES_PER_CORE}
+    settings = kafka_options(servers, topic) | pace | options
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
@@ -48,8 +53,11 @@ def parquet_stream(
 ) -> DataFrame:
     """The files of a folder as they appear, or a single file, as a stream.
 
-    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
+    `options` go to Spark's file source, and may set another bound on the size of a batch.
     """
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(cores * _BATCH_BYTES_PER_CORE))
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
@@ -64,13 +72,18 @@ class TopicFolder:
         self.spark = spark
         self.folder = Folder(spark, root) / topic
 
-    def deliver(self, messages: DataFrame) -> None:
-        """Add those messages whose partition and offset the folder doesn't hold yet."""
+    def append(self, messages: DataFrame) -> None:
         columns = StructType.fromDDL(MESSAGE_SCHEMA).names
-        if self.folder.exists():
-            messages = messages.join(self.read(), ["msg_partition", "msg_offset"], "left_anti")
         messages.select(*columns).write.mode("append").parquet(self.folder.path)
 
+    def append_new(self, messages: DataFrame) -> None:
+        """Add those messages whose partition and offset the folder doesn't hold yet."""
+        if self.folder.exists():
+            (lowest,) = messages.agg(F.min("msg_offset")).first()
+            overlap = self.read().where(F.col("msg_offset") >= lowest)
+            messages = messages.join(overlap, ["msg_partition", "msg_offset"], "left_anti")
+        self.append(messages)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder.path)
 

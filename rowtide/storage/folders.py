@@ -3,6 +3,7 @@
 import json
 import uuid
 from contextlib import closing
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -23,20 +24,20 @@ class Folder:
         return self / uuid.uuid4().hex
 
     def exists(self) -> bool:
-        system, path = self._locate()
+        system, path = self._location
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._locate()
+        system, path = self._location
         return system.exists(path) and system.getFileStatus(path).isFile()
 
     def create(self) -> None:
-        system, path = self._locate()
+        system, path = self._location
         system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The names of the direct children; none if the folder is absent."""
-        system, path = self._locate()
+        system, path = self._location
         if not system.exists(path):
             return []
         # Joined on the JVM's side, so that a long listing doesn't cost a call per entry.
@@ -45,27 +46,29 @@ class Folder:
         return [child.rpartition("/")[2] for child in listing.splitlines()]
 
     def read_json(self, name: str) -> Any:
-        system, path = (self / name)._locate()
+        system, path = (self / name)._location
         with closing(system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, content: Any) -> None:
-        system, path = (self / name)._locate()
+        system, path = (self / name)._location
         overwrite = False
         with closing(system.create(path, overwrite)) as stream:
             stream.write(json.dumps(content).encode())
 
     def move_to(self, target: Self) -> None:
         """Rename this folder to `target`, which must not exist yet."""
-        system, source = self._locate()
-        _, destination = target._locate()
+        system, source = self._location
+        _, destination = target._location
         if system.exists(destination):
             raise FileExistsError(f"{target.path} already exists; is another writer running?")
         system.mkdirs(destination.getParent())
         if not system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def _locate(self) -> tuple[Any, Any]:
+    @cached_property
+    def _location(self) -> tuple[Any, Any]:
+        """The JVM's file system and path objects."""
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 

@@ -10,18 +10,23 @@ import uuid
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from rowtide.operators.latest import latest_per_key
+from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.schemas import SchemaChanges, align, schema_changes
+from rowtide.operators.sizes import estimated_bytes
 from rowtide.session import shuffle_width
 from rowtide.storage.versions import VERSION, Marks, Version, VersionedFolder
 
 REMOVED = "_removed"
 PREVIOUS = "_previous"
 
+# Thinning reads the wanted keys a second time, which pays off for a table this many times larger.
+_WORTH_THINNING = 16
+
 
 class KeyedTable(VersionedFolder):
     """A table that is unique in `keys` and bucketed by the first of them.
@@ -48,17 +53,33 @@ class KeyedTable(VersionedFolder):
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         latest = self.latest()
+        return self._resolved(self._layers(latest), latest)
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose first key occurs in `wanted`, for a join with it.
+
+        If `wanted` is much the smaller, most other rows are dropped before they are sorted.
+        """
+        latest = self.latest()
         rows = self._layers(latest)
-        if len(latest.folders) > 1:
-            rows = _without_removed(latest_per_key(rows, self.keys, [VERSION]))
-        return rows.select(*latest.schema.names)
+        if estimated_bytes(wanted) * _WORTH_THINNING < estimated_bytes(rows):
+            rows = likely_matches(rows, wanted, self.keys[:1])
+        return self._resolved(rows, latest)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
-        """The rows upserted after version `number`, or None if they can't be told apart anymore."""
+        """Each key's last upsert after version `number`, with the `_previous` row of its first.
+
+        The result is None if the table has been rewritten since, so that they can't be told apart.
+        """
         latest = self.latest()
         if number is None or number < latest.layout["changes_since"]:
             return None
-        return self._layers(latest).where(F.col(VERSION) > max(number, latest.folders[0]))
+        upserts = [layer for layer in latest.folders[1:] if layer > number]
+        rows = self._layers(latest).where(F.col(VERSION).isin(upserts))
+        if len(upserts) > 1:
+            oldest = F.first(PREVIOUS).over(Window.partitionBy(*self.keys).orderBy(VERSION))
+            rows = latest_per_key(rows.withColumn(PREVIOUS, oldest), self.keys, [VERSION])
+        return rows.drop(VERSION)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Partition `rows` like the table, so that a join with it moves only them."""
@@ -103,6 +124,11 @@ class KeyedTable(VersionedFolder):
             self.replace(align(self.read(), schema), marks=latest.marks)
         return differences
 
+    def _resolved(self, layers: DataFrame, version: Version) -> DataFrame:
+        if len(version.folders) > 1:
+            layers = _without_removed(latest_per_key(layers, self.keys, [VERSION]))
+        return layers.select(*version.schema.names)
+
     def _write_copy(self, rows: DataFrame, marks: Marks, changes_since: int) -> Self:
         number = self.next_number()
         table_id = self.latest().layout["id"] if self.exists() else uuid.uuid4().hex

@@ -9,6 +9,7 @@ from rowtide.storage.folders import Folder
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.scratch import scratch_folder
 from rowtide.storage.tables import Table
+from rowtide.storage.versions import VersionedFolder
 
 
 class Lake:
@@ -40,3 +41,10 @@ class Lake:
     def progress(self, layer: str, name: str) -> str:
         """The checkpoint folder of the stream that writes the given table."""
         return (self.progress_root / layer / name).path
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table needs anymore. The library itself never deletes one."""
+        layers = (self.root / layer for layer in self.root.names())
+        paths = ((layer / name).path for layer in layers for name in layer.names())
+        tables = (VersionedFolder(self.spark, path) for path in sorted(paths))
+        return [path for table in tables if table.exists() for path in table.superseded_folders()]

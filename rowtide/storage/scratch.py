@@ -1,8 +1,6 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +32,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` within a block. The lineage stays, so lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,24 +1,31 @@
 """Streaming topics into append-only bronze tables, each message exactly once."""
 
-from collections.abc import Mapping
-from typing import Any
+import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from rowtide.entities import Entity
 from rowtide.functions.wire import json_entries
-from rowtide.plans.bronze import declared_fields, decode_messages, with_day_column
+from rowtide.plans.bronze import (
+    declared_fields,
+    decode_messages,
+    outlines,
+    with_day_column,
+    with_reject_reason,
+)
 from rowtide.storage.lake import Lake
-from rowtide.storage.scratch import cached
 from rowtide.storage.tables import Table
+from rowtide.storage.versions import Marks
 from rowtide.streaming.runner import Batch, StreamJob
 
 DISCOVERED = "discovered_columns"
 UNPLACED = "_unplaced_fields"
 
 # A single leading underscore is reserved for the lake's own columns.
-_COLUMN_NAME = r"\A(__)?[A-Za-z][A-Za-z0-9_]{0,126}\z"
+_COLUMN_NAME = re.compile(r"(__)?[A-Za-z][A-Za-z0-9_]{0,126}")
 
 
 def ingest(lake: Lake, entity: Entity, messages: DataFrame) -> StreamJob:
@@ -47,37 +54,53 @@ def ingest_evolving(
     new column to its first batch.
     """
     bronze = _bronze_table(lake, entity, with_day_column(decode_messages(messages, entity), entity))
-    undeclared = F.filter(
-        json_entries(F.col("msg_value")), lambda entry: ~entry["key"].isin(declared_fields(entity))
-    )
-    events = with_day_column(decode_messages(messages, entity, keep=["msg_value"]), entity)
-    events = events.withColumn(UNPLACED, F.map_from_entries(undeclared)).drop("msg_value")
 
     def store(batch: Batch) -> None:
         if batch.is_stored_in(bronze):
             return
         known = bronze.marks().get(DISCOVERED, {})
-        with cached(batch.rows) as rows:
-            taken = [*bronze.latest().schema.names, *rows.columns]
-            found = _new_field_names(rows, taken, room=max_discovered - len(known))
-            discovered = known | dict.fromkeys(found, bronze.next_number())
-            columns = {name: F.col(UNPLACED)[name] for name in discovered}
-            columns[UNPLACED] = F.map_filter(UNPLACED, lambda name, _: ~name.isin(*discovered))
-            _append(bronze, rows.withColumns(columns), batch.marks() | {DISCOVERED: discovered})
+        # One name more than can be placed shows that some are left over.
+        names = _undeclared_names(batch.rows, _with_text(entity, known), max_discovered + 1)
+        taken = [*bronze.latest().schema.names, *declared_fields(entity), "msg_value"]
+        placed = _fit_for_columns(names, taken)[: max(max_discovered - len(known), 0)]
+        discovered = known | dict.fromkeys(placed, bronze.next_number())
 
-    return StreamJob(events, store, lake.progress("bronze", entity.name))
+        wider = _with_text(entity, discovered)
+        rest = _undeclared_entries(wider) if placed != names else F.lit(None)
+        events = with_day_column(decode_messages(batch.rows, wider, keep=["msg_value"]), entity)
+        events = events.withColumn(UNPLACED, rest.cast("map<string,string>")).drop("msg_value")
+        _append(bronze, events, batch.marks() | {DISCOVERED: discovered})
 
+    return StreamJob(messages, store, lake.progress("bronze", entity.name))
 
-def _new_field_names(events: DataFrame, taken: list[str], room: int) -> list[str]:
-    """Up to `room` field names that can become columns, the most common first."""
-    names = events.select(F.explode(F.map_keys(UNPLACED)).alias("name"))
-    # Spark's column names ignore case, so only one spelling of a name can be a column.
-    folded = F.lower("name")
-    fit = names.where(F.col("name").rlike(_COLUMN_NAME) & ~folded.isin(*map(str.lower, taken)))
-    spellings = fit.groupBy(folded).agg(
-        F.mode("name", deterministic=True).alias("name"), F.count("*").alias("messages")
-    )
-    return [row["name"] for row in spellings.orderBy(F.desc("messages"), "name").take(max(room, 0))]
+
+def _with_text(entity: Entity, names: Iterable[str]) -> Entity:
+    added = (StructField(name, StringType()) for name in names if name not in entity.values)
+    return entity.with_fields(*added)
+
+
+def _undeclared_entries(entity: Entity) -> Column:
+    """A map of the message's fields that `entity` doesn't declare; null without any."""
+    entries = F.map_from_entries(json_entries(F.col("msg_value")))
+    undeclared = F.map_filter(entries, lambda name, _: ~name.isin(declared_fields(entity)))
+    return F.get(F.filter(F.array(undeclared), lambda found: F.size(found) > 0), 0)
+
+
+def _undeclared_names(messages: DataFrame, entity: Entity, most: int) -> list[str]:
+    """The `most` common undeclared fields of the messages that ingestion accepts."""
+    accepted = with_reject_reason(outlines(messages), entity).where(F.col("reason").isNull())
+    fields = accepted.select("message_count", F.explode(_undeclared_entries(entity)))
+    counted = fields.groupBy("key").agg(F.sum("message_count").alias("messages"))
+    return [row["key"] for row in counted.orderBy(F.desc("messages"), "key").take(most)]
+
+
+def _fit_for_columns(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Spark's column names ignore case, so only the first spelling of a name can be a column."""
+    blocked, spellings = {name.lower() for name in taken}, {}
+    for name in names:
+        if _COLUMN_NAME.fullmatch(name) and name.lower() not in blocked:
+            spellings.setdefault(name.lower(), name)
+    return list(spellings.values())
 
 
 def _bronze_table(lake: Lake, entity: Entity, events: DataFrame) -> Table:
@@ -85,7 +108,7 @@ def _bronze_table(lake: Lake, entity: Entity, events: DataFrame) -> Table:
     return lake.table("bronze", entity.name).create(schema, entity.partition_columns)
 
 
-def _append(bronze: Table, events: DataFrame, marks: Mapping[str, Any]) -> None:
+def _append(bronze: Table, events: DataFrame, marks: Marks) -> None:
     bronze.append(_stamped(events, bronze.next_number()), marks=marks)
 
 

@@ -132,8 +132,10 @@ class NewCustomerOrders:
     def _new_matches(self, orders: int, signups: int) -> DataFrame:
         """The matches with a side that came after these versions, each of them once."""
         new_orders, new_signups = self.orders.read(after=orders), self.signups.read(after=signups)
-        any_signups = self.signups.read(self.orders.days_of(new_orders, shifts=(-1, 0)))
-        old_orders = self.orders.read(self.signups.days_of(new_signups, shifts=(0, 1)), up_to=orders)
+        signup_days = self.orders.days_of(new_orders, shifts=(-1, 0))
+        order_days = self.signups.days_of(new_signups, shifts=(0, 1))
+        any_signups = self.signups.read(signup_days)
+        old_orders = self.orders.read(order_days, up_to=orders)
         return _matched(new_orders, any_signups).unionByName(_matched(old_orders, new_signups))
 
 

@@ -15,7 +15,7 @@ from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.layers.gold import MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
-from rowtide.plans.bronze import decode_messages
+from rowtide.plans.bronze import arriving_events
 from rowtide.storage.lake import Lake
 from rowtide.streaming.runner import Batch, StreamJob
 
@@ -23,7 +23,7 @@ from rowtide.streaming.runner import Batch, StreamJob
 def live_silver(lake: Lake, entity: Entity, messages: DataFrame) -> StreamJob:
     """Merge a topic straight into the entity's silver table."""
     silver = SilverTable(lake, entity)
-    events = decode_messages(messages, entity).withColumn("_ingested_at", F.current_timestamp())
+    events = arriving_events(messages, entity)
     progress = lake.progress("silver", entity.silver_name)
     return StreamJob(events, lambda batch: silver.merge(batch.rows), progress)
 

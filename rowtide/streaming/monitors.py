@@ -7,7 +7,7 @@ the stored ones. There is no watermark, so no late row is dropped; the state is
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.entities import CREATE, Entity
@@ -15,11 +15,21 @@ from rowtide.functions.numbers import floor_to, money_or_zero
 from rowtide.functions.times import HOUR_MS
 from rowtide.operators.combine import labelled_union
 from rowtide.plans.bronze import TOMBSTONE, operation_counts, with_reject_reason
+from rowtide.session import with_settings
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.lake import Lake
 from rowtide.streaming.runner import StreamJob
 
 
+def monitoring_session(spark: SparkSession) -> SparkSession:
+    """The session to open a monitor's input streams in.
+
+    Spark keeps one state store per shuffle partition. Each task's rows are summed up before the
+    shuffle, so two stores are enough however large the streams and the cluster are.
+    """
+    return with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 class ChangeRates:
     """Order changes per hour of event time, to spot bursts of updates or deletes."""
 
@@ -62,7 +72,7 @@ class MessageHealth:
         return self.table.read().withColumn("alert", alert)
 
     def follow(self, topics: Mapping[Entity, DataFrame]) -> StreamJob:
-        judged = {entity.name: with_reject_reason(topic, entity) for entity, topic in topics.items()}
+        judged = {each.name: with_reject_reason(topic, each) for each, topic in topics.items()}
         reason = F.col("reason")
         window_start = F.window("msg_time", "3 hours", "1 hour")["start"]
         totals = (

@@ -42,7 +42,7 @@ class EditSessions:
             self.table.replace(self._sessions(self._chained(pieces)), marks=batch.marks())
             return
         touched_keys = self.table.colocate(batch.rows.select(self.key).distinct())
-        stored = self.table.read().join(touched_keys, self.key, "left_semi")
+        stored = self.table.read_for(batch.rows).join(touched_keys, self.key, "left_semi")
         chained = self._chained(pieces.unionByName(stored.withColumn("is_new", F.lit(False))))
         absorbed = chained.where(~F.col("is_new") & (F.col("first_ts_ms") > F.col("chain_start")))
         removals = absorbed.select(self.key, "first_ts_ms", F.lit(True).alias(REMOVED))

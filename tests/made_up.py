@@ -137,7 +137,8 @@ class _Draw(random.Random):
             event = {"_cdc_op": self.choice(_OPERATIONS), "_cdc_ts_ms": self.maybe(self.event_ms())}
             resent = rows and self.random() < 0.15
             arrival = {"_ingested_at": START + timedelta(hours=12 * batch), "_batch_id": batch}
-            rows.append((self.choice(rows) if resent else values() | event) | arrival | {"_seq": seq})
+            content = self.choice(rows) if resent else values() | event
+            rows.append(content | arrival | {"_seq": seq})
         return rows + self.choices(rows, k=20) + [rows[0]] * 20
 
     def topic(self, key, values, size):
@@ -170,7 +171,8 @@ class _Draw(random.Random):
             *({"order_date": bad, "join_date": bad} for bad in _ODD_TIMES),
             *({"__ts_ms": "5"}, {"note": {"a": ['"}', "\\"]}}, {key.upper(): 3}, {"odd name": 1}),
         ]
-        text = json.dumps(fields | self.choice([*faults, *[{}] * 20]), indent=self.choice([None, 1]))
+        fields |= self.choice([*faults, *[{}] * 20])
+        text = json.dumps(fields, indent=self.choice([None, 1]))
         broken = [b"", b"null", b"[1]", b"plain", b"{}", b"\xfe\xff", text[:-1].encode()]
         return self.choice([*broken, text.encode() + b" x", *[text.encode()] * 60])
 

@@ -25,6 +25,7 @@ SQL = {
     ingestion.cdc_end_to_end: ingestion.FACT_FROM_TOPICS_SQL,
     ingestion.cdc_catch_up_run: ingestion.CAUGHT_UP_REVENUE_SQL,
     ingestion.message_rejects: ingestion.MESSAGE_REJECTS_SQL,
+    ingestion.rejects_replay: ingestion.REPLAYED_ORDERS_SQL,
     silver.orders_silver: silver.ORDERS_SILVER_SQL,
     silver.orders_silver_incremental: silver.ORDERS_SILVER_SQL,
     silver.customers_silver: silver.CUSTOMERS_SILVER_SQL,
@@ -63,6 +64,7 @@ SQL = {
     source.source_full_reconciliation: source.DISAGREEMENTS_SQL,
     source.reconciliation_range_drilldown: source.DISAGREEING_RANGES_SQL,
     source.reconciliation_repair: source.REPAIRED_ORDERS_SQL,
+    source.customers_missing_from_snapshot: source.SNAPSHOT_LEFTOVERS_SQL,
     source.department_headcount_job: source.HEADCOUNT_SQL,
     capture.cdc_table_route: capture.ROUTING_SQL,
     capture.cdc_replica_build: capture.REPLICA_SQL,
