@@ -19,7 +19,11 @@ from pyspark.sql.types import (
 
 from rowtide.functions.times import format_iso, parse_iso
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 # What RFC 8259 allows between the quotes of a string.
 _CHARACTERS = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
 
@@ -99,11 +103,15 @@ def _utf8(value: Column) -> Column:
 
 
 def _json_object(value: Column, shape: DataType) -> Column:
-    # `from_json` ignores whatever follows the first value. Inside a two-element array, trailing
-    # text breaks the array or changes its length.
-    wrapped = F.concat(F.lit("["), _utf8(value), F.lit(",null]"))
-    pair = F.from_json(wrapped, ArrayType(shape), _STANDARD_JSON)
-    return _once(pair, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    # `from_json` ignores whatever follows the first value, and may read on after a syntax error.
+    # Inside a two-element array, trailing text breaks the array or changes its length.
+    wrapped = F.concat(F.lit('{"pair":['), _utf8(value), F.lit(",null]}"))
+    schema = StructType().add("pair", ArrayType(shape)).add("fault", StringType())
+
+    def if_whole(parsed: Column) -> Column:
+        return F.when(parsed["fault"].isNull() & (F.size(parsed["pair"]) == 2), parsed["pair"][0])
+
+    return _once(F.from_json(wrapped, schema, _STRICT), if_whole)
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

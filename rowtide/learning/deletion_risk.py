@@ -58,7 +58,7 @@ class DeletionRiskModel:
         orders, deleted, cap = creates.agg(
             F.count("*"),
             F.count_if("was_deleted"),
-            F.percentile_approx(F.col("amount").cast("double"), 0.995),
+            F.percentile_approx(F.col("amount").cast("double"), 0.995, accuracy=1000),
         ).first()
         shared = frequent_values(creates, ["customer_id"], _SHARED_ACCOUNT_SHARE).collect()
         base_rate = cls(

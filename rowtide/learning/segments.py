@@ -26,12 +26,13 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     (newest_day,) = activity.agg(F.max("last_day")).first()
     recency = F.datediff(F.lit(newest_day), "last_day")
     customers = activity.withColumn("recency_days", recency).drop("last_day")
-    if newest_day is None:
-        return customers.withColumn("segment", F.lit(0))
 
     featured = customers.withColumn("features", _standardised_features(customers))
-    model = _fit(featured, segments, seed)
-    return model.transform(_as_vectors(featured)).drop("features")
+    points = _as_vectors(materialize(featured.groupBy("features").count()))
+    attainable = min(segments, points.count())
+    if attainable < 2:
+        return customers.withColumn("segment", F.lit(0))
+    return _fit(points, attainable, seed).transform(_as_vectors(featured)).drop("features")
 
 
 def _standardised_features(customers: DataFrame) -> Column:
@@ -46,10 +47,8 @@ def _standardised_features(customers: DataFrame) -> Column:
     return F.array(*scaled)
 
 
-def _fit(featured: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Train on the distinct points, weighted, and start afresh if a segment comes out empty."""
-    points = _as_vectors(materialize(featured.groupBy("features").count()))
-    attainable = min(segments, points.count())
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """Train on distinct points with their counts, and start afresh if a segment comes out empty."""
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=segments,
@@ -60,7 +59,7 @@ def _fit(featured: DataFrame, segments: int, seed: int) -> KMeansModel:
             maxIter=100,
             tol=0.005,
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= attainable:
+        if all(model.summary.clusterSizes):
             break
     return model
 

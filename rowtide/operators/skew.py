@@ -13,60 +13,58 @@ from rowtide.session import shuffle_width
 
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 _DEFAULT_PIECE_ROWS = 10_000
-_SLOTS = 65_536
-_MOST_HOT_SLOTS = 512
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 64
+_COUNTED_PER_PIECE = 16
+# Any key beyond these has less than one part in as many of the rows, and is left in one task.
+_MOST_HOT_KEYS = 512
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that should be spread over several tasks. False if there are none.
 
-    Keys are counted by hash slot, so the count shuffles at most `_SLOTS` rows per task however
-    many keys there are. An ordinary key that shares a slot with a hot one is treated as hot too.
-    That changes only how its rows are spread, never a result.
+    They are estimated. That decides only how rows are spread, never which rows are in a result.
 
     Attributes:
         keys: The key columns, with the types in which they were hashed.
-        pieces: For each hot slot, the number of pieces to cut its keys into.
+        pieces: For the hash of each hot key, the number of pieces to cut it into.
+        row_count: About how many rows the hot keys have together.
     """
 
     keys: Sequence[StructField]
     pieces: dict[int, int]
+    row_count: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count `rows` in one pass over the key columns.
+        """Make one pass over the key columns, which shuffles a tiny share of them.
 
         A key is hot if it has rows for several pieces and half of a task's fair share of them all.
         """
-        spark, count = rows.sparkSession, F.col("count")
-        fields = [rows.schema[key] for key in keys]
-        piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
-        large = F.collect_list(F.when(count >= 2 * piece_rows, F.struct(count, "slot")))
-        slots = rows.groupBy(_slot(fields).alias("slot")).count()
-        total, fullest = slots.agg(
-            F.sum(count), F.slice(F.sort_array(large, asc=False), 1, _MOST_HOT_SLOTS)
-        ).first()
-        # With more tasks than this, an average slot would already count as hot.
-        tasks = min(shuffle_width(spark), _SLOTS // 4)
-        pieces = {
-            slot: min(size // piece_rows, _PIECES_PER_TASK * tasks)
-            for size, slot in fullest
-            if 2 * size * tasks >= total
-        }
-        return cls(fields, pieces)
+        fields, tasks = [rows.schema[key] for key in keys], shuffle_width(rows.sparkSession)
+        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+        share = min(_COUNTED_PER_PIECE / piece_rows, 1.0)
+        hashes = rows.select(*keys).sample(share, seed=0).select(_hash(fields).alias("hash"))
+        # The rollup adds the grand total, under a null hash, to the greatest counts.
+        greatest = hashes.rollup("hash").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
+        sizes = {hashed: round(count / share) for hashed, count in greatest}
+        fair_share = sizes.pop(None, 0) / tasks
+        least = max(2 * piece_rows, fair_share / 2)
+        hot = {hashed: size for hashed, size in sizes.items() if size >= least}
+        piece = max(piece_rows, fair_share / _PIECES_PER_TASK)
+        pieces = {hashed: int(size / piece) for hashed, size in hot.items()}
+        return cls(fields, pieces, row_count=sum(hot.values()))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
-        return _slot(self.keys).isin(list(self.pieces))
+        return _hash(self.keys).isin(list(self.pieces))
 
     def piece_count(self) -> Column:
         """Into how many pieces a row's key is cut; 1 for an ordinary key."""
-        by_slot = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.when(self.is_hot(), by_slot[_slot(self.keys)]).otherwise(1)
+        by_hash = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+        return F.when(self.is_hot(), by_hash[_hash(self.keys)]).otherwise(1)
 
 
 def lookup_join(
@@ -92,6 +90,5 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _slot(keys: Sequence[StructField]) -> Column:
-    typed = [F.col(key.name).try_cast(key.dataType) for key in keys]
-    return F.pmod(F.xxhash64(*typed), F.lit(_SLOTS)).cast("int")
+def _hash(keys: Sequence[StructField]) -> Column:
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys))

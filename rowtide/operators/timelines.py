@@ -6,8 +6,9 @@ worked on by itself, and only one or two rows per block meet in the key's task t
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from math import inf
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.combine import union_all
 from rowtide.operators.skew import HotKeys, lookup_join
+from rowtide.session import shuffle_width
 from rowtide.storage.scratch import materialize
 
 _BLOCK = "_block"
-_MOST_BLOCKS = 16_384
+_MOST_BLOCKS = 32_768
+_POSITIONS_PER_CUT = 16
 _START = Window.unboundedPreceding
 
 
@@ -50,10 +53,8 @@ class Timeline:
         if not hot:
             return compute(events.repartition(*self.keys), self)
         ordinary, crowded = events.where(~hot.is_hot()), events.where(hot.is_hot())
-        in_blocks = _BlockedTimeline(self, crowded, min(sum(hot.pieces.values()), _MOST_BLOCKS))
-        return union_all(
-            [compute(ordinary.repartition(*self.keys), self), compute(crowded, in_blocks)]
-        )
+        in_blocks = compute(crowded, _BlockedTimeline(self, crowded, hot))
+        return compute(ordinary.repartition(*self.keys), self).unionByName(in_blocks)
 
     def with_neighbours(self, events: DataFrame, *columns: str) -> DataFrame:
         """Add the structs `previous` and `next` with `columns` of the adjacent events, or null."""
@@ -78,7 +79,7 @@ class Timeline:
             The keys, `state`, the run's `number` from 1, its first position as `start`, and as
             `end` the position of the next different state, null included, if there is one.
         """
-        return self._runs(events, state).where(F.col(state).isNotNull())
+        return self._runs(events.where(_all_present(self.keys)), state).dropna(subset=state)
 
     def _neighbours(self, columns: Sequence[str]) -> dict[str, Column]:
         value = F.struct(*columns)
@@ -99,27 +100,26 @@ class Timeline:
 
 
 class _BlockedTimeline(Timeline):
-    """The same windows for `events` of hot keys, which are cut into at most `blocks` blocks."""
+    """The same windows for the `events` of `hot` keys, computed block by block."""
 
-    def __init__(self, whole: Timeline, events: DataFrame, blocks: int):
+    def __init__(self, whole: Timeline, events: DataFrame, hot: HotKeys):
         super().__init__(whole.keys, whole.position, whole.ties)
         self.events = events
-        self.blocks = blocks
+        self.hot = hot
         self.within = Timeline([*self.keys, _BLOCK], self.position, self.ties)
         self.across = Timeline(self.keys, _BLOCK)
 
     def with_neighbours(self, events: DataFrame, *columns: str) -> DataFrame:
-        local = self.within.with_neighbours(self._blocked(events), *columns)
+        local = self.within.with_neighbours(self._dealt_out(events), *columns)
         at_edge = F.col("previous").isNull() | F.col("next").isNull()
         stitched = {name: F.coalesce(name, far) for name, far in self._neighbours(columns).items()}
         edges = local.where(at_edge).withColumns(stitched)
         return local.where(~at_edge).unionByName(edges).drop(_BLOCK)
 
     def with_running_max(self, events: DataFrame, column: str, name: str) -> DataFrame:
-        blocked = self._blocked(events)
-        maxima = blocked.groupBy(*self.within.keys).agg(F.max(column).alias(column))
+        maxima = self._blocked(events).groupBy(*self.within.keys).agg(F.max(column).alias(column))
         carries = self.across.with_earlier_max(maxima, column, "_carry").drop(column)
-        local = self.within.with_running_max(blocked, column, name)
+        local = self.within.with_running_max(self._dealt_out(events), column, name)
         carried = local.join(carries, self.within.keys, "left")
         return carried.withColumn(name, F.greatest(name, "_carry")).drop(_BLOCK, "_carry")
 
@@ -130,7 +130,7 @@ class _BlockedTimeline(Timeline):
         return lookup_join(events, materialize(earlier), moment)
 
     def _runs(self, events: DataFrame, state: str) -> DataFrame:
-        local = self.within._runs(self._blocked(events), state)
+        local = self.within._runs(self._dealt_out(events), state)
         blocks = local.groupBy(*self.within.keys).agg(
             F.min_by(F.struct(state, "start", "end"), "start").alias("first"),
             F.max_by(state, "start").alias("last_state"),
@@ -150,7 +150,7 @@ class _BlockedTimeline(Timeline):
             F.min(first_turn).over(later).alias("_next_turn"),
         )
         return (
-            local.join(corrections, self.within.keys)
+            local.join(corrections, self.within.keys, "left")
             .where(~F.col("start").eqNullSafe(F.col("_false_start")))
             .withColumn("number", F.col("number") + F.col("_earlier_runs"))
             .withColumn("end", F.coalesce("end", "_next_turn"))
@@ -159,14 +159,23 @@ class _BlockedTimeline(Timeline):
 
     @cached_property
     def _cutter(self) -> Bucketizer:
-        shares = [index / self.blocks for index in range(1, self.blocks)]
-        cuts = self.events.approxQuantile(self.position, shares, relativeError=0.25 / self.blocks)
-        splits = [-inf, *sorted(set(cuts)), inf]
+        """Numbers the blocks. As in a range partitioning, a few positions place the cuts."""
+        blocks = min(sum(self.hot.pieces.values()), _MOST_BLOCKS)
+        share = min(blocks * _POSITIONS_PER_CUT / self.hot.row_count, 1.0)
+        positions = self.events.select(self.position).sample(share, seed=0)
+        quantiles = [index / blocks for index in range(1, blocks)]
+        cuts = positions.approxQuantile(self.position, quantiles, relativeError=0.25 / blocks)
+        splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
         return Bucketizer(splits=splits, inputCol=self.position, outputCol=_BLOCK)
 
     def _blocked(self, events: DataFrame) -> DataFrame:
         return self._cutter.transform(events).withColumn(_BLOCK, F.col(_BLOCK).cast("int"))
 
+    def _dealt_out(self, events: DataFrame) -> DataFrame:
+        # One key's rows compress so well that, left to choose, Spark would merge the blocks again.
+        tasks = shuffle_width(events.sparkSession)
+        return self._blocked(events).repartition(tasks, *self.within.keys)
+
 
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each probe the other columns of its key's latest version at or before its `time`.
@@ -187,9 +196,13 @@ def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time
         ]
     )
     matched = Timeline(keys, "_position", ties=[time, "_asks"]).apply(
-        events.dropna(subset=placing),
+        events.where(_all_present(placing)),
         lambda rows, timeline: timeline.with_running_max(rows, "_offer", "_match"),
     )
-    unplaced = probes.where(" OR ".join(f"`{name}` IS NULL" for name in placing))
+    unplaced = probes.where(~_all_present(placing))
     found = (F.col("_match")[name].alias(name) for name in values)
     return union_all([matched.where("_asks").select(*probes.columns, *found), unplaced])
+
+
+def _all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))

@@ -69,7 +69,7 @@ class DumpTable:
 
     def cut_points(self, column: str, ranges: int) -> list[int]:
         shares = [index / ranges for index in range(ranges)]
-        (starts,) = self.rows.agg(F.percentile_approx(column, shares, 1000)).first()
+        (starts,) = self.rows.agg(F.percentile_approx(column, shares, 10 * ranges)).first()
         return (starts or [])[1:]
 
     def read(self, column: str, cuts: Sequence[int]) -> DataFrame:

@@ -2,30 +2,47 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from rowtide import Lake
+from rowtide.operators.skew import PIECE_ROWS_SETTING
+from rowtide.session import create_session, with_settings
 from tests import made_up
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    PIECE_ROWS_SETTING: "8",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any reliance on the zone shows."""
     home = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.checkpoint.dir", str(home / "checkpoints"))
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs are over before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.checkpoint.dir": str(home / "checkpoints"),
+    }
+    session = create_session("rowtide tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which a few rows take the paths of many: no broadcasts, and hot keys split."""
+    return with_settings(spark, AS_IF_LARGE)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
@@ -33,11 +50,10 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Folders of all input tables: two given ones, a small awkward one and an empty one."""
+    """Folders of all input tables: the given ones, a small awkward one and an empty one."""
     given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sf0.001": str(given / "sf0.001"),
-        "sf0.01": str(given / "sf0.01"),
-        "awkward": made_up.write_dataset(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables()),
-        "empty": made_up.write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    built = {"awkward": made_up.awkward_tables(), "empty": {}}
+    return {name: str(given / name) for name in ("sf0.001", "sf0.01", "sf0.1")} | {
+        name: made_up.write_dataset(tmp_path_factory.mktemp(name), tables)
+        for name, tables in built.items()
     }

@@ -1,37 +1,80 @@
-"""Helpers for comparing results and steering sessions."""
+"""Helpers for building inputs and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from datetime import timedelta
+from decimal import Decimal
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
-from rowtide.operators.skew import PIECE_ROWS_SETTING
 from rowtide.sources.datasets import SCHEMAS
+from tests.made_up import ARROW_SCHEMAS, START
 
-# Makes a few rows take the paths of a large table: no broadcasts, and keys that count as hot.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    PIECE_ROWS_SETTING: "8",
-}
 
+def table(spark, name, rows):
+    """Dictionaries as a DataFrame in the shape of an input table; missing values are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(ARROW_SCHEMAS[name])))
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+def numbers(spark, names, rows):
+    """Tuples of integers as a DataFrame with the space-separated column `names`."""
+    schema = pa.schema(dict.fromkeys(names.split(), pa.int64()))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def event(op, ts_ms, batch=0, seq=None, **values):
+    """A bronze row. Batches are an hour apart, and offsets grow with them unless given."""
+    if values.get("amount") is not None:
+        values["amount"] = Decimal(values["amount"])
+    return values | {
+        "_cdc_op": op,
+        "_cdc_ts_ms": ts_ms,
+        "_ingested_at": START + timedelta(hours=batch),
+        "_seq": 1_000 * batch + (ts_ms or 0) if seq is None else seq,
+        "_batch_id": batch,
+    }
+
+
+def messages(spark, values, first_offset=0):
+    """A topic of one partition that holds the given texts, bytes and tombstones."""
+    rows = [
+        {
+            "msg_offset": offset,
+            "msg_partition": 0,
+            "topic": "made-up",
+            "msg_time": START,
+            "msg_value": value.encode() if isinstance(value, str) else value,
+        }
+        for offset, value in enumerate(values, first_offset)
+    ]
+    return table(spark, "order_messages", rows)
+
+
+def records(rows):
+    """A DataFrame's rows as dictionaries, with times in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def bag(rows, *columns):
+    """A DataFrame's rows, or the given columns of them, as a multiset of tuples."""
+    chosen = rows.select(*columns) if columns else rows
+    return Counter(tuple(row.values()) for row in records(chosen))
+
+
+def data_files(folder):
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def duck(folder):
     """A DuckDB connection with a view for each table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
@@ -44,19 +87,13 @@ def assert_matches_sql(result, sql, folder, unstated=()):
     connection.register("actual", result.drop(*unstated).toArrow())
     connection.sql(f"CREATE TABLE expected AS {sql}")
 
-    def columns(table):
-        return [row[:2] for row in connection.sql(f"DESCRIBE {table}").fetchall()]
+    def columns(name):
+        return [row[:2] for row in connection.sql(f"DESCRIBE {name}").fetchall()]
+
+    def only_in(first, second):
+        rows = connection.sql(f"FROM {first} EXCEPT ALL FROM {second} ORDER BY ALL LIMIT 5")
+        return pa.table(rows).to_pylist()
 
     assert columns("actual") == columns("expected")
-    surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL LIMIT 5").fetchall()
-    missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 5").fetchall()
+    surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
-
-
-def bag(rows, *columns):
-    """A DataFrame's rows, or the given columns of them, as a multiset of tuples."""
-    return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()

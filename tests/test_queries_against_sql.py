@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowtide.queries import (
@@ -16,7 +18,7 @@ from rowtide.queries import (
     source,
     streams,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 SQL = {
     ingestion.bronze_orders_ingest: ingestion.BRONZE_ORDERS_SQL,
@@ -121,24 +123,26 @@ UNSTATED_COLUMNS = {
     maintenance.compact_files: ["file_name"],
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-
 
 def check(spark, query, folder):
     assert_matches_sql(query(spark, folder), SQL[query], folder, UNSTATED_COLUMNS.get(query, ()))
 
 
-@each_query
-def test_on_given_tables(spark, datasets, query):
-    check(spark, query, datasets["sf0.01"])
-
-
-@each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, datasets, query):
-    with settings(spark, AS_IF_LARGE):
-        check(spark, query, datasets["awkward"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, as_if_large, datasets):
+    """The selected tests' comparisons, several at a time, as each leaves most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = {}
+        for test in selected:
+            query, dataset = test.callspec.params["query"], test.callspec.params["dataset"]
+            session = as_if_large if dataset == "awkward" else spark
+            running[query, dataset] = pool.submit(check, session, query, datasets[dataset])
+        yield running
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, datasets, query):
-    check(spark, query, datasets["empty"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "awkward", "empty"])
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()
