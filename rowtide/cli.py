@@ -24,6 +24,7 @@ from rowtide.sources.datasets import SCHEMAS
 from rowtide.sources.topics import TopicFolder, kafka_stream
 from rowtide.storage.lake import Lake
 from rowtide.streaming.live_tables import live_fact
+from rowtide.streaming.rejects import MessageQuarantine
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -53,6 +54,17 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     run_ingestion(lake, _topics(spark, options), evolve=options.evolve)
 
 
+def _rejects(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the topics' new messages that ingestion drops, and count all by reason."""
+    quarantine = MessageQuarantine(Lake(spark, options.lake, options.progress))
+    quarantine.follow(_topics(spark, options)).drain()
+    if quarantine.table.exists():
+        quarantine.read().groupBy("table_name", "reason").count().show()
+        if options.replay:
+            for entity in ENTITIES:
+                quarantine.replay(entity)
+
+
 def _transform(spark: SparkSession, options: Namespace) -> int:
     """Merge bronze into silver, check it and rebuild gold. Fails if gold is held back."""
     lake = Lake(spark, options.lake)
@@ -157,18 +169,21 @@ def _parser() -> ArgumentParser:
     ingest = add("ingest", _ingest, lake=lake)
     ingest.add_argument("--evolve", action="store_true", help="add a column for each new field")
 
+    rejects = add("rejects", _rejects, lake=lake)
+    rejects.add_argument("--replay", action="store_true", help="merge repairable ones into silver")
+
     transform = add("transform", _transform, lake=lake)
     transform.add_argument("--no-gate", action="store_true", help="publish even if checks fail")
 
     follow = add("follow", _follow, lake=lake)
     follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
 
-    for command in (ingest, follow):
+    for command in (ingest, rejects, follow):
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         source.add_argument("--topics", metavar="FOLDER", help=topics)
         command.add_argument("--progress", metavar="FOLDER", help="where to keep the checkpoints")
-    for command in (publish, ingest, follow):
+    for command in (publish, ingest, rejects, follow):
         command.add_argument("--prefix", default=TOPIC_PREFIX, help="the start of topic names")
 
     add("export", _export, lake=lake, output="the folder to export to")

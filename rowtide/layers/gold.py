@@ -136,21 +136,25 @@ class MaintainedFact:
 
     def _changes(self, order_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
         """The fact rows to overwrite and the keys to remove."""
+        both = union_all([self._rewritten(order_changes), self._relabelled(customer_changes)])
+        # Of an order that is in both, the rewritten row wins, because its flag is not null.
+        return latest_per_key(self.table.colocate(both), [ORDERS.key], [REMOVED])
+
+    def _rewritten(self, order_changes: DataFrame) -> DataFrame:
+        """The new fact rows of changed orders. That of a deleted order is empty and flagged."""
         changed = order_changes.where(~_as_in_fact("before").eqNullSafe(_as_in_fact("after")))
-        orders = changed.select(ORDERS.key, F.col("after").dropFields(ORDERS.key).alias("after"))
-        rewritten = fact_orders(orders.select(ORDERS.key, "after.*"), self.customers.current())
-        rewritten = rewritten.withColumn(REMOVED, F.col("last_operation").isNull())
+        keyless = changed.withColumn("after", F.col("after").dropFields(ORDERS.key))
+        orders = keyless.select(ORDERS.key, "after.*")
+        buyers = likely_matches(self.customers.current(), orders, [CUSTOMERS.key])
+        return fact_orders(orders, buyers).withColumn(REMOVED, F.col("last_operation").isNull())
 
-        # Most customer updates leave the name as it is, and most orders belong to other customers.
+    def _relabelled(self, customer_changes: DataFrame) -> DataFrame:
+        """The stored fact rows of customers whose name changed, with the new name."""
         name = F.col("after.customer_name")
         renamed = customer_changes.where(~name.eqNullSafe(F.col("before.customer_name")))
         names = renamed.select(CUSTOMERS.key, name)
         stored = likely_matches(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
-        relabelled = lookup_join(stored, names, [CUSTOMERS.key], "inner")
-
-        # Of an order that is in both, the rewritten row wins, because its flag is not null.
-        both = self.table.colocate(union_all([rewritten, relabelled]))
-        return latest_per_key(both, [ORDERS.key], [REMOVED])
+        return lookup_join(stored, names, [CUSTOMERS.key], "inner")
 
 
 def _as_in_fact(order: str) -> Column:

@@ -6,17 +6,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.sizes import estimated_bytes
+
+# Thinning reads the wanted keys a second time, which pays off for rows this many times larger.
+_WORTHWHILE_RATIO = 8
 _WORD_INDEX_BITS = 20
 _BITS_PER_KEY = 3
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All `rows` whose keys occur in `wanted`, and a few others, without shuffling `rows`.
+    """All `rows` whose keys occur in `wanted`, and some others, without shuffling `rows`.
 
     The wanted keys become a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most
     2**20 words, so the broadcast is bounded however many they are. With ten million keys about one
     other row in twenty passes, and with far more nearly all do. An exact join must follow.
     """
+    if estimated_bytes(rows) <= estimated_bytes(wanted) * _WORTHWHILE_RATIO:
+        return rows
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)
     bits = (_bit(F.shiftright(hashed, 6 * index)) for index in range(_BITS_PER_KEY))

@@ -12,12 +12,9 @@ from rowtide.concurrency import concurrently, for_each
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.jobs.ingestion import load_history, run_ingestion
 from rowtide.jobs.pipeline import refresh_revenue, run_cycle
-from rowtide.jobs.quality import quarantine_messages, replay_rejects
 from rowtide.layers.gold import FACT_ORDERS
-from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
-from rowtide.plans.bronze import arriving_events
-from rowtide.queries.shared import FEBRUARY, TOPICS, by_table, read_each
+from rowtide.queries.shared import FEBRUARY, TOPICS, by_table, read_each, stream_each
 from rowtide.queries.sql_parts import (
     CUSTOMER_EVENTS,
     MESSAGES,
@@ -34,6 +31,8 @@ from rowtide.sources.datasets import read_table, stream_table
 from rowtide.sources.topics import TopicFolder
 from rowtide.storage.lake import Lake
 from rowtide.streaming.bronze import DISCOVERED, ingest, ingest_evolving
+from rowtide.streaming.live_tables import live_silver
+from rowtide.streaming.rejects import MessageQuarantine
 
 log = logging.getLogger(__name__)
 
@@ -142,8 +141,9 @@ def bronze_auto_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine every message that ingestion drops, and list each with the reason."""
-    rejects = quarantine_messages(Lake.scratch(spark), read_each(spark, sf_dir, TOPICS)).read()
-    return rejects.select(
+    quarantine = MessageQuarantine(Lake.scratch(spark))
+    quarantine.follow(stream_each(spark, sf_dir, TOPICS)).drain()
+    return quarantine.read().select(
         "table_name", "msg_partition", "msg_offset", "msg_time", "reason", "value_bytes"
     )
 
@@ -160,10 +160,11 @@ MESSAGE_REJECTS_SQL = f"""
 
 def rejects_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current orders from the topic, once the rejects that can be repaired are merged as well."""
-    lake, messages = Lake.scratch(spark), read_table(spark, sf_dir, "order_messages")
-    SilverTable(lake, ORDERS).merge(arriving_events(messages, ORDERS))
-    quarantine_messages(lake, {ORDERS: messages})
-    return replay_rejects(lake, ORDERS).current().drop("_ingested_at")
+    lake, messages = Lake.scratch(spark), stream_table(spark, sf_dir, "order_messages")
+    quarantine = MessageQuarantine(lake)
+    jobs = [live_silver(lake, ORDERS, messages), quarantine.follow({ORDERS: messages})]
+    concurrently(spark, [job.drain for job in jobs])
+    return quarantine.replay(ORDERS).current().drop("_ingested_at")
 
 
 _REPAIRED_MESSAGES = f"""(

@@ -11,7 +11,7 @@ from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
 from rowtide.plans.silver import current_rows
-from rowtide.sources.datasets import read_table
+from rowtide.sources.datasets import read_table, stream_table
 from rowtide.storage.lake import Lake
 
 LOGS = {ORDERS: "order_log", CUSTOMERS: "customer_log"}
@@ -31,6 +31,12 @@ def read_each(
     return {entity: read_table(spark, sf_dir, name) for entity, name in names.items()}
 
 
+def stream_each(
+    spark: SparkSession, sf_dir: str, names: Mapping[Entity, str]
+) -> dict[Entity, DataFrame]:
+    return {entity: stream_table(spark, sf_dir, name) for entity, name in names.items()}
+
+
 def by_table(results: Mapping[Entity, DataFrame]) -> DataFrame:
     """The results of all entities as one, led by `table_name`."""
     return labelled_union("table_name", {entity.name: rows for entity, rows in results.items()})

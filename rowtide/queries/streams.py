@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.entities import ORDERS
 from rowtide.layers.gold import LAST_CHANGED, MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
-from rowtide.queries.shared import LOGS, TOPICS
+from rowtide.queries.shared import LOGS, TOPICS, stream_each
 from rowtide.queries.sql_parts import MESSAGES, ORDER_EVENTS, TOPIC_TIES, current_sql
 from rowtide.sources.datasets import stream_table
 from rowtide.storage.lake import Lake
@@ -37,7 +37,7 @@ def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table kept live from the order and the customer stream."""
     lake = Lake.scratch(spark)
-    live_fact(lake, *_both_logs(spark, sf_dir)).drain()
+    live_fact(lake, *stream_each(spark, sf_dir, LOGS).values()).drain()
     return MaintainedFact(lake).read().drop(LAST_CHANGED)
 
 
@@ -70,9 +70,8 @@ CHANGE_RATES_SQL = """
 
 def stream_message_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both topics in sliding windows, with an alert where over 1% of messages were rejected."""
-    health, session = MessageHealth(Lake.scratch(spark)), monitoring_session(spark)
-    topics = {entity: stream_table(session, sf_dir, name) for entity, name in TOPICS.items()}
-    health.follow(topics).drain()
+    health = MessageHealth(Lake.scratch(spark))
+    health.follow(stream_each(monitoring_session(spark), sf_dir, TOPICS)).drain()
     return health.read()
 
 
@@ -86,7 +85,7 @@ MESSAGE_HEALTH_SQL = f"""
 def stream_new_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders that were placed within a day of their customer's sign-up."""
     matches = NewCustomerOrders(Lake.scratch(spark))
-    matches.follow(*_both_logs(spark, sf_dir)).drain()
+    matches.follow(*stream_each(spark, sf_dir, LOGS).values()).drain()
     return matches.read()
 
 
@@ -114,7 +113,3 @@ EDIT_SESSIONS_SQL = """
     FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY order_id ORDER BY _cdc_ts_ms) AS session_no
         FROM marked)
     GROUP BY order_id, session_no"""
-
-
-def _both_logs(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, sf_dir, name) for name in LOGS.values()]

@@ -39,7 +39,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Among how many tasks a large table is divided. One machine needs no more than its cores."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     if runs_on_one_machine(spark):
         return min(partitions, spark.sparkContext.defaultParallelism)
     return partitions

@@ -24,16 +24,15 @@ from rowtide.storage.versions import VERSION, Marks, Version, VersionedFolder
 REMOVED = "_removed"
 PREVIOUS = "_previous"
 
-# Thinning reads the wanted keys a second time, which pays off for a table this many times larger.
-_WORTH_THINNING = 16
+_LEAST_BUCKET_BYTES = 2**24
 
 
 class KeyedTable(VersionedFolder):
     """A table that is unique in `keys` and bucketed by the first of them.
 
     Args:
-        buckets: How many buckets the next full copy gets. The default follows
-            `spark.sql.shuffle.partitions`, so that one shuffle serves both ranking and writing.
+        buckets: How many buckets a full copy gets. By default that follows its size, from one per
+            core up to the session's shuffle partitions, at which one shuffle both ranks and writes.
         max_layers: How many upserts may pile up before they are folded into a new full copy.
     """
 
@@ -47,7 +46,7 @@ class KeyedTable(VersionedFolder):
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.buckets = buckets or shuffle_width(spark)
+        self.buckets = buckets
         self.max_layers = max_layers
 
     def read(self) -> DataFrame:
@@ -61,10 +60,7 @@ class KeyedTable(VersionedFolder):
         If `wanted` is much the smaller, most other rows are dropped before they are sorted.
         """
         latest = self.latest()
-        rows = self._layers(latest)
-        if estimated_bytes(wanted) * _WORTH_THINNING < estimated_bytes(rows):
-            rows = likely_matches(rows, wanted, self.keys[:1])
-        return self._resolved(rows, latest)
+        return self._resolved(likely_matches(self._layers(latest), wanted, self.keys[:1]), latest)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
         """Each key's last upsert after version `number`, with the `_previous` row of its first.
@@ -132,10 +128,17 @@ class KeyedTable(VersionedFolder):
     def _write_copy(self, rows: DataFrame, marks: Marks, changes_since: int) -> Self:
         number = self.next_number()
         table_id = self.latest().layout["id"] if self.exists() else uuid.uuid4().hex
-        layout = {"id": table_id, "buckets": self.buckets, "changes_since": changes_since}
+        buckets = self.buckets or self._buckets_for(rows)
+        layout = {"id": table_id, "buckets": buckets, "changes_since": changes_since}
         self._write(rows, Version(number, [number], rows.schema, layout, dict(marks)))
         return self
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        by_size = estimated_bytes(rows) // _LEAST_BUCKET_BYTES
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(max(by_size, cores), shuffle_width(self.spark), allowed)
+
     def _write(self, rows: DataFrame, version: Version) -> None:
         # Spark writes buckets only through its catalog. The entry is external, so that dropping it
         # leaves the files.

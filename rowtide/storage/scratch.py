@@ -1,5 +1,7 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,17 @@ from rowtide.storage.folders import Folder
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that all executors share, below the one named by `spark.checkpoint.dir`.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Only a single-machine session without that setting falls back on a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not runs_on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+        temporary = tempfile.mkdtemp(prefix="rowtide-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         root = context.getCheckpointDir()
     return (Folder(spark, root) / "rowtide").fresh_child()
 

@@ -15,6 +15,7 @@ from rowtide.functions.numbers import floor_div
 from rowtide.functions.times import DAY_MS
 from rowtide.operators.combine import union_all
 from rowtide.operators.intervals import join_within
+from rowtide.operators.prefilter import likely_matches
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 from rowtide.streaming.runner import Batch, StreamJob
@@ -45,8 +46,9 @@ class FirstSeenLog:
         if not self.table.exists():
             self.table.replace(self._filed(fresh), marks=batch.marks(), partition_by=[_DAY])
             return
-        unseen = fresh.subtract(self.read(days=self.days_of(rows)))
-        self.table.append(self._filed(unseen), marks=batch.marks())
+        # A few late rows bring whole days with them, of which little needs to be shuffled.
+        seen = likely_matches(self.read(days=self.days_of(rows)), rows, self.columns)
+        self.table.append(self._filed(fresh.subtract(seen)), marks=batch.marks())
 
     def version(self) -> int:
         return self.table.latest().number
@@ -134,8 +136,9 @@ class NewCustomerOrders:
         new_orders, new_signups = self.orders.read(after=orders), self.signups.read(after=signups)
         signup_days = self.orders.days_of(new_orders, shifts=(-1, 0))
         order_days = self.signups.days_of(new_signups, shifts=(0, 1))
-        any_signups = self.signups.read(signup_days)
-        old_orders = self.orders.read(order_days, up_to=orders)
+        key = ["customer_id"]
+        any_signups = likely_matches(self.signups.read(signup_days), new_orders, key)
+        old_orders = likely_matches(self.orders.read(order_days, up_to=orders), new_signups, key)
         return _matched(new_orders, any_signups).unionByName(_matched(old_orders, new_signups))
 
 

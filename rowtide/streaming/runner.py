@@ -59,7 +59,11 @@ class StreamJob:
 
     def _writer(self, after_batch: AfterBatch | None) -> DataStreamWriter:
         def handle(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # This session is the stream's own copy. Even a small batch may have a file to write
+            # for each of many days, and by default they would all be left to one task.
+            session = rows.sparkSession
+            session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+            stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.store(Batch(rows, number, stream_id))
             if after_batch:
                 after_batch(number)

@@ -1,10 +1,12 @@
 """The commands, run one after the other as a scheduler would."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from rowtide.cli import main
+from rowtide.queries.shared import TOPICS
 
 
 @pytest.fixture
@@ -48,6 +50,14 @@ def test_from_the_binlog_to_the_exports(run, datasets, tmp_path):
     assert run("sql", live, f"{totals}_maintained") == run("sql", lake, totals)
 
 
+def test_rejects_are_counted_and_replayed(run, datasets, tmp_path):
+    for entity, name in TOPICS.items():
+        (tmp_path / entity.topic()).mkdir()
+        shutil.copy(Path(datasets["awkward"], f"{name}.parquet"), tmp_path / entity.topic())
+    assert "bad_key" in run("rejects", tmp_path / "lake", "--topics", tmp_path, "--replay")
+    assert "|7 " in run("sql", tmp_path / "lake", "SELECT order_id FROM silver_orders")
+
+
 def test_the_headcount_takes_its_department(run, datasets):
     employees = Path(datasets["empty"], "employees.parquet")
     assert run("headcount", employees) == "Department 'offices' has 0 employees\n"

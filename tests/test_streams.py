@@ -17,6 +17,7 @@ from rowtide.streaming.bronze import ingest
 from rowtide.streaming.first_seen import DistinctEvents, NewCustomerOrders
 from rowtide.streaming.live_tables import live_fact, live_revenue, live_silver
 from rowtide.streaming.monitors import ChangeRates, MessageHealth, monitoring_session
+from rowtide.streaming.rejects import MessageQuarantine
 from rowtide.streaming.sessions import EditSessions
 from tests import made_up
 from tests.support import assert_matches_sql, bag, event
@@ -74,6 +75,16 @@ def test_bronze(lake, stream, expect):
     assert [number for _, number in batches] == [1, 2, 3]
 
 
+def test_rejects(lake, stream, expect):
+    quarantine = MessageQuarantine(lake)
+    drain_with_a_stop(quarantine.follow({entity: stream(name) for entity, name in TOPICS.items()}))
+    message = ["msg_offset", "msg_partition", "topic", "msg_time", "msg_key", "msg_value"]
+    sent = [row for name in TOPICS.values() for row in made_up.awkward_tables()[name]]
+    assert set(bag(quarantine.read(), *message)) < {tuple(row.values()) for row in sent}
+    listed = "table_name", "msg_partition", "msg_offset", "msg_time", "reason", "value_bytes"
+    expect(quarantine.read().select(*listed), ingestion.MESSAGE_REJECTS_SQL)
+
+
 def test_silver(lake, stream, expect):
     drain_with_a_stop(live_silver(lake, ORDERS, stream("order_messages")))
     expect(SilverTable(lake, ORDERS).current(), streams.ORDERS_FROM_TOPIC_SQL, "_ingested_at")
