@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+# Spark cuts files into splits of no less than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_TOO_FEW_TO_SHARE_BYTES = 2**18
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with. It allows for pruned columns and folders, not for filters."""
@@ -11,3 +15,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Share out, before costly work, a batch whose files are too small to occupy all cores.
+
+    Messages compress so well that one small file can hold many seconds of parsing.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = _TOO_FEW_TO_SHARE_BYTES < estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores) if leaves_cores_idle else rows

@@ -1,4 +1,4 @@
-"""Finding keys with too many rows for one task, and joining in spite of them."""
+"""Finding keys with too many rows for one task, and joining and writing in spite of them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +13,6 @@ from rowtide.session import shuffle_width
 
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 _DEFAULT_PIECE_ROWS = 10_000
-_PIECES_PER_TASK = 64
 _COUNTED_PER_PIECE = 16
 # Any key beyond these has less than one part in as many of the rows, and is left in one task.
 _MOST_HOT_KEYS = 512
@@ -36,7 +35,7 @@ class HotKeys:
     row_count: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+    def find(cls, rows: DataFrame, keys: Sequence[str], pieces_per_task: int = 64) -> Self:
         """Make one pass over the key columns, which shuffles a tiny share of them.
 
         A key is hot if it has rows for several pieces and half of a task's fair share of them all.
@@ -51,7 +50,7 @@ class HotKeys:
         fair_share = sizes.pop(None, 0) / tasks
         least = max(2 * piece_rows, fair_share / 2)
         hot = {hashed: size for hashed, size in sizes.items() if size >= least}
-        piece = max(piece_rows, fair_share / _PIECES_PER_TASK)
+        piece = max(piece_rows, fair_share / pieces_per_task)
         pieces = {hashed: int(size / piece) for hashed, size in hot.items()}
         return cls(fields, pieces, row_count=sum(hot.values()))
 
@@ -66,6 +65,13 @@ class HotKeys:
         by_hash = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         return F.when(self.is_hot(), by_hash[_hash(self.keys)]).otherwise(1)
 
+    def with_salt(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`, each row's piece.
+
+        It follows from the row's content, so a retried task sends each row where it went before.
+        """
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self.piece_count()))
+
 
 def lookup_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -73,9 +79,8 @@ def lookup_join(
     """Join `rows`, in which a key may be hot, to a `dimension` that has few rows per key.
 
     A dimension below Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the
-    rows of each hot key (null included) are salted by their content, and only those keys'
-    dimension rows are repeated once per salt. A retried task thus sends each row where it went
-    before, but identical rows stay together: aggregate those first.
+    rows of each hot key (null included) are salted, and only those keys' dimension rows are
+    repeated once per salt. Identical rows stay together: aggregate those first.
 
     Args:
         how: One of inner, left, left_semi and left_anti.
@@ -84,10 +89,16 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat unmatched dimension rows")
     if fits_broadcast(dimension) or not (hot := HotKeys.find(rows, keys)):
         return rows.join(dimension, list(keys), how)
-    pieces = hot.piece_count()
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))
+    repeated = dimension.withColumn("_salt", salts)
+    return hot.with_salt(rows).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one task, or those of a hot key into several."""
+    if not (hot := HotKeys.find(rows, keys, pieces_per_task=4)):
+        return rows.hint("rebalance", *keys)
+    return hot.with_salt(rows).hint("rebalance", *keys, "_salt").drop("_salt")
 
 
 def _hash(keys: Sequence[StructField]) -> Column:

@@ -11,6 +11,7 @@ from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, SNAPSHOT_READ, UPDA
 from rowtide.functions.times import utc_day
 from rowtide.functions.wire import from_wire, json_fields, json_outline
 from rowtide.operators.latest import top_distinct
+from rowtide.operators.sizes import on_all_cores
 
 TOMBSTONE = "tombstone"
 
@@ -36,7 +37,7 @@ def decode_messages(messages: DataFrame, entity: Entity, keep: Sequence[str] = (
     """
     fields = F.col("_fields")
     delete_flag = (from_wire(fields, _DELETED_FIELD) == "true").alias("_cdc_deleted")
-    typed = _with_fields(messages, _stored_fields(entity)).select(
+    typed = _with_fields(on_all_cores(messages), _stored_fields(entity)).select(
         F.col("msg_partition").alias("_partition"),
         F.col("msg_offset").alias("_seq"),
         *(from_wire(fields, each).alias(each.name) for each in (entity.key_field, *entity.fields)),
@@ -77,7 +78,7 @@ def with_reject_reason(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def rejected_messages(messages: DataFrame, entity: Entity) -> DataFrame:
     """The messages that ingestion drops, unchanged, with `reason` and `value_bytes`."""
-    rejected = with_reject_reason(messages, entity).where(F.col("reason").isNotNull())
+    rejected = with_reject_reason(on_all_cores(messages), entity).dropna(subset="reason")
     return rejected.withColumn("value_bytes", F.octet_length("msg_value"))
 
 
@@ -97,7 +98,9 @@ def recovered_events(rejects: DataFrame, entity: Entity) -> DataFrame:
 
 def outlines(messages: DataFrame) -> DataFrame:
     """One stand-in `msg_value` for all messages of one structure, with their number and period."""
-    return messages.groupBy(json_outline(F.col("msg_value")).alias("msg_value")).agg(
+    outline = json_outline(F.col("msg_value")).alias("msg_value")
+    by_outline = on_all_cores(messages).groupBy(outline)
+    return by_outline.agg(
         F.count("*").alias("message_count"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),

@@ -16,6 +16,7 @@ from rowtide.operators.combine import (
     pair_by_key,
     union_all,
 )
+from rowtide.operators.skew import lookup_join
 from rowtide.plans.capture import snapshot_events
 from rowtide.storage.scratch import materialize
 
@@ -73,19 +74,24 @@ def disagreeing_ranges(
     }
     fingerprints = materialize(labelled_union("side", sides))
 
-    suspects, levels = fingerprints, []
-    for width in widths:
-        start = floor_to(F.col("key"), width)
-        ranges = suspects.groupBy(start.alias("range_start")).agg(
+    def ranged(rows: DataFrame, width: int) -> DataFrame:
+        return rows.withColumn("range_start", floor_to(F.col("key"), width))
+
+    def differing(suspects: DataFrame, width: int) -> DataFrame:
+        label = F.lit(width).cast("bigint").alias("range_width")
+        by_range = ranged(suspects, width).groupBy(label, "range_start")
+        ranges = by_range.agg(
             F.count_if(F.col("side") == "silver").alias("silver_rows"),
             F.count_if(F.col("side") == "source").alias("source_rows"),
             F.bit_xor("fingerprint").alias("residue"),
         )
-        differing = ranges.where("residue != 0 OR silver_rows != source_rows").drop("residue")
-        level = materialize(differing.select(F.lit(width).cast("bigint").alias("range_width"), "*"))
-        suspects = fingerprints.join(level, start == F.col("range_start"), "left_semi")
-        levels.append(level)
-    return union_all(levels)
+        return materialize(ranges.where("residue != 0 OR silver_rows != source_rows"))
+
+    levels = [differing(fingerprints, widths[0])]
+    for wide, narrow in pairwise(widths):
+        inside = lookup_join(ranged(fingerprints, wide), levels[-1], ["range_start"], "left_semi")
+        levels.append(differing(inside, narrow))
+    return union_all(levels).drop("residue")
 
 
 def repair_events(

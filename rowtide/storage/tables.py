@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowtide.operators.schemas import widened
+from rowtide.operators.skew import gathered
 from rowtide.storage.versions import Marks, Version, VersionedFolder
 
 
@@ -65,6 +66,7 @@ class Table(VersionedFolder):
         number = max(self.next_number(), least_number)
         layout = {"partition_by": list(partition_by)}
         version = Version(number, [number], rows.schema, layout, dict(marks or {}))
+        rows = gathered(rows, partition_by) if partition_by else rows
         return self._write(rows, version, rows_per_file, expected_rows)
 
     def replace_after(
@@ -79,12 +81,17 @@ class Table(VersionedFolder):
         """Like `replace`, but only for the files written after version `number`."""
         latest = self.latest()
         kept = dataclasses.replace(latest, folders=[n for n in latest.folders if n <= number])
+        if partition_by := self.partition_columns():
+            rows = gathered(rows, partition_by)
         return self._write(rows, kept.extended(marks), rows_per_file, expected_rows)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> Self:
         """Add `rows` without touching earlier files. New columns widen the table."""
         if not self.exists():
             return self.replace(rows, marks=marks)
+        if partition_by := self.partition_columns():
+            # A stream's batch is not read twice to look for hot values. Spark splits them by size.
+            rows = rows.hint("rebalance", *partition_by)
         return self._write(rows, self.latest().extended(marks))
 
     def add_columns(self, fields: Iterable[StructField]) -> Self:
@@ -103,10 +110,7 @@ class Table(VersionedFolder):
         expected_rows: int | None = None,
     ) -> Self:
         version = dataclasses.replace(version, schema=widened(version.schema, rows.schema))
-        if partition_by := version.layout["partition_by"]:
-            # Gathers each value's rows into few files, and splits a value that holds too many.
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.partitionBy(*partition_by)
+        writer = rows.write.partitionBy(*version.layout["partition_by"])
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         with self._writing(version) as path:

@@ -33,14 +33,13 @@ def ingest(lake: Lake, entity: Entity, messages: DataFrame) -> StreamJob:
 
     If the entity has gained fields since the table was created, the next batch widens the table.
     """
-    events = with_day_column(decode_messages(messages, entity), entity)
-    bronze = _bronze_table(lake, entity, events)
+    bronze = _bronze_table(lake, entity, messages)
 
     def store(batch: Batch) -> None:
         if not batch.is_stored_in(bronze):
-            _append(bronze, batch.rows, batch.marks())
+            _append(bronze, _events(batch.rows, entity), batch.marks())
 
-    return StreamJob(events, store, lake.progress("bronze", entity.name))
+    return StreamJob(messages, store, lake.progress("bronze", entity.name))
 
 
 def ingest_evolving(
@@ -53,7 +52,7 @@ def ingest_evolving(
     table has `max_discovered` such columns already. The table's `discovered_columns` mark maps each
     new column to its first batch.
     """
-    bronze = _bronze_table(lake, entity, with_day_column(decode_messages(messages, entity), entity))
+    bronze = _bronze_table(lake, entity, messages)
 
     def store(batch: Batch) -> None:
         if batch.is_stored_in(bronze):
@@ -67,7 +66,7 @@ def ingest_evolving(
 
         wider = _with_text(entity, discovered)
         rest = _undeclared_entries(wider) if placed != names else F.lit(None)
-        events = with_day_column(decode_messages(batch.rows, wider, keep=["msg_value"]), entity)
+        events = _events(batch.rows, wider, "msg_value")
         events = events.withColumn(UNPLACED, rest.cast("map<string,string>")).drop("msg_value")
         _append(bronze, events, batch.marks() | {DISCOVERED: discovered})
 
@@ -103,9 +102,16 @@ def _fit_for_columns(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return list(spellings.values())
 
 
-def _bronze_table(lake: Lake, entity: Entity, events: DataFrame) -> Table:
-    schema = _stamped(events, batch_id=0).schema
-    return lake.table("bronze", entity.name).create(schema, entity.partition_columns)
+def _events(messages: DataFrame, entity: Entity, *keep: str) -> DataFrame:
+    return with_day_column(decode_messages(messages, entity, keep), entity)
+
+
+def _bronze_table(lake: Lake, entity: Entity, messages: DataFrame) -> Table:
+    bronze = lake.table("bronze", entity.name)
+    if not bronze.exists():
+        schema = _stamped(_events(messages, entity), batch_id=0).schema
+        bronze.create(schema, entity.partition_columns)
+    return bronze
 
 
 def _append(bronze: Table, events: DataFrame, marks: Marks) -> None:

@@ -43,12 +43,12 @@ class FirstSeenLog:
         if batch.is_stored_in(self.table):
             return
         fresh = rows.select(*self.columns).distinct()
-        if not self.table.exists():
-            self.table.replace(self._filed(fresh), marks=batch.marks(), partition_by=[_DAY])
-            return
-        # A few late rows bring whole days with them, of which little needs to be shuffled.
-        seen = likely_matches(self.read(days=self.days_of(rows)), rows, self.columns)
-        self.table.append(self._filed(fresh.subtract(seen)), marks=batch.marks())
+        if self.table.exists():
+            # A few late rows bring whole days with them, of which little needs to be shuffled.
+            seen = likely_matches(self.read(days=self.days_of(rows)), rows, self.columns)
+            fresh = fresh.subtract(seen)
+        self.table.create(self._filed(fresh).schema, partition_by=[_DAY])
+        self.table.append(self._filed(fresh), marks=batch.marks())
 
     def version(self) -> int:
         return self.table.latest().number

@@ -23,9 +23,11 @@ from rowtide.streaming.runner import Batch, StreamJob
 def live_silver(lake: Lake, entity: Entity, messages: DataFrame) -> StreamJob:
     """Merge a topic straight into the entity's silver table."""
     silver = SilverTable(lake, entity)
-    events = arriving_events(messages, entity)
-    progress = lake.progress("silver", entity.silver_name)
-    return StreamJob(events, lambda batch: silver.merge(batch.rows), progress)
+
+    def store(batch: Batch) -> None:
+        silver.merge(arriving_events(batch.rows, entity))
+
+    return StreamJob(messages, store, lake.progress("silver", entity.silver_name))
 
 
 def live_revenue(lake: Lake, order_events: DataFrame) -> StreamJob:

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowtide.operators.sizes import estimated_bytes
 from rowtide.storage.versions import VersionedFolder
 
 AfterBatch = Callable[[int], None]
 
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 * 2**20, 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -59,14 +62,23 @@ class StreamJob:
 
     def _writer(self, after_batch: AfterBatch | None) -> DataStreamWriter:
         def handle(rows: DataFrame, number: int) -> None:
-            # This session is the stream's own copy. Even a small batch may have a file to write
-            # for each of many days, and by default they would all be left to one task.
-            session = rows.sparkSession
-            session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
-            stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            _size_tasks_for(rows)
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.store(Batch(rows, number, stream_id))
             if after_batch:
                 after_batch(number)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return writer.option("checkpointLocation", self.progress)
+
+
+def _size_tasks_for(batch: DataFrame) -> None:
+    """Keep all cores busy in a small batch too, which may still have many files to write.
+
+    The settings go to the stream's own copy of the session.
+    """
+    session = batch.sparkSession
+    per_core = estimated_bytes(batch) // session.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
