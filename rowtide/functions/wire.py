@@ -87,7 +87,8 @@ def from_wire(fields: Column, field: StructField) -> Column:
     """
     raw, data_type = fields[field.name], field.dataType
     if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast(data_type))
+        # The way through text is faster than Spark's cast of a variant.
+        return F.when(F.schema_of_variant(raw) == "BIGINT", F.to_json(raw).try_cast(data_type))
     return parse_iso(raw) if isinstance(data_type, TimestampType) else raw.try_cast(data_type)
 
 

@@ -16,7 +16,7 @@ from rowtide.functions.times import utc_day
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import signed_rows, union_all
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.prefilter import likely_matches
+from rowtide.operators.prefilter import thinned
 from rowtide.operators.skew import lookup_join
 from rowtide.plans.gold import daily_revenue, fact_orders
 from rowtide.storage.keyed import REMOVED
@@ -145,7 +145,7 @@ class MaintainedFact:
         changed = order_changes.where(~_as_in_fact("before").eqNullSafe(_as_in_fact("after")))
         keyless = changed.withColumn("after", F.col("after").dropFields(ORDERS.key))
         orders = keyless.select(ORDERS.key, "after.*")
-        buyers = likely_matches(self.customers.current(), orders, [CUSTOMERS.key])
+        buyers = thinned(self.customers.current(), orders, [CUSTOMERS.key])
         return fact_orders(orders, buyers).withColumn(REMOVED, F.col("last_operation").isNull())
 
     def _relabelled(self, customer_changes: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ class MaintainedFact:
         name = F.col("after.customer_name")
         renamed = customer_changes.where(~name.eqNullSafe(F.col("before.customer_name")))
         names = renamed.select(CUSTOMERS.key, name)
-        stored = likely_matches(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
+        stored = thinned(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
         return lookup_join(stored, names, [CUSTOMERS.key], "inner")
 
 

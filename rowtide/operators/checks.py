@@ -31,8 +31,12 @@ class Check(ABC):
 
 
 @dataclass(frozen=True)
-class ScanCheck(Check):
-    """A check that one aggregate can count, so that a table's checks of this kind share a scan."""
+class RowCheck(Check):
+    """A check that judges each row by itself, so that all such checks of a table share a scan."""
+
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row offends."""
 
     @abstractmethod
     def failure_count(self) -> Column:
@@ -40,7 +44,7 @@ class ScanCheck(Check):
 
 
 @dataclass(frozen=True)
-class RowRule(ScanCheck):
+class RowRule(RowCheck):
     """Fails for each row on which the SQL condition `rule` is false. Unknown passes."""
 
     rule: str
@@ -72,7 +76,7 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ScanCheck):
+class AcceptedValues(RowCheck):
     """Fails for each distinct non-null value that is not among `values`."""
 
     values: Sequence[str]
@@ -118,7 +122,7 @@ def check_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """
     parts, sharing_a_scan = [], defaultdict(list)
     for check in checks:
-        if isinstance(check, ScanCheck):
+        if isinstance(check, RowCheck):
             sharing_a_scan[check.table].append(check)
         else:
             result = _result(check, F.col("failures"))

@@ -21,8 +21,6 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     2**20 words, so the broadcast is bounded however many they are. With ten million keys about one
     other row in twenty passes, and with far more nearly all do. An exact join must follow.
     """
-    if estimated_bytes(rows) <= estimated_bytes(wanted) * _WORTHWHILE_RATIO:
-        return rows
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)
     bits = (_bit(F.shiftright(hashed, 6 * index)) for index in range(_BITS_PER_KEY))
@@ -33,6 +31,12 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `likely_matches` if `rows` are much larger than `wanted`, and otherwise all `rows`."""
+    worthwhile = estimated_bytes(rows) > estimated_bytes(wanted) * _WORTHWHILE_RATIO
+    return likely_matches(rows, wanted, keys) if worthwhile else rows
+
+
 def _bit(number: Column) -> Column:
     """A 64-bit word with the one bit set that the lowest six bits of `number` name."""
     position = number.bitwiseAND(63).cast("int")

@@ -2,23 +2,28 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.entities import CUSTOMERS, ENTITIES, LIVE_OPERATIONS, ORDERS
+from rowtide.entities import CUSTOMERS, ENTITIES, LIVE_OPERATIONS, ORDERS, Entity
 from rowtide.functions.numbers import floor_div
 from rowtide.operators.checks import (
     AcceptedValues,
     Check,
     Relationship,
+    RowCheck,
     RowRule,
     Tables,
     Unique,
     not_null,
 )
 from rowtide.operators.combine import labelled_union
+from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.skew import lookup_join
+from rowtide.plans.silver import current_rows, silver_view
 
 _ORDERS, _CUSTOMERS = ORDERS.silver_name, CUSTOMERS.silver_name
 
@@ -26,31 +31,44 @@ KNOWN_CUSTOMER = Relationship(_ORDERS, "customer_id", _CUSTOMERS, "customer_id")
 POSITIVE_AMOUNT = RowRule(_ORDERS, "amount", "amount > 0")
 NO_NEGATIVE_AMOUNT = RowRule(_ORDERS, "amount", "amount >= 0", "no_negative_amounts")
 KNOWN_OPERATION = AcceptedValues(_ORDERS, "last_operation", LIVE_OPERATIONS)
+REQUIRED_VALUES = (
+    not_null(_ORDERS, "order_id"),
+    not_null(_ORDERS, "customer_id"),
+    not_null(_ORDERS, "amount"),
+    not_null(_CUSTOMERS, "customer_id"),
+    not_null(_CUSTOMERS, "customer_name"),
+)
 
 SILVER_CHECKS: tuple[Check, ...] = (
     Unique(_ORDERS, "order_id"),
-    not_null(_ORDERS, "order_id"),
-    not_null(_ORDERS, "customer_id"),
+    Unique(_CUSTOMERS, "customer_id"),
+    *REQUIRED_VALUES,
     KNOWN_CUSTOMER,
-    not_null(_ORDERS, "amount"),
     POSITIVE_AMOUNT,
     NO_NEGATIVE_AMOUNT,
     KNOWN_OPERATION,
-    Unique(_CUSTOMERS, "customer_id"),
-    not_null(_CUSTOMERS, "customer_id"),
-    not_null(_CUSTOMERS, "customer_name"),
 )
 
 
-def missing_values(silver: Tables, checks: Sequence[Check] = SILVER_CHECKS) -> DataFrame:
-    """One row per null that a not-null check forbids, from one scan of each silver table."""
+def suspect_rows(log: DataFrame, entity: Entity, checks: Sequence[RowCheck]) -> DataFrame:
+    """The part of silver that holds all violations of `checks`, without building the rest.
+
+    A key's current row can offend only if one of its events does, so only such keys are shuffled.
+    """
+    faults = [check.is_broken() for check in checks if check.table == entity.silver_name]
+    offending = silver_view(log, entity).where(reduce(or_, faults, F.lit(False)))
+    return current_rows(likely_matches(log, offending, [entity.key]), entity)
+
+
+def missing_values(silver: Tables) -> DataFrame:
+    """One row per null in a required column, from one scan of each silver table."""
     parts = {}
     for entity in ENTITIES:
-        table = entity.silver_name
-        required = [check.column for check in checks if check == not_null(table, check.column)]
-        lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))
-        parts[table] = silver[table].select(
-            F.explode(lacking).alias("column_name"), F.col(entity.key).alias("record_id")
+        rules = [rule for rule in REQUIRED_VALUES if rule.table == entity.silver_name]
+        lacking = F.array(*(F.when(rule.is_broken(), rule.column) for rule in rules))
+        parts[entity.silver_name] = silver[entity.silver_name].select(
+            F.explode(F.array_compact(lacking)).alias("column_name"),
+            F.col(entity.key).alias("record_id"),
         )
     return labelled_union("table_name", parts)
 

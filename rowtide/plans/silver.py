@@ -49,9 +49,9 @@ def winning_events(events: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(events, [entity.key], event_order(events))
 
 
-def silver_view(winners: DataFrame, entity: Entity) -> DataFrame:
-    """The live ones among winning events, with the columns that readers of silver see."""
-    return winners.where(is_live()).select(*_silver_columns(entity, F.col))
+def silver_view(events: DataFrame, entity: Entity) -> DataFrame:
+    """Those of `events` that leave their key in the table, as readers of silver would see them."""
+    return events.where(is_live()).select(*_silver_columns(entity, F.col))
 
 
 def current_rows(events: DataFrame, entity: Entity) -> DataFrame:

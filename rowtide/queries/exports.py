@@ -7,7 +7,7 @@ from rowtide.jobs.exports import GOLD_EXPORTS, export, run_exports
 from rowtide.layers.gold import rebuild_daily_revenue, rebuild_fact_orders, rebuild_gold
 from rowtide.plans.gold import daily_revenue, in_bi_types
 from rowtide.queries.gold import DAILY_REVENUE_SQL, FACT_ORDERS_SQL
-from rowtide.queries.shared import current
+from rowtide.queries.shared import both_stored_silver, current
 from rowtide.queries.sql_parts import MEAN_AMOUNT
 from rowtide.sources.literals import literal_rows
 from rowtide.storage.csv_files import read_csv
@@ -38,7 +38,7 @@ CUSTOMER_DETAIL_SQL = f"""
 def bi_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of an export run in which the second of three queries names an absent table."""
     lake = Lake.scratch(spark)
-    rebuild_gold(lake, *(current(spark, sf_dir, entity) for entity in ENTITIES))
+    rebuild_gold(lake, *both_stored_silver(lake, sf_dir))
     queries = {
         "daily_revenue_summary": GOLD_EXPORTS["daily_revenue_summary"],
         "missing_table": lambda source: source.table("gold", "missing_table").read(),

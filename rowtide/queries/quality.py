@@ -1,11 +1,13 @@
 """The silver checks, one by one and as a suite."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS
 from rowtide.jobs.quality import quarantine_orders
-from rowtide.operators.checks import Tables, Unique, check_report
+from rowtide.operators.checks import RowCheck, Tables, Unique, check_report
 from rowtide.operators.combine import labelled_union
 from rowtide.plans import quality
 from rowtide.queries.shared import LOGS, both_stored_silver, current, read_each
@@ -33,7 +35,7 @@ REPEATED_KEYS_SQL = """
 
 def dq_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each required value that a current order or customer lacks."""
-    return quality.missing_values(_silver(spark, sf_dir))
+    return quality.missing_values(_suspects(spark, sf_dir, quality.REQUIRED_VALUES))
 
 
 MISSING_VALUES_SQL = f"""
@@ -46,8 +48,8 @@ MISSING_VALUES_SQL = f"""
 
 def dq_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current orders whose customer was deleted or never seen."""
-    orphans = quality.KNOWN_CUSTOMER.violations(_silver(spark, sf_dir))
-    return orphans.select("order_id", "customer_id")
+    silver = {entity.silver_name: current(spark, sf_dir, entity) for entity in ENTITIES}
+    return quality.KNOWN_CUSTOMER.violations(silver).select("order_id", "customer_id")
 
 
 ORPHAN_ORDERS_SQL = f"""
@@ -58,7 +60,7 @@ ORPHAN_ORDERS_SQL = f"""
 
 def dq_expression_is_true(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current orders that break the rule that an amount is above zero."""
-    broken = quality.POSITIVE_AMOUNT.violations(_silver(spark, sf_dir))
+    broken = _violations(spark, sf_dir, quality.POSITIVE_AMOUNT)
     return broken.select("order_id", "customer_id", "amount", "order_date")
 
 
@@ -68,7 +70,7 @@ NON_POSITIVE_ORDERS_SQL = f"""
 
 def dq_no_negative_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current orders with a negative amount."""
-    negative = quality.NO_NEGATIVE_AMOUNT.violations(_silver(spark, sf_dir))
+    negative = _violations(spark, sf_dir, quality.NO_NEGATIVE_AMOUNT)
     return negative.select("order_id", "amount")
 
 
@@ -77,7 +79,7 @@ NEGATIVE_ORDERS_SQL = f"SELECT order_id, amount FROM {CURRENT_ORDERS} WHERE amou
 
 def dq_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unexpected operation codes that reached silver, with their counts."""
-    return quality.KNOWN_OPERATION.violations(_silver(spark, sf_dir))
+    return _violations(spark, sf_dir, quality.KNOWN_OPERATION)
 
 
 STRAY_OPERATIONS_SQL = f"""
@@ -150,5 +152,10 @@ AWAITING_CUSTOMER_SQL = """
     WHERE coalesce(epoch_us(customer_seen_at) - epoch_us(order_seen_at) > 600000000, true)"""
 
 
-def _silver(spark: SparkSession, sf_dir: str) -> Tables:
-    return {entity.silver_name: current(spark, sf_dir, entity) for entity in ENTITIES}
+def _suspects(spark: SparkSession, sf_dir: str, checks: Sequence[RowCheck]) -> Tables:
+    logs = read_each(spark, sf_dir, LOGS)
+    return {each.silver_name: quality.suspect_rows(log, each, checks) for each, log in logs.items()}
+
+
+def _violations(spark: SparkSession, sf_dir: str, check: RowCheck) -> DataFrame:
+    return check.violations(_suspects(spark, sf_dir, [check]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.prefilter import likely_matches
+from rowtide.operators.prefilter import thinned
 from rowtide.operators.schemas import SchemaChanges, align, schema_changes
 from rowtide.operators.sizes import estimated_bytes
 from rowtide.session import shuffle_width
@@ -60,7 +60,7 @@ class KeyedTable(VersionedFolder):
         If `wanted` is much the smaller, most other rows are dropped before they are sorted.
         """
         latest = self.latest()
-        return self._resolved(likely_matches(self._layers(latest), wanted, self.keys[:1]), latest)
+        return self._resolved(thinned(self._layers(latest), wanted, self.keys[:1]), latest)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
         """Each key's last upsert after version `number`, with the `_previous` row of its first.

@@ -15,7 +15,7 @@ from rowtide.functions.numbers import floor_div
 from rowtide.functions.times import DAY_MS
 from rowtide.operators.combine import union_all
 from rowtide.operators.intervals import join_within
-from rowtide.operators.prefilter import likely_matches
+from rowtide.operators.prefilter import thinned
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 from rowtide.streaming.runner import Batch, StreamJob
@@ -45,7 +45,7 @@ class FirstSeenLog:
         fresh = rows.select(*self.columns).distinct()
         if self.table.exists():
             # A few late rows bring whole days with them, of which little needs to be shuffled.
-            seen = likely_matches(self.read(days=self.days_of(rows)), rows, self.columns)
+            seen = thinned(self.read(days=self.days_of(rows)), rows, self.columns)
             fresh = fresh.subtract(seen)
         self.table.create(self._filed(fresh).schema, partition_by=[_DAY])
         self.table.append(self._filed(fresh), marks=batch.marks())
@@ -137,8 +137,8 @@ class NewCustomerOrders:
         signup_days = self.orders.days_of(new_orders, shifts=(-1, 0))
         order_days = self.signups.days_of(new_signups, shifts=(0, 1))
         key = ["customer_id"]
-        any_signups = likely_matches(self.signups.read(signup_days), new_orders, key)
-        old_orders = likely_matches(self.orders.read(order_days, up_to=orders), new_signups, key)
+        any_signups = thinned(self.signups.read(signup_days), new_orders, key)
+        old_orders = thinned(self.orders.read(order_days, up_to=orders), new_signups, key)
         return _matched(new_orders, any_signups).unionByName(_matched(old_orders, new_signups))
 
 

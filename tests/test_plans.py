@@ -44,8 +44,8 @@ def test_filters_reach_the_scan(session, folder, query, pushed):
 
 def test_a_scan_reads_only_the_columns_that_are_used(session, folder):
     plan = plan_of(quality.dq_no_negative_amounts(session, folder))
-    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", columns) == ["order_id", "amount", "_cdc_op", "_cdc_ts_ms", "_seq"]
+    scanned = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))
+    assert set(scanned) == {"order_id", "amount", "_cdc_op", "_cdc_ts_ms", "_seq"}
 
 
 def test_the_newest_event_is_picked_before_and_after_one_shuffle(session, folder):
