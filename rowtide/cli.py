@@ -2,9 +2,8 @@
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from rowtide.jobs.quality import reconcile_amounts
 from rowtide.jobs.transform import run_transform, table_totals
 from rowtide.layers.views import register_views
 from rowtide.plans.bronze import arriving_events
+from rowtide.queries import all_queries
 from rowtide.session import create_session
 from rowtide.sources.database import DumpTable, JdbcTable, scan_in_ranges
 from rowtide.sources.datasets import SCHEMAS
@@ -134,9 +134,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Show the result of a ready-made query over a folder of table dumps."""
-    module, _, function = options.query.partition(".")
-    query = getattr(import_module(f"rowtide.queries.{module}"), function)
-    query(spark, options.folder).show(options.rows, truncate=False)
+    all_queries()[options.query](spark, options.folder).show(options.rows, truncate=False)
 
 
 def _topics(spark: SparkSession, options: Namespace) -> dict[Entity, DataFrame]:
@@ -204,7 +202,11 @@ def _parser() -> ArgumentParser:
     headcount.add_argument("--dept", default="offices")
 
     sql = add("sql", _sql, lake=lake, statement="a Spark SQL statement")
-    query = add("query", _query, query="such as gold.fact_orders", folder="the table dumps")
+    query, queries = add("query", _query), all_queries()
+    query.add_argument("query", choices=queries, metavar="query", help="one of the names below")
+    query.add_argument("folder", help="the table dumps")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {queries[name].__doc__.splitlines()[0]}" for name in queries)
     for command in (sql, query):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

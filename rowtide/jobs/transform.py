@@ -1,7 +1,7 @@
 """The scheduled transform: merge bronze into silver, check it, and rebuild gold."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,9 @@ from rowtide.functions.numbers import MONEY_TOTAL, money_sum
 from rowtide.jobs.quality import run_checks
 from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS, rebuild_gold
 from rowtide.layers.silver import SilverTable
+from rowtide.operators.checks import Check
 from rowtide.operators.combine import labelled_union
+from rowtide.plans.quality import SILVER_CHECKS
 from rowtide.sources.literals import literal_rows
 from rowtide.storage.lake import Lake
 
@@ -32,6 +34,7 @@ def run_transform(
     bronze: Mapping[Entity, DataFrame] | None = None,
     *,
     cursor_column: str = "_batch_id",
+    checks: Sequence[Check] = SILVER_CHECKS,
     gated: bool = False,
     run_no: int | None = None,
 ) -> TransformRun:
@@ -40,6 +43,7 @@ def run_transform(
     Args:
         bronze: The change log of each entity; by default the lake's own bronze tables.
         cursor_column: What tells the new rows of `bronze` from the merged ones.
+        checks: What silver must satisfy.
         gated: Leave gold as it is if a check fails.
         run_no: The number to file the run under; see `run_checks`.
     """
@@ -50,12 +54,12 @@ def run_transform(
         return SilverTable(lake, entity).catch_up(bronze[entity], cursor_column).current()
 
     orders, customers = for_each(lake.spark, ENTITIES, merged).values()
-    checks = run_checks(lake, run_no)
-    publish = checks.passed or not gated
+    checked = run_checks(lake, run_no, checks)
+    publish = checked.passed or not gated
     if publish:
-        rebuild_gold(lake, orders, customers, checks.run_no)
-    log.info("run %d %s gold", checks.run_no, "replaced" if publish else "held back")
-    return TransformRun(checks.run_no, checks.passed, publish)
+        rebuild_gold(lake, orders, customers, checked.run_no)
+    log.info("run %d %s gold", checked.run_no, "replaced" if publish else "held back")
+    return TransformRun(checked.run_no, checked.passed, publish)
 
 
 def merge_stored_bronze(lake: Lake, entity: Entity) -> SilverTable:

@@ -7,3 +7,23 @@ return what they read back from it.
 A constant named `..._SQL` states the result of the query above it a second way, in DuckDB's SQL
 over views of the same tables. The tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name, module by module."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            takes_a_folder = list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+            if takes_a_folder and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -33,7 +33,10 @@ COLUMN_CHANGES_SQL = " UNION ALL ".join(
 
 
 def binlog_continuity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order changes in the binlog that don't follow from the one before."""
+    """The order changes in the binlog that don't follow from the one before.
+
+    Each break means that a change between the two was lost.
+    """
     return audits.continuity_breaks(read_table(spark, sf_dir, "binlog_changes"), ORDERS)
 
 
@@ -65,7 +68,10 @@ OFFSET_GAPS_SQL = f"""
 
 
 def tombstone_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The deletes without a tombstone and the tombstones without a delete, in both topics."""
+    """The deletes without a tombstone and the tombstones without a delete, in both topics.
+
+    A compacted topic forgets a deleted key only if its tombstone arrives.
+    """
     topics = read_each(spark, sf_dir, TOPICS)
     return by_table({each: audits.unpaired_tombstones(topic) for each, topic in topics.items()})
 
@@ -99,7 +105,10 @@ MISPLACED_KEYS_SQL = f"""
 
 
 def message_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fields and JSON types that the topics really carry, declared or not."""
+    """The fields and JSON types that the topics really carry, declared or not.
+
+    Undeclared ones are what ingestion drops, and so candidates for new bronze columns.
+    """
     topics = read_each(spark, sf_dir, TOPICS)
     return by_table({each: audits.field_inventory(topic, each) for each, topic in topics.items()})
 

@@ -101,7 +101,10 @@ REPLICA_SQL = f"""
 
 
 def cdc_snapshot_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store every source order and customer as a snapshot-read envelope, and list their images."""
+    """Store every source order and customer as a snapshot-read envelope, and list their images.
+
+    Capture starts this way, because the binlog says nothing about rows that never change.
+    """
     sources = read_each(spark, sf_dir, SOURCES)
     envelopes = store_snapshot(Lake.scratch(spark), sources, SNAPSHOT_MS).read()
     shown = ["customer_id", "amount", "order_date", "customer_name", "join_date", "updated_at"]
@@ -140,7 +143,10 @@ ENCODED_ORDERS_SQL = f"""
 
 
 def cdc_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The creates, updates and deletes that turn the order dump into the live table."""
+    """The creates, updates and deletes that turn the order dump into the live table.
+
+    They bridge a gap for which the binlog has expired.
+    """
     old, new = (read_table(spark, sf_dir, name) for name in ("backup_orders", "source_orders"))
     values = capture.source_values(ORDERS)
     return capture.snapshot_diff(old, new, ORDERS).select(

@@ -36,7 +36,10 @@ CUSTOMER_DETAIL_SQL = f"""
 
 
 def bi_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The report of an export run in which the second of three queries names an absent table."""
+    """The report of an export run in which the second of three queries names an absent table.
+
+    It shows that one failing export costs the others nothing.
+    """
     lake = Lake.scratch(spark)
     rebuild_gold(lake, *both_stored_silver(lake, sf_dir))
     queries = {
@@ -59,7 +62,11 @@ EXPORT_REPORT_SQL = f"""
 
 
 def bi_typed_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue as a date-time, a 64-bit integer and two doubles."""
+    """Daily revenue as a date-time, a 64-bit integer and two doubles.
+
+    Many BI datasets have neither dates nor decimals. The figures are converted only after they have
+    been computed exactly.
+    """
     return in_bi_types(daily_revenue(current(spark, sf_dir, ORDERS)))
 
 

@@ -68,7 +68,10 @@ _SILVER_OF_THREE_RUNS = [
 
 
 def fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the fact table: every current order with its customer's current name."""
+    """Rebuild the fact table: every current order with its customer's current name.
+
+    An order of an unknown or deleted customer stays, without a name, so that no revenue is lost.
+    """
     lake = Lake.scratch(spark)
     return rebuild_fact_orders(lake, *both_stored_silver(lake, sf_dir)).read()
 
@@ -86,7 +89,10 @@ DAILY_REVENUE_SQL = daily_revenue_sql(CURRENT_ORDERS)
 
 
 def order_point_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Look the order with the greatest id up in the stored fact table."""
+    """Look the order with the greatest id up in the stored fact table.
+
+    It is the quickest way to see that a new order has made it all the way to gold.
+    """
     orders, customers = (current(spark, sf_dir, entity) for entity in ENTITIES)
     fact = rebuild_fact_orders(Lake.scratch(spark), orders, customers).read()
     (newest,) = fact.agg(F.max("order_id")).first()
@@ -97,7 +103,10 @@ NEWEST_ORDER_SQL = f"{FACT_ORDERS_SQL} ORDER BY order_id DESC LIMIT 1"
 
 
 def daily_revenue_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue after three runs that each correct only the days their changes touch."""
+    """Daily revenue after three runs that each correct only the days their changes touch.
+
+    `last_changed_run` tells downstream readers which days to fetch again.
+    """
     revenue = MaintainedRevenue(Lake.scratch(spark))
     runs = as_seen_by_three_runs(read_table(spark, sf_dir, "order_log"))
     for run_no, bronze in enumerate(runs, start=1):
@@ -112,7 +121,11 @@ MAINTAINED_REVENUE_SQL = _last_changed_sql(
 
 
 def fact_orders_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fact table after three runs that each apply the changes to orders and to customers."""
+    """The fact table after three runs that each apply the changes to orders and to customers.
+
+    A renamed or deleted customer reaches orders that no event touched. `last_changed_run` tells
+    downstream readers which rows to fetch again.
+    """
     fact = MaintainedFact(Lake.scratch(spark))
     runs = zip(*map(as_seen_by_three_runs, read_each(spark, sf_dir, LOGS).values()))
     for run_no, (order_log, customer_log) in enumerate(runs, start=1):
@@ -129,7 +142,11 @@ MAINTAINED_FACT_SQL = _last_changed_sql([fact_sql(*silver) for silver in _SILVER
 
 
 def silver_gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size and amount total of the four stored tables after a mid-month and a final run."""
+    """The size and amount total of the four stored tables after a mid-month and a final run.
+
+    Each run merges, checks and rebuilds. The three order tables then have one total, or something
+    was lost between the layers.
+    """
     lake, logs = Lake.scratch(spark), read_each(spark, sf_dir, LOGS)
     mid_month = {entity: as_of_time(log, MID_MONTH) for entity, log in logs.items()}
     reports = {}
@@ -156,7 +173,10 @@ TABLE_TOTALS_SQL = f"""
 
 
 def gated_gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What readers find in gold after a gated run on the first four batches, and one on all."""
+    """What readers find in gold after a gated run on the first four batches, and one on all.
+
+    A run whose checks fail leaves the previous gold in place, so dashboards go stale and not wrong.
+    """
     lake, logs = Lake.scratch(spark), read_each(spark, sf_dir, LOGS)
     first_batches = {entity: as_of_version(log, 3) for entity, log in logs.items()}
     reports = {}

@@ -75,7 +75,10 @@ def _version_history_sql(entity: Entity) -> str:
 
 
 def orders_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and store every version of every order, with its period of validity."""
+    """Build and store every version of every order, with its period of validity.
+
+    Silver knows only the present; this answers what an order looked like at any earlier time.
+    """
     return _stored_history(spark, sf_dir, ORDERS)
 
 
@@ -91,7 +94,10 @@ CUSTOMER_VERSIONS_SQL = _version_history_sql(CUSTOMERS)
 
 
 def fact_orders_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each current order with the name that its customer had when it was placed."""
+    """Each current order with the name that its customer had when it was placed.
+
+    Unlike the fact table, such a listing agrees with old invoices after a customer is renamed.
+    """
     orders = stored_silver(Lake.scratch(spark), sf_dir, ORDERS)
     return history.names_at_order_time(orders, read_table(spark, sf_dir, "customer_log"))
 
@@ -113,7 +119,10 @@ NAMES_AT_ORDER_TIME_SQL = f"""
 
 
 def silver_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The net changes to current orders since the middle of the month."""
+    """The net changes to current orders since the middle of the month.
+
+    A consumer that copied silver then can apply these instead of copying it again.
+    """
     return history.change_feed(read_table(spark, sf_dir, "order_log"), ORDERS, MID_MONTH)
 
 
@@ -146,7 +155,10 @@ RESTATEMENT_SQL = f"""
 
 
 def live_totals_by_version(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver's order count, revenue and bad amounts at every bronze version."""
+    """Silver's order count, revenue and bad amounts at every bronze version.
+
+    The version at which a figure jumps is the batch to look into.
+    """
     return history.live_totals_by_version(read_table(spark, sf_dir, "order_log"))
 
 
@@ -165,7 +177,10 @@ TOTALS_BY_VERSION_SQL = """
 
 
 def change_log_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a copy of the order log without the events superseded before the fourth week."""
+    """Store a copy of the order log without the events superseded before the fourth week.
+
+    The log shrinks, while current state and all history from then on stay the same.
+    """
     retained = history.retained_events(read_table(spark, sf_dir, "order_log"), ORDERS, WEEK_4)
     return Lake.scratch(spark).table("bronze", "orders_retained").replace(retained).read()
 

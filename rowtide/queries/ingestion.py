@@ -38,7 +38,11 @@ log = logging.getLogger(__name__)
 
 
 def bronze_orders_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the order topic into a typed, append-only bronze table, split by order day."""
+    """Stream the order topic into a typed, append-only bronze table, split by order day.
+
+    Bronze keeps every change, deletes and resent events too, so that any later table can be rebuilt
+    from it.
+    """
     return _ingested(spark, sf_dir, ORDERS)
 
 
@@ -49,7 +53,10 @@ BRONZE_ORDERS_SQL = f"""
 
 
 def bronze_customers_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the customer topic into a typed, append-only bronze table."""
+    """Stream the customer topic into a typed, append-only bronze table.
+
+    Names are kept exactly as they were sent, whatever their case, spacing or length.
+    """
     return _ingested(spark, sf_dir, CUSTOMERS)
 
 
@@ -98,7 +105,11 @@ INGESTION_RUNS_SQL = f"""
 
 
 def cdc_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fact table after two cycles that carry raw messages through bronze and silver."""
+    """The fact table after two cycles that carry raw messages through bronze and silver.
+
+    The first cycle gets January's messages and the second the rest, which it takes up from the
+    progress that the first stored.
+    """
     lake = Lake.scratch(spark)
     for topics in _two_deliveries(lake, sf_dir):
         run_cycle(lake, topics)
@@ -113,7 +124,11 @@ FACT_FROM_TOPICS_SQL = f"SELECT * EXCLUDE (_ingested_at) FROM ({_FACT_FROM_TOPIC
 
 
 def cdc_catch_up_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue after a lake that was built on the log has taken in the waiting messages."""
+    """Daily revenue after a lake that was built on the log has taken in the waiting messages.
+
+    This is how a lake recovers from an outage: the history stays where it is, and only the appended
+    rows are merged.
+    """
     lake = Lake.scratch(spark)
     load_history(lake, ORDERS, read_table(spark, sf_dir, "order_log"))
     refresh_revenue(lake)
@@ -140,7 +155,10 @@ def bronze_auto_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine every message that ingestion drops, and list each with the reason."""
+    """Quarantine every message that ingestion drops, and list each with the reason.
+
+    Rejected and ingested messages add up to the whole topic, so that none vanishes uncounted.
+    """
     quarantine = MessageQuarantine(Lake.scratch(spark))
     quarantine.follow(stream_each(spark, sf_dir, TOPICS)).drain()
     return quarantine.read().select(

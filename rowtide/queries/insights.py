@@ -18,7 +18,10 @@ from rowtide.storage.scratch import materialize
 
 
 def approx_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct buyers per day, week and month, from stored daily sketches."""
+    """Estimated distinct buyers per day, week and month, from stored daily sketches.
+
+    Distinct counts of days can't be added up, but their sketches can be combined.
+    """
     sketches = Lake.scratch(spark).table("gold", "daily_buyer_sketches")
     sketches.replace(monitoring.daily_buyer_sketches(current(spark, sf_dir, ORDERS)))
     return monitoring.active_customers(sketches.read())
@@ -30,13 +33,19 @@ def approx_order_value_percentiles(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def approx_ingest_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long changes took to reach bronze, per table and day."""
+    """How long changes took to reach bronze, per table and day.
+
+    Changes that took longer than the three hours between runs count as overdue.
+    """
     logs = read_each(spark, sf_dir, LOGS)
     return by_table({entity: monitoring.ingest_lag(log) for entity, log in logs.items()})
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders and customers that each fill at least half a percent of the order log."""
+    """The orders and customers that each fill at least half a percent of the order log.
+
+    These are the keys that skew merges and joins.
+    """
     return monitoring.hot_keys(read_table(spark, sf_dir, "order_log"), ["order_id", "customer_id"])
 
 
@@ -47,7 +56,10 @@ HOT_KEYS_SQL = """
 
 
 def bronze_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows, nulls and estimated distinct values of the bronze columns per day of ingestion."""
+    """Rows, nulls and estimated distinct values of the bronze columns per day of ingestion.
+
+    A jump in either shows a change upstream before any check fails.
+    """
     profiles = {
         entity: monitoring.column_profile(log, [entity.key, *entity.values, "_cdc_op"])
         for entity, log in read_each(spark, sf_dir, LOGS).items()
@@ -56,19 +68,29 @@ def bronze_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def linked_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The groups of customer accounts that reassigned orders connect."""
+    """The groups of customer accounts that reassigned orders connect.
+
+    Accounts in one group are likely to be duplicates, or to have been merged.
+    """
     return linked_accounts(read_table(spark, sf_dir, "order_log"))
 
 
 def daily_revenue_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Revenue for the two weeks from the day of the last ingestion on."""
+    """Revenue for the two weeks from the day of the last ingestion on.
+
+    It extends the trend and the weekday pattern of all complete days.
+    """
     (today,) = read_table(spark, sf_dir, "order_log").agg(utc_day(F.max("_ingested_at"))).first()
     daily = daily_revenue(current(spark, sf_dir, ORDERS))
     return forecast_revenue(daily, F.lit(today).cast("date"))
 
 
 def order_deletion_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every created order's risk of deletion, by a stored model of the first three weeks."""
+    """Every created order's risk of deletion, by a stored model of the first three weeks.
+
+    Weighted by amount, the risks say how much fresh revenue is likely to be taken back. Orders of
+    the `test` split played no part in learning.
+    """
     creates = materialize(labelled_creates(read_table(spark, sf_dir, "order_log")))
     for_training = F.col("created_ms") < F.unix_millis(F.lit(WEEK_4))
     stored = Lake.scratch(spark).table("models", "deletion_risk")

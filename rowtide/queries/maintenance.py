@@ -71,7 +71,10 @@ REVISED_SILVER_SQL = f"""
 
 
 def cluster_by_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lay the silver orders out by customer and order date, and list each with its file."""
+    """Lay the silver orders out by customer and order date, and list each with its file.
+
+    A lookup by customer can then skip all files but one or two.
+    """
     clustered = _clustered_orders(spark)
     clustered.silver.rebuild(read_table(spark, sf_dir, "order_log"))
     clustered.refresh()
@@ -79,7 +82,7 @@ def cluster_by_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_recluster(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same after three merges, each followed by reclustering only what is new or recent.
+    """Each order with its file after three merges that recluster only what is new or recent.
 
     Orders that no later merge touched are still in the files of the first run.
     """
@@ -94,7 +97,10 @@ CLUSTERED_ORDERS_SQL = f"SELECT order_id, customer_id, amount, order_date FROM {
 
 
 def compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the order log with a file per batch, compact it, and list each row with its file."""
+    """Store the order log with a file per batch, compact it, and list each row with its file.
+
+    Frequent batches leave many small files, and opening them soon costs more than reading them.
+    """
     table = Lake.scratch(spark).table("bronze", ORDERS.name)
     table.replace(read_table(spark, sf_dir, "order_log"), partition_by=["_batch_id"])
     compact(table, COMPACTED_FILE_ROWS, keep_partitions=False)

@@ -17,7 +17,10 @@ from rowtide.storage.lake import Lake
 
 
 def dq_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The keys that occur more than once in each log, with their counts."""
+    """The keys that occur more than once in each log, with their counts.
+
+    A log repeats its keys by design, so this also shows how often each record has changed.
+    """
     logs = {name: read_table(spark, sf_dir, name) for name in LOGS.values()}
     repeats = {
         name: Unique(name, entity.key).violations(logs).withColumnRenamed(entity.key, "key_value")
@@ -47,7 +50,10 @@ MISSING_VALUES_SQL = f"""
 
 
 def dq_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current orders whose customer was deleted or never seen."""
+    """The current orders whose customer was deleted or never seen.
+
+    In the fact table they have no name, and reports by customer can't place them.
+    """
     silver = {entity.silver_name: current(spark, sf_dir, entity) for entity in ENTITIES}
     return quality.KNOWN_CUSTOMER.violations(silver).select("order_id", "customer_id")
 
@@ -78,7 +84,10 @@ NEGATIVE_ORDERS_SQL = f"SELECT order_id, amount FROM {CURRENT_ORDERS} WHERE amou
 
 
 def dq_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The unexpected operation codes that reached silver, with their counts."""
+    """The unexpected operation codes that reached silver, with their counts.
+
+    A code such as `D` was probably meant as a delete, yet its order still counts.
+    """
     return _violations(spark, sf_dir, quality.KNOWN_OPERATION)
 
 
@@ -88,7 +97,10 @@ STRAY_OPERATIONS_SQL = f"""
 
 
 def dq_suite_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The failures of each of the eleven silver checks."""
+    """The failures of each of the eleven silver checks.
+
+    All checks run even if one fails, so that a single report shows everything to be mended.
+    """
     orders, customers = both_stored_silver(Lake.scratch(spark), sf_dir)
     silver = {ORDERS.silver_name: orders, CUSTOMERS.silver_name: customers}
     return check_report(silver, quality.SILVER_CHECKS)
@@ -118,7 +130,10 @@ CHECK_REPORT_SQL = f"""
 
 
 def orders_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split the current orders into a clean and a quarantine table, and list both together."""
+    """Split the current orders into a clean and a quarantine table, and list both together.
+
+    A few bad orders then need not hold back gold for all the others.
+    """
     lake = Lake.scratch(spark)
     clean, held = quarantine_orders(lake, *both_stored_silver(lake, sf_dir))
     both = {False: clean.read().withColumn("reasons", F.lit("")), True: held.read()}
@@ -139,7 +154,10 @@ QUARANTINE_SQL = f"""
 
 
 def orders_awaiting_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders that reached bronze over ten minutes before their customer, or without one."""
+    """The orders that reached bronze over ten minutes before their customer, or without one.
+
+    This tells relationship failures that healed by themselves from those that will last.
+    """
     return quality.orders_awaiting_customer(*read_each(spark, sf_dir, LOGS).values())
 
 

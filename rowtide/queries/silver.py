@@ -41,12 +41,19 @@ def _upsert_only_sql(entity: Entity) -> str:
 
 
 def orders_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and store the current state of every order from the whole log."""
+    """Build and store the current state of every order from the whole log.
+
+    Each order has the values of its newest event, and is absent if that event deleted it.
+    """
     return stored_silver(Lake.scratch(spark), sf_dir, ORDERS)
 
 
 def orders_silver_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same table after three merges, each of only the rows past the stored cursor."""
+    """Current orders after three merges, each of only the rows past the stored cursor.
+
+    A scheduled run thus pays for what changed, and still applies deletes and ignores late, older
+    events.
+    """
     return _merged_in_three_runs(spark, sf_dir, ORDERS)
 
 
@@ -54,12 +61,15 @@ ORDERS_SILVER_SQL = _silver_sql(ORDERS, CURRENT_ORDERS)
 
 
 def customers_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and store the current state of every customer from the whole log."""
+    """Build and store the current state of every customer from the whole log.
+
+    Each customer has the values of their newest event, and is absent if that event deleted them.
+    """
     return stored_silver(Lake.scratch(spark), sf_dir, CUSTOMERS)
 
 
 def customers_silver_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same table after three merges, each of only the rows past the stored cursor."""
+    """Current customers after three merges, each of only the rows past the stored cursor."""
     return _merged_in_three_runs(spark, sf_dir, CUSTOMERS)
 
 
@@ -67,7 +77,10 @@ CUSTOMERS_SILVER_SQL = _silver_sql(CUSTOMERS, CURRENT_CUSTOMERS)
 
 
 def orders_silver_incremental_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Orders after three plain upserts, which never delete and let the last run win."""
+    """Orders after three plain upserts, which never delete and let the last run win.
+
+    This is for migrations that must first match a table that was kept that way.
+    """
     return _upserted_in_three_runs(spark, sf_dir, ORDERS)
 
 
@@ -83,7 +96,10 @@ UPSERT_ONLY_CUSTOMERS_SQL = _upsert_only_sql(CUSTOMERS)
 
 
 def silver_compat_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders that plain upserts get wrong: ghosts, missing ones and stale ones."""
+    """The orders that plain upserts get wrong: ghosts, missing ones and stale ones.
+
+    Run it before switching to the right merge, to know which figures will move.
+    """
     stored = _upserted_in_three_runs(spark, sf_dir, ORDERS)
     return merge_drift(stored, true=current(spark, sf_dir, ORDERS))
 
@@ -99,7 +115,10 @@ MERGE_DRIFT_SQL = f"""
 
 
 def incremental_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The bronze rows that wait beyond the cursor of a silver table built after three weeks."""
+    """The bronze rows that wait beyond the cursor of a silver table built after three weeks.
+
+    They are the backlog that the next merge has to work through.
+    """
     log = read_table(spark, sf_dir, "order_log")
     return waiting_rows(log, target=current_rows(log.where(F.col("_ingested_at") < WEEK_4), ORDERS))
 

@@ -31,7 +31,10 @@ from rowtide.storage.lake import Lake
 
 
 def source_bootstrap_seed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two setup runs against an order table that has rows and a customer table that is absent."""
+    """Two setup runs against an order table that has rows and a customer table that is absent.
+
+    Only an empty table is seeded, so setup can be run again without doubling or changing a row.
+    """
     lake = Lake.scratch(spark)
     lake.table("source", ORDERS.name).replace(read_table(spark, sf_dir, "backup_orders"))
     reports = []
@@ -59,7 +62,10 @@ SEED_RUNS_SQL = """
 
 
 def merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the order dump, then upsert the live order table into it."""
+    """Store the order dump, then upsert the live order table into it.
+
+    Nothing is deleted; `merge_action` says whether each row was updated, inserted or kept.
+    """
     table = Lake.scratch(spark).table("source", ORDERS.name)
     table.replace(read_table(spark, sf_dir, "backup_orders"))
     return merge_extract(table, read_table(spark, sf_dir, "source_orders"), [ORDERS.key]).read()
@@ -81,7 +87,10 @@ LIVE_ORDERS_SQL = "SELECT * FROM source_orders"
 
 
 def source_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders whose amounts in the lake and in the source are more than a cent apart."""
+    """The orders whose amounts in the lake and in the source are more than a cent apart.
+
+    Each is a change that capture has missed or not yet delivered.
+    """
     source = read_table(spark, sf_dir, "source_orders")
     return amount_discrepancies(current(spark, sf_dir, ORDERS), source)
 
@@ -121,7 +130,10 @@ DISAGREEMENTS_SQL = f"{_disagreements_sql(ORDERS)} UNION ALL {_disagreements_sql
 
 
 def reconciliation_range_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order id ranges, from wide to narrow, in which silver and the source disagree."""
+    """The order id ranges, from wide to narrow, in which silver and the source disagree.
+
+    Only the narrowest of them need to be reloaded, not the whole table.
+    """
     source = read_table(spark, sf_dir, "source_orders")
     return disagreeing_ranges(current(spark, sf_dir, ORDERS), source, ORDERS)
 

@@ -53,7 +53,10 @@ DISTINCT_EVENTS_SQL = """
 
 
 def stream_change_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order changes per hour of event time."""
+    """Order changes per hour of event time.
+
+    A burst of updates or deletes stands out here before it shows in revenue.
+    """
     rates = ChangeRates(Lake.scratch(spark))
     rates.follow(stream_table(monitoring_session(spark), sf_dir, "order_log")).drain()
     return rates.read()
@@ -83,7 +86,10 @@ MESSAGE_HEALTH_SQL = f"""
 
 
 def stream_new_customer_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders that were placed within a day of their customer's sign-up."""
+    """The orders that were placed within a day of their customer's sign-up.
+
+    Each match is appended as soon as both events have arrived, whichever came first.
+    """
     matches = NewCustomerOrders(Lake.scratch(spark))
     matches.follow(*stream_each(spark, sf_dir, LOGS).values()).drain()
     return matches.read()
@@ -97,7 +103,10 @@ NEW_CUSTOMER_ORDERS_SQL = """
 
 
 def stream_order_edit_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each order's changes in bursts that pauses of over half an hour separate."""
+    """Each order's changes in bursts that pauses of over half an hour separate.
+
+    Long bursts point to orders that keep the merge busy, such as those of a faulty client.
+    """
     sessions = EditSessions(Lake.scratch(spark), ORDERS)
     sessions.follow(stream_table(spark, sf_dir, "order_log")).drain()
     return sessions.read()

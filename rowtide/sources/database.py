@@ -30,8 +30,9 @@ class JdbcTable:
     """A table behind a JDBC connection. It is only ever read.
 
     Attributes:
+        url: For MySQL, add `useCursorFetch=true`, or each task holds its whole range in memory.
         schema: The columns and their Spark types, in DDL.
-        properties: Connection properties, such as the user and the fetch size.
+        properties: Connection properties, such as the user and the password.
     """
 
     spark: SparkSession
@@ -56,7 +57,7 @@ class JdbcTable:
             self.url,
             _identifier(self.table),
             predicates=range_predicates(_identifier(column), cuts),
-            properties={**self.properties, "customSchema": self.schema},
+            properties={"fetchsize": "10000", **self.properties, "customSchema": self.schema},
         )
         return rows.to(StructType.fromDDL(self.schema))
 

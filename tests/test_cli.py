@@ -65,4 +65,4 @@ def test_the_headcount_takes_its_department(run, datasets):
 
 
 def test_a_ready_made_query_is_found_by_name(run, datasets):
-    assert "committed_at" in run("query", "history.bronze_history", datasets["sf0.001"])
+    assert "committed_at" in run("query", "bronze_history", datasets["sf0.001"])

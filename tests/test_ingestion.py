@@ -1,12 +1,14 @@
 """Filling bronze, following new fields, and carrying messages through all layers."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
-from rowtide import CUSTOMERS, ORDERS, Lake
+from rowtide import CUSTOMERS, ORDERS, Entity, Lake
 from rowtide.jobs import transform
 from rowtide.jobs.capture import publish_changes
 from rowtide.jobs.ingestion import load_history, run_ingestion
@@ -14,6 +16,7 @@ from rowtide.jobs.layout import compact
 from rowtide.jobs.pipeline import refresh_revenue, run_cycle
 from rowtide.layers.gold import FACT_ORDERS
 from rowtide.layers.silver import SilverTable
+from rowtide.plans.history import version_history
 from rowtide.queries import ingestion
 from rowtide.queries.shared import TOPICS
 from rowtide.queries.sql_parts import MESSAGES
@@ -152,3 +155,21 @@ def test_publishing_overlapping_parts_of_the_binlog_sends_each_change_once(lake,
     assert bag(published("in parts", *parts)) == bag(whole)
     bare = published("bare", binlog, prefix="shop", keep_tombstones=False)
     assert bag(bare, "topic") == {("shop.source_db.orders",): whole.dropna().count()}
+
+
+def test_another_source_table_needs_only_a_declaration(lake, topic):
+    fields = StructType.fromDDL("stock int, listed boolean, weight double, since date")
+    products = Entity("products", "product_id", tuple(fields))
+    changes = [
+        {"product_id": 1, "stock": 5, "listed": True, "weight": 0.5, "since": "2024-01-02"},
+        {"product_id": 1, "stock": 2**40, "listed": False},
+    ]
+    values = [json.dumps(row | {"__op": "u", "__ts_ms": time}) for time, row in enumerate(changes)]
+    topic.append(messages(lake.spark, values))
+    run_ingestion(lake, {products: topic.stream()})
+
+    first, last = (5, True, 0.5, date(2024, 1, 2)), (None, False, None, None)
+    silver = transform.merge_stored_bronze(lake, products)
+    assert bag(silver.current(), *products.values) == {last: 1}
+    history = version_history(lake.table("bronze", "products").read(), products)
+    assert set(bag(history, "version_no", *products.values)) == {(1, *first), (2, *last)}
