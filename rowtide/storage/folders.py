@@ -23,6 +23,11 @@ class Folder:
         """A path below this folder that nothing else uses."""
         return self / uuid.uuid4().hex
 
+    def absolute(self) -> Self:
+        """The same folder, named with its file system and from the root."""
+        system, path = self._location
+        return type(self)(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._location
         return system.exists(path)

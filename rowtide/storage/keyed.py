@@ -19,6 +19,7 @@ from rowtide.operators.prefilter import thinned
 from rowtide.operators.schemas import SchemaChanges, align, schema_changes
 from rowtide.operators.sizes import estimated_bytes
 from rowtide.session import shuffle_width
+from rowtide.storage.folders import Folder
 from rowtide.storage.versions import VERSION, Marks, Version, VersionedFolder
 
 REMOVED = "_removed"
@@ -44,7 +45,8 @@ class KeyedTable(VersionedFolder):
         buckets: int | None = None,
         max_layers: int = 16,
     ):
-        super().__init__(spark, path)
+        # The catalog would look for a relative path below its warehouse.
+        super().__init__(spark, Folder(spark, path).absolute().path)
         self.keys = list(keys)
         self.buckets = buckets
         self.max_layers = max_layers

@@ -1,6 +1,8 @@
 """Tables appear whole or not at all, and exports survive any text."""
 
 import csv
+import os
+import re
 from pathlib import Path
 
 import pytest
@@ -84,6 +86,15 @@ def test_upserts_overwrite_insert_and_remove_across_folds(spark, tmp_path):
     assert len(stored.latest().folders) == 3
 
 
+def test_a_keyed_table_is_found_by_any_form_of_its_path_and_in_a_new_catalog(spark, tmp_path):
+    for key, root in enumerate([os.path.relpath(tmp_path), str(tmp_path), tmp_path.as_uri()]):
+        stored = Lake(spark, root).keyed_table("a", "b", ["k"])
+        stored.upsert(numbers(spark, "k", [(key,)]))
+        assert stored.read().count() == key + 1
+        (entry,) = re.findall(r"default\.(rowtide_\w+)", plan_of(stored.read()))
+        spark.sql(f"DROP TABLE {entry}")
+
+
 def test_changes_with_other_columns_are_refused(spark, lake):
     stored = lake.keyed_table("a", "b", ["k"]).replace(numbers(spark, "k v", [(1, 1)]))
     with pytest.raises(ValueError, match="don't fit"):
