@@ -23,9 +23,12 @@ from rowtide.sources.database import DumpTable, JdbcTable, scan_in_ranges
 from rowtide.sources.datasets import SCHEMAS
 from rowtide.sources.topics import TopicFolder, kafka_stream
 from rowtide.storage.lake import Lake
+from rowtide.storage.versions import TableNotFound
 from rowtide.streaming.live_tables import live_fact
 from rowtide.streaming.rejects import MessageQuarantine
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _ROWS_PER_FILE = 10_000_000
@@ -38,7 +41,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    return options.command(spark or create_session(f"rowtide {options.name}"), options) or 0
+    try:
+        return options.command(spark or create_session(f"rowtide {options.name}"), options) or 0
+    except TableNotFound as error:
+        log.error("%s; has the step before this one been run?", error)
+        return 2
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:

@@ -35,13 +35,20 @@ class HotKeys:
     row_count: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], pieces_per_task: int = 64) -> Self:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], pieces_per_task: int = 64, piece_rows: int = 0
+    ) -> Self:
         """Make one pass over the key columns, which shuffles a tiny share of them.
 
         A key is hot if it has rows for several pieces and half of a task's fair share of them all.
+
+        Args:
+            pieces_per_task: More pieces even the tasks out better.
+            piece_rows: The fewest rows in a piece, if more than the session's setting.
         """
         fields, tasks = [rows.schema[key] for key in keys], shuffle_width(rows.sparkSession)
-        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+        setting = rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS))
+        piece_rows = max(piece_rows, int(setting))
         share = min(_COUNTED_PER_PIECE / piece_rows, 1.0)
         hashes = rows.select(*keys).sample(share, seed=0).select(_hash(fields).alias("hash"))
         # The rollup adds the grand total, under a null hash, to the greatest counts.
@@ -70,7 +77,8 @@ class HotKeys:
 
         It follows from the row's content, so a retried task sends each row where it went before.
         """
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self.piece_count()))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        return rows.withColumn("_salt", F.pmod(F.hash(*hashable), self.piece_count()))
 
 
 def lookup_join(
@@ -94,9 +102,11 @@ def lookup_join(
     return hot.with_salt(rows).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one task, or those of a hot key into several."""
-    if not (hot := HotKeys.find(rows, keys, pieces_per_task=4)):
+def gathered(rows: DataFrame, keys: Sequence[str], piece_rows: int = 0) -> DataFrame:
+    """Bring each key's rows into one task; a hot key's go to several, `piece_rows` or more each."""
+    if not keys:
+        return rows
+    if not (hot := HotKeys.find(rows, keys, pieces_per_task=4, piece_rows=piece_rows)):
         return rows.hint("rebalance", *keys)
     return hot.with_salt(rows).hint("rebalance", *keys, "_salt").drop("_salt")
 

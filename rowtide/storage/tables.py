@@ -50,7 +50,7 @@ class Table(VersionedFolder):
         *,
         marks: Marks | None = None,
         partition_by: Sequence[str] = (),
-        rows_per_file: int | None = None,
+        rows_per_file: int = 0,
         expected_rows: int | None = None,
         least_number: int = 0,
     ) -> Self:
@@ -59,14 +59,14 @@ class Table(VersionedFolder):
         Args:
             marks: Progress to store in the same step.
             partition_by: Columns that get a folder per value, in later appends too.
-            rows_per_file: The most rows that one file may hold.
+            rows_per_file: The most rows that one file may hold; 0 sets no limit.
             expected_rows: Switch over only if the written files hold this many rows.
             least_number: Continue the version numbers from here, when taking over a history.
         """
         number = max(self.next_number(), least_number)
         layout = {"partition_by": list(partition_by)}
         version = Version(number, [number], rows.schema, layout, dict(marks or {}))
-        rows = gathered(rows, partition_by) if partition_by else rows
+        rows = gathered(rows, partition_by, piece_rows=rows_per_file // 2)
         return self._write(rows, version, rows_per_file, expected_rows)
 
     def replace_after(
@@ -75,14 +75,13 @@ class Table(VersionedFolder):
         rows: DataFrame,
         *,
         marks: Marks | None = None,
-        rows_per_file: int | None = None,
+        rows_per_file: int = 0,
         expected_rows: int | None = None,
     ) -> Self:
         """Like `replace`, but only for the files written after version `number`."""
         latest = self.latest()
         kept = dataclasses.replace(latest, folders=[n for n in latest.folders if n <= number])
-        if partition_by := self.partition_columns():
-            rows = gathered(rows, partition_by)
+        rows = gathered(rows, self.partition_columns(), piece_rows=rows_per_file // 2)
         return self._write(rows, kept.extended(marks), rows_per_file, expected_rows)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> Self:
@@ -106,7 +105,7 @@ class Table(VersionedFolder):
         self,
         rows: DataFrame,
         version: Version,
-        rows_per_file: int | None = None,
+        rows_per_file: int = 0,
         expected_rows: int | None = None,
     ) -> Self:
         version = dataclasses.replace(version, schema=widened(version.schema, rows.schema))

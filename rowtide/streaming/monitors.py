@@ -20,14 +20,18 @@ from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.lake import Lake
 from rowtide.streaming.runner import StreamJob
 
+_STATE_STORES = 8
+
 
 def monitoring_session(spark: SparkSession) -> SparkSession:
     """The session to open a monitor's input streams in.
 
     Spark keeps one state store per shuffle partition. Each task's rows are summed up before the
-    shuffle, so two stores are enough however large the streams and the cluster are.
+    shuffle, so a few stores are enough however large the streams and the cluster are.
     """
-    return with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= _STATE_STORES:
+        return spark
+    return with_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)})
 
 
 class ChangeRates:

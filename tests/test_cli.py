@@ -24,6 +24,7 @@ def test_from_the_binlog_to_the_exports(run, datasets, tmp_path):
     dumps = Path(datasets["sf0.001"])
     topics, lake, exports = (tmp_path / name for name in ("topics", "lake", "exports"))
     run("publish", dumps / "binlog_changes.parquet", topics)
+    run("transform", lake, status=2)
     run("ingest", lake, "--topics", topics, "--evolve")
 
     # The binlog alone has orders of customers that it never mentions, so a check fails.
@@ -41,8 +42,14 @@ def test_from_the_binlog_to_the_exports(run, datasets, tmp_path):
     before = run("sql", lake, totals)
     run("compact", lake)
     run("cluster", lake)
+    superseded = run("superseded", lake).split()
+    assert f"{lake}/bronze/orders/_version=1" in superseded
+
+    def expired(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    lake = shutil.copytree(lake, tmp_path / "after expiry", ignore=expired)
     assert run("sql", lake, totals) == before
-    assert f"{lake}/bronze/orders/_version=1" in run("superseded", lake).split()
 
     live = tmp_path / "live"
     run("follow", live, "--topics", topics)

@@ -88,6 +88,15 @@ def test_compaction_rewrites_only_what_was_added_since_the_last_one(spark, lake)
     assert bag(stored.read()) == bag(spark.range(50))
 
 
+@pytest.mark.parametrize("value", ["id", "map('a', id)"])
+def test_compaction_cuts_a_crowded_partition_no_finer_than_its_files(as_if_large, value):
+    rows = as_if_large.range(3_000).selectExpr("id", "least(id % 10, 2) AS day", f"{value} AS v")
+    stored = Lake.scratch(as_if_large).table("bronze", "days").replace(rows, partition_by=["day"])
+    stored.append(rows)
+    assert compact(stored, rows_per_file=10_000).files_after == 3
+    assert stored.read().count() == 6_000
+
+
 @pytest.fixture(scope="module")
 def exported(as_if_large, datasets, tmp_path_factory):
     """Reads an export of the awkward tables' gold, file after file in name order."""

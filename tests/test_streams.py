@@ -11,6 +11,7 @@ from rowtide.layers.gold import LAST_CHANGED, MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
 from rowtide.queries import gold, ingestion, streams
 from rowtide.queries.shared import TOPICS
+from rowtide.session import with_settings
 from rowtide.sources.datasets import SCHEMAS
 from rowtide.sources.topics import parquet_stream
 from rowtide.streaming.bronze import ingest
@@ -153,5 +154,6 @@ def test_a_late_row_joins_two_sessions_of_a_running_stream(lake, tmp_path):
 
 
 def test_a_monitoring_session_differs_only_in_its_partitions(as_if_large):
-    ours, theirs = as_if_large.conf.getAll, monitoring_session(as_if_large).conf.getAll
-    assert theirs == ours | {"spark.sql.shuffle.partitions": "2"}
+    wide = with_settings(as_if_large, {"spark.sql.shuffle.partitions": "4000"})
+    expected = as_if_large.conf.getAll | {"spark.sql.shuffle.partitions": "8"}
+    assert monitoring_session(wide).conf.getAll == expected
