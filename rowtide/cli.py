@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowtide.entities import ENTITIES, ORDERS, TOPIC_PREFIX, Entity
 from rowtide.jobs.capture import publish_changes
@@ -75,7 +76,8 @@ def _rejects(spark: SparkSession, options: Namespace) -> None:
 def _transform(spark: SparkSession, options: Namespace) -> int:
     """Merge bronze into silver, check it and rebuild gold. Fails if gold is held back."""
     lake = Lake(spark, options.lake)
-    if not run_transform(lake, gated=not options.no_gate).gold_published:
+    run = run_transform(lake, full_refresh=options.full_refresh, gated=not options.no_gate)
+    if not run.gold_published:
         return 1
     table_totals(lake).show(truncate=False)
     return 0
@@ -111,6 +113,12 @@ def _reconcile(spark: SparkSession, options: Namespace) -> int:
     return 0 if discrepancies.isEmpty() else 1
 
 
+def _add_columns(spark: SparkSession, options: Namespace) -> None:
+    """Add columns to a bronze table without rewriting it. `ingest --evolve` then fills them."""
+    bronze = Lake(spark, options.lake).table("bronze", options.table)
+    bronze.add_columns(StructType.fromDDL(options.columns))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the bronze tables' small files as large ones."""
     for entity in ENTITIES:
@@ -179,6 +187,7 @@ def _parser() -> ArgumentParser:
 
     transform = add("transform", _transform, lake=lake)
     transform.add_argument("--no-gate", action="store_true", help="publish even if checks fail")
+    transform.add_argument("--full-refresh", action="store_true", help="build silver anew")
 
     follow = add("follow", _follow, lake=lake)
     follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
@@ -199,6 +208,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--dump", metavar="PATH", help="Parquet files of the source's orders")
     reconcile.add_argument("--ranges", type=int, default=8, help="how many connections to use")
 
+    columns = "names and types, such as 'discount decimal(5,2)'"
+    add("add-columns", _add_columns, lake=lake, table=" or ".join(tables), columns=columns)
+
     cluster = add("cluster", _cluster, lake=lake)
     cluster.add_argument("--by", nargs="+", default=["customer_id", "order_date"], metavar="COLUMN")
     for command in (cluster, add("compact", _compact, lake=lake)):

@@ -34,6 +34,7 @@ def run_transform(
     bronze: Mapping[Entity, DataFrame] | None = None,
     *,
     cursor_column: str = "_batch_id",
+    full_refresh: bool = False,
     checks: Sequence[Check] = SILVER_CHECKS,
     gated: bool = False,
     run_no: int | None = None,
@@ -43,6 +44,7 @@ def run_transform(
     Args:
         bronze: The change log of each entity; by default the lake's own bronze tables.
         cursor_column: What tells the new rows of `bronze` from the merged ones.
+        full_refresh: Build silver anew from all of bronze instead of merging.
         checks: What silver must satisfy.
         gated: Leave gold as it is if a check fails.
         run_no: The number to file the run under; see `run_checks`.
@@ -50,8 +52,9 @@ def run_transform(
 
     def merged(entity: Entity) -> DataFrame:
         if bronze is None:
-            return merge_stored_bronze(lake, entity).current()
-        return SilverTable(lake, entity).catch_up(bronze[entity], cursor_column).current()
+            return merge_stored_bronze(lake, entity, full_refresh).current()
+        silver = SilverTable(lake, entity)
+        return silver.catch_up(bronze[entity], cursor_column, full_refresh=full_refresh).current()
 
     orders, customers = for_each(lake.spark, ENTITIES, merged).values()
     checked = run_checks(lake, run_no, checks)
@@ -62,10 +65,11 @@ def run_transform(
     return TransformRun(checked.run_no, checked.passed, publish)
 
 
-def merge_stored_bronze(lake: Lake, entity: Entity) -> SilverTable:
+def merge_stored_bronze(lake: Lake, entity: Entity, full_refresh: bool = False) -> SilverTable:
     """Merge the batches that the lake's bronze table has gained, without listing older ones."""
-    silver = SilverTable(lake, entity)
-    return silver.catch_up(lake.table("bronze", entity.name).read(after=silver.cursor("_batch_id")))
+    silver, bronze = SilverTable(lake, entity), lake.table("bronze", entity.name)
+    merged_up_to = None if full_refresh else silver.cursor("_batch_id")
+    return silver.catch_up(bronze.read(after=merged_up_to), full_refresh=full_refresh)
 
 
 def table_totals(lake: Lake) -> DataFrame:

@@ -59,24 +59,29 @@ class SilverTable:
         """The greatest value of a bronze column that `catch_up` has merged."""
         return self.state.marks().get(column)
 
-    def rebuild(self, bronze: DataFrame) -> Self:
+    def rebuild(self, bronze: DataFrame, marks: Marks | None = None) -> Self:
         """Replace the table by a build from the whole log."""
-        self.state.replace(self._winners(bronze))
+        self.state.replace(self._winners(bronze), marks=marks)
         return self
 
-    def catch_up(self, bronze: DataFrame, cursor_column: str = "_batch_id") -> Self:
+    def catch_up(
+        self, bronze: DataFrame, cursor_column: str = "_batch_id", *, full_refresh: bool = False
+    ) -> Self:
         """Merge the bronze rows past the stored cursor, and move it on in the same step.
 
         Args:
             cursor_column: An integer or timestamp that grows from each bronze batch to the next.
+            full_refresh: Start over from all of `bronze`, as to fill a new column in old rows.
         """
         is_time = isinstance(bronze.schema[cursor_column].dataType, TimestampType)
-        done = self.cursor(cursor_column)
+        done = None if full_refresh else self.cursor(cursor_column)
         if done is not None:
             bound = F.timestamp_micros(F.lit(done)) if is_time else F.lit(done)
             bronze = bronze.where(F.col(cursor_column) > bound)
         newest = F.max(cursor_column)
         (reached,) = bronze.agg(F.unix_micros(newest) if is_time else newest).first()
+        if full_refresh:
+            return self.rebuild(bronze, marks={cursor_column: reached})
         if reached is None and self.state.exists():
             self.state.sync_columns(self._winners(bronze).schema)
             return self

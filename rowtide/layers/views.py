@@ -3,19 +3,22 @@
 from rowtide.entities import ENTITIES
 from rowtide.layers.gold import DAILY_REVENUE, FACT_ORDERS, MaintainedFact, MaintainedRevenue
 from rowtide.layers.silver import SilverTable
+from rowtide.plans.bronze import commit_history
 from rowtide.storage.lake import Lake
 
 
 def register_views(lake: Lake) -> list[str]:
     """Create a temporary view `<layer>_<table>` of each table as it is now; return the names."""
     views = {}
-    plain = [("bronze", entity.name) for entity in ENTITIES]
-    plain += [("gold", FACT_ORDERS), ("gold", DAILY_REVENUE)]
+    plain = [("gold", FACT_ORDERS), ("gold", DAILY_REVENUE)]
     plain += [("quality", name) for name in (lake.root / "quality").names()]
     for layer, name in plain:
         if (table := lake.table(layer, name)).exists():
             views[f"{layer}_{name}"] = table.read()
     for entity in ENTITIES:
+        if (bronze := lake.table("bronze", entity.name)).exists():
+            views[f"bronze_{entity.name}"] = events = bronze.read()
+            views[f"bronze_{entity.name}_commits"] = commit_history(events)
         if (silver := SilverTable(lake, entity)).state.exists():
             views[f"silver_{entity.name}"] = silver.current()
     maintained = {FACT_ORDERS: MaintainedFact(lake), DAILY_REVENUE: MaintainedRevenue(lake)}

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rowtide.entities import Entity
 from rowtide.functions.wire import json_entries
@@ -47,24 +47,25 @@ def ingest_evolving(
 ) -> StreamJob:
     """Like `ingest`, but each undeclared field becomes a column in the batch that first has it.
 
-    Such columns hold text, which loses nothing whatever a later message puts in the field. A field
-    that can't be a column stays in the map `_unplaced_fields`: its name is unfit or taken, or the
-    table has `max_discovered` such columns already. The table's `discovered_columns` mark maps each
-    new column to its first batch.
+    Such columns hold text, which loses nothing whatever a later message puts in the field. To get
+    another type, add the column to the table beforehand. A field that can't be a column stays in
+    the map `_unplaced_fields`: its name is unfit or taken, or `max_discovered` columns have been
+    added already. The table's `discovered_columns` mark maps each new column to its first batch.
     """
     bronze = _bronze_table(lake, entity, messages)
 
     def store(batch: Batch) -> None:
         if batch.is_stored_in(bronze):
             return
-        known = bronze.marks().get(DISCOVERED, {})
+        stored = bronze.latest()
+        known, discovered = _with_columns(entity, stored.schema), stored.marks.get(DISCOVERED, {})
         # One name more than can be placed shows that some are left over.
-        names = _undeclared_names(batch.rows, _with_text(entity, known), max_discovered + 1)
-        taken = [*bronze.latest().schema.names, *declared_fields(entity), "msg_value"]
-        placed = _fit_for_columns(names, taken)[: max(max_discovered - len(known), 0)]
-        discovered = known | dict.fromkeys(placed, bronze.next_number())
+        names = _undeclared_names(batch.rows, known, max_discovered + 1)
+        taken = [*stored.schema.names, *declared_fields(entity), "msg_value"]
+        placed = _fit_for_columns(names, taken)[: max(max_discovered - len(discovered), 0)]
+        discovered |= dict.fromkeys(placed, stored.number + 1)
 
-        wider = _with_text(entity, discovered)
+        wider = known.with_fields(*(StructField(name, StringType()) for name in placed))
         rest = _undeclared_entries(wider) if placed != names else F.lit(None)
         events = _events(batch.rows, wider, "msg_value")
         events = events.withColumn(UNPLACED, rest.cast("map<string,string>")).drop("msg_value")
@@ -73,8 +74,10 @@ def ingest_evolving(
     return StreamJob(messages, store, lake.progress("bronze", entity.name))
 
 
-def _with_text(entity: Entity, names: Iterable[str]) -> Entity:
-    added = (StructField(name, StringType()) for name in names if name not in entity.values)
+def _with_columns(entity: Entity, bronze: StructType) -> Entity:
+    """`entity` with a field for each column that has been added to its bronze table."""
+    own = {entity.key, *entity.values, *entity.partition_columns}
+    added = (each for each in bronze if each.name not in own and _COLUMN_NAME.fullmatch(each.name))
     return entity.with_fields(*added)
 
 

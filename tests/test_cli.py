@@ -26,13 +26,14 @@ def test_from_the_binlog_to_the_exports(run, datasets, tmp_path):
     run("publish", dumps / "binlog_changes.parquet", topics)
     run("transform", lake, status=2)
     run("ingest", lake, "--topics", topics, "--evolve")
+    assert "|1 " in run("sql", lake, "SELECT _batch_id FROM bronze_orders_commits")
 
     # The binlog alone has orders of customers that it never mentions, so a check fails.
     run("transform", lake, status=1)
     run("export", lake, exports, status=1)
     assert "relationships" in run("sql", lake, "FROM quality_silver_checks SELECT * WHERE !passed")
 
-    assert "agg_daily_revenue" in run("transform", lake, "--no-gate")
+    assert "agg_daily_revenue" in run("transform", lake, "--no-gate", "--full-refresh")
     run("export", lake, exports)
     exported = {path.parent.name for path in exports.glob("*/*.csv")}
     assert exported == {"daily_revenue_summary", "customer_order_detail"}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from rowtide import CUSTOMERS, ORDERS, Entity, Lake
+from rowtide.cli import main
 from rowtide.jobs import transform
 from rowtide.jobs.capture import publish_changes
 from rowtide.jobs.ingestion import load_history, run_ingestion
@@ -128,6 +130,16 @@ def test_new_fields_become_columns_and_none_is_lost(lake, topic):
     assert first_files.items() <= data_files(lake.root.path).items()
 
 
+def test_a_column_that_was_added_by_hand_is_filled_in_its_type(lake, topic):
+    send(topic, 1)
+    ingest_evolving(lake, ORDERS, topic.stream()).drain()
+    assert main(["add-columns", lake.root.path, "orders", "discount decimal(5,2)"], lake.spark) == 0
+    send(topic, 2, discount="1.005")
+    ingest_evolving(lake, ORDERS, topic.stream()).drain()
+    bronze = lake.table("bronze", ORDERS.name).read()
+    assert set(bag(bronze, "discount", UNPLACED)) == {(None, None), (Decimal("1.01"), None)}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "empty"])
 def test_every_undeclared_value_of_the_topics_reaches_a_column(spark, datasets, dataset):
     inventory = ingestion.bronze_auto_schema_evolution(spark, datasets[dataset])

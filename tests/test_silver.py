@@ -133,3 +133,12 @@ def test_columns_follow_the_entity_even_without_new_rows(spark, lake):
     assert current.dtypes[:2] == [("order_id", "bigint"), ("amount", "decimal(14,4)")]
     assert "customer_id" not in current.columns
     assert bag(current, "amount") == {(Decimal("1.25"),): 1}
+
+
+def test_a_full_refresh_fills_a_new_column_in_old_rows(spark, lake):
+    log = log_of(spark, event("c", 1, batch=4, order_id=1, amount=2))
+    SilverTable(lake, replace(ORDERS, fields=ORDERS.fields[:1])).catch_up(log)
+    silver = SilverTable(lake, ORDERS)
+    assert bag(silver.catch_up(log).current(), "amount") == {(None,): 1}
+    assert bag(silver.catch_up(log, full_refresh=True).current(), "amount") == {(2,): 1}
+    assert silver.cursor("_batch_id") == 4
