@@ -4,6 +4,7 @@ import csv
 import os
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -95,6 +96,16 @@ def test_a_keyed_table_is_found_by_any_form_of_its_path_and_in_a_new_catalog(spa
         spark.sql(f"DROP TABLE {entry}")
 
 
+def test_a_new_bucket_count_takes_effect_at_the_next_fold(spark, lake):
+    counts = []
+    for buckets in (2, 3, 5):
+        stored = lake.keyed_table("a", "b", ["id"], buckets)
+        stored.max_layers = 1
+        counts.append(stored.upsert(spark.range(10 * buckets)).latest().layout["buckets"])
+    assert counts == [2, 2, 5]
+    assert bag(stored.read()) == bag(spark.range(50))
+
+
 def test_changes_with_other_columns_are_refused(spark, lake):
     stored = lake.keyed_table("a", "b", ["k"]).replace(numbers(spark, "k v", [(1, 1)]))
     with pytest.raises(ValueError, match="don't fit"):
@@ -122,6 +133,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_another_reader_gets_every_name_back_from_an_export(spark, tmp_path):
     people = [{"customer_id": key, "customer_name": name} for key, name in enumerate(NAMES)]
     rows = table(spark, "source_customers", people).select("customer_id", "customer_name")
