@@ -33,7 +33,7 @@ def format_iso(instant: Column | str) -> Column:
     """Text like 2024-01-31T09:05:00Z; fractions of a second are dropped."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
-    return F.concat(F.translate(clock, " ", "T"), F.lit("Z"))
+    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def parse_iso(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The risk that a new order will later be deleted, judged by its create event alone."""
+"""The risk that a new order will later be deleted, from its create event alone."""
 
 import math
 from dataclasses import astuple, dataclass, replace

@@ -32,7 +32,7 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that judges each row by itself, so that all such checks of a table share a scan."""
+    """A check that tests each row by itself, so that all such checks of a table share a scan."""
 
     @abstractmethod
     def is_broken(self) -> Column:

@@ -16,7 +16,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     enough to hold a frequent one.
 
     Args:
-        columns: Columns of one type, each judged by itself.
+        columns: Columns of one type, each counted by itself.
 
     Returns:
         `column_name`, `value` and `count`.

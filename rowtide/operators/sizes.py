@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts files into splits of no less than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
-_TOO_FEW_TO_SHARE_BYTES = 2**18
+_LEAST_TASK_BYTES = 2**17
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,6 +24,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = _TOO_FEW_TO_SHARE_BYTES < estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES
-    return rows.repartition(cores) if leaves_cores_idle else rows
+    size = estimated_bytes(rows)
+    splits = size // _LEAST_SPLIT_BYTES + 1
+    tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows

@@ -105,7 +105,8 @@ class _BlockedTimeline(Timeline):
     def __init__(self, whole: Timeline, events: DataFrame, hot: HotKeys):
         super().__init__(whole.keys, whole.position, whole.ties)
         self.events = events
-        self.hot = hot
+        self.row_count = hot.row_count
+        self.blocks = min(sum(hot.pieces.values()), _MOST_BLOCKS)
         self.within = Timeline([*self.keys, _BLOCK], self.position, self.ties)
         self.across = Timeline(self.keys, _BLOCK)
 
@@ -160,11 +161,10 @@ class _BlockedTimeline(Timeline):
     @cached_property
     def _cutter(self) -> Bucketizer:
         """Numbers the blocks. As in a range partitioning, a few positions place the cuts."""
-        blocks = min(sum(self.hot.pieces.values()), _MOST_BLOCKS)
-        share = min(blocks * _POSITIONS_PER_CUT / self.hot.row_count, 1.0)
+        share = min(self.blocks * _POSITIONS_PER_CUT / self.row_count, 1.0)
         positions = self.events.select(self.position).sample(share, seed=0)
-        quantiles = [index / blocks for index in range(1, blocks)]
-        cuts = positions.approxQuantile(self.position, quantiles, relativeError=0.25 / blocks)
+        quantiles = [index / self.blocks for index in range(1, self.blocks)]
+        cuts = positions.approxQuantile(self.position, quantiles, relativeError=0.25 / self.blocks)
         splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
         return Bucketizer(splits=splits, inputCol=self.position, outputCol=_BLOCK)
 
@@ -173,7 +173,7 @@ class _BlockedTimeline(Timeline):
 
     def _dealt_out(self, events: DataFrame) -> DataFrame:
         # One key's rows compress so well that, left to choose, Spark would merge the blocks again.
-        tasks = shuffle_width(events.sparkSession)
+        tasks = min(shuffle_width(events.sparkSession), self.blocks)
         return self._blocked(events).repartition(tasks, *self.within.keys)
 
 

@@ -105,7 +105,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def unpaired_tombstones(messages: DataFrame) -> DataFrame:
     """Deletes that no tombstone follows, and tombstones that follow no delete."""
-    operation = from_wire(json_fields(F.col("msg_value"), [OPERATION_FIELD]), OPERATION_FIELD)
+    # Few messages hold the operation's letter as a string, plain or escaped; only they are parsed.
+    text = F.col("msg_value").cast("string")
+    may_delete = text.contains(f'"{DELETE}"') | text.contains(rf'"\u{ord(DELETE):04x}"')
+    operation = F.when(may_delete, from_wire(json_fields(text, [OPERATION_FIELD]), OPERATION_FIELD))
     kinds = messages.where(F.col("msg_key").isNotNull()).select(
         "msg_partition",
         "msg_key",

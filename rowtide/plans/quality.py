@@ -85,8 +85,8 @@ def with_quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFram
         "bad_operation": KNOWN_OPERATION.is_broken(),
     }
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
-    judged = lookup_join(orders, known, ["customer_id"])
-    return judged.select(*orders.columns, reasons.alias("reasons"))
+    matched = lookup_join(orders, known, ["customer_id"])
+    return matched.select(*orders.columns, reasons.alias("reasons"))
 
 
 def orders_awaiting_customer(

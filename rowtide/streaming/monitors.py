@@ -76,11 +76,11 @@ class MessageHealth:
         return self.table.read().withColumn("alert", alert)
 
     def follow(self, topics: Mapping[Entity, DataFrame]) -> StreamJob:
-        judged = {each.name: with_reject_reason(topic, each) for each, topic in topics.items()}
+        marked = {each.name: with_reject_reason(topic, each) for each, topic in topics.items()}
         reason = F.col("reason")
         window_start = F.window("msg_time", "3 hours", "1 hour")["start"]
         totals = (
-            labelled_union("table_name", judged)
+            labelled_union("table_name", marked)
             .groupBy("table_name", window_start.alias("window_start"))
             .agg(
                 F.count_if(reason.isNull()).alias("accepted"),

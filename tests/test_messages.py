@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowtide import CUSTOMERS, ORDERS
-from rowtide.plans.audits import field_inventory
+from rowtide.plans.audits import field_inventory, unpaired_tombstones
 from rowtide.plans.bronze import decode_messages, recovered_events, with_reject_reason
 from rowtide.plans.capture import snapshot_envelopes, unwrap, with_json
 from tests.support import bag, messages, records, table
@@ -80,9 +81,9 @@ def test_each_message_is_either_decoded_or_rejected_with_its_reason(spark):
         **dict.fromkeys([' {\n "order_id" : 1 }\n', '{"order_id":1,"amount":{"a":[]}}'], None),
     }
     topic = messages(spark, reasons)
-    judged = records(with_reject_reason(topic, ORDERS).orderBy("msg_offset"))
-    assert [row["reason"] for row in judged] == list(reasons.values())
-    accepted = {(row["msg_offset"],) for row in judged if row["reason"] is None}
+    marked = records(with_reject_reason(topic, ORDERS).orderBy("msg_offset"))
+    assert [row["reason"] for row in marked] == list(reasons.values())
+    accepted = {(row["msg_offset"],) for row in marked if row["reason"] is None}
     assert set(bag(decode_messages(topic, ORDERS), "_seq")) == accepted
 
 
@@ -131,6 +132,12 @@ def test_long_texts_are_read_whole(spark):
     assert field_inventory(topic, CUSTOMERS).count() == 2
 
 
+def test_a_delete_is_known_by_its_operation_however_that_is_written(spark):
+    values = ['{"__op":"d"}', r'{"__op":"\u0064"}', '{"note":"d"}', '{"a":{"__op":"d"}}', '"d"']
+    topic = messages(spark, values).withColumn("msg_key", F.lit(b"key"))
+    assert set(bag(unpaired_tombstones(topic), "msg_offset")) == {(0,), (1,)}
+
+
 def test_only_rejects_with_a_clear_meaning_are_recovered(spark):
     topic = messages(
         spark,
