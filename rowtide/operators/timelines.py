@@ -31,7 +31,7 @@ class Timeline:
     Unless a method says otherwise, a key must have few events per position: aggregate copies first.
 
     Args:
-        keys: The columns that say whose event a row is.
+        keys: The columns that say whose event a row is. Never null.
         position: A number, such as a time or an offset, that orders a key's events. Never null.
         ties: Columns that order events at the same position.
     """
@@ -131,6 +131,7 @@ class _BlockedTimeline(Timeline):
         return lookup_join(events, materialize(earlier), moment)
 
     def _runs(self, events: DataFrame, state: str) -> DataFrame:
+        """Find each block's runs, then mend their numbers and ends from one row per block."""
         local = self.within._runs(self._dealt_out(events), state)
         blocks = local.groupBy(*self.within.keys).agg(
             F.min_by(F.struct(state, "start", "end"), "start").alias("first"),
