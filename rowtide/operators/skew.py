@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from rowtide.operators.sizes import fits_broadcast
 from rowtide.session import shuffle_width
@@ -14,8 +14,6 @@ from rowtide.session import shuffle_width
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 _DEFAULT_PIECE_ROWS = 10_000
 _COUNTED_PER_PIECE = 16
-# Any key beyond these has less than one part in as many of the rows, and is left in one task.
-_MOST_HOT_KEYS = 512
 
 
 @dataclass(frozen=True)
@@ -27,11 +25,13 @@ class HotKeys:
     Attributes:
         keys: The key columns, with the types in which they were hashed.
         pieces: For the hash of each hot key, the number of pieces to cut it into.
+        values: The hot keys' values in each key column of integers or text.
         row_count: About how many rows the hot keys have together.
     """
 
     keys: Sequence[StructField]
     pieces: dict[int, int]
+    values: dict[str, list]
     row_count: int
 
     @classmethod
@@ -50,16 +50,27 @@ class HotKeys:
         setting = rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS))
         piece_rows = max(piece_rows, int(setting))
         share = min(_COUNTED_PER_PIECE / piece_rows, 1.0)
-        hashes = rows.select(*keys).sample(share, seed=0).select(_hash(fields).alias("hash"))
-        # The rollup adds the grand total, under a null hash, to the greatest counts.
-        greatest = hashes.rollup("hash").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-        sizes = {hashed: round(count / share) for hashed, count in greatest}
-        fair_share = sizes.pop(None, 0) / tasks
+        sample = rows.select(F.struct(*keys).alias("_key")).sample(share, seed=0)
+        # The rollup adds the grand total under a null key. No more keys than twice the tasks can
+        # each have half a fair share, so the greatest counts include every hot key.
+        counts = sample.rollup("_key").agg((F.count("*") / share).alias("_rows"))
+        plain = [key.name for key in fields if isinstance(key.dataType, IntegralType | StringType)]
+        greatest = (
+            counts.select("_key.*", "_rows", F.isnull("_key").alias("_is_total"))
+            .select(*plain, "_rows", "_is_total", _hash(fields).alias("_hash"))
+            .orderBy(F.desc("_rows"))
+            .take(2 * tasks + 1)
+        )
+        fair_share = greatest[0]["_rows"] / tasks if greatest else 0
         least = max(2 * piece_rows, fair_share / 2)
-        hot = {hashed: size for hashed, size in sizes.items() if size >= least}
+        hot = [key for key in greatest if key["_rows"] >= least and not key["_is_total"]]
         piece = max(piece_rows, fair_share / pieces_per_task)
-        pieces = {hashed: int(size / piece) for hashed, size in hot.items()}
-        return cls(fields, pieces, row_count=sum(hot.values()))
+        return cls(
+            fields,
+            pieces={key["_hash"]: int(key["_rows"] / piece) for key in hot},
+            values={name: [key[name] for key in hot] for name in plain},
+            row_count=round(sum(key["_rows"] for key in hot)),
+        )
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -67,6 +78,12 @@ class HotKeys:
     def is_hot(self) -> Column:
         return _hash(self.keys).isin(list(self.pieces))
 
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys. The test on their values lets a scan skip other files."""
+        for name, values in self.values.items():
+            rows = rows.where(F.col(name).isin(values) | F.isnull(name))
+        return rows.where(self.is_hot())
+
     def piece_count(self) -> Column:
         """Into how many pieces a row's key is cut; 1 for an ordinary key."""
         by_hash = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
@@ -88,7 +105,8 @@ def lookup_join(
 
     A dimension below Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the
     rows of each hot key (null included) are salted, and only those keys' dimension rows are
-    repeated once per salt. Identical rows stay together: aggregate those first.
+    repeated once per salt. Identical rows stay together: aggregate those first. The key columns
+    of `rows` are then read twice, so store rows that come out of a shuffle before passing them.
 
     Args:
         how: One of inner, left, left_semi and left_anti.

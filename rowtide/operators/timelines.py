@@ -20,7 +20,6 @@ from rowtide.session import shuffle_width
 from rowtide.storage.scratch import materialize
 
 _BLOCK = "_block"
-_MOST_BLOCKS = 32_768
 _POSITIONS_PER_CUT = 16
 _START = Window.unboundedPreceding
 
@@ -52,7 +51,8 @@ class Timeline:
         hot = HotKeys.find(events, self.keys)
         if not hot:
             return compute(events.repartition(*self.keys), self)
-        ordinary, crowded = events.where(~hot.is_hot()), events.where(hot.is_hot())
+        # The hot keys' events are read several times, so they are taken out of the rest once.
+        ordinary, crowded = events.where(~hot.is_hot()), materialize(hot.rows_of(events))
         in_blocks = compute(crowded, _BlockedTimeline(self, crowded, hot))
         return compute(ordinary.repartition(*self.keys), self).unionByName(in_blocks)
 
@@ -106,7 +106,7 @@ class _BlockedTimeline(Timeline):
         super().__init__(whole.keys, whole.position, whole.ties)
         self.events = events
         self.row_count = hot.row_count
-        self.blocks = min(sum(hot.pieces.values()), _MOST_BLOCKS)
+        self.blocks = sum(hot.pieces.values())
         self.within = Timeline([*self.keys, _BLOCK], self.position, self.ties)
         self.across = Timeline(self.keys, _BLOCK)
 

@@ -34,7 +34,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
     Only a single-machine session without that setting falls back on a temporary folder, which
     lasts as long as the process.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not runs_on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="rowtide-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        root = context.getCheckpointDir()
+        root = _folder_of_this_process()
     return (Folder(spark, root) / "rowtide").fresh_child()
 
 
@@ -37,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="rowtide-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).absolute().as_uri()
