@@ -80,7 +80,7 @@ def penalised_loss(
     by_lower, by_upper = _logistic(lower) + squeeze, -_logistic(-upper) - squeeze
     by_edge = np.bincount(np.append(grades, grades + 1), np.append(by_lower, by_upper), len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.exp(steps[1:]))
-    by_value = np.repeat(by_lower + by_upper, features.sizes) * features.values
+    by_value = np.repeat(-(by_lower + by_upper), features.sizes) * features.values
     by_weight = np.bincount(features.slots, by_value, len(weights)) + penalty * weights
     return loss + penalty / 2 * _dot(weights, weights), np.append(by_step, by_weight)
 
