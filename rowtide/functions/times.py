@@ -14,6 +14,12 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _MINUTE = r"[T ]\d{2}:\d{2}"
 _SECOND = r":\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+# What turns the basic format into the extended one.
+_SEPARATORS = {
+    r"\A(\d{8}T\d{2})(\d{2})(\d{2})": "$1:$2:$3",
+    r"\A(\d{8}T\d{2})(\d{2})": "$1:$2",
+    r"\A(\d{4})(\d{2})(\d{2})": "$1-$2-$3",
+}
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -39,8 +45,17 @@ def format_iso(instant: Column | str) -> Column:
 def parse_iso(text: Column) -> Column:
     """The instant that ISO-8601 text names, in UTC unless it has an offset; null if unreadable.
 
-    The shape is checked first because a plain cast also reads a bare year or a time of day.
+    The date is a calendar date, in the extended or the basic format.
     """
+    extended = F.replace(text, F.lit(","), F.lit("."))
+    for basic, with_separators in _SEPARATORS.items():
+        extended = F.regexp_replace(extended, basic, with_separators)
+    is_extended = (F.substr(text, F.lit(5), F.lit(1)) == "-") & ~text.contains(",")
+    return F.transform(F.array(F.when(is_extended, text).otherwise(extended)), _parse_extended)[0]
+
+
+def _parse_extended(text: Column) -> Column:
+    """The shape is checked first because a plain cast also reads a bare year or a time of day."""
 
     def has_shape(*parts: str) -> Column:
         return text.rlike(rf"\A{''.join(parts)}\z")

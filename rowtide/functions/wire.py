@@ -1,5 +1,6 @@
 """The JSON wire format of change messages: strict reading, and writing without loss."""
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,7 +15,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 from rowtide.functions.times import format_iso, parse_iso
@@ -26,6 +26,9 @@ _STRICT = {
 }
 # What RFC 8259 allows between the quotes of a string.
 _CHARACTERS = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# Text that no message contains, because it is drawn afresh for each process.
+_MARK = uuid.uuid4().hex[:16]
 
 
 def json_fields(value: Column, fields: Iterable[StructField]) -> Column:
@@ -33,13 +36,17 @@ def json_fields(value: Column, fields: Iterable[StructField]) -> Column:
 
     Other fields are skipped unread, and a repeated field has its last value.
     """
+    # Each number becomes a marked string. That keeps its digits, and tells 7 from "7". As any value
+    # can be read as text, whether a message is accepted never depends on the fields asked for.
+    next_number = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)({_NUMBER})(?!\s*+:)'
+    marked = F.regexp_replace(_utf8(value), next_number, f'$1"{_MARK}$2"')
+    names = [*(field.name for field in fields), _MARK]
+    return _json_object(marked, StructType([StructField(name, StringType()) for name in names]))
 
-    def unconverted(field: StructField) -> StructField:
-        # Unlike text, a variant keeps the difference between 7 and "7".
-        is_integer = isinstance(field.dataType, IntegralType)
-        return StructField(field.name, VariantType() if is_integer else StringType())
 
-    return _json_object(value, StructType([unconverted(field) for field in fields]))
+def json_field(value: Column, field: StructField) -> Column:
+    """A single top-level field in its declared type, as by `from_wire`."""
+    return _once(json_fields(value, [field]), lambda fields: from_wire(fields, field))
 
 
 def json_entries(value: Column) -> Column:
@@ -53,7 +60,7 @@ def json_entries(value: Column) -> Column:
         firsts = F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
         return F.when(F.array_distinct(keys) == keys, entries).otherwise(firsts)
 
-    fields = _json_object(value, MapType(StringType(), StringType()))
+    fields = _json_object(_utf8(value), MapType(StringType(), StringType()))
     return _once(F.reverse(F.map_entries(fields)), first_of_each)
 
 
@@ -87,9 +94,11 @@ def from_wire(fields: Column, field: StructField) -> Column:
     """
     raw, data_type = fields[field.name], field.dataType
     if isinstance(data_type, IntegralType):
-        # The way through text is faster than Spark's cast of a variant.
-        return F.when(F.schema_of_variant(raw) == "BIGINT", F.to_json(raw).try_cast(data_type))
-    return parse_iso(raw) if isinstance(data_type, TimestampType) else raw.try_cast(data_type)
+        return F.when(raw.startswith(_MARK), F.replace(raw, F.lit(_MARK)).try_cast(data_type))
+    if isinstance(data_type, TimestampType):
+        return parse_iso(raw)
+    unmarked = F.regexp_replace(raw, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(raw.contains(_MARK), unmarked).otherwise(raw).try_cast(data_type)
 
 
 def to_wire(value: Column, data_type: DataType) -> Column:
@@ -103,14 +112,15 @@ def _utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _json_object(value: Column, shape: DataType) -> Column:
+def _json_object(text: Column, shape: DataType) -> Column:
     # `from_json` ignores whatever follows the first value, and may read on after a syntax error.
-    # Inside a two-element array, trailing text breaks the array or changes its length.
-    wrapped = F.concat(F.lit('{"pair":['), _utf8(value), F.lit(",null]}"))
-    schema = StructType().add("pair", ArrayType(shape)).add("fault", StringType())
+    # The message is whole only if the marked object comes right after it in the marked array.
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    schema = StructType().add(_MARK, ArrayType(shape)).add("fault", StringType())
 
     def if_whole(parsed: Column) -> Column:
-        return F.when(parsed["fault"].isNull() & (F.size(parsed["pair"]) == 2), parsed["pair"][0])
+        ends_there = F.get(parsed[_MARK], 1)[_MARK].isNotNull()
+        return F.when(parsed["fault"].isNull() & ends_there, parsed[_MARK][0])
 
     return _once(F.from_json(wrapped, schema, _STRICT), if_whole)
 

@@ -9,7 +9,14 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, SNAPSHOT_READ, UPDATE, Entity
 from rowtide.functions.times import utc_day
-from rowtide.functions.wire import from_wire, json_fields, json_outline
+from rowtide.functions.wire import (
+    from_wire,
+    json_entries,
+    json_field,
+    json_fields,
+    json_outline,
+    json_types,
+)
 from rowtide.operators.latest import top_distinct
 from rowtide.operators.sizes import on_all_cores
 
@@ -70,7 +77,7 @@ def with_reject_reason(messages: DataFrame, entity: Entity) -> DataFrame:
     reason = (
         F.when(F.col("msg_value").isNull(), TOMBSTONE)
         .when(F.col("_fields").isNull(), "not_json_object")
-        .when(key.isNull() | F.is_variant_null(key), "missing_key")
+        .when(key.isNull(), "missing_key")
         .when(from_wire(F.col("_fields"), entity.key_field).isNull(), "bad_key")
     )
     return _with_fields(messages, [entity.key_field]).withColumn("reason", reason).drop("_fields")
@@ -86,14 +93,25 @@ def recovered_events(rejects: DataFrame, entity: Entity) -> DataFrame:
     """The events in rejected messages whose fault leaves no doubt about what was meant.
 
     These are records wrapped in `payload`, as a converter that embeds schemas writes them, and
-    keys that are quoted or named in another case.
+    keys that are quoted or named in another case. A message in which the fields of that name, at
+    the top or in the payload, don't all give the same integer stays rejected.
     """
-    value = F.col("msg_value")
-    payload = from_wire(json_fields(value, [_PAYLOAD_FIELD]), _PAYLOAD_FIELD)
-    record = F.coalesce(payload, F.try_validate_utf8(value.cast("string")))
-    key = rf'"(?i:{entity.key})"\s*:\s*(?:"(-?\d+)")?'
-    repaired = F.regexp_replace(record, key, f'"{entity.key}":$1')
-    return arriving_events(rejects.withColumn("msg_value", repaired), entity)
+    value, payload = F.col("msg_value"), F.col("_payload")
+
+    def keys_in(record: Column) -> Column:
+        named = F.filter(json_entries(record), lambda entry: F.lower(entry["key"]) == entity.key)
+        return F.coalesce(named["value"], F.array())
+
+    is_wrapped = F.map_from_entries(json_types(value))[_PAYLOAD_FIELD.name] == "object"
+    rows = rejects.withColumn("_payload", F.when(is_wrapped, json_field(value, _PAYLOAD_FIELD)))
+    keys = F.array_distinct(F.concat(keys_in(value), keys_in(payload)))
+    rows = rows.withColumn("_keys", F.explode(F.array(keys)))
+    key = F.get("_keys", 0)
+    rows = rows.where((F.size("_keys") == 1) & key.rlike(r"\A-?\d+\z"))
+    # A repeated field has its last value, so the mended key is added at the end.
+    unclosed = F.regexp_replace(F.coalesce(payload, value.cast("string")), r"\}\s*\z", "")
+    repaired = F.concat(unclosed, F.lit(f',"{entity.key}":'), key, F.lit("}"))
+    return decode_messages(rows.withColumn("msg_value", repaired), entity)
 
 
 def outlines(messages: DataFrame) -> DataFrame:

@@ -148,10 +148,67 @@ def test_only_rejects_with_a_clear_meaning_are_recovered(spark):
             '{"order_id":"4.5"}',
             '{"order_id":"5',
             None,
+            '{"order_id":"7","ORDER_ID":9,"__op":"d"}',
+            '{"order_id":"7","payload":{"order_id":9}}',
+            '{"note":{"order_id":"8"}}',
+            '{"order_id":"6","payload":"x"}',
         ],
     )
     recovered = bag(recovered_events(topic, ORDERS), "order_id", "amount")
-    assert set(recovered) == {(1, Decimal("1.50")), (2, Decimal("2.50")), (3, None)}
+    assert set(recovered) == {(1, Decimal("1.50")), (2, Decimal("2.50")), (3, None), (6, None)}
+
+
+def test_a_fault_inside_another_field_rejects_nothing(spark):
+    topic = messages(spark, ['{"order_id":2,"customer_id":{"a":1,"a":2}}', '{"order_id":{"a":1,"a":2}}'])
+    assert bag(decode_messages(topic, ORDERS), "order_id", "customer_id") == {(2, None): 1}
+    assert set(bag(with_reject_reason(topic, ORDERS), "reason")) == {(None,), ("bad_key",)}
+
+
+def test_nothing_after_an_object_and_no_malformed_number_passes_for_json(spark):
+    endings = [",null]} junk", ",{}]}", '],"x":[1', ',{"order_id":2}']
+    values = ['{"order_id":1}' + ending for ending in endings]
+    values += [f'{{"order_id":1,{rest}}}' for rest in ['"a":01', '"a":1.', '"a":+1', '"a":-', "1:2"]]
+    reasons = bag(with_reject_reason(messages(spark, values), ORDERS), "reason")
+    assert reasons == {("not_json_object",): len(values)}
+
+
+def test_basic_format_times_and_long_numbers_are_read_exactly(spark):
+    values = [
+        '{"order_id":1,"order_date":"20240131T090500Z","amount":1.00499999999999999999}',
+        '{"order_id":2,"order_date":"2024-01-31T09:05:00,5Z","amount":1005e-3}',
+        '{"order_id":3,"order_date":"20240131T1005+0100","amount":-7}',
+    ]
+    assert set(bag(decode_messages(messages(spark, values), ORDERS), "order_date", "amount")) == {
+        (utc(2024, 1, 31, 9, 5), Decimal("1.00")),
+        (utc(2024, 1, 31, 9, 5, 0, 500_000), Decimal("1.01")),
+        (utc(2024, 1, 31, 9, 5), Decimal("-7.00")),
+    }
+
+
+def test_every_message_is_either_ingested_or_rejected_as_a_strict_parser_decides(spark):
+    rng = random.Random(0)
+    names = ['"order_id"'] * 3 + ['"customer_id"', '"amount"', '"__ts_ms"', '"order\\u005fid"', '"1"']
+    fields = ["7", "-0", '"7"', "1.5", "1e2", str(2**63), "null", '{"a":1,"a":2}', "[1,[]]", '"\\":1"']
+
+    def message():
+        pairs = (f"{rng.choice(names)} : {rng.choice(fields)}" for _ in range(rng.randint(0, 4)))
+        text = "{" + ",".join(pairs) + "}"
+        at = rng.randrange(len(text) + 1)
+        return rng.choice([text, text[:at] + rng.choice(['', *'",:]}0-']) + text[at + rng.randint(0, 1) :]])
+
+    def key_of(text):
+        try:
+            key = json.loads(text).get("order_id")
+        except (ValueError, AttributeError):
+            return None
+        return key if type(key) is int and -(2**63) <= key < 2**63 else None
+
+    values = [message() for _ in range(5_000)]
+    keys, topic = list(enumerate(map(key_of, values))), messages(spark, values)
+    rejected = with_reject_reason(topic, ORDERS).dropna(subset="reason")
+    outcomes = bag(decode_messages(topic, ORDERS), "_seq", "order_id")
+    outcomes += bag(rejected, "msg_offset", F.lit(None).cast("long"))
+    assert outcomes == dict.fromkeys(keys, 1)
 
 
 _SECONDS = st.integers(0, 2**32).map(lambda seconds: datetime.fromtimestamp(seconds, UTC))
