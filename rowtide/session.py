@@ -1,21 +1,28 @@
 """Creating a Spark session, and reading what an existing one says about its cluster."""
 
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Results don't depend on the zone, but shown rows and ad hoc SQL do.
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding has no statistics, so no filter on a time could skip a file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    _TIMESTAMP_TYPE: "TIMESTAMP_MICROS",
     # Every cycle runs the same plans again, and they need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column expression was written takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_replaced_values: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended `SETTINGS`. The library also runs on any other."""
@@ -33,6 +40,26 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the caller's session until the last thread that asked for it is done."""
+    with _settings_lock:
+        _replaced_values[spark, name].append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, _replaced_values[spark, name].pop())
+            if not _replaced_values[spark, name]:
+                del _replaced_values[spark, name]
+
+
+def with_timestamp_statistics(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Parquet files get the least and greatest value of their timestamps."""
+    return temporary_setting(spark, _TIMESTAMP_TYPE, SETTINGS[_TIMESTAMP_TYPE])
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

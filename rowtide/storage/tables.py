@@ -1,7 +1,8 @@
 """Parquet tables that are appended to or replaced."""
 
 import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rowtide.operators.schemas import widened
 from rowtide.operators.skew import gathered
+from rowtide.session import with_timestamp_statistics
 from rowtide.storage.versions import Marks, Version, VersionedFolder
 
 
@@ -41,6 +43,11 @@ class Table(VersionedFolder):
         rows = files.select(*latest.schema.names, *extra)
         return rows if numbers else rows.limit(0)
 
+    def location(self) -> str:
+        """The one folder with exactly the current rows of a table that is only ever replaced."""
+        (number,) = self.latest().folders
+        return self._folder_of(number).absolute().path
+
     def partition_columns(self) -> list[str]:
         return self.latest().layout["partition_by"]
 
@@ -69,6 +76,12 @@ class Table(VersionedFolder):
         rows = gathered(rows, partition_by, piece_rows=rows_per_file // 2)
         return self._write(rows, version, rows_per_file, expected_rows)
 
+    def replacing(self, rows: DataFrame, marks: Marks) -> AbstractContextManager[None]:
+        """Write `rows` on entering the block, and make them the table only if it completes."""
+        number = self.next_number()
+        layout = {"partition_by": []}
+        return self._staged(rows, Version(number, [number], rows.schema, layout, dict(marks)))
+
     def replace_after(
         self,
         number: int,
@@ -101,24 +114,30 @@ class Table(VersionedFolder):
             self._record(dataclasses.replace(latest, number=latest.number + 1, schema=schema))
         return self
 
-    def _write(
+    def _write(self, rows: DataFrame, version: Version, *limits: int | None) -> Self:
+        with self._staged(rows, version, *limits):
+            return self
+
+    @contextmanager
+    def _staged(
         self,
         rows: DataFrame,
         version: Version,
         rows_per_file: int = 0,
         expected_rows: int | None = None,
-    ) -> Self:
+    ) -> Iterator[None]:
         version = dataclasses.replace(version, schema=widened(version.schema, rows.schema))
         writer = rows.write.partitionBy(*version.layout["partition_by"])
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         with self._writing(version) as path:
-            writer.parquet(path)
+            with with_timestamp_statistics(rows.sparkSession):
+                writer.parquet(path)
             if expected_rows is not None:
                 written = self.spark.read.schema(rows.schema).parquet(path).count()
                 if written != expected_rows:
                     raise RowCountMismatch(f"{path} holds {written} rows, not {expected_rows}")
-        return self
+            yield
 
     def _record(self, version: Version) -> None:
         """Add a version that has no rows of its own."""
