@@ -60,8 +60,8 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
             tol=0.005,
         ).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {segments} segments empty in {_ATTEMPTS} attempts")
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.operators.combine import union_all
+
 
 class RangeSource(Protocol):
     """A table that can be read in ranges of an integer column."""
@@ -64,7 +66,7 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class DumpTable:
-    """A DataFrame that stands in for the database. Its files already split the read."""
+    """A DataFrame that stands in for the database, and is read with the same conditions."""
 
     rows: DataFrame
 
@@ -74,7 +76,7 @@ class DumpTable:
         return (starts or [])[1:]
 
     def read(self, column: str, cuts: Sequence[int]) -> DataFrame:
-        return self.rows
+        return union_all(map(self.rows.where, range_predicates(_identifier(column), cuts)))
 
 
 def scan_in_ranges(source: RangeSource, split_column: str, ranges: int) -> DataFrame:
