@@ -4,25 +4,29 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.entities import ENTITIES, ORDERS, TOPIC_PREFIX, Entity
-from rowtide.jobs.capture import publish_changes
+from rowtide.jobs.capture import publish_changes, publish_snapshot
+from rowtide.jobs.clustering import ClusteredSilver
+from rowtide.jobs.compaction import appended_tables, compact
 from rowtide.jobs.exports import run_exports
 from rowtide.jobs.headcount import run_headcount
 from rowtide.jobs.ingestion import run_ingestion
-from rowtide.jobs.layout import ClusteredSilver, compact
-from rowtide.jobs.quality import reconcile_amounts
-from rowtide.jobs.transform import run_transform, table_totals
+from rowtide.jobs.quality import reconcile_amounts, run_declared_checks
+from rowtide.jobs.transform import merge_stored_bronze, run_transform, table_totals
 from rowtide.layers.views import register_views
+from rowtide.operators.checks import read_checks
 from rowtide.plans.bronze import arriving_events
+from rowtide.plans.quality import CHECK_FILE
 from rowtide.queries import all_queries
 from rowtide.session import create_session
 from rowtide.sources.database import DumpTable, JdbcTable, scan_in_ranges
 from rowtide.sources.datasets import SCHEMAS
-from rowtide.sources.topics import TopicFolder, kafka_stream
+from rowtide.sources.topics import KafkaTopic, Topic, TopicFolder, kafka_stream
 from rowtide.storage.lake import Lake
 from rowtide.storage.versions import TableNotFound
 from rowtide.streaming.live_tables import live_fact
@@ -53,13 +57,22 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     """Turn binlog envelopes into topic messages."""
     entities = [entity for entity in ENTITIES if entity.name in options.tables]
     binlog = spark.read.parquet(options.binlog)
-    publish_changes(binlog, options.topics, entities, options.prefix, not options.drop_tombstones)
+    destination, tombstones = _destination(spark, options), not options.drop_tombstones
+    publish_changes(binlog, destination, entities, options.prefix, tombstones, options.partitions)
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Send every row of a source table's dump to its topic, to start or restart capture."""
+    (entity,) = (entity for entity in ENTITIES if entity.name == options.table)
+    topic = _destination(spark, options)(entity.topic(options.prefix))
+    rows = spark.read.parquet(options.dump)
+    publish_snapshot(rows, entity, options.taken_at, topic, options.prefix, options.partitions)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the topics' new messages to bronze."""
     lake = Lake(spark, options.lake, options.progress)
-    run_ingestion(lake, _topics(spark, options), evolve=options.evolve)
+    run_ingestion(lake, _topics(spark, options), evolve=options.evolve, recover=options.recover)
 
 
 def _rejects(spark: SparkSession, options: Namespace) -> None:
@@ -71,18 +84,34 @@ def _rejects(spark: SparkSession, options: Namespace) -> None:
         if options.replay:
             for entity in ENTITIES:
                 quarantine.replay(entity)
+                merge_stored_bronze(quarantine.lake, entity)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> int:
     """Merge bronze into silver, check it and rebuild gold. Fails if gold is held back."""
     lake = Lake(spark, options.lake)
-    run = run_transform(lake, full_refresh=options.full_refresh, gated=not options.no_gate)
+    run = run_transform(
+        lake,
+        full_refresh=options.full_refresh,
+        checks=read_checks(options.checks)["silver"],
+        gated=not options.no_gate,
+        namespace=options.namespace,
+    )
     if not run.gold_published:
         return 1
     table_totals(lake).show(truncate=False)
     return 0
 
 
+def _check(spark: SparkSession, options: Namespace) -> int:
+    """Run declared checks on the stored tables, building nothing. Fails if any check does."""
+    lake = Lake(spark, options.lake)
+    results = run_declared_checks(lake, options.checks, options.select).collect()
+    for table, column, check, failures, passed in sorted(results):
+        print(f"{table}.{column}.{check}:", "passed" if passed else f"{failures} failures")
+    return 0 if all(result.passed for result in results) else 1
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep silver and the maintained fact table up to date straight from the topics."""
     events = [arriving_events(topic, entity) for entity, topic in _topics(spark, options).items()]
@@ -120,9 +149,9 @@ def _add_columns(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the bronze tables' small files as large ones."""
-    for entity in ENTITIES:
-        compact(Lake(spark, options.lake).table("bronze", entity.name), options.rows_per_file)
+    """Rewrite the small files of bronze and of the streams' other tables as large ones."""
+    for table in appended_tables(Lake(spark, options.lake)):
+        compact(table, options.rows_per_file)
 
 
 def _cluster(spark: SparkSession, options: Namespace) -> None:
@@ -137,8 +166,11 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 
 def _headcount(spark: SparkSession, options: Namespace) -> None:
-    """Count one department's employees."""
-    print(run_headcount(spark.read.parquet(options.employees), options.dept).first()["summary"])
+    """Count one department's employees, and store all of them if asked to."""
+    run = run_headcount(spark.read.parquet(options.employees), options.dept)
+    if options.output:
+        run.employees.write.parquet(options.output)
+    print(run.summary.first()["summary"])
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -152,6 +184,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     all_queries()[options.query](spark, options.folder).show(options.rows, truncate=False)
 
 
+def _destination(spark: SparkSession, options: Namespace) -> Callable[[str], Topic]:
+    if options.kafka:
+        return partial(KafkaTopic, spark, options.kafka, options.topics)
+    return partial(TopicFolder, spark, options.topics)
+
+
 def _topics(spark: SparkSession, options: Namespace) -> dict[Entity, DataFrame]:
     def stream(topic: str) -> DataFrame:
         if options.kafka:
@@ -179,15 +217,30 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--tables", nargs="+", choices=tables, default=tables)
     publish.add_argument("--drop-tombstones", action="store_true")
 
+    snapshot = add("snapshot", _snapshot, dump="Parquet files of a source table", topics=topics)
+    snapshot.add_argument("--table", choices=tables, required=True)
+    snapshot.add_argument("--taken-at", type=int, required=True, metavar="EPOCH_MS")
+    for command in (publish, snapshot):
+        to_broker = "send to a broker, and keep only the progress in the folder"
+        command.add_argument("--kafka", metavar="SERVERS", help=to_broker)
+        command.add_argument("--partitions", type=int, default=3, help="of each topic")
+
     ingest = add("ingest", _ingest, lake=lake)
     ingest.add_argument("--evolve", action="store_true", help="add a column for each new field")
+    ingest.add_argument("--recover", action="store_true", help="resume after what bronze holds")
 
     rejects = add("rejects", _rejects, lake=lake)
-    rejects.add_argument("--replay", action="store_true", help="merge repairable ones into silver")
+    rejects.add_argument("--replay", action="store_true", help="ingest and merge repairable ones")
 
     transform = add("transform", _transform, lake=lake)
     transform.add_argument("--no-gate", action="store_true", help="publish even if checks fail")
     transform.add_argument("--full-refresh", action="store_true", help="build silver anew")
+    transform.add_argument("--namespace", help="publish gold under this name in the catalog")
+
+    check = add("check", _check, lake=lake)
+    check.add_argument("--select", metavar="NAME", help="only one layer or table")
+    for command in (transform, check):
+        command.add_argument("--checks", metavar="FILE", default=CHECK_FILE, help="checks in TOML")
 
     follow = add("follow", _follow, lake=lake)
     follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
@@ -197,7 +250,7 @@ def _parser() -> ArgumentParser:
         source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         source.add_argument("--topics", metavar="FOLDER", help=topics)
         command.add_argument("--progress", metavar="FOLDER", help="where to keep the checkpoints")
-    for command in (publish, ingest, rejects, follow):
+    for command in (publish, snapshot, ingest, rejects, follow):
         command.add_argument("--prefix", default=TOPIC_PREFIX, help="the start of topic names")
 
     add("export", _export, lake=lake, output="the folder to export to")
@@ -219,6 +272,7 @@ def _parser() -> ArgumentParser:
 
     headcount = add("headcount", _headcount, employees="Parquet files of employees")
     headcount.add_argument("--dept", default="offices")
+    headcount.add_argument("--output", metavar="FOLDER", help="a new folder for the employees")
 
     sql = add("sql", _sql, lake=lake, statement="a Spark SQL statement")
     query, queries = add("query", _query), all_queries()

@@ -1,39 +1,76 @@
-"""Publishing the source database's changes to the topics."""
+"""Publishing the source database's changes and snapshots to the topics.
 
-from collections.abc import Mapping, Sequence
+Each topic keeps, together with its messages, how far the binlog has been delivered and which
+snapshot was the last, so that a rerun sends nothing twice.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.concurrency import for_each
 from rowtide.entities import ENTITIES, TOPIC_PREFIX, Entity
 from rowtide.operators.combine import union_all
 from rowtide.plans.capture import snapshot_envelopes, topic_messages
-from rowtide.sources.topics import TopicFolder
+from rowtide.sources.topics import Topic
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
+from rowtide.storage.versions import Marks
 
 
-def publish_changes(
+def publish_changes[T: Topic](
     binlog: DataFrame,
-    topic_root: str,
+    destination: Callable[[str], T],
     entities: Sequence[Entity] = ENTITIES,
     prefix: str = TOPIC_PREFIX,
     keep_tombstones: bool = True,
-) -> dict[Entity, TopicFolder]:
-    """Write each listed table's changes as messages to `<topic_root>/<prefix>.<db>.<table>`.
+    partitions: int = 3,
+) -> dict[Entity, T]:
+    """Send each listed table's changes past the delivered position to `<prefix>.<db>.<table>`.
 
-    Changes that a topic already holds are not published again.
+    Args:
+        destination: Gives the topic of a name, on a broker or in a folder.
     """
+    (reached,) = binlog.agg(F.max("log_pos")).first()
 
-    def publish(entity: Entity) -> TopicFolder:
-        topic = TopicFolder(binlog.sparkSession, topic_root, entity.topic(prefix))
-        topic.append_new(topic_messages(binlog, entity, prefix, keep_tombstones=keep_tombstones))
+    def publish(entity: Entity) -> T:
+        topic = destination(entity.topic(prefix))
+        done = topic.marks().get("log_pos")
+        if done is None or reached is not None and reached > done:
+            # The upper bound holds back what a growing binlog has gained in the meantime.
+            new = binlog.where(F.col("log_pos") <= reached)
+            new = new if done is None else new.where(F.col("log_pos") > done)
+            messages = topic_messages(new, entity, prefix, partitions, keep_tombstones)
+            _deliver(topic, messages, {"log_pos": reached, "partitions": partitions})
         return topic
 
     return for_each(binlog.sparkSession, entities, publish)
 
 
+def publish_snapshot(
+    rows: DataFrame,
+    entity: Entity,
+    ts_ms: int,
+    topic: Topic,
+    prefix: str = TOPIC_PREFIX,
+    partitions: int = 3,
+) -> None:
+    """Send every source row as a snapshot read, unless one from `ts_ms` or later has been sent."""
+    if topic.marks().get("snapshot_ms", ts_ms - 1) < ts_ms:
+        envelopes = snapshot_envelopes(rows, entity, ts_ms)
+        envelopes = envelopes.withColumn("log_pos", F.lit(None).cast("bigint"))
+        messages = topic_messages(envelopes, entity, prefix, partitions)
+        _deliver(topic, messages, {"snapshot_ms": ts_ms, "partitions": partitions})
+
+
 def store_snapshot(lake: Lake, sources: Mapping[Entity, DataFrame], ts_ms: int) -> Table:
     """Store every source row as a snapshot-read envelope, in the shape of the binlog's."""
     envelopes = (snapshot_envelopes(rows, entity, ts_ms) for entity, rows in sources.items())
     return lake.table("capture", "snapshot").replace(union_all(envelopes))
+
+
+def _deliver(topic: Topic, messages: DataFrame, marks: Marks) -> None:
+    if (had := topic.marks().get("partitions")) not in (None, marks["partitions"]):
+        raise ValueError(f"the topic has {had} partitions; with others, records would be reordered")
+    topic.deliver(messages, marks)

@@ -1,8 +1,9 @@
 """The headcount job: a small parameterised run that also shows a deployment to be working."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.preview import log_preview
@@ -10,13 +11,22 @@ from rowtide.jobs.preview import log_preview
 log = logging.getLogger(__name__)
 
 
-def run_headcount(employees: DataFrame, dept: str = "offices") -> DataFrame:
-    """Show a department's employees, run the smoke step, and return the one-row summary."""
-    log_preview(f"employees in {dept}", in_department(employees, dept))
-    summary = headcount(employees, dept)
-    spark = employees.sparkSession
-    log.info("smoke step made %d rows on Spark %s", squares(spark, 1, 10).count(), spark.version)
-    return summary
+@dataclass(frozen=True)
+class HeadcountRun:
+    """All selected employees, the one-row summary of them, and the rows of the smoke step."""
+
+    employees: DataFrame
+    summary: DataFrame
+    squares: list[Row]
+
+
+def run_headcount(employees: DataFrame, dept: str = "offices") -> HeadcountRun:
+    """Select and count a department's employees, and then run the smoke step."""
+    selected, spark = in_department(employees, dept), employees.sparkSession
+    log_preview(f"employees in {dept}", selected)
+    made = squares(spark, 1, 10).collect()
+    log.info("smoke step made %d rows on Spark %s: %s", len(made), spark.version, dict(made))
+    return HeadcountRun(selected, headcount(employees, dept), made)
 
 
 def in_department(employees: DataFrame, dept: str) -> DataFrame:

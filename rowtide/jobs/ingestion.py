@@ -21,6 +21,7 @@ def run_ingestion(
     topics: Mapping[Entity, DataFrame],
     *,
     evolve: bool = False,
+    recover: bool = False,
     after_batch: AfterBatch | None = None,
 ) -> None:
     """Append each topic's new messages to its bronze table, one topic after the other.
@@ -30,11 +31,12 @@ def run_ingestion(
     Args:
         topics: A stream of messages for each entity, in the order of ingestion.
         evolve: Add a column for each undeclared field instead of dropping it.
+        recover: Resume after what bronze holds, because the stored progress has been lost.
         after_batch: See `StreamJob.drain`.
     """
     job = ingest_evolving if evolve else ingest
     for entity, messages in topics.items():
-        job(lake, entity, messages).drain(after_batch)
+        job(lake, entity, messages, recover).drain(after_batch)
         log.info("bronze %s is up to date", entity.name)
 
 

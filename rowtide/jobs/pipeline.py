@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 
 from rowtide.concurrency import for_each
 from rowtide.entities import ORDERS, Entity
+from rowtide.jobs.capture import publish_snapshot
 from rowtide.jobs.ingestion import run_ingestion
 from rowtide.jobs.transform import TransformRun, merge_stored_bronze, run_transform
+from rowtide.layers.bronze import append_events
 from rowtide.layers.gold import rebuild_daily_revenue
+from rowtide.layers.silver import SilverTable
+from rowtide.plans.reconciliation import repair_events
+from rowtide.sources.topics import TopicFolder
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 
@@ -28,3 +33,29 @@ def refresh_revenue(lake: Lake, order_messages: DataFrame | None = None) -> Tabl
     if order_messages is not None:
         run_ingestion(lake, {ORDERS: order_messages})
     return rebuild_daily_revenue(lake, merge_stored_bronze(lake, ORDERS).current())
+
+
+def reload_snapshot(
+    lake: Lake, sources: Mapping[Entity, DataFrame], topic_root: str, ts_ms: int
+) -> TransformRun:
+    """Send a snapshot of the source tables through their topics and bronze, up to gold.
+
+    It overrides what the lake has from `ts_ms` or before, and deletes nothing. A rerun with the
+    same time appends nothing.
+    """
+
+    def published(entity: Entity) -> DataFrame:
+        topic = TopicFolder(lake.spark, topic_root, entity.topic())
+        publish_snapshot(sources[entity], entity, ts_ms, topic)
+        return topic.stream()
+
+    return run_cycle(lake, for_each(lake.spark, sources, published))
+
+
+def repair_from_source(
+    lake: Lake, entity: Entity, source: DataFrame, read_at_ms: int
+) -> SilverTable:
+    """Append a correcting event to bronze for each key on which silver and the source disagree."""
+    silver = merge_stored_bronze(lake, entity).current()
+    append_events(lake, entity, repair_events(silver, source, entity, read_at_ms), "repair")
+    return merge_stored_bronze(lake, entity)

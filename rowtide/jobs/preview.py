@@ -10,5 +10,6 @@ log = logging.getLogger(__name__)
 def log_preview(title: str, rows: DataFrame, limit: int = 20) -> list[Row]:
     """Log and return any `limit` rows. Spark stops reading once it has found them."""
     shown = rows.take(limit)
-    log.info("%s:\n%s", title, "\n".join(f"  {row.asDict()}" for row in shown))
+    lines = "\n".join(f"  {row.asDict()}" for row in shown)
+    log.info("%s (a preview of up to %d rows):\n%s", title, limit, lines)
     return shown

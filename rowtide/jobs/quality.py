@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from rowtide.entities import ENTITIES, ORDERS
 from rowtide.layers.gold import FACT_ORDERS
 from rowtide.layers.silver import SilverTable
-from rowtide.operators.checks import Check, check_report
+from rowtide.operators.checks import Check, check_report, read_checks
+from rowtide.operators.combine import union_all
 from rowtide.plans.quality import SILVER_CHECKS, with_quarantine_reasons
 from rowtide.plans.reconciliation import amount_discrepancies
+from rowtide.sources.literals import literal_rows
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 
@@ -20,6 +23,9 @@ log = logging.getLogger(__name__)
 
 CHECK_RESULTS = "silver_checks"
 
+_LAYERS = ("bronze", "silver", "gold")
+_REPORT = "table_name string, column_name string, check_name string, failures long, passed boolean"
+
 
 @dataclass(frozen=True)
 class CheckRun:
@@ -57,6 +63,32 @@ def run_checks(
     return CheckRun(run_no, passed=not failed)
 
 
+def run_declared_checks(lake: Lake, check_file: Path | str, selection: str | None) -> DataFrame:
+    """The `check_report` of the checks in a file on the stored tables, which stay as they are.
+
+    Args:
+        selection: A layer, or a table to get every check that reads it. None selects all.
+
+    Raises:
+        ValueError: If the selection is unknown, so that a slip of the pen can't pass as a success.
+    """
+
+    def stored(layer: str, name: str) -> DataFrame:
+        for entity in ENTITIES:
+            if (layer, name) == ("silver", entity.silver_name):
+                return SilverTable(lake, entity).current()
+        return lake.table(layer, name).read()
+
+    reports = []
+    for layer, checks in read_checks(check_file).items():
+        if chosen := [each for each in checks if selection in {None, layer, *each.tables_read()}]:
+            names = {name for check in chosen for name in check.tables_read()}
+            reports.append(check_report({name: stored(layer, name) for name in names}, chosen))
+    if not reports and selection not in (None, *_LAYERS):
+        raise ValueError(f"{selection} is neither a layer nor a table that {check_file} checks")
+    return union_all(reports or [literal_rows(lake.spark, [], _REPORT)])
+
+
 def reconcile_amounts(lake: Lake, source_orders: DataFrame) -> Table:
     """Store the orders whose amounts in the fact table and in the source are over a cent apart."""
     found = amount_discrepancies(lake.table("gold", FACT_ORDERS).read(), source_orders)

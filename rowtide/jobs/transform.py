@@ -38,6 +38,7 @@ def run_transform(
     checks: Sequence[Check] = SILVER_CHECKS,
     gated: bool = False,
     run_no: int | None = None,
+    namespace: str | None = None,
 ) -> TransformRun:
     """Bring silver up to date, store the results of its checks, and replace both gold tables.
 
@@ -48,6 +49,7 @@ def run_transform(
         checks: What silver must satisfy.
         gated: Leave gold as it is if a check fails.
         run_no: The number to file the run under; see `run_checks`.
+        namespace: Where in the catalog to publish gold for other tools, if anywhere.
     """
 
     def merged(entity: Entity) -> DataFrame:
@@ -60,7 +62,7 @@ def run_transform(
     checked = run_checks(lake, run_no, checks)
     publish = checked.passed or not gated
     if publish:
-        rebuild_gold(lake, orders, customers, checked.run_no)
+        rebuild_gold(lake, orders, customers, checked.run_no, namespace)
     log.info("run %d %s gold", checked.run_no, "replaced" if publish else "held back")
     return TransformRun(checked.run_no, checked.passed, publish)
 

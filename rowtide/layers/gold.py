@@ -4,23 +4,23 @@ The maintained tables store which silver versions they reflect together with the
 that is repeated finds nothing to do, and one that was missed is made up for by the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.concurrency import concurrently
 from rowtide.entities import CUSTOMERS, ORDERS
 from rowtide.functions.numbers import money_mean, money_sum
 from rowtide.functions.times import utc_day
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import signed_rows, union_all
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.prefilter import thinned
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.skew import having_keys, lookup_join
 from rowtide.plans.gold import daily_revenue, fact_orders
 from rowtide.storage.keyed import REMOVED
 from rowtide.storage.lake import Lake
+from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import Table
 
 FACT_ORDERS, DAILY_REVENUE = "fact_orders", "agg_daily_revenue"
@@ -40,14 +40,41 @@ def rebuild_daily_revenue(lake: Lake, orders: DataFrame, run_no: int | None = No
 
 
 def rebuild_gold(
-    lake: Lake, orders: DataFrame, customers: DataFrame, run_no: int | None = None
+    lake: Lake,
+    orders: DataFrame,
+    customers: DataFrame,
+    run_no: int | None = None,
+    namespace: str | None = None,
+    after_write: Callable[[str], None] | None = None,
 ) -> None:
-    """Replace both gold tables. Each notes the `run_no` that wrote it in its marks."""
-    rebuilds = [
-        lambda: rebuild_fact_orders(lake, orders, customers, run_no),
-        lambda: rebuild_daily_revenue(lake, orders, run_no),
-    ]
-    concurrently(lake.spark, rebuilds)
+    """Replace both gold tables, or neither if a write fails. Each notes `run_no` in its marks.
+
+    Args:
+        namespace: Also publish them there; see `publish_gold`.
+        after_write: Called with each table's name once it is written and before it is visible.
+    """
+    tables = {FACT_ORDERS: fact_orders(orders, customers), DAILY_REVENUE: daily_revenue(orders)}
+    with ExitStack() as written:
+        for name, rows in tables.items():
+            written.enter_context(lake.table("gold", name).replacing(rows, {"run_no": run_no}))
+            if after_write:
+                after_write(name)
+    if namespace:
+        publish_gold(lake, namespace)
+
+
+def publish_gold(lake: Lake, namespace: str) -> None:
+    """Point the catalog's `<namespace>.<table>` at the current files of each gold table.
+
+    The names are views. Unlike a table's, their files are never cached by a reader's session, and
+    altering one leaves no moment at which it is missing.
+    """
+    spark, home = lake.spark, (lake.root / "gold" / "_namespace").absolute().path
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{home}}", home=home)
+    for name in (FACT_ORDERS, DAILY_REVENUE):
+        view, files = f"{namespace}.{name}", lake.table("gold", name).location().replace("`", "``")
+        verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+        spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
 
 class MaintainedRevenue:
@@ -129,32 +156,30 @@ class MaintainedFact:
             self.table.upsert(changes.withColumn(LAST_CHANGED, F.lit(run_no)), marks=versions)
 
     def _rebuilt(self, run_no: int) -> DataFrame:
-        rows, stored = fact_orders(self.orders.current(), self.customers.current()), None
-        if self.table.exists():
-            rows, stored = self.table.colocate(rows), self.table.read()
+        rows = fact_orders(self.orders.current(), self.customers.current())
+        stored = self.table.read() if self.table.exists() else None
         return _stamped(rows, stored, F.col(ORDERS.key), rows.columns, run_no)
 
     def _changes(self, order_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
         """The fact rows to overwrite and the keys to remove."""
         both = union_all([self._rewritten(order_changes), self._relabelled(customer_changes)])
         # Of an order that is in both, the rewritten row wins, because its flag is not null.
-        return latest_per_key(self.table.colocate(both), [ORDERS.key], [REMOVED])
+        return latest_per_key(both, [ORDERS.key], [REMOVED])
 
     def _rewritten(self, order_changes: DataFrame) -> DataFrame:
         """The new fact rows of changed orders. That of a deleted order is empty and flagged."""
         changed = order_changes.where(~_as_in_fact("before").eqNullSafe(_as_in_fact("after")))
         keyless = changed.withColumn("after", F.col("after").dropFields(ORDERS.key))
         orders = keyless.select(ORDERS.key, "after.*")
-        buyers = thinned(self.customers.current(), orders, [CUSTOMERS.key])
+        buyers = having_keys(self.customers.current(), orders, [CUSTOMERS.key])
         return fact_orders(orders, buyers).withColumn(REMOVED, F.col("last_operation").isNull())
 
     def _relabelled(self, customer_changes: DataFrame) -> DataFrame:
         """The stored fact rows of customers whose name changed, with the new name."""
         name = F.col("after.customer_name")
         renamed = customer_changes.where(~name.eqNullSafe(F.col("before.customer_name")))
-        names = renamed.select(CUSTOMERS.key, name)
-        stored = thinned(self.table.read().drop("customer_name"), names, [CUSTOMERS.key])
-        return lookup_join(stored, names, [CUSTOMERS.key], "inner")
+        names = materialize(renamed.select(CUSTOMERS.key, name))
+        return lookup_join(self.table.read().drop("customer_name"), names, [CUSTOMERS.key], "inner")
 
 
 def _as_in_fact(order: str) -> Column:

@@ -46,7 +46,7 @@ class SilverTable:
         """Each key whose row has changed since `version`, with the structs `before` and `after`.
 
         A struct is null where the key was absent. Only the changed rows are read. The result is
-        None if the table has been rewritten since, in which case the reader must start over.
+        None if the table has been rebuilt since, in which case the reader must start over.
         """
         events = self.state.changes_since(version)
         if events is None:
@@ -97,13 +97,9 @@ class SilverTable:
             self.state.replace(winners, marks=marks)
             return self
         self.state.sync_columns(winners.schema)
-        order = F.struct(*event_order(winners))
-        stored = self.state.read_for(events).select(
-            self.entity.key, F.struct("*").alias(PREVIOUS), order.alias("_stored_order")
-        )
-        paired = self.state.colocate(winners).join(stored, self.entity.key, "left")
-        newer = paired.where(F.col(PREVIOUS).isNull() | (order > F.col("_stored_order")))
-        self.state.upsert(newer.drop("_stored_order"), marks=marks)
+        stored = F.col(PREVIOUS)
+        is_newer = F.struct(*event_order(winners)) > F.struct(*event_order(winners, stored))
+        self.state.upsert(winners, marks=marks, only_if=stored.isNull() | is_newer)
         return self
 
     def forget_deletes(self, ingested_before: datetime) -> Self:
@@ -111,7 +107,7 @@ class SilverTable:
 
         Choose a time so far back that no event older than those deletes can still arrive.
         """
-        self.state.fold(keep=is_live() | (F.col("_ingested_at") >= ingested_before))
+        self.state.prune(keep=is_live() | (F.col("_ingested_at") >= ingested_before))
         return self
 
     def _winners(self, events: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Declared data-quality checks. Each can list its violations or be counted in a report."""
 
+import tomllib
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ class Check(ABC):
     table: str
     column: str
 
+    def tables_read(self) -> set[str]:
+        return {self.table}
+
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """One row per failure. The check passes if there is none."""
@@ -60,9 +65,9 @@ class RowRule(RowCheck):
         return F.count_if(self.is_broken())
 
 
-def not_null(table: str, column: str) -> RowRule:
+def not_null(table: str, column: str, name: str = "not_null") -> RowRule:
     """Fails for each row that lacks the value."""
-    return RowRule(table, column, f"`{column}` IS NOT NULL", "not_null")
+    return RowRule(table, column, f"`{column}` IS NOT NULL", name)
 
 
 @dataclass(frozen=True)
@@ -100,6 +105,9 @@ class Relationship(Check):
     parent_column: str
     name: str = "relationships"
 
+    def tables_read(self) -> set[str]:
+        return {self.table, self.parent}
+
     def violations(self, tables: Tables) -> DataFrame:
         children = tables[self.table].dropna(subset=self.column)
         orphans = lookup_join(children, self._parents(tables), [self.column], "left_anti")
@@ -115,6 +123,32 @@ class Relationship(Check):
         return tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
 
 
+_KINDS = {
+    "unique": Unique,
+    "not_null": not_null,
+    "accepted_values": AcceptedValues,
+    "relationships": Relationship,
+    "expression_is_true": RowRule,
+}
+
+
+def read_checks(path: Path | str) -> dict[str, list[Check]]:
+    """The checks of each layer from a TOML file; `plans/silver_checks.toml` shows the form."""
+
+    def declared(table: str, arguments: dict) -> Check:
+        try:
+            make = _KINDS[arguments["kind"]]
+            return make(table, **{name: arguments[name] for name in arguments.keys() - {"kind"}})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"{path}: {table} has an invalid check {arguments}") from error
+
+    layers = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    return {
+        layer: [declared(table, each) for table, checks in tables.items() for each in checks]
+        for layer, tables in layers.items()
+    }
+
+
 def check_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its `failures` and whether it `passed`.
 

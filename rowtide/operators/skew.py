@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 
 from rowtide.operators.sizes import fits_broadcast
 from rowtide.session import shuffle_width
+from rowtide.storage.scratch import materialize
 
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 _DEFAULT_PIECE_ROWS = 10_000
@@ -89,35 +90,55 @@ class HotKeys:
         by_hash = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         return F.when(self.is_hot(), by_hash[_hash(self.keys)]).otherwise(1)
 
-    def with_salt(self, rows: DataFrame) -> DataFrame:
+    def with_salt(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Add `_salt`, each row's piece.
 
-        It follows from the row's content, so a retried task sends each row where it went before.
+        It follows from the row's `columns`, by default all, so a retried task sends each row where
+        it went before.
         """
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        hashable = columns or [name for name, kind in rows.dtypes if "map<" not in kind]
         return rows.withColumn("_salt", F.pmod(F.hash(*hashable), self.piece_count()))
 
 
 def lookup_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `dimension` that has few rows per key.
 
     A dimension below Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the
     rows of each hot key (null included) are salted, and only those keys' dimension rows are
-    repeated once per salt. Identical rows stay together: aggregate those first. The key columns
-    of `rows` are then read twice, so store rows that come out of a shuffle before passing them.
+    repeated once per salt. Identical rows stay together: aggregate those first.
 
     Args:
         how: One of inner, left, left_semi and left_anti.
+        skewed_like: The stored rows that `rows` were shuffled from. The hot keys are looked for in
+            their key columns, so that the shuffle doesn't run a second time for that.
+        salt_by: Columns that tell a key's rows apart. Without them, none can be pruned.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched dimension rows")
-    if fits_broadcast(dimension) or not (hot := HotKeys.find(rows, keys)):
+    if fits_broadcast(dimension) or not (hot := HotKeys.find(skewed_like or rows, keys)):
         return rows.join(dimension, list(keys), how)
     salts = F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))
     repeated = dimension.withColumn("_salt", salts)
-    return hot.with_salt(rows).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return hot.with_salt(rows, salt_by).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def having_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """The `rows` whose keys occur in `wanted`.
+
+    The distinct keys are stored first. Spark then knows their true size, and doesn't shuffle `rows`
+    if it can broadcast them.
+    """
+    distinct = materialize(wanted.select(*keys).distinct())
+    return lookup_join(rows, distinct, keys, "left_semi", salt_by=salt_by).select(*rows.columns)
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], piece_rows: int = 0) -> DataFrame:

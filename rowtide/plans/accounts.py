@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.components import connected_components
-from rowtide.operators.prefilter import likely_matches
 from rowtide.operators.skew import lookup_join
 from rowtide.storage.scratch import materialize
 
@@ -21,8 +20,7 @@ def linked_accounts(order_log: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("left"), F.max("customer_id").alias("greatest"))
         .where(F.col("left") < F.col("greatest"))
     )
-    candidates = likely_matches(owners, reassigned, ["order_id"]).distinct()
-    links = lookup_join(candidates, reassigned, ["order_id"], "inner").select(
+    links = lookup_join(owners.distinct(), reassigned, ["order_id"], "inner", owners).select(
         "left", F.col("customer_id").alias("right")
     )
     groups = connected_components(links).withColumnRenamed("node", "customer_id")

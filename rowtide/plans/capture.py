@@ -94,7 +94,7 @@ def unwrap(envelopes: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> Da
 def snapshot_events(
     rows: DataFrame, entity: Entity, ts_ms: int, op: Column | None = None
 ) -> DataFrame:
-    """Source rows as bronze events at `ts_ms`, for loading them without the detour of a topic.
+    """Source rows as bronze events at `ts_ms`, to append without the detour of a topic.
 
     Any streamed event of the same millisecond counts as newer.
 
@@ -129,30 +129,26 @@ def topic_messages(
     partitions: int = 3,
     keep_tombstones: bool = True,
 ) -> DataFrame:
-    """The entity's binlog changes as messages; a delete is followed by its tombstone.
+    """The entity's binlog changes as messages without offsets; a delete also gives a tombstone.
 
-    A key always maps to the same partition. The offset is twice the log position, plus one for a
-    tombstone, which keeps the binlog's order without numbering the messages in a sort.
+    A key always maps to the same partition. Each message keeps its `log_pos`, and `place` sorts the
+    messages into the order in which they have to be sent.
     """
     has_tombstone = (F.col("__op") == DELETE) & F.lit(keep_tombstones)
     changes = with_json(unwrap(binlog, entity, keep=["log_pos"]), entity).withColumn(
         "_tombstone", F.explode(F.sequence(F.lit(0), has_tombstone.cast("int")))
     )
     return changes.select(
-        (F.col("log_pos") * 2 + F.col("_tombstone")).alias("msg_offset"),
         F.pmod(F.hash(entity.key), F.lit(partitions)).alias("msg_partition"),
         F.lit(entity.topic(prefix)).alias("topic"),
         F.timestamp_millis("__ts_ms").alias("msg_time"),
         F.col("key_json").cast("binary").alias("msg_key"),
         F.when(F.col("_tombstone") == 0, F.col("value_json").cast("binary")).alias("msg_value"),
+        "log_pos",
+        F.struct("log_pos", entity.key, "_tombstone").alias("place"),
     )
 
 
-def log_position(offset: Column | str) -> Column:
-    """The binlog position that a message of `topic_messages` came from."""
-    return F.shiftright(offset, 1)
-
-
 def restore(dump: DataFrame, binlog: DataFrame, entity: Entity, until_ms: int) -> DataFrame:
     """The source table as of `until_ms`, from an earlier dump and the binlog since.
 

@@ -4,60 +4,41 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.entities import CUSTOMERS, ENTITIES, LIVE_OPERATIONS, ORDERS, Entity
+from rowtide.entities import ENTITIES, Entity
 from rowtide.functions.numbers import floor_div
-from rowtide.operators.checks import (
-    AcceptedValues,
-    Check,
-    Relationship,
-    RowCheck,
-    RowRule,
-    Tables,
-    Unique,
-    not_null,
-)
+from rowtide.operators.checks import Check, RowCheck, Tables, read_checks
 from rowtide.operators.combine import labelled_union
-from rowtide.operators.prefilter import likely_matches
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.skew import having_keys, lookup_join
 from rowtide.plans.silver import current_rows, silver_view
 
-_ORDERS, _CUSTOMERS = ORDERS.silver_name, CUSTOMERS.silver_name
-
-KNOWN_CUSTOMER = Relationship(_ORDERS, "customer_id", _CUSTOMERS, "customer_id")
-POSITIVE_AMOUNT = RowRule(_ORDERS, "amount", "amount > 0")
-NO_NEGATIVE_AMOUNT = RowRule(_ORDERS, "amount", "amount >= 0", "no_negative_amounts")
-KNOWN_OPERATION = AcceptedValues(_ORDERS, "last_operation", LIVE_OPERATIONS)
-REQUIRED_VALUES = (
-    not_null(_ORDERS, "order_id"),
-    not_null(_ORDERS, "customer_id"),
-    not_null(_ORDERS, "amount"),
-    not_null(_CUSTOMERS, "customer_id"),
-    not_null(_CUSTOMERS, "customer_name"),
-)
-
-SILVER_CHECKS: tuple[Check, ...] = (
-    Unique(_ORDERS, "order_id"),
-    Unique(_CUSTOMERS, "customer_id"),
-    *REQUIRED_VALUES,
-    KNOWN_CUSTOMER,
-    POSITIVE_AMOUNT,
-    NO_NEGATIVE_AMOUNT,
-    KNOWN_OPERATION,
-)
+CHECK_FILE = Path(__file__).with_name("silver_checks.toml")
+SILVER_CHECKS = read_checks(CHECK_FILE)["silver"]
+
+
+def _named(name: str) -> list[Check]:
+    return [check for check in SILVER_CHECKS if check.name == name]
+
+
+(KNOWN_CUSTOMER,) = _named("relationships")
+(POSITIVE_AMOUNT,) = _named("expression_is_true")
+(NO_NEGATIVE_AMOUNT,) = _named("no_negative_amounts")
+(KNOWN_OPERATION,) = _named("accepted_values")
+REQUIRED_VALUES = _named("not_null")
 
 
 def suspect_rows(log: DataFrame, entity: Entity, checks: Sequence[RowCheck]) -> DataFrame:
     """The part of silver that holds all violations of `checks`, without building the rest.
 
-    A key's current row can offend only if one of its events does, so only such keys are shuffled.
+    A key's current row can offend only if one of its events does, so only such keys are ranked.
     """
     faults = [check.is_broken() for check in checks if check.table == entity.silver_name]
     offending = silver_view(log, entity).where(reduce(or_, faults, F.lit(False)))
-    return current_rows(likely_matches(log, offending, [entity.key]), entity)
+    return current_rows(having_keys(log, offending, [entity.key], salt_by=["_seq"]), entity)
 
 
 def missing_values(silver: Tables) -> DataFrame:
@@ -108,7 +89,7 @@ def orders_awaiting_customer(
     wait_micros = F.unix_micros("customer_seen_at") - F.unix_micros("order_seen_at")
     overdue = wait_micros.isNull() | (wait_micros > grace // timedelta(microseconds=1))
     return (
-        lookup_join(pairs, arrivals, ["customer_id"])
+        lookup_join(pairs, arrivals, ["customer_id"], skewed_like=order_log)
         .where(overdue)
         .select(*pairs.columns, "customer_seen_at", floor_div(wait_micros, 1000).alias("wait_ms"))
     )

@@ -107,18 +107,6 @@ def repair_events(
     return snapshot_events(rows, entity, read_at_ms, operation)
 
 
-def snapshot_leftovers(silver: DataFrame, events: DataFrame, entity: Entity) -> DataFrame:
-    """The silver rows that are older than the snapshot among `events` and that no event mentions.
-
-    A snapshot says nothing about rows that were deleted while capture was down, so they would stay
-    in silver forever. Without a snapshot there is no row.
-    """
-    reads = events.where(F.col("_cdc_op") == SNAPSHOT_READ)
-    dated = silver.withColumn("snapshot_ms", reads.agg(F.min("_cdc_ts_ms")).scalar())
-    older = dated.where("coalesce(_cdc_ts_ms < snapshot_ms, snapshot_ms IS NOT NULL)")
-    return older.join(events.select(entity.key).distinct(), entity.key, "left_anti")
-
-
 def merge_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     """The orders on which a stored silver table differs from the true current state."""
     return only_changed(pair_by_key(stored, true, [ORDERS.key], ORDERS.values)).select(

@@ -13,15 +13,19 @@ from rowtide.entities import DELETE, Entity
 from rowtide.operators.latest import latest_per_key
 
 
-def event_order(events: DataFrame) -> list[Column]:
+def event_order(events: DataFrame, event: Column | None = None) -> list[Column]:
     """What makes one event of a key newer than another: its time, then its place in the topic.
 
     History that was loaded without a topic partition counts as older than any message.
+
+    Args:
+        event: A struct with the columns of `events`; by default the row itself is the event.
     """
+    field = F.col if event is None else event.getField
     if "_partition" not in events.columns:
-        return [F.col("_cdc_ts_ms"), F.col("_seq")]
-    partition = F.col("_partition")
-    return [F.col("_cdc_ts_ms"), partition.isNotNull(), F.col("_seq"), partition]
+        return [field("_cdc_ts_ms"), field("_seq")]
+    partition = field("_partition")
+    return [field("_cdc_ts_ms"), partition.isNotNull(), field("_seq"), partition]
 
 
 def is_live(operation: Column | str = "_cdc_op") -> Column:

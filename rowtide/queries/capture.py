@@ -1,19 +1,27 @@
 """Capturing the source's changes: from its binlog, from snapshots, and back into a table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.entities import ENTITIES, ORDERS
+from rowtide.concurrency import for_each
+from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.jobs.capture import publish_changes, store_snapshot
-from rowtide.jobs.ingestion import run_ingestion
+from rowtide.jobs.ingestion import load_history, run_ingestion
+from rowtide.jobs.pipeline import reload_snapshot
 from rowtide.jobs.transform import merge_stored_bronze
+from rowtide.layers.bronze import append_events
+from rowtide.layers.gold import FACT_ORDERS
 from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import prefixed, union_all
 from rowtide.plans import capture
-from rowtide.queries.shared import SOURCES, read_each
-from rowtide.queries.sql_parts import current_sql, iso_sql
+from rowtide.queries.shared import LOGS, SOURCES, read_each
+from rowtide.queries.sql_parts import ORDER_DAY, current_sql, iso_sql
 from rowtide.sources.datasets import read_table
+from rowtide.sources.topics import TopicFolder
 from rowtide.storage.lake import Lake
+from rowtide.storage.scratch import scratch_folder
 
 DUMP_MS = 1_707_091_200_000  # 2024-02-05 00:00 UTC
 RESTORE_POINT_MS = 1_707_220_800_000  # 2024-02-06 12:00 UTC
@@ -47,8 +55,7 @@ ROUTING_SQL = f"""
 
 def cdc_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the binlog to one folder per topic, and list the written messages' fields."""
-    root = (Lake.scratch(spark).root / "topics").path
-    topics = publish_changes(read_table(spark, sf_dir, "binlog_changes"), root)
+    topics = publish_changes(read_table(spark, sf_dir, "binlog_changes"), _new_topics(spark))
     messages = union_all(topic.read() for topic in topics.values()).withColumns(
         {
             "key": F.from_json(F.col("msg_key").cast("string"), _KEY_FIELDS),
@@ -56,7 +63,7 @@ def cdc_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         }
     )
     return messages.select(
-        capture.log_position("msg_offset").alias("log_pos"),
+        "log_pos",
         F.col("msg_value").isNull().alias("is_tombstone"),
         "topic",
         F.coalesce("key.order_id", "key.customer_id").alias("record_id"),
@@ -79,12 +86,71 @@ PUBLISHED_MESSAGES_SQL = f"""
     SELECT log_pos, true AS is_tombstone, topic, record_id FROM routed WHERE op = 'd'"""
 
 
+def topic_delivery_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message's partition and offset after two runs have delivered the binlog.
+
+    The first run sees the binlog as it stood at the restore point. The second sees all of it, and
+    sends only what came after. A record's messages share a partition and keep their order.
+    """
+    binlog, destination = read_table(spark, sf_dir, "binlog_changes"), _new_topics(spark)
+    (reached,) = binlog.where(F.col("ts_ms") <= RESTORE_POINT_MS).agg(F.max("log_pos")).first()
+    publish_changes(binlog.where(F.col("log_pos") <= reached), destination)
+    topics = publish_changes(binlog, destination)
+    key = F.from_json(F.col("msg_key").cast("string"), _KEY_FIELDS)
+    return union_all(topic.read() for topic in topics.values()).select(
+        "log_pos",
+        F.col("msg_value").isNull().alias("is_tombstone"),
+        "topic",
+        F.coalesce(key["order_id"], key["customer_id"]).alias("record_id"),
+        "msg_partition",
+        "msg_offset",
+    )
+
+
+DELIVERED_MESSAGES_SQL = f"""
+    SELECT log_pos, is_tombstone, topic, record_id FROM ({PUBLISHED_MESSAGES_SQL})"""
+
+
+def snapshot_reload_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after a lake that was built on the logs has taken in a fresh snapshot.
+
+    This is how a lake recovers when capture was down for longer than the binlog is kept.
+    `from_snapshot` is false for the orders that the snapshot lacks, since it deletes nothing.
+    """
+    lake = Lake.scratch(spark)
+
+    def build(entity: Entity) -> SilverTable:
+        load_history(lake, entity, read_table(spark, sf_dir, LOGS[entity]))
+        return merge_stored_bronze(lake, entity)
+
+    orders = for_each(spark, ENTITIES, build)[ORDERS]
+    sources = read_each(spark, sf_dir, SOURCES)
+    reload_snapshot(lake, sources, (lake.root / "topics").path, SNAPSHOT_MS)
+    from_topic = F.col("_partition").isNotNull().alias("from_snapshot")
+    fact = lake.table("gold", FACT_ORDERS).read().drop("_ingested_at")
+    return fact.join(orders.state.read().select(ORDERS.key, from_topic), ORDERS.key)
+
+
+def _reloaded_sql(entity: Entity) -> str:
+    events = f"""(
+        FROM {LOGS[entity]} UNION ALL BY NAME
+        SELECT *, 'r' AS _cdc_op, {SNAPSHOT_MS} AS _cdc_ts_ms, {2**63 - 1} AS _seq, 1 AS reloaded
+        FROM {SOURCES[entity]})"""
+    return current_sql(events, entity.key)
+
+
+RELOADED_FACT_SQL = f"""
+    SELECT order_id, o.customer_id, customer_name, amount, {ORDER_DAY} AS order_date,
+        o.last_operation, o.reloaded IS NOT NULL AS from_snapshot
+    FROM {_reloaded_sql(ORDERS)} o LEFT JOIN {_reloaded_sql(CUSTOMERS)} c USING (customer_id)"""
+
+
 def cdc_replica_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver orders that start from the dump and follow the binlog through topic and bronze."""
+    """Silver orders from a bronze table that starts with the dump and follows the binlog."""
     lake = Lake.scratch(spark)
     dump, binlog = (read_table(spark, sf_dir, name) for name in ("backup_orders", "binlog_changes"))
-    SilverTable(lake, ORDERS).rebuild(capture.snapshot_events(dump, ORDERS, DUMP_MS))
-    topics = publish_changes(binlog, (lake.root / "topics").path, [ORDERS])
+    append_events(lake, ORDERS, capture.snapshot_events(dump, ORDERS, DUMP_MS), "dump")
+    topics = publish_changes(binlog, _new_topics(spark), [ORDERS])
     run_ingestion(lake, {ORDERS: topics[ORDERS].stream()})
     return merge_stored_bronze(lake, ORDERS).current().drop("_ingested_at")
 
@@ -182,3 +248,7 @@ RESTORED_ORDERS_SQL = f"""
         WHERE src_table = 'orders' AND record_id IS NOT NULL AND ts_ms <= {RESTORE_POINT_MS})
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY log_pos DESC NULLS LAST) = 1
         AND op <> 'd'"""
+
+
+def _new_topics(spark: SparkSession) -> partial[TopicFolder]:
+    return partial(TopicFolder, spark, scratch_folder(spark).path)

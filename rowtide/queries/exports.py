@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.entities import ENTITIES, ORDERS
+from rowtide.entities import ORDERS
 from rowtide.jobs.exports import GOLD_EXPORTS, export, run_exports
 from rowtide.layers.gold import rebuild_daily_revenue, rebuild_fact_orders, rebuild_gold
 from rowtide.plans.gold import daily_revenue, in_bi_types
@@ -24,7 +24,7 @@ def daily_revenue_summary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_order_detail_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export each customer's totals as CSV, biggest spender first, and read the files back."""
     lake = Lake.scratch(spark)
-    rebuild_fact_orders(lake, *(current(spark, sf_dir, entity) for entity in ENTITIES))
+    rebuild_fact_orders(lake, *both_stored_silver(lake, sf_dir))
     return _exported(lake, "customer_order_detail")
 
 

@@ -1,19 +1,27 @@
 """The gold tables, the jobs that publish them, and dashboards on top."""
 
+import uuid
+from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.concurrency import concurrently
-from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS
+from rowtide.concurrency import concurrently, for_each
+from rowtide.entities import CUSTOMERS, ORDERS, Entity
+from rowtide.functions.numbers import MONEY_TOTAL
 from rowtide.jobs.transform import published_gold, run_transform, table_totals
 from rowtide.layers.gold import (
+    DAILY_REVENUE,
+    FACT_ORDERS,
     MaintainedFact,
     MaintainedRevenue,
     rebuild_daily_revenue,
     rebuild_fact_orders,
+    rebuild_gold,
 )
+from rowtide.layers.silver import SilverTable
 from rowtide.operators.combine import labelled_union
 from rowtide.plans.bronze import as_of_time, as_of_version
 from rowtide.plans.dashboards import cohort_revenue, revenue_trend
@@ -23,6 +31,7 @@ from rowtide.queries.shared import (
     MID_MONTH,
     WEEK_2,
     WEEK_4,
+    PlannedStop,
     as_seen_by_three_runs,
     both_stored_silver,
     current,
@@ -40,6 +49,7 @@ from rowtide.queries.sql_parts import (
     instant_sql,
 )
 from rowtide.sources.datasets import read_table
+from rowtide.sources.literals import literal_rows
 from rowtide.storage.lake import Lake
 
 
@@ -88,13 +98,56 @@ def agg_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 DAILY_REVENUE_SQL = daily_revenue_sql(CURRENT_ORDERS)
 
 
+def gold_catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a reader who knows only the catalog names sees of gold after each of three runs.
+
+    The first run sees the logs up to the middle of the month. The second sees all, and fails
+    between writing one table and the other, which changes neither name. The third succeeds.
+    """
+    lake, namespace, reader = Lake.scratch(spark), f"gold_{uuid.uuid4().hex}", spark.newSession()
+    logs = read_each(spark, sf_dir, LOGS)
+
+    def silver(seen: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        def merged(entity: Entity) -> DataFrame:
+            return SilverTable(lake, entity).catch_up(seen(logs[entity]), "_ingested_at").current()
+
+        return list(for_each(spark, logs, merged).values())
+
+    def measured(run_no: int) -> list[Row]:
+        totals = (
+            f"SELECT {run_no}, '{name}', count(*), sum({amount}) FROM {namespace}.{name}"
+            for name, amount in {FACT_ORDERS: "amount", DAILY_REVENUE: "total_revenue"}.items()
+        )
+        return reader.sql(" UNION ALL ".join(totals)).collect()
+
+    def stop(name: str) -> None:
+        raise PlannedStop(f"after writing {name}")
+
+    rebuild_gold(lake, *silver(lambda log: as_of_time(log, MID_MONTH)), 1, namespace)
+    rows, whole = measured(1), silver(lambda log: log)
+    with suppress(PlannedStop):
+        rebuild_gold(lake, *whole, 2, namespace, after_write=stop)
+    rows += measured(2)
+    rebuild_gold(lake, *whole, 3, namespace)
+    schema = f"run_no int, table_name string, row_count bigint, amount_total {MONEY_TOTAL}"
+    return literal_rows(spark, rows + measured(3), schema)
+
+
+_FIRST_HALF = f"(FROM order_log WHERE _ingested_at <= {instant_sql(MID_MONTH)})"
+GOLD_BY_NAME_SQL = " UNION ALL ".join(
+    f"""SELECT {run_no} AS run_no, '{name}' AS table_name, {rows} AS row_count,
+        sum(amount)::DECIMAL(20, 2) AS amount_total FROM {current_sql(log, "order_id")}"""
+    for run_no, log in enumerate([_FIRST_HALF, _FIRST_HALF, "order_log"], start=1)
+    for name, rows in [(FACT_ORDERS, "count(*)"), (DAILY_REVENUE, f"count(DISTINCT [{ORDER_DAY}])")]
+)
+
+
 def order_point_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look the order with the greatest id up in the stored fact table.
 
     It is the quickest way to see that a new order has made it all the way to gold.
     """
-    orders, customers = (current(spark, sf_dir, entity) for entity in ENTITIES)
-    fact = rebuild_fact_orders(Lake.scratch(spark), orders, customers).read()
+    fact = fact_orders(spark, sf_dir)
     (newest,) = fact.agg(F.max("order_id")).first()
     return find_order(fact, newest)
 

@@ -12,9 +12,10 @@ from rowtide.concurrency import concurrently, for_each
 from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from rowtide.jobs.ingestion import load_history, run_ingestion
 from rowtide.jobs.pipeline import refresh_revenue, run_cycle
+from rowtide.jobs.transform import merge_stored_bronze
 from rowtide.layers.gold import FACT_ORDERS
 from rowtide.operators.combine import labelled_union
-from rowtide.queries.shared import FEBRUARY, TOPICS, by_table, read_each, stream_each
+from rowtide.queries.shared import FEBRUARY, TOPICS, PlannedStop, by_table, read_each, stream_each
 from rowtide.queries.sql_parts import (
     CUSTOMER_EVENTS,
     MESSAGES,
@@ -30,8 +31,8 @@ from rowtide.queries.sql_parts import (
 from rowtide.sources.datasets import read_table, stream_table
 from rowtide.sources.topics import TopicFolder
 from rowtide.storage.lake import Lake
+from rowtide.storage.scratch import materialize
 from rowtide.streaming.bronze import DISCOVERED, ingest, ingest_evolving
-from rowtide.streaming.live_tables import live_silver
 from rowtide.streaming.rejects import MessageQuarantine
 
 log = logging.getLogger(__name__)
@@ -104,6 +105,48 @@ INGESTION_RUNS_SQL = f"""
     LEFT JOIN accepted USING (table_name) GROUP BY 1, 2"""
 
 
+def bronze_progress_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A recovery drill: each partition's rows before and after ingestion has lost its progress.
+
+    The first run gets each partition up to its last message of January. The second starts with no
+    progress at all and sees the whole topics, and appends only what lies past bronze's offsets.
+    """
+    lake = Lake.scratch(spark)
+    without_progress = Lake(spark, lake.root.path, (lake.root / "new_progress").path)
+
+    def drill(entity: Entity) -> DataFrame:
+        last = F.max(F.when(F.col("msg_time") < FEBRUARY, F.col("msg_offset"))).alias("last")
+        partitions = read_table(spark, sf_dir, TOPICS[entity]).groupBy("msg_partition").agg(last)
+        partitions, topic = materialize(partitions), stream_table(spark, sf_dir, TOPICS[entity])
+        arrived = topic.join(F.broadcast(partitions), "msg_partition").where("msg_offset <= last")
+        run_ingestion(lake, {entity: arrived})
+        bronze = lake.table("bronze", entity.name)
+        is_earlier = F.col("_batch_id") <= bronze.latest().number
+        run_ingestion(without_progress, {entity: topic}, recover=True)
+
+        counts = {"rows_before": is_earlier, "rows_added": ~is_earlier, "total_rows": F.lit(True)}
+        stored = bronze.read().groupBy(F.col("_partition").alias("msg_partition"))
+        figures = stored.agg(
+            F.max(F.when(is_earlier, F.col("_seq"))).alias("resumed_after"),
+            *(F.count_if(counted).alias(name) for name, counted in counts.items()),
+        )
+        every_partition = partitions.drop("last").join(figures, "msg_partition", "left")
+        return every_partition.fillna(0, list(counts))
+
+    return by_table(for_each(spark, TOPICS, drill))
+
+
+RECOVERED_PARTITIONS_SQL = f"""
+    SELECT table_name, msg_partition,
+        max(msg_offset) FILTER (is_earlier AND record_id IS NOT NULL) AS resumed_after,
+        count(record_id) FILTER (is_earlier) AS rows_before,
+        count(record_id) - rows_before AS rows_added, count(record_id) AS total_rows
+    FROM (SELECT *, msg_offset <= max(msg_offset) FILTER (msg_time < {instant_sql(FEBRUARY)})
+            OVER (PARTITION BY table_name, msg_partition) AS is_earlier
+        FROM {MESSAGES})
+    GROUP BY 1, 2"""
+
+
 def cdc_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after two cycles that carry raw messages through bronze and silver.
 
@@ -177,12 +220,13 @@ MESSAGE_REJECTS_SQL = f"""
 
 
 def rejects_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current orders from the topic, once the rejects that can be repaired are merged as well."""
+    """Current orders from the topic, once the rejects that can be repaired are in bronze too."""
     lake, messages = Lake.scratch(spark), stream_table(spark, sf_dir, "order_messages")
     quarantine = MessageQuarantine(lake)
-    jobs = [live_silver(lake, ORDERS, messages), quarantine.follow({ORDERS: messages})]
+    jobs = [ingest(lake, ORDERS, messages), quarantine.follow({ORDERS: messages})]
     concurrently(spark, [job.drain for job in jobs])
-    return quarantine.replay(ORDERS).current().drop("_ingested_at")
+    quarantine.replay(ORDERS)
+    return merge_stored_bronze(lake, ORDERS).current().drop("_ingested_at")
 
 
 _REPAIRED_MESSAGES = f"""(
@@ -196,10 +240,6 @@ REPLAYED_ORDERS_SQL = f"""
     FROM {current_sql(order_events_sql(_REPAIRED_MESSAGES), "order_id", ties=TOPIC_TIES)}"""
 
 
-class PlannedStop(Exception):
-    """Ends a run of the restart drill."""
-
-
 def _run_and_stop_early(lake: Lake, topics: dict[Entity, DataFrame]) -> None:
     def stop(batch_number: int) -> None:
         raise PlannedStop(f"after batch {batch_number}")

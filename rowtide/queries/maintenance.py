@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField
 
 from rowtide.entities import ORDERS
+from rowtide.jobs.clustering import ClusteredSilver
+from rowtide.jobs.compaction import compact
 from rowtide.jobs.ingestion import load_history
-from rowtide.jobs.layout import ClusteredSilver, compact
 from rowtide.jobs.preview import log_preview
 from rowtide.layers.silver import SilverTable
-from rowtide.queries.shared import WEEK_3, as_seen_by_three_runs
-from rowtide.queries.sql_parts import CURRENT_ORDERS, ORDER_EVENTS, instant_sql
+from rowtide.queries.shared import WEEK_3
+from rowtide.queries.sql_parts import CURRENT_ORDERS, ORDER_EVENTS, current_sql, instant_sql
 from rowtide.sources.datasets import read_table, stream_table
 from rowtide.storage.lake import Lake
 from rowtide.streaming.bronze import ingest
@@ -81,19 +82,28 @@ def cluster_by_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _orders_with_files(clustered)
 
 
+CLUSTERED_ORDERS_SQL = f"SELECT order_id, customer_id, amount, order_date FROM {CURRENT_ORDERS}"
+
+
 def incremental_recluster(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each order with its file after three merges that recluster only what is new or recent.
+    """Each order with its file, after each batch of corrections has been merged and reclustered.
 
-    Orders that no later merge touched are still in the files of the first run.
+    Only the files whose ranges a batch touches are rewritten. All others are still those that were
+    laid out from the log.
     """
     clustered = _clustered_orders(spark)
-    for bronze in as_seen_by_three_runs(read_table(spark, sf_dir, "order_log")):
-        clustered.silver.catch_up(bronze, cursor_column="_ingested_at")
+    corrections = read_table(spark, sf_dir, "order_corrections")
+    clustered.silver.rebuild(read_table(spark, sf_dir, "order_log"))
+    clustered.refresh()
+    for (batch,) in sorted(corrections.select("_batch_id").distinct().collect()):
+        clustered.silver.merge(corrections.where(F.col("_batch_id") == batch))
         clustered.refresh()
     return _orders_with_files(clustered)
 
 
-CLUSTERED_ORDERS_SQL = f"SELECT order_id, customer_id, amount, order_date FROM {CURRENT_ORDERS}"
+RECLUSTERED_ORDERS_SQL = f"""
+    SELECT order_id, customer_id, amount, order_date
+    FROM {current_sql("(FROM order_log UNION ALL BY NAME FROM order_corrections)", "order_id")}"""
 
 
 def compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:

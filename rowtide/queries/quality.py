@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.entities import CUSTOMERS, ENTITIES, ORDERS
-from rowtide.jobs.quality import quarantine_orders
+from rowtide.entities import CUSTOMERS, ORDERS
+from rowtide.jobs.quality import quarantine_orders, run_declared_checks
 from rowtide.operators.checks import RowCheck, Tables, Unique, check_report
 from rowtide.operators.combine import labelled_union
 from rowtide.plans import quality
@@ -14,6 +14,7 @@ from rowtide.queries.shared import LOGS, both_stored_silver, current, read_each
 from rowtide.queries.sql_parts import CURRENT_CUSTOMERS, CURRENT_ORDERS
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
+from rowtide.storage.scratch import materialize
 
 
 def dq_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,8 +55,10 @@ def dq_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     In the fact table they have no name, and reports by customer can't place them.
     """
-    silver = {entity.silver_name: current(spark, sf_dir, entity) for entity in ENTITIES}
-    return quality.KNOWN_CUSTOMER.violations(silver).select("order_id", "customer_id")
+    # The join looks for hot customers first, which must not rank the log a second time.
+    orders = materialize(current(spark, sf_dir, ORDERS).select("order_id", "customer_id"))
+    silver = {ORDERS.silver_name: orders, CUSTOMERS.silver_name: current(spark, sf_dir, CUSTOMERS)}
+    return quality.KNOWN_CUSTOMER.violations(silver)
 
 
 ORPHAN_ORDERS_SQL = f"""
@@ -129,6 +132,38 @@ CHECK_REPORT_SQL = f"""
         UNION ALL SELECT 'customers_silver', * FROM customer_checks)"""
 
 
+def declared_checks_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the checks in the check file fare on a stored lake, for two layers and for one table."""
+    lake, failed = Lake.scratch(spark), ~F.col("passed")
+    both_stored_silver(lake, sf_dir)
+    failed_name = F.when(failed, F.concat_ws(".", "table_name", "column_name", "check_name"))
+
+    def summary(selection: str) -> DataFrame:
+        return run_declared_checks(lake, quality.CHECK_FILE, selection).agg(
+            F.count("*").cast("int").alias("checks_run"),
+            F.count_if(failed).cast("int").alias("checks_failed"),
+            F.coalesce(F.sum("failures"), F.lit(0)).alias("total_failures"),
+            F.array_join(F.sort_array(F.collect_list(failed_name)), ",").alias("failed_checks"),
+            (F.count_if(failed) == 0).alias("succeeded"),
+        )
+
+    selections = ("silver", CUSTOMERS.silver_name, "gold")
+    return labelled_union("selection", {selection: summary(selection) for selection in selections})
+
+
+SELECTED_CHECKS_SQL = f"""
+    SELECT selection, count(passed)::INT AS checks_run,
+        (count(*) FILTER (NOT passed))::INT AS checks_failed,
+        coalesce(sum(failures), 0)::BIGINT AS total_failures,
+        coalesce(string_agg(name, ',' ORDER BY name) FILTER (NOT passed), '') AS failed_checks,
+        checks_failed = 0 AS succeeded
+    FROM (VALUES ('silver'), ('customers_silver'), ('gold')) asked (selection)
+    LEFT JOIN (SELECT *, concat_ws('.', table_name, column_name, check_name) AS name
+        FROM ({CHECK_REPORT_SQL}))
+    ON selection IN ('silver', if(check_name = 'relationships', 'customers_silver', table_name))
+    GROUP BY 1"""
+
+
 def orders_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the current orders into a clean and a quarantine table, and list both together.
 

@@ -25,6 +25,10 @@ MID_MONTH = datetime(2024, 1, 15, 12, tzinfo=UTC)
 FEBRUARY = datetime(2024, 2, 1, tzinfo=UTC)
 
 
+class PlannedStop(Exception):
+    """Ends a run half way, in a drill that shows what readers and the next run then find."""
+
+
 def read_each(
     spark: SparkSession, sf_dir: str, names: Mapping[Entity, str]
 ) -> dict[Entity, DataFrame]:

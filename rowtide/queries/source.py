@@ -6,25 +6,15 @@ from pyspark.sql import functions as F
 from rowtide.entities import CUSTOMERS, ORDERS, Entity
 from rowtide.jobs.bootstrap import merge_extract, seed_if_empty
 from rowtide.jobs.headcount import run_headcount
-from rowtide.layers.silver import SilverTable
+from rowtide.jobs.ingestion import load_history
+from rowtide.jobs.pipeline import repair_from_source
 from rowtide.operators.combine import union_all
-from rowtide.plans.bronze import decode_messages
-from rowtide.plans.reconciliation import (
-    amount_discrepancies,
-    disagreeing_ranges,
-    disagreements,
-    repair_events,
-    snapshot_leftovers,
-)
+from rowtide.plans.reconciliation import amount_discrepancies, disagreeing_ranges, disagreements
 from rowtide.plans.silver import current_rows
+from rowtide.plans.snapshots import MISSED_DELETE, snapshot_leftovers
 from rowtide.queries.capture import SNAPSHOT_MS
 from rowtide.queries.shared import LOGS, SOURCES, by_table, current, read_each
-from rowtide.queries.sql_parts import (
-    CURRENT_CUSTOMERS,
-    CURRENT_ORDERS,
-    CUSTOMER_EVENTS,
-    current_sql,
-)
+from rowtide.queries.sql_parts import CURRENT_ORDERS, current_sql
 from rowtide.sources.database import DumpTable, scan_in_ranges
 from rowtide.sources.datasets import read_table
 from rowtide.storage.lake import Lake
@@ -152,12 +142,10 @@ DISAGREEING_RANGES_SQL = f"""
 
 
 def reconciliation_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver orders after merging a correcting event for each that disagrees with the source."""
-    log = read_table(spark, sf_dir, "order_log")
-    silver = SilverTable(Lake.scratch(spark), ORDERS).rebuild(log)
-    source = read_table(spark, sf_dir, "source_orders")
-    silver.merge(repair_events(silver.current(), source, ORDERS, SNAPSHOT_MS))
-    return silver.current().drop("_ingested_at")
+    """Silver orders once bronze has a correcting event for each that disagrees with the source."""
+    lake, source = Lake.scratch(spark), read_table(spark, sf_dir, "source_orders")
+    load_history(lake, ORDERS, read_table(spark, sf_dir, "order_log"))
+    return repair_from_source(lake, ORDERS, source, SNAPSHOT_MS).current().drop("_ingested_at")
 
 
 # Holds as long as no event in the log is newer than the source's snapshot.
@@ -171,24 +159,23 @@ REPAIRED_ORDERS_SQL = f"""
 
 
 def customers_missing_from_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The silver customers that the topic's new snapshot lacks, a sign of missed deletes."""
-    events = decode_messages(read_table(spark, sf_dir, "customer_messages"), CUSTOMERS)
-    leftovers = snapshot_leftovers(current(spark, sf_dir, CUSTOMERS), events, CUSTOMERS)
-    return leftovers.select("customer_id", "customer_name", "_cdc_ts_ms", "snapshot_ms")
-
+    """The silver customers that a new snapshot lacks, and whether their deletes were missed.
 
-SNAPSHOT_LEFTOVERS_SQL = f"""
-    WITH events AS {CUSTOMER_EVENTS}
-    FROM (SELECT customer_id, customer_name, _cdc_ts_ms,
-            (SELECT min(_cdc_ts_ms) FROM events WHERE _cdc_op = 'r') AS snapshot_ms
-        FROM {CURRENT_CUSTOMERS} WHERE customer_id NOT IN (SELECT customer_id FROM events))
-    WHERE coalesce(_cdc_ts_ms, snapshot_ms - 1) < snapshot_ms"""
+    `is_deleted` is true only if the live table lacks the customer too. For the others, `cause` says
+    why the snapshot doesn't have them.
+    """
+    messages = read_table(spark, sf_dir, "customer_snapshots")
+    source = read_table(spark, sf_dir, "source_customers")
+    leftovers = snapshot_leftovers(current(spark, sf_dir, CUSTOMERS), messages, CUSTOMERS, source)
+    shown = ["customer_id", "customer_name", "_cdc_ts_ms", "snapshot_ms", "cause"]
+    return leftovers.select(*shown, (F.col("cause") == MISSED_DELETE).alias("is_deleted"))
 
 
 def department_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headcount job's summary for each of the three departments."""
     employees = read_table(spark, sf_dir, "employees")
-    return union_all(run_headcount(employees, dept) for dept in ("offices", "sales", "production"))
+    departments = ("offices", "sales", "production")
+    return union_all(run_headcount(employees, dept).summary for dept in departments)
 
 
 HEADCOUNT_SQL = """

@@ -11,9 +11,14 @@ _IMAGE = f"struct<{_ORDER}, customer_name string, join_date timestamp, updated_a
 
 SCHEMAS = {
     "order_log": f"{_ORDER}, _cdc_deleted boolean, {_EVENT}",
+    "order_corrections": f"{_ORDER}, _cdc_deleted boolean, {_EVENT}",
     "customer_log": f"{_CUSTOMER}, {_EVENT}",
     "order_messages": MESSAGE_SCHEMA,
     "customer_messages": MESSAGE_SCHEMA,
+    "customer_snapshots": (
+        "msg_offset bigint, msg_partition int, msg_time timestamp, msg_key binary, "
+        "msg_value binary, snapshot_ms bigint, is_first boolean, is_last boolean"
+    ),
     "binlog_changes": (
         "log_pos bigint, db_name string, src_table string, op string, ts_ms bigint, "
         f"row_before {_IMAGE}, row_after {_IMAGE}"

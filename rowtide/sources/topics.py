@@ -1,10 +1,15 @@
-"""Change topics as streams of messages, from Kafka or from a folder of Parquet files."""
+"""Change topics on Kafka or in folders of Parquet files: reading them and delivering to them."""
+
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.operators.numbering import numbered
 from rowtide.storage.folders import Folder
+from rowtide.storage.tables import Table
+from rowtide.storage.versions import Marks
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition int, topic string, msg_time timestamp, "
@@ -65,27 +70,76 @@ def parquet_stream(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages for the Kafka connector. One task sends all of a record's messages, by `place`."""
+    return (
+        messages.repartition("msg_key")
+        .sortWithinPartitions("place")
+        .selectExpr("topic", "msg_partition AS partition", "msg_key AS key", "msg_value AS value")
+    )
+
+
+class Topic(Protocol):
+    """Somewhere to deliver messages that remembers the sender's progress."""
+
+    def marks(self) -> Marks:
+        """The marks of all deliveries so far, later ones overriding earlier ones."""
+
+    def deliver(self, messages: DataFrame, marks: Marks) -> None:
+        """Append the result of `plans.capture.topic_messages`."""
+
+
+class KafkaTopic:
+    """A topic on a broker, with the progress of its deliveries in a folder below `progress_root`.
+
+    Spark's connector has no transactions: a run that fails half way sends its messages again.
+    """
+
+    def __init__(self, spark: SparkSession, servers: str, progress_root: str, topic: str):
+        options = kafka_options(servers, topic).items()
+        self.connection = {name: value for name, value in options if name.startswith("kafka.")}
+        self.progress = Table(spark, (Folder(spark, progress_root) / topic).path)
+
+    def marks(self) -> Marks:
+        return self.progress.marks()
+
+    def deliver(self, messages: DataFrame, marks: Marks) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self.connection).save()
+        self.progress.replace(messages.limit(0), marks={**self.marks(), **marks})
+
+
 class TopicFolder:
     """A topic's messages as Parquet files, for backfills, replays and sites without a broker."""
 
     def __init__(self, spark: SparkSession, root: str, topic: str):
         self.spark = spark
         self.folder = Folder(spark, root) / topic
+        self._deliveries = Table(spark, self.folder.path)
+
+    def marks(self) -> Marks:
+        return self._deliveries.marks()
+
+    def deliver(self, messages: DataFrame, marks: Marks) -> None:
+        """Give the messages each partition's next offsets, and add them and the marks at once."""
+        rows, ends = numbered(messages, "msg_partition", ["place"], "msg_offset", self._ends())
+        self._deliveries.append(rows.drop("place"), marks={**marks, "ends": sorted(ends.items())})
 
     def append(self, messages: DataFrame) -> None:
+        """Copy in messages that have their offsets already, before any are delivered."""
         columns = StructType.fromDDL(MESSAGE_SCHEMA).names
         messages.select(*columns).write.mode("append").parquet(self.folder.path)
 
-    def append_new(self, messages: DataFrame) -> None:
-        """Add those messages whose partition and offset the folder doesn't hold yet."""
-        if self.folder.exists():
-            (lowest,) = messages.agg(F.min("msg_offset")).first()
-            overlap = self.read().where(F.col("msg_offset") >= lowest)
-            messages = messages.join(overlap, ["msg_partition", "msg_offset"], "left_anti")
-        self.append(messages)
-
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder.path)
+        """All messages. Those that were delivered from a binlog have their `log_pos`."""
+        reader = self.spark.read.schema(f"{MESSAGE_SCHEMA}, log_pos bigint")
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def stream(self, **options: str) -> DataFrame:
+        options["recursiveFileLookup"] = "true"
         return parquet_stream(self.spark, self.folder.path, MESSAGE_SCHEMA, **options)
+
+    def _ends(self) -> dict[int, int]:
+        """The offset after the last one in each partition."""
+        if self._deliveries.exists() or not self.folder.exists():
+            return dict(self.marks().get("ends", []))
+        return dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())

@@ -1,118 +1,116 @@
-"""Tables with one row per key, which take changes without being rewritten or shuffled.
+"""Tables with one row per key, which take changes without being shuffled.
 
-An upsert writes only the changed rows, as a layer on top of the last full copy. All layers are
-partitions of one bucketed Spark table, so picking each key's newest row, and joining changes to
-it, leaves the stored rows where they are.
+Every version is a whole copy in plain Parquet, bucketed by key. An upsert sends only the changes to
+the buckets, and each task writes its bucket anew: the stored rows without the changed keys, and the
+changed rows.
 """
 
-import hashlib
+import dataclasses
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.prefilter import thinned
 from rowtide.operators.schemas import SchemaChanges, align, schema_changes
 from rowtide.operators.sizes import estimated_bytes
-from rowtide.session import shuffle_width
+from rowtide.session import shuffle_width, with_timestamp_statistics
 from rowtide.storage.folders import Folder
 from rowtide.storage.versions import VERSION, Marks, Version, VersionedFolder
 
 REMOVED = "_removed"
 PREVIOUS = "_previous"
 
+_ROWS, _CHANGES = "rows", "changes"
 _LEAST_BUCKET_BYTES = 2**24
+_MOST_HASHED_BYTES = 2**24
 
 
 class KeyedTable(VersionedFolder):
     """A table that is unique in `keys` and bucketed by the first of them.
 
     Args:
-        buckets: How many buckets a full copy gets. By default that follows its size, from one per
-            core up to the session's shuffle partitions, at which one shuffle both ranks and writes.
-        max_layers: How many upserts may pile up before they are folded into a new full copy.
+        buckets: By default their number follows the table's size, from one per core up to the
+            session's shuffle partitions, and is raised whenever the table has doubled.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        buckets: int | None = None,
-        max_layers: int = 16,
+        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
     ):
         # The catalog would look for a relative path below its warehouse.
         super().__init__(spark, Folder(spark, path).absolute().path)
         self.keys = list(keys)
         self.buckets = buckets
-        self.max_layers = max_layers
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         latest = self.latest()
-        return self._resolved(self._layers(latest), latest)
-
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """At least the rows whose first key occurs in `wanted`, for a join with it.
-
-        If `wanted` is much the smaller, most other rows are dropped before they are sorted.
-        """
-        latest = self.latest()
-        return self._resolved(thinned(self._layers(latest), wanted, self.keys[:1]), latest)
+        return self.spark.read.schema(latest.schema).parquet(self._rows_of(latest))
 
     def changes_since(self, number: int | None) -> DataFrame | None:
         """Each key's last upsert after version `number`, with the `_previous` row of its first.
 
-        The result is None if the table has been rewritten since, so that they can't be told apart.
+        The result is None if the table has been replaced since, or a version between has expired.
         """
         latest = self.latest()
-        if number is None or number < latest.layout["changes_since"]:
+        if number is None:
+            return None
+        folders = [self._folder_of(n) / _CHANGES for n in range(number + 1, latest.number + 1)]
+        if not all(folder.exists() for folder in folders):
             return None
-        upserts = [layer for layer in latest.folders[1:] if layer > number]
-        rows = self._layers(latest).where(F.col(VERSION).isin(upserts))
-        if len(upserts) > 1:
+        rows = self._read_changes(latest, *(folder.path for folder in folders))
+        if len(folders) > 1:
             oldest = F.first(PREVIOUS).over(Window.partitionBy(*self.keys).orderBy(VERSION))
             rows = latest_per_key(rows.withColumn(PREVIOUS, oldest), self.keys, [VERSION])
         return rows.drop(VERSION)
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Partition `rows` like the table, so that a join with it moves only them."""
-        return rows.repartition(self.latest().layout["buckets"], self.keys[0])
-
     def replace(self, rows: DataFrame, *, marks: Marks | None = None) -> Self:
         """Make `rows`, which must be unique in the keys, the whole table."""
-        return self._write_copy(rows, marks or {}, changes_since=self.next_number())
+        with self._replacing(rows, marks or {}):
+            return self
 
-    def upsert(self, changes: DataFrame, *, marks: Marks | None = None) -> Self:
+    def upsert(
+        self, changes: DataFrame, *, marks: Marks | None = None, only_if: Column | str = "true"
+    ) -> Self:
         """Insert or overwrite one row per key, creating the table if it is absent.
 
-        Besides the table's columns, `changes` may have `_removed`, which takes the key out of the
-        table, and `_previous`, the replaced row, which is kept for readers of `changes_since`.
+        Args:
+            changes: The table's columns, and perhaps `_removed`, which takes the key out.
+            only_if: Apply only the changes that meet this. It may use `_previous`, the stored row.
         """
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
         if not self.exists():
-            kept = _without_removed(changes) if REMOVED in changes.columns else changes
-            return self.replace(kept.drop(REMOVED, PREVIOUS), marks=marks)
+            return self.replace(_without_removed(changes), marks=marks)
         latest = self.latest()
-        if differences := schema_changes(latest.schema, changes.drop(REMOVED, PREVIOUS).schema):
+        if differences := schema_changes(latest.schema, changes.drop(REMOVED).schema):
             raise ValueError(f"the changes don't fit {self.folder.path}: {differences}")
-        if len(latest.folders) > self.max_layers:
-            latest = self.fold().latest()
-        self._write(changes, latest.extended(marks))
-        return self
 
-    def fold(self, keep: Column | None = None) -> Self:
-        """Rewrite all layers as one. Readers of changes who were up to date carry on from it.
+        # Where its rows lie, and in how many buckets, is filled in once the changes are known.
+        layout = dict(latest.layout)
+        version = dataclasses.replace(latest.extended(marks), folders=[], layout=layout)
+        with self._writing(version) as path, self._bucketed(latest) as stored:
+            previous = stored.select(*self.keys, F.struct("*").alias(PREVIOUS))
+            paired = self._dealt_out(changes, latest).join(previous, self.keys, "left")
+            applied = paired.where(only_if).withColumn(VERSION, F.lit(version.number).cast("long"))
+            applied.write.parquet(f"{path}/{_CHANGES}")
+            applied = self._read_changes(latest, f"{path}/{_CHANGES}")
+            if applied.isEmpty():
+                version.folders.extend(latest.folders)
+            else:
+                version.folders.append(version.number)
+                layout["buckets"] = self._write_merged(stored, applied, latest, path)
+        return self
 
-        Args:
-            keep: Leave out the rows that don't meet this, without reporting them as changes.
-        """
-        latest = self.latest()
-        rows = self.read() if keep is None else self.read().where(keep)
-        return self._write_copy(rows, latest.marks, changes_since=latest.number)
+    def prune(self, keep: Column) -> Self:
+        """Drop the rows that don't meet `keep`, without reporting them as changes."""
+        with self._replacing(self.read().where(keep), self.marks()) as path:
+            (Folder(self.spark, path) / _CHANGES).create()
+        return self
 
     def sync_columns(self, schema: StructType) -> SchemaChanges:
         """Add, drop and retype stored columns to match `schema`, and say what differed."""
@@ -122,52 +120,76 @@ class KeyedTable(VersionedFolder):
             self.replace(align(self.read(), schema), marks=latest.marks)
         return differences
 
-    def _resolved(self, layers: DataFrame, version: Version) -> DataFrame:
-        if len(version.folders) > 1:
-            layers = _without_removed(latest_per_key(layers, self.keys, [VERSION]))
-        return layers.select(*version.schema.names)
-
-    def _write_copy(self, rows: DataFrame, marks: Marks, changes_since: int) -> Self:
-        number = self.next_number()
-        table_id = self.latest().layout["id"] if self.exists() else uuid.uuid4().hex
-        buckets = self.buckets or self._buckets_for(rows)
-        layout = {"id": table_id, "buckets": buckets, "changes_since": changes_since}
-        self._write(rows, Version(number, [number], rows.schema, layout, dict(marks)))
-        return self
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        by_size = estimated_bytes(rows) // _LEAST_BUCKET_BYTES
-        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        cores = self.spark.sparkContext.defaultParallelism
-        return min(max(by_size, cores), shuffle_width(self.spark), allowed)
-
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        # Spark writes buckets only through its catalog. The entry is external, so that dropping it
-        # leaves the files.
-        buckets, entry = version.layout["buckets"], f"rowtide_staging_{uuid.uuid4().hex}"
+    @contextmanager
+    def _replacing(self, rows: DataFrame, marks: Marks) -> Iterator[str]:
+        number, buckets = self.next_number(), self._buckets_for(estimated_bytes(rows))
+        version = Version(number, [number], rows.schema, {"buckets": buckets}, dict(marks))
         with self._writing(version) as path:
-            writer = rows.repartition(buckets, self.keys[0]).write.bucketBy(buckets, self.keys[0])
-            writer.sortBy(*self.keys).saveAsTable(entry, format="parquet", path=path)
-            self.spark.sql(f"DROP TABLE {entry}")
-
-    def _layers(self, version: Version) -> DataFrame:
-        """The rows of all layers of a version, read through an external catalog entry."""
+            self._write_buckets(rows.repartition(buckets, self.keys[0]), buckets, path)
+            yield path
+
+    def _write_merged(
+        self, stored: DataFrame, changes: DataFrame, latest: Version, path: str
+    ) -> int:
+        """Write the stored rows with the changes applied, and return the number of buckets."""
+        changed_keys = self._dealt_out(changes.select(*self.keys), latest)
+        untouched = stored.join(changed_keys, self.keys, "left_anti").select(*stored.columns)
+        changed = _without_removed(changes).select(*stored.columns)
+        buckets = latest.layout["buckets"]
+        wanted = self._buckets_for(estimated_bytes(self.read()) + estimated_bytes(changed))
+        if wanted >= 2 * buckets or self.buckets not in (None, buckets):
+            rows, buckets = untouched.union(changed).repartition(wanted, self.keys[0]), wanted
+        else:
+            rows = untouched.union(changed.repartition(buckets, self.keys[0]))
+        self._write_buckets(rows, buckets, path)
+        return buckets
+
+    def _dealt_out(self, rows: DataFrame, version: Version) -> DataFrame:
+        """`rows` partitioned like the table, and hashed if few, so that no join sorts the table."""
         buckets = version.layout["buckets"]
-        columns = StructType(list(version.schema)).add(REMOVED, BooleanType())
-        ddl = columns.add(PREVIOUS, version.schema).add(VERSION, LongType()).toNullable().toDDL()
-        identity = repr((self.folder.path, version.layout["id"], buckets, ddl))
-        entry = f"rowtide_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {entry} ({ddl}) USING parquet
-            PARTITIONED BY ({VERSION})
-            CLUSTERED BY (`{self.keys[0]}`) INTO {buckets} BUCKETS
-            LOCATION {{location}}""",
-            location=self.folder.path,
-        )
-        layers = (f"PARTITION ({VERSION} = {number})" for number in version.folders)
-        self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(layers)}")
-        return self.spark.table(entry).where(F.col(VERSION).isin(version.folders))
+        dealt = rows.repartition(buckets, self.keys[0])
+        are_few = estimated_bytes(rows) <= buckets * _MOST_HASHED_BYTES
+        return dealt.hint("shuffle_hash") if are_few else dealt
+
+    def _buckets_for(self, size: int) -> int:
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        by_size = max(size // _LEAST_BUCKET_BYTES, self.spark.sparkContext.defaultParallelism)
+        return self.buckets or min(by_size, shuffle_width(self.spark), allowed)
+
+    def _write_buckets(self, rows: DataFrame, buckets: int, path: str) -> None:
+        writer = rows.write.bucketBy(buckets, self.keys[0]).sortBy(*self.keys)
+        with self._catalog_entry() as entry, with_timestamp_statistics(rows.sparkSession):
+            writer.saveAsTable(entry, format="parquet", path=f"{path}/{_ROWS}")
+
+    @contextmanager
+    def _bucketed(self, version: Version) -> Iterator[DataFrame]:
+        """The rows of a version, read so that Spark knows their buckets."""
+        with self._catalog_entry() as entry:
+            self.spark.sql(
+                f"""CREATE TABLE {entry} ({version.schema.toNullable().toDDL()}) USING parquet
+                CLUSTERED BY (`{self.keys[0]}`) INTO {version.layout["buckets"]} BUCKETS
+                LOCATION {{location}}""",
+                location=self._rows_of(version),
+            )
+            yield self.spark.table(entry)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        # Spark knows buckets only through its catalog. Dropping an external entry keeps the files.
+        entry = f"rowtide_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    def _rows_of(self, version: Version) -> str:
+        return (self._folder_of(version.folders[0]) / _ROWS).path
+
+    def _read_changes(self, version: Version, *paths: str) -> DataFrame:
+        schema = StructType(list(version.schema)).add(REMOVED, "boolean")
+        schema.add(PREVIOUS, version.schema).add(VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(REMOVED).eqNullSafe(True))
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -9,71 +9,89 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rowtide.entities import Entity
 from rowtide.functions.wire import json_entries
-from rowtide.plans.bronze import (
-    declared_fields,
-    decode_messages,
-    outlines,
-    with_day_column,
-    with_reject_reason,
-)
+from rowtide.layers.bronze import append_events, bronze_table, resume_points
+from rowtide.plans.bronze import declared_fields, decode_messages, outlines, with_reject_reason
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
-from rowtide.storage.versions import Marks
 from rowtide.streaming.runner import Batch, StreamJob
 
 DISCOVERED = "discovered_columns"
+RESUMED = "resumed"
 UNPLACED = "_unplaced_fields"
 
 # A single leading underscore is reserved for the lake's own columns.
-_COLUMN_NAME = re.compile(r"(__)?[A-Za-z][A-Za-z0-9_]{0,126}")
+_COLUMN_NAME = re.compile(r"(__)?[A-Za-z][A-Za-z0-9_]*")
 
 
-def ingest(lake: Lake, entity: Entity, messages: DataFrame) -> StreamJob:
+def ingest(lake: Lake, entity: Entity, messages: DataFrame, recover: bool = False) -> StreamJob:
     """Append a topic's messages, typed, to `bronze/<entity>`, which is created if absent.
 
     If the entity has gained fields since the table was created, the next batch widens the table.
+
+    Args:
+        recover: The stream's progress has been lost. Skip each partition up to the greatest offset
+            that bronze holds, in this run and in all that continue it.
     """
-    bronze = _bronze_table(lake, entity, messages)
+    bronze = bronze_table(lake, entity)
 
     def store(batch: Batch) -> None:
         if not batch.is_stored_in(bronze):
-            _append(bronze, _events(batch.rows, entity), batch.marks())
+            rows, marks = _not_yet_ingested(batch, bronze, recover)
+            append_events(lake, entity, decode_messages(rows, entity), marks=marks)
 
     return StreamJob(messages, store, lake.progress("bronze", entity.name))
 
 
 def ingest_evolving(
-    lake: Lake, entity: Entity, messages: DataFrame, max_discovered: int = 200
+    lake: Lake, entity: Entity, messages: DataFrame, recover: bool = False, max_columns: int = 5_000
 ) -> StreamJob:
     """Like `ingest`, but each undeclared field becomes a column in the batch that first has it.
 
     Such columns hold text, which loses nothing whatever a later message puts in the field. To get
-    another type, add the column to the table beforehand. A field that can't be a column stays in
-    the map `_unplaced_fields`: its name is unfit or taken, or `max_discovered` columns have been
-    added already. The table's `discovered_columns` mark maps each new column to its first batch.
+    another type, add the column to the table beforehand. A field whose name is unfit for a column
+    or taken stays in the map `_unplaced_fields`. The table's `discovered_columns` mark maps each
+    new column to its first batch.
+
+    Args:
+        max_columns: A batch that would make the table wider stops the stream before it is written.
     """
-    bronze = _bronze_table(lake, entity, messages)
+    bronze = bronze_table(lake, entity)
 
     def store(batch: Batch) -> None:
         if batch.is_stored_in(bronze):
             return
-        stored = bronze.latest()
-        known, discovered = _with_columns(entity, stored.schema), stored.marks.get(DISCOVERED, {})
-        # One name more than can be placed shows that some are left over.
-        names = _undeclared_names(batch.rows, known, max_discovered + 1)
+        stored, (rows, marks) = bronze.latest(), _not_yet_ingested(batch, bronze, recover)
+        known = _with_columns(entity, stored.schema)
         taken = [*stored.schema.names, *declared_fields(entity), "msg_value"]
-        placed = _fit_for_columns(names, taken)[: max(max_discovered - len(discovered), 0)]
-        discovered |= dict.fromkeys(placed, stored.number + 1)
+        names = [name for (name,) in _new_columns(rows, known, taken).take(max_columns + 1)]
+        placed = sorted(filter(None, names))
+        if len(stored.schema) + len(placed) > max_columns:
+            raise ValueError(f"new fields would give {entity.name} over {max_columns} columns")
+        discovered = stored.marks.get(DISCOVERED, {}) | dict.fromkeys(placed, stored.number + 1)
 
         wider = known.with_fields(*(StructField(name, StringType()) for name in placed))
-        rest = _undeclared_entries(wider) if placed != names else F.lit(None)
-        events = _events(batch.rows, wider, "msg_value")
+        rest = _undeclared_entries(wider) if None in names else F.lit(None)
+        events = decode_messages(rows, wider, keep=["msg_value"])
         events = events.withColumn(UNPLACED, rest.cast("map<string,string>")).drop("msg_value")
-        _append(bronze, events, batch.marks() | {DISCOVERED: discovered})
+        append_events(lake, entity, events, marks=marks | {DISCOVERED: discovered})
 
     return StreamJob(messages, store, lake.progress("bronze", entity.name))
 
 
+def _not_yet_ingested(batch: Batch, bronze: Table, recover: bool) -> tuple[DataFrame, dict]:
+    """The batch's messages that no earlier, lost stream has stored, and the marks for them."""
+    resumed = bronze.marks().get(RESUMED, {})
+    if resumed.get("stream") != batch.stream_id:
+        if not recover:
+            return batch.rows, batch.marks()
+        resumed = {"stream": batch.stream_id, "after": sorted(resume_points(bronze).collect())}
+    rows = batch.rows
+    if points := dict(resumed["after"]):
+        last = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
+        rows = rows.where(F.coalesce(rows["msg_offset"] > last[rows["msg_partition"]], F.lit(True)))
+    return rows, batch.marks() | {RESUMED: resumed}
+
+
 def _with_columns(entity: Entity, bronze: StructType) -> Entity:
     """`entity` with a field for each column that has been added to its bronze table."""
     own = {entity.key, *entity.values, *entity.partition_columns}
@@ -88,41 +106,19 @@ def _undeclared_entries(entity: Entity) -> Column:
     return F.get(F.filter(F.array(undeclared), lambda found: F.size(found) > 0), 0)
 
 
-def _undeclared_names(messages: DataFrame, entity: Entity, most: int) -> list[str]:
-    """The `most` common undeclared fields of the messages that ingestion accepts."""
+def _new_columns(messages: DataFrame, entity: Entity, taken: Iterable[str]) -> DataFrame:
+    """The undeclared fields of accepted messages that can be columns, and a null if any can't.
+
+    Spark's column names ignore case, so only the most common spelling of a name can be one.
+    """
     accepted = with_reject_reason(outlines(messages), entity).where(F.col("reason").isNull())
     fields = accepted.select("message_count", F.explode(_undeclared_entries(entity)))
-    counted = fields.groupBy("key").agg(F.sum("message_count").alias("messages"))
-    return [row["key"] for row in counted.orderBy(F.desc("messages"), "key").take(most)]
-
-
-def _fit_for_columns(names: Iterable[str], taken: Iterable[str]) -> list[str]:
-    """Spark's column names ignore case, so only the first spelling of a name can be a column."""
-    blocked, spellings = {name.lower() for name in taken}, {}
-    for name in names:
-        if _COLUMN_NAME.fullmatch(name) and name.lower() not in blocked:
-            spellings.setdefault(name.lower(), name)
-    return list(spellings.values())
-
-
-def _events(messages: DataFrame, entity: Entity, *keep: str) -> DataFrame:
-    return with_day_column(decode_messages(messages, entity, keep), entity)
-
-
-def _bronze_table(lake: Lake, entity: Entity, messages: DataFrame) -> Table:
-    bronze = lake.table("bronze", entity.name)
-    if not bronze.exists():
-        schema = _stamped(_events(messages, entity), batch_id=0).schema
-        bronze.create(schema, entity.partition_columns)
-    return bronze
-
-
-def _append(bronze: Table, events: DataFrame, marks: Marks) -> None:
-    bronze.append(_stamped(events, bronze.next_number()), marks=marks)
-
-
-def _stamped(events: DataFrame, batch_id: int) -> DataFrame:
-    """Add the table version that takes the events, and the time."""
-    return events.withColumns(
-        {"_batch_id": F.lit(batch_id).cast("bigint"), "_ingested_at": F.current_timestamp()}
+    counted = fields.groupBy("key").agg((-F.sum("message_count")).alias("rarity"))
+    folded = F.lower("key")
+    is_free = ~folded.isin([name.lower() for name in taken])
+    is_fit = F.col("key").rlike(rf"\A{_COLUMN_NAME.pattern}\z") & is_free
+    spellings = counted.groupBy(F.when(is_fit, folded)).agg(
+        F.min(F.when(is_fit, F.struct("rarity", "key")))["key"].alias("name"),
+        F.count("*").alias("count"),
     )
+    return spellings.selectExpr("explode(if(count > 1, array(name, NULL), array(name)))").distinct()

@@ -15,7 +15,7 @@ from rowtide.functions.numbers import floor_div
 from rowtide.functions.times import DAY_MS
 from rowtide.operators.combine import union_all
 from rowtide.operators.intervals import join_within
-from rowtide.operators.prefilter import thinned
+from rowtide.operators.skew import having_keys
 from rowtide.storage.lake import Lake
 from rowtide.storage.tables import Table
 from rowtide.streaming.runner import Batch, StreamJob
@@ -45,8 +45,9 @@ class FirstSeenLog:
         fresh = rows.select(*self.columns).distinct()
         if self.table.exists():
             # A few late rows bring whole days with them, of which little needs to be shuffled.
-            seen = thinned(self.read(days=self.days_of(rows)), rows, self.columns)
-            fresh = fresh.subtract(seen)
+            hashed = F.xxhash64(*self.columns).alias("_hash")
+            seen = self.read(days=self.days_of(rows)).select("*", hashed)
+            fresh = fresh.subtract(having_keys(seen, rows.select(hashed), ["_hash"]).drop("_hash"))
         self.table.create(self._filed(fresh).schema, partition_by=[_DAY])
         self.table.append(self._filed(fresh), marks=batch.marks())
 
@@ -124,8 +125,8 @@ class NewCustomerOrders:
     def _store(self, batch: Batch) -> None:
         for side in (self.orders, self.signups):
             side.add(batch, batch.rows.where(F.col(side.time).isNotNull()))
-        joined = self.matches.marks()
         versions = {"orders": self.orders.version(), "signups": self.signups.version()}
+        joined = {side: at for side, at in self.matches.marks().items() if side in versions}
         if not joined:
             self.matches.append(_matched(self.orders.read(), self.signups.read()), marks=versions)
         elif joined != versions:
@@ -137,8 +138,8 @@ class NewCustomerOrders:
         signup_days = self.orders.days_of(new_orders, shifts=(-1, 0))
         order_days = self.signups.days_of(new_signups, shifts=(0, 1))
         key = ["customer_id"]
-        any_signups = thinned(self.signups.read(signup_days), new_orders, key)
-        old_orders = thinned(self.orders.read(order_days, up_to=orders), new_signups, key)
+        any_signups = having_keys(self.signups.read(signup_days), new_orders, key)
+        old_orders = having_keys(self.orders.read(order_days, up_to=orders), new_signups, key)
         return _matched(new_orders, any_signups).unionByName(_matched(old_orders, new_signups))
 
 

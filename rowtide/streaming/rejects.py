@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.entities import Entity
-from rowtide.layers.silver import SilverTable
+from rowtide.layers.bronze import append_events, bronze_table
 from rowtide.operators.combine import labelled_union
 from rowtide.plans.bronze import recovered_events, rejected_messages
 from rowtide.storage.lake import Lake
 from rowtide.streaming.runner import Batch, StreamJob
 
+_REPLAYED = "replayed_up_to"
+
 
 class MessageQuarantine:
     """Every rejected message of the followed topics, with its original bytes and the reason."""
@@ -30,13 +32,16 @@ class MessageQuarantine:
         progress = self.lake.progress(*self._NAME)
         return StreamJob(labelled_union("table_name", rejects), self._store, progress)
 
-    def replay(self, entity: Entity) -> SilverTable:
-        """Merge into silver those of the entity's rejects that can be repaired.
+    def replay(self, entity: Entity) -> None:
+        """Append to bronze, once, those of the entity's rejects that can be repaired.
 
         They keep their event times and offsets, so each takes effect only if nothing newer has.
         """
-        rejects = self.read().where(F.col("table_name") == entity.name)
-        return SilverTable(self.lake, entity).merge(recovered_events(rejects, entity))
+        done, reached = bronze_table(self.lake, entity).marks().get(_REPLAYED), self.table.latest()
+        if done != reached.number:
+            rejects = self.table.read(after=done).where(F.col("table_name") == entity.name)
+            events = recovered_events(rejects, entity)
+            append_events(self.lake, entity, events, "replay", {_REPLAYED: reached.number})
 
     def _store(self, batch: Batch) -> None:
         if not batch.is_stored_in(self.table):

@@ -12,6 +12,7 @@ from rowtide.functions.numbers import floor_to
 from rowtide.functions.times import MINUTE_MS
 from rowtide.operators.combine import union_all
 from rowtide.operators.intervals import with_chain_start
+from rowtide.operators.skew import having_keys
 from rowtide.storage.keyed import REMOVED
 from rowtide.storage.lake import Lake
 from rowtide.streaming.runner import Batch, StreamJob
@@ -41,8 +42,7 @@ class EditSessions:
         if not self.table.exists():
             self.table.replace(self._sessions(self._chained(pieces)), marks=batch.marks())
             return
-        touched_keys = self.table.colocate(batch.rows.select(self.key).distinct())
-        stored = self.table.read_for(batch.rows).join(touched_keys, self.key, "left_semi")
+        stored = having_keys(self.table.read(), batch.rows, [self.key])
         chained = self._chained(pieces.unionByName(stored.withColumn("is_new", F.lit(False))))
         absorbed = chained.where(~F.col("is_new") & (F.col("first_ts_ms") > F.col("chain_start")))
         removals = absorbed.select(self.key, "first_ts_ms", F.lit(True).alias(REMOVED))

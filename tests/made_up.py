@@ -31,14 +31,17 @@ _MESSAGE = {
     "msg_key": pa.binary(),
     "msg_value": pa.binary(),
 }
+_MARKERS = {"is_first": pa.bool_(), "is_last": pa.bool_()}
 _UPDATED = {"updated_at": _TIME}
 _IMAGE = pa.struct(_ORDER | _CUSTOMER | _UPDATED)
 _ENVELOPE = {"log_pos": _ID} | dict.fromkeys(["db_name", "src_table", "op"], pa.string())
 ARROW_SCHEMAS = {
     "order_log": _ORDER | {"_cdc_deleted": pa.bool_()} | _EVENT,
+    "order_corrections": _ORDER | {"_cdc_deleted": pa.bool_()} | _EVENT,
     "customer_log": _CUSTOMER | _EVENT,
     "order_messages": _MESSAGE,
     "customer_messages": _MESSAGE,
+    "customer_snapshots": _MESSAGE | {"snapshot_ms": _ID} | _MARKERS,
     "binlog_changes": _ENVELOPE | {"ts_ms": _ID, "row_before": _IMAGE, "row_after": _IMAGE},
     "source_orders": _ORDER | _UPDATED,
     "backup_orders": _ORDER | _UPDATED,
@@ -90,6 +93,10 @@ def awkward_tables(seed=1):
             {"emp_id": key, "dept": draw.choice(["offices", "sales", "Sales", " sales", "", None])}
             for key in range(30)
         ],
+        "order_corrections": [
+            row | {"_seq": 10**6 + number, "_batch_id": 1_000 + number % 2}
+            for number, row in enumerate(draw.log(draw.order, 60))
+        ],
     }
 
 

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from rowtide.cli import main
+from rowtide.jobs.headcount import run_headcount
 from rowtide.queries.shared import TOPICS
+from tests.support import data_files
 
 
 @pytest.fixture
@@ -74,3 +76,39 @@ def test_the_headcount_takes_its_department(run, datasets):
 
 def test_a_ready_made_query_is_found_by_name(run, datasets):
     assert "committed_at" in run("query", "bronze_history", datasets["sf0.001"])
+
+
+def test_checks_from_a_file_run_alone_and_gold_is_read_by_name(run, spark, datasets, tmp_path):
+    topics, lake, own = (tmp_path / name for name in ("topics", "lake", "checks.toml"))
+    for name in ("orders", "customers"):
+        dump = f"{datasets['awkward']}/source_{name}.parquet"
+        run("snapshot", dump, topics, "--table", name, "--taken-at", 5, "--partitions", 2)
+    run("ingest", lake, "--topics", topics)
+    own.write_text(
+        """
+        silver.orders_silver = [{ column = "order_id", kind = "unique" }]
+        gold.fact_orders = [
+            { column = "order_id", kind = "expression_is_true", rule = "false", name = "never" },
+            { column = "order_id", kind = "not_null" },
+        ]
+        """
+    )
+    run("transform", lake, "--checks", own, "--namespace", "shop_gold")
+    orders = spark.newSession().table("shop_gold.fact_orders").count()
+    assert orders == spark.read.parquet(f"{datasets['awkward']}/source_orders.parquet").count()
+
+    files = data_files(lake)
+    assert run("check", lake, "--checks", own, "--select", "gold", status=1).splitlines() == [
+        f"fact_orders.order_id.never: {orders} failures",
+        "fact_orders.order_id.not_null: passed",
+    ]
+    run("check", lake, "--checks", own, "--select", "orders_silver")
+    with pytest.raises(ValueError, match="order_silver"):
+        run("check", lake, "--select", "order_silver")
+    assert data_files(lake) == files
+
+
+def test_the_headcount_offers_its_whole_selection_and_computes_the_squares(spark):
+    job = run_headcount(spark.range(100).selectExpr("id", "if(id < 60, 'offices', NULL) AS dept"))
+    assert job.employees.count() == job.summary.first()["employee_count"] == 60
+    assert job.squares == [(n, n * n) for n in range(1, 11)]

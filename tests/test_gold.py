@@ -105,12 +105,11 @@ def test_a_fact_refresh_writes_only_the_rows_that_change(spark, lake):
 
 
 @pytest.mark.parametrize("refreshed_after", [(0, 2, 3), (0, 3)], ids=["in step", "left behind"])
-def test_maintained_gold_equals_a_rebuild_when_silver_is_folded(
+def test_maintained_gold_equals_a_rebuild_when_it_lags_behind_silver(
     as_if_large, tmp_path, refreshed_after
 ):
     lake, rows = Lake(as_if_large, str(tmp_path)), awkward_tables(seed=4)
     fact, revenue = MaintainedFact(lake), MaintainedRevenue(lake)
-    fact.orders.state.max_layers = 2
     for batch in range(4):
         for silver, name in ((fact.orders, "order_log"), (fact.customers, "customer_log")):
             silver.merge(table(as_if_large, name, rows[name][batch::4]))

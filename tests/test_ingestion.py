@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 from rowtide import CUSTOMERS, ORDERS, Entity, Lake
 from rowtide.cli import main
 from rowtide.jobs import transform
-from rowtide.jobs.capture import publish_changes
+from rowtide.jobs.compaction import compact
 from rowtide.jobs.ingestion import load_history, run_ingestion
-from rowtide.jobs.layout import compact
 from rowtide.jobs.pipeline import refresh_revenue, run_cycle
 from rowtide.layers.gold import FACT_ORDERS
 from rowtide.layers.silver import SilverTable
@@ -22,7 +21,7 @@ from rowtide.plans.history import version_history
 from rowtide.queries import ingestion
 from rowtide.queries.shared import TOPICS
 from rowtide.queries.sql_parts import MESSAGES
-from rowtide.sources.datasets import read_table, stream_table
+from rowtide.sources.datasets import stream_table
 from rowtide.sources.topics import TopicFolder
 from rowtide.streaming.bronze import DISCOVERED, UNPLACED, ingest, ingest_evolving
 from tests.made_up import START
@@ -112,11 +111,11 @@ def test_a_cycle_that_stops_in_each_layer_in_turn_still_completes(lake, datasets
 def test_new_fields_become_columns_and_none_is_lost(lake, topic):
     send(topic, 1, coupon="A")
     topic.append(messages(lake.spark, ['{"only_in_a_reject":1}'], first_offset=100))
-    ingest_evolving(lake, ORDERS, topic.stream(), max_discovered=2).drain()
+    ingest_evolving(lake, ORDERS, topic.stream()).drain()
     first_files = data_files(lake.root.path)
     send(topic, 2, coupon=5, gift=True, Amount="1", _seq=0, **{"odd name": "x"})
-    send(topic, 3, gift={"to": "Bo"}, one_too_many="y")
-    ingest_evolving(lake, ORDERS, topic.stream(), max_discovered=2).drain()
+    send(topic, 3, gift={"to": "Bo"}, GIFT="y")
+    ingest_evolving(lake, ORDERS, topic.stream()).drain()
 
     bronze = lake.table("bronze", ORDERS.name)
     rows = records(bronze.read().orderBy("_seq"))
@@ -124,12 +123,41 @@ def test_new_fields_become_columns_and_none_is_lost(lake, topic):
     assert kept == [
         (1, "A", None, {}),
         (2, "5", "true", {"Amount": "1", "_seq": "0", "odd name": "x"}),
-        (3, None, '{"to":"Bo"}', {"one_too_many": "y"}),
+        (3, None, '{"to":"Bo"}', {"GIFT": "y"}),
     ]
     assert bronze.marks()[DISCOVERED] == {"coupon": 1, "gift": 2}
     assert first_files.items() <= data_files(lake.root.path).items()
 
 
+def test_any_number_of_new_fields_become_columns_and_unfit_names_displace_none(lake, topic):
+    fit = {f"field_{n}": n for n in range(249)} | {"long" * 100: 1}
+    unfit = {f"a-{n}": n for n in range(300)}
+    send(topic, 1, **unfit, **fit)
+    send(topic, 2, **unfit)
+    with pytest.raises(StreamingQueryException, match="over 200 columns"):
+        ingest_evolving(lake, ORDERS, topic.stream(), max_columns=200).drain()
+    ingest_evolving(lake, ORDERS, topic.stream()).drain()
+    first, _ = records(lake.table("bronze", ORDERS.name).read().orderBy("_seq"))
+    assert {name: int(first[name]) for name in fit} == fit
+    assert dict(first[UNPLACED]).keys() == unfit.keys()
+
+
+def test_after_a_recovery_no_later_batch_or_run_repeats_a_message(lake, topic):
+    for key in (1, 2, 3):
+        send(topic, key)
+    run_ingestion(lake, {ORDERS: topic.stream()})
+    transform.merge_stored_bronze(lake, ORDERS)
+    send(topic, 4)
+    lost = Lake(lake.spark, lake.root.path, (lake.root / "new_progress").path)
+    file_by_file = {ORDERS: topic.stream(maxFilesPerTrigger="1")}
+    with pytest.raises(StreamingQueryException):
+        run_ingestion(lost, file_by_file, recover=True, after_batch=lambda number: 1 / 0)
+    run_ingestion(lost, file_by_file)
+    expected = dict.fromkeys([(1,), (2,), (3,), (4,)], 1)
+    assert bag(lake.table("bronze", ORDERS.name).read(), "_seq") == expected
+    assert transform.merge_stored_bronze(lake, ORDERS).state.read().agg({"_seq": "max"}).first()[0] == 4
+
+
 def test_a_column_that_was_added_by_hand_is_filled_in_its_type(lake, topic):
     send(topic, 1)
     ingest_evolving(lake, ORDERS, topic.stream()).drain()
@@ -154,21 +182,6 @@ def test_every_undeclared_value_of_the_topics_reaches_a_column(spark, datasets,
     assert_matches_sql(filled, sql, datasets[dataset])
 
 
-def test_publishing_overlapping_parts_of_the_binlog_sends_each_change_once(lake, datasets):
-    binlog = read_table(lake.spark, datasets["awkward"], "binlog_changes")
-
-    def published(folder, *parts, **options):
-        for part in parts:
-            topics = publish_changes(part, (lake.root / folder).path, [ORDERS], **options)
-        return topics[ORDERS].read()
-
-    whole = published("whole", binlog)
-    parts = binlog.where("log_pos < 1000000"), binlog.where("log_pos > 500000"), binlog.limit(0)
-    assert bag(published("in parts", *parts)) == bag(whole)
-    bare = published("bare", binlog, prefix="shop", keep_tombstones=False)
-    assert bag(bare, "topic") == {("shop.source_db.orders",): whole.dropna().count()}
-
-
 def test_another_source_table_needs_only_a_declaration(lake, topic):
     fields = StructType.fromDDL("stock int, listed boolean, weight double, since date")
     products = Entity("products", "product_id", tuple(fields))

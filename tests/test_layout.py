@@ -1,7 +1,6 @@
 """Clustering, compaction and the order of exported rows."""
 
 import csv
-from datetime import timedelta
 from decimal import Decimal
 from itertools import pairwise
 from math import ceil
@@ -11,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowtide import CUSTOMERS, ORDERS, Lake
+from rowtide.jobs.clustering import ClusteredSilver
+from rowtide.jobs.compaction import Compaction, compact
 from rowtide.jobs.exports import daily_revenue_summary, export, run_exports
-from rowtide.jobs.layout import ClusteredSilver, Compaction, compact
 from rowtide.layers.gold import rebuild_gold
 from rowtide.queries import maintenance
 from rowtide.queries.shared import current
-from rowtide.sources.datasets import read_table
 from tests.made_up import START
-from tests.support import bag, data_files, event, table
+from tests.support import bag, event, table
 
 
 def rows_by_file(result):
@@ -53,24 +52,31 @@ def test_one_customer_and_instant_with_most_orders_is_split_over_files(spark, la
     assert_clustered(rows_by_file(clustered.read(file_name="file_path")), limit=7)
 
 
-def test_reclustering_leaves_the_settled_files_alone(spark, lake, datasets):
-    log = read_table(spark, datasets["sf0.001"], "order_log")
-    clustered = ClusteredSilver(lake, ORDERS, maintenance.CLUSTER_COLUMNS, rows_per_file=100)
-    settled_files = []
-    for days in (24, 26, 40):
-        clustered.silver.catch_up(log.where(log["_ingested_at"] < START + timedelta(days=days)))
+def test_reclustering_rewrites_only_the_files_that_changes_fall_into(spark, lake):
+    def merge(*events):
+        clustered.silver.merge(table(spark, "order_log", events))
+
+    def files_by_order():
         clustered.refresh()
-        settled_files.append(data_files(clustered.settled.folder.path))
-    assert settled_files[0] == settled_files[-1]
-    assert_clustered(rows_by_file(clustered.recent.read(file_name="file_path")), limit=100)
-    orders = clustered.silver.current()
-    assert bag(clustered.read()) == bag(orders)
-    assert bag(clustered.read("customer_id = 1")) == bag(orders.where("customer_id = 1"))
-
-    by_date = ClusteredSilver(lake, ORDERS, ["order_date"], rows_per_file=100)
+        return dict(list(bag(clustered.read(file_name="file_path"), "order_id", "file_name")))
+
+    clustered = ClusteredSilver(lake, ORDERS, maintenance.CLUSTER_COLUMNS, rows_per_file=20)
+    merge(*(event("c", 1, order_id=key, customer_id=key) for key in range(140)))
+    before = files_by_order()
+    for time in range(2, 19):
+        merge(event("u", time, order_id=30, customer_id=30, amount=time))
+    merge(event("u", 2, order_id=31, customer_id=500), event("d", 2, order_id=70))
+    merge(event("c", 2, order_id=-1, customer_id=70, order_date=START))
+    after = files_by_order()
+
+    assert set(before.values()) - set(after.values()) == {before[key] for key in (30, 31, 70, 139)}
+    assert_clustered(set(after.values()), limit=20)
+    assert bag(clustered.read()) == bag(clustered.silver.current())
+
+    by_date = ClusteredSilver(lake, ORDERS, ["order_date"], rows_per_file=20)
     by_date.refresh()
-    assert by_date.settled.marks()["columns"] == ["order_date"]
-    assert bag(by_date.read()) == bag(orders)
+    assert by_date.files.marks()["order"] == ["order_date", "order_id"]
+    assert bag(by_date.read()) == bag(clustered.silver.current())
 
 
 def test_the_compacted_log_has_few_files_within_the_limit(spark, datasets):

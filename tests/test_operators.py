@@ -19,11 +19,11 @@ from rowtide.operators.components import connected_components
 from rowtide.operators.frequent import frequent_values
 from rowtide.operators.intervals import join_within
 from rowtide.operators.latest import top_distinct
-from rowtide.operators.prefilter import likely_matches
-from rowtide.operators.skew import HotKeys, lookup_join
+from rowtide.operators.numbering import numbered
+from rowtide.operators.skew import HotKeys, having_keys, lookup_join
 from rowtide.operators.timelines import Timeline, as_of_join
 from rowtide.session import with_settings
-from tests.support import bag, numbers
+from tests.support import bag, numbers, plan_of, records
 
 
 @pytest.fixture(params=["spark", "as_if_large"])
@@ -170,11 +170,18 @@ def test_frequent_values_include_those_exactly_at_the_share(spark):
     assert set(bag(found)) == {("v", 1, 50), ("v", 2, 10)}
 
 
-def test_the_prefilter_keeps_every_match_and_few_other_rows(spark):
-    wanted = spark.range(0, 1_000_000, 10).select(F.col("id").cast("int"))
-    kept = likely_matches(spark.range(1_000_000), wanted, ["id"])
-    assert kept.where("id % 10 = 0").count() == 100_000
-    assert kept.count() < 101_000
+def test_rows_with_a_few_wanted_keys_are_found_without_shuffling_the_others(spark):
+    wanted = spark.range(10_000_000).where("id < 300").selectExpr("int(id % 100 * 10) AS id")
+    kept = having_keys(spark.range(1_000_000), wanted, ["id"])
+    assert bag(kept) == bag(spark.range(0, 1_000, 10))
+    assert "hashpartitioning" not in plan_of(kept)
+
+
+def test_numbers_run_on_without_gaps_through_a_group_that_spans_tasks(as_if_large):
+    rows = as_if_large.range(900).selectExpr("least(id % 9, 1) AS g", "-id AS at")
+    result, ends = numbered(rows, "g", ["at"], "n", starts={1: 50, 7: 3})
+    assert ends == {0: 100, 1: 850, 7: 3}
+    assert [row["n"] for row in records(result.orderBy("g", "at"))] == [*range(100), *range(50, 850)]
 
 
 @pytest.mark.parametrize("k", [1, 3, 9])

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtide import ORDERS, Lake
 from rowtide.layers.silver import SilverTable
 from rowtide.plans.bronze import decode_messages
-from rowtide.queries import audits, gold, history, quality, silver, source
+from rowtide.queries import audits, exports, gold, history, quality, silver, source
 from rowtide.queries.shared import current
 from rowtide.session import with_settings
 from rowtide.sources.datasets import read_table
@@ -24,6 +25,27 @@ def folder(datasets):
     return datasets["awkward"]
 
 
+@pytest.fixture
+def actions(session, monkeypatch):
+    """The plans of all DataFrames that are collected or written during the test."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        original = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("collect", "approxQuantile"):
+        record(type(session.range(0)), name, lambda rows: rows)
+    for name in ("parquet", "saveAsTable"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    return plans
+
+
 def shuffles(plan):
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
@@ -36,6 +58,7 @@ def shuffles(plan):
         (silver.incremental_filter, "GreaterThan(_ingested_at,"),
         (gold.order_point_lookup, "EqualTo(order_id,"),
         (audits.binlog_column_changes, "EqualTo(src_table,orders)"),
+        (source.source_database_scan, "GreaterThanOrEqual(order_id,"),
     ],
 )
 def test_filters_reach_the_scan(session, folder, query, pushed):
@@ -54,15 +77,36 @@ def test_the_newest_event_is_picked_before_and_after_one_shuffle(session, folder
     assert re.search(r"Exchange.*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_merge_shuffles_the_changes_and_never_the_table(session, folder, monkeypatch):
+def test_a_merge_shuffles_the_changes_and_never_the_table(session, folder, actions):
     log = read_table(session, folder, "order_log")
     stored = SilverTable(Lake.scratch(session), ORDERS).merge(log.limit(50)).merge(log.limit(99))
-    assert not shuffles(plan_of(stored.current()))
+    assert not re.search("Exchange|Window|Sort|spark_catalog", plan_of(stored.current()))
     assert not shuffles(plan_of(stored.changes_since(0)))
-    plans = []
-    monkeypatch.setattr(stored.state, "upsert", lambda rows, marks: plans.append(plan_of(rows)))
+    actions.clear()
     stored.merge(log)
-    assert [shuffles(plan) for plan in plans] == [["order_id"]]
+    with_table = [plan for plan in actions if "spark_catalog" in plan]
+    assert len(with_table) == 2
+    for plan in with_table:
+        assert "Bucketed: true" in plan and "SortMergeJoin" not in plan
+        assert not re.search(r"Exchange.*\n(.*(Project|Filter).*\n)*.*spark_catalog", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (quality.dq_relationships, 1),
+        (exports.customer_order_detail_export, 1),
+        (gold.order_point_lookup, 1),
+        (quality.orders_awaiting_customer, 1),
+        (history.orders_version_history, 2),
+        (audits.late_event_report, 2),
+    ],
+)
+def test_a_hot_key_costs_one_sample_and_at_most_one_more_scan(session, folder, actions, query, scans):
+    query(session, folder).collect()
+    sampled = [plan for plan in actions if "Sample" in plan]
+    assert sum(plan.count("order_log.parquet") for plan in sampled) <= 1
+    assert sum(plan.count("order_log.parquet") for plan in actions if plan not in sampled) == scans
 
 
 def test_a_message_is_parsed_once(session, folder):

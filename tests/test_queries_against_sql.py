@@ -24,6 +24,7 @@ SQL = {
     ingestion.bronze_orders_ingest: ingestion.BRONZE_ORDERS_SQL,
     ingestion.bronze_customers_ingest: ingestion.BRONZE_CUSTOMERS_SQL,
     ingestion.bronze_ingestion_job: ingestion.INGESTION_RUNS_SQL,
+    ingestion.bronze_progress_recovery: ingestion.RECOVERED_PARTITIONS_SQL,
     ingestion.cdc_end_to_end: ingestion.FACT_FROM_TOPICS_SQL,
     ingestion.cdc_catch_up_run: ingestion.CAUGHT_UP_REVENUE_SQL,
     ingestion.message_rejects: ingestion.MESSAGE_REJECTS_SQL,
@@ -40,6 +41,7 @@ SQL = {
     gold.fact_orders: gold.FACT_ORDERS_SQL,
     gold.agg_daily_revenue: gold.DAILY_REVENUE_SQL,
     gold.order_point_lookup: gold.NEWEST_ORDER_SQL,
+    gold.gold_catalog_publish: gold.GOLD_BY_NAME_SQL,
     gold.daily_revenue_incremental: gold.MAINTAINED_REVENUE_SQL,
     gold.fact_orders_incremental: gold.MAINTAINED_FACT_SQL,
     gold.silver_gold_job: gold.TABLE_TOTALS_SQL,
@@ -53,6 +55,7 @@ SQL = {
     quality.dq_no_negative_amounts: quality.NEGATIVE_ORDERS_SQL,
     quality.dq_accepted_values: quality.STRAY_OPERATIONS_SQL,
     quality.dq_suite_report: quality.CHECK_REPORT_SQL,
+    quality.declared_checks_job: quality.SELECTED_CHECKS_SQL,
     quality.orders_quarantine: quality.QUARANTINE_SQL,
     quality.orders_awaiting_customer: quality.AWAITING_CUSTOMER_SQL,
     exports.daily_revenue_summary_export: gold.DAILY_REVENUE_SQL,
@@ -66,10 +69,11 @@ SQL = {
     source.source_full_reconciliation: source.DISAGREEMENTS_SQL,
     source.reconciliation_range_drilldown: source.DISAGREEING_RANGES_SQL,
     source.reconciliation_repair: source.REPAIRED_ORDERS_SQL,
-    source.customers_missing_from_snapshot: source.SNAPSHOT_LEFTOVERS_SQL,
     source.department_headcount_job: source.HEADCOUNT_SQL,
     capture.cdc_table_route: capture.ROUTING_SQL,
     capture.cdc_replica_build: capture.REPLICA_SQL,
+    capture.snapshot_reload_job: capture.RELOADED_FACT_SQL,
+    capture.topic_delivery_job: capture.DELIVERED_MESSAGES_SQL,
     capture.cdc_publish_job: capture.PUBLISHED_MESSAGES_SQL,
     capture.cdc_snapshot_events: capture.SNAPSHOT_EVENTS_SQL,
     capture.cdc_json_encode: capture.ENCODED_ORDERS_SQL,
@@ -98,7 +102,7 @@ SQL = {
     maintenance.schema_merge_append: maintenance.LOG_AND_MESSAGES_SQL,
     maintenance.schema_sync_columns: maintenance.REVISED_SILVER_SQL,
     maintenance.cluster_by_rewrite: maintenance.CLUSTERED_ORDERS_SQL,
-    maintenance.incremental_recluster: maintenance.CLUSTERED_ORDERS_SQL,
+    maintenance.incremental_recluster: maintenance.RECLUSTERED_ORDERS_SQL,
     maintenance.compact_files: maintenance.COMPACTED_LOG_SQL,
     streams.stream_orders_silver: streams.ORDERS_FROM_TOPIC_SQL,
     streams.stream_daily_revenue: gold.DAILY_REVENUE_SQL,
@@ -118,6 +122,7 @@ UNSTATED_COLUMNS = {
     ingestion.cdc_end_to_end: ["_ingested_at"],
     exports.bi_export_job: ["error_text"],
     source.source_database_scan: ["range_no"],
+    capture.topic_delivery_job: ["msg_partition", "msg_offset"],
     maintenance.cluster_by_rewrite: ["file_name"],
     maintenance.incremental_recluster: ["file_name"],
     maintenance.compact_files: ["file_name"],

@@ -85,7 +85,6 @@ def test_any_batching_order_and_repetition_gives_the_full_build(as_if_large, tmp
     random.Random(seed).shuffle(rows)
     batches = [rows[index::4] for index in range(4)]
     silver = SilverTable(Lake(as_if_large, str(tmp_path)), ORDERS)
-    silver.state.max_layers = 2
     for batch in [*batches, batches[1]]:
         silver.merge(log_of(as_if_large, *batch))
     assert bag(silver.current()) == bag(current_rows(log_of(as_if_large, *rows), ORDERS))

@@ -2,10 +2,10 @@
 
 import csv
 import os
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rowtide import Lake
 from rowtide.jobs.bootstrap import seed_if_empty
+from rowtide.session import with_settings
 from rowtide.storage import scratch
 from rowtide.storage.csv_files import read_csv, write_csv
 from rowtide.storage.keyed import REMOVED
@@ -76,33 +77,30 @@ def test_a_clashing_column_is_refused(spark, lake, field):
         lake.table("a", "b").replace(spark.range(1)).add_columns([field])
 
 
-def test_upserts_overwrite_insert_and_remove_across_folds(spark, tmp_path):
+def test_upserts_overwrite_insert_and_remove(spark, tmp_path):
     stored = Lake(spark, str(tmp_path / "o'd 100% lake")).keyed_table("a", "b", ["k"], buckets=2)
-    stored.max_layers = 2
     expected = {}
     for changes in [{1: 1, 2: 1}, {2: 2, 3: 2}, {1: None}, {1: 4, 3: None}, {5: 5}]:
         stored.upsert(numbers(spark, "k v", changes.items()).withColumn(REMOVED, F.isnull("v")))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert sorted(bag(stored.read()).elements()) == sorted(expected.items())
-    assert len(stored.latest().folders) == 3
+    assert "Window" not in plan_of(stored.read()) and len(stored.read().inputFiles()) <= 4
 
 
-def test_a_keyed_table_is_found_by_any_form_of_its_path_and_in_a_new_catalog(spark, tmp_path):
+def test_a_keyed_table_is_found_by_any_form_of_its_path_and_read_without_the_catalog(spark, tmp_path):
     for key, root in enumerate([os.path.relpath(tmp_path), str(tmp_path), tmp_path.as_uri()]):
         stored = Lake(spark, root).keyed_table("a", "b", ["k"])
         stored.upsert(numbers(spark, "k", [(key,)]))
         assert stored.read().count() == key + 1
-        (entry,) = re.findall(r"default\.(rowtide_\w+)", plan_of(stored.read()))
-        spark.sql(f"DROP TABLE {entry}")
+        assert "spark_catalog" not in plan_of(stored.read())
 
 
-def test_a_new_bucket_count_takes_effect_at_the_next_fold(spark, lake):
+def test_a_new_bucket_count_takes_effect_at_the_next_upsert(spark, lake):
     counts = []
     for buckets in (2, 3, 5):
         stored = lake.keyed_table("a", "b", ["id"], buckets)
-        stored.max_layers = 1
         counts.append(stored.upsert(spark.range(10 * buckets)).latest().layout["buckets"])
-    assert counts == [2, 2, 5]
+    assert counts == [2, 3, 5]
     assert bag(stored.read()) == bag(spark.range(50))
 
 
@@ -112,13 +110,23 @@ def test_changes_with_other_columns_are_refused(spark, lake):
         stored.upsert(numbers(spark, "k w", [(1, 1)]))
 
 
-def test_a_large_table_is_thinned_out_for_a_few_keys(spark, lake):
-    stored = lake.keyed_table("a", "b", ["k"], buckets=2)
-    stored.replace(spark.range(20_000).selectExpr("id AS k", "id AS v"))
-    stored.upsert(numbers(spark, "k v", [(7, -1)]))
-    thinned = stored.read_for(numbers(spark, "k", [(7,), (8,), (-5,)]))
-    assert set(bag(thinned)) == {(7, -1), (8, 8)}
-    assert "Exchange hashpartitioning(k" not in plan_of(thinned)
+def test_an_upsert_that_changes_nothing_rewrites_nothing(spark, lake):
+    stored = lake.keyed_table("a", "b", ["k"]).replace(numbers(spark, "k v", [(1, 5)]))
+    files = stored.read().inputFiles()
+    stored.upsert(numbers(spark, "k v", [(1, 4)]), only_if="v > _previous.v", marks={"at": 1})
+    assert stored.read().inputFiles() == files and stored.marks() == {"at": 1}
+    assert stored.changes_since(0).isEmpty() and not stored.superseded_folders()
+
+
+def test_files_have_timestamp_statistics_whatever_the_session_says(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    lake = Lake(with_settings(spark, {setting: "INT96"}), str(tmp_path))
+    rows = lake.spark.range(1, numPartitions=1).selectExpr("id", "timestamp_seconds(id) AS at")
+    lake.table("a", "plain").replace(rows)
+    lake.keyed_table("a", "keyed", ["id"], buckets=1).replace(rows)
+    columns = [pq.ParquetFile(path).metadata.row_group(0).column(1) for path in data_files(tmp_path)]
+    assert [column.statistics.has_min_max for column in columns] == [True, True]
+    assert lake.spark.conf.get(setting) == "INT96"
 
 
 def test_literal_rows_seed_only_an_empty_table(lake):
