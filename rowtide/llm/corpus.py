@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.llm.arrays import even_slices
 from rowtide.operators.sizes import on_all_cores
+from rowtide.session import temporary_setting
 from rowtide.storage.scratch import scratch_folder
 
 # The arrays made from a batch take some thirty times the memory of its texts.
@@ -57,12 +58,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared scratch space, free the shuffle files behind them, and reread."""
     spark = rows.sparkSession
     path = scratch_folder(spark).path
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

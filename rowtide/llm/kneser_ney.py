@@ -104,7 +104,7 @@ class ModelPart:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored table with the `share` of every `gram` of every order and its context's `backoff`."""
+    """A stored table of every `gram` of every order, its `share` and its context's `backoff`."""
 
     words: list[str]
     order: int

@@ -96,7 +96,9 @@ def learn_weights(corpus: CountedCorpus, order: int) -> dict[int, list[float]]:
     return dict(stored(fitted).collect())
 
 
-def maximise_likelihood(estimates: np.ndarray, counts: np.ndarray, usable: np.ndarray) -> np.ndarray:
+def maximise_likelihood(
+    estimates: np.ndarray, counts: np.ndarray, usable: np.ndarray
+) -> np.ndarray:
     """The weights of the rows of `estimates` under which the counted events are most likely.
 
     Each `usable` row is credited with one event of its own, so that its weight is never zero.
@@ -171,7 +173,7 @@ def _estimates(counts: Iterable[np.ndarray], contexts: list[np.ndarray]) -> Iter
 
 
 def _buckets(contexts: list[np.ndarray]) -> np.ndarray:
-    """Whether there is any training token, then the binary digits of each longer context's count."""
+    """Whether anything was counted, then the binary digits of each longer context's count."""
     buckets = (contexts[0] > 0).astype(np.int64)
     for context in contexts[1:]:
         buckets = buckets << _BUCKET_BITS | np.frexp(context)[1]

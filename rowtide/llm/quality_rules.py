@@ -87,7 +87,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band. Rounding keeps the state of the exact quartiles to a small histogram."""
+    """Each language's band. Rounding keeps the exact quartiles' state to a small histogram."""
     quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75]).alias("quartiles")
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
     margin = F.greatest(F.exp(rules.fence * (upper - lower)), F.lit(rules.min_margin))

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over the whole tables in a folder of Parquet dumps."""
+"""Each operator with its production settings, over the whole tables in a folder of dumps."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,30 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_HITS_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words FROM benchmark),
+    windows AS (
+        SELECT item, least(len(words), 10) AS size,
+            unnest([words[i : i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
+        FROM items WHERE len(words) > 0),
+    stretches AS (
+        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+            unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+        FROM docs, (SELECT DISTINCT size FROM windows)),
+    hits AS (
+        SELECT doc_id, item, unnest(range(start, start + size)) AS word
+        FROM stretches JOIN windows USING (passage))
+    SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+        count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+        n_hit > 0 AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id) GROUP BY 1, 2"""
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's pieces in the training sequences, with a checksum of each."""
     return packing_manifest(read_table(spark, sf_dir))
@@ -71,7 +95,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's word, symbol and repetition counts, its perplexity, and whether it is kept."""
+    """Each document's word, symbol and repetition counts, its perplexity, and the verdict."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     band = ["lang", "perplexity", "min_perplexity", "max_perplexity"]
     verdicts = apply_quality_rules(read_table(spark, sf_dir))

@@ -27,7 +27,7 @@ _CLASSES = ["[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]"]
 
 
 def infer_encoding(token: Column) -> Column:
-    """The `name` and `alphabet` of the smallest encoding with all of a token's characters, or null."""
+    """The `name` and `alphabet` of the smallest encoding that can spell a token, or null."""
     return F.coalesce(
         *(
             F.when(
@@ -85,7 +85,8 @@ def _class_balance(token: Column, alphabet: Column) -> Column:
 
     def deviation(members: Column) -> Column:
         expected = F.regexp_count(alphabet, members) / F.length(alphabet) * F.length(token)
-        return let(expected, lambda e: F.try_divide(F.pow(F.regexp_count(token, members) - e, 2), e))
+        observed = F.regexp_count(token, members)
+        return let(expected, lambda mean: F.try_divide(F.pow(observed - mean, 2), mean))
 
     deviations = F.array_compact(F.array(*(deviation(F.lit(members)) for members in _CLASSES)))
     return let(deviations, lambda each: chi_squared_tail(total(each), F.size(each) - 1))

@@ -86,12 +86,12 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def fingerprint_links(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Links `left`, `right` that connect the same fingerprints as all pairs within `radius` do."""
-    buckets = _bounded_buckets(distinct, radius, bucket_rows)
+    buckets = bounded_buckets(distinct, radius, bucket_rows)
     in_order = buckets.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
     return in_order.mapInArrow(partial(_links_by_bucket, radius=radius), "left long, right long")
 
 
-def _bounded_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+def bounded_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Buckets of at most `bucket_rows`, such that any two close fingerprints share one.
 
     Close fingerprints agree on one of any `radius + 1` disjoint blocks of bits. That holds again
