@@ -2,12 +2,11 @@
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-The model judges the very corpus that it is counted on, so it must not be able to learn a document
-by heart: gibberish would predict itself, and good text would look odd for having copies. Frequent
-words therefore stand for themselves and all others for their shape. Nothing is pruned.
+The model is to judge how a text is written, not what it is about. Frequent words therefore stand for
+themselves and all others for their shape. Every n-gram of these symbols is kept; none is pruned.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -111,20 +110,27 @@ class KneserNeyModel:
     table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: int = 3, word_share: float = 1 / 2048) -> Self:
+    def fit(
+        cls,
+        rows: DataFrame,
+        order: int = 3,
+        word_share: float = 1 / 2048,
+        words_of: Callable[[pa.Array], Words] = split_words,
+    ) -> Self:
         """Count the non-null `text` of all rows, in two passes.
 
         Args:
             word_share: A word stands for itself from this share of all words on, so at most its
                 inverse many do, however large the corpus.
+            words_of: Splits those of a batch of texts that this model is to learn from.
         """
         if not 2 <= order <= 63 // SYMBOL_BITS or _FIRST_WORD + 1 / word_share > _mask(1):
             raise ValueError("the order must be from 2 to 4, and word_share at least 1 / 32,000")
-        words = _frequent_words(rows, word_share)
+        words = _frequent_words(rows, word_share, words_of)
         alphabet = Alphabet(words)
 
         def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(alphabet.ngrams(split_words(texts), order), return_counts=True)
+            return np.unique(alphabet.ngrams(words_of(texts), order), return_counts=True)
 
         levels = [stored(tally(rows, count_ngrams, "gram long"))]
         for lower in range(order - 1, 0, -1):
@@ -161,9 +167,11 @@ def discounts(count_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _frequent_words(rows: DataFrame, share: float) -> list[str]:
+def _frequent_words(
+    rows: DataFrame, share: float, words_of: Callable[[pa.Array], Words]
+) -> list[str]:
     def count_words(texts: pa.Array) -> list[pa.Array]:
-        return split_words(texts).values.value_counts().flatten()
+        return words_of(texts).values.value_counts().flatten()
 
     counts = stored(tally(rows, count_words, "word string"))
     total = counts.agg(F.sum("count")).first()[0] or 0

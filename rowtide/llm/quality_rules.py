@@ -3,6 +3,7 @@
 import operator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import from_blobs, multiplicity, owners, row_codes, run_sums
+from rowtide.llm.arrays import (
+    bounds_of,
+    from_blobs,
+    mix,
+    multiplicity,
+    owners,
+    row_codes,
+    run_sums,
+)
 from rowtide.llm.corpus import keyed, measure, merged_passes, report, stored
 from rowtide.llm.kneser_ney import KneserNeyModel, ModelPart
 from rowtide.llm.words import Words, split_words
@@ -19,8 +28,9 @@ from rowtide.operators.skew import lookup_join
 SYMBOLS = b"#*$%&|<>"
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "log_probability double"
+    "log_probability double, family long"
 )
+_HALVES = (0, 1)
 
 
 @dataclass(frozen=True)
@@ -52,9 +62,12 @@ class QualityRules:
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every document, and keep it if it passes the base rules and lies within its band.
 
-    The language model is counted over all of `docs`. Text below its language's band is too
-    predictable, like menus and spam; text above it is noise. The bands come from all documents of
-    each `lang` that pass the base rules, and a perplexity on the edge is within.
+    All of `docs` are counted, in two halves, and each half is scored by the other's model. Copies
+    and near copies fall into one half, so that a text doesn't look predictable for having them.
+
+    Text below its language's band is too predictable, like menus and spam; text above it is noise.
+    In each half, a band comes from all documents of its `lang` that pass the base rules, with one
+    vote for each family of copies. A perplexity on the edge is within.
 
     A null or empty text has no words and fails the base rules. A null `lang` is a language of its
     own. Every row is counted and gets its own result, repeated or not.
@@ -66,41 +79,64 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         language fails the base rules), `kept` and `doc_key`.
     """
     rows = keyed(docs, "lang")
-    model = KneserNeyModel.fit(rows, rules.order, rules.word_share)
+    models = [
+        KneserNeyModel.fit(rows, rules.order, rules.word_share, partial(_words_outside, half))
+        for half in _HALVES
+    ]
     passes = [
-        measure(rows, partial(_measures, model=part, window=rules.repeat_window), _MEASURES)
-        for part in model.parts(rules.part_ngrams)
+        measure(rows, partial(_measures, models=parts, window=rules.repeat_window), _MEASURES)
+        for parts in zip_longest(*(model.parts(rules.part_ngrams) for model in models))
     ]
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     verdicts = {
         "base_failed": (words < rules.min_words) | repetitive,
         "perplexity": F.exp(-F.col("log_probability") / (words + 1)),
-        "language": F.struct("lang"),
+        "peers": F.struct("lang", F.pmod("family", F.lit(len(_HALVES))).alias("half")),
     }
     measured = merged_passes(passes, "log_probability", operator.add)
     measured = stored(measured.withColumns(verdicts).drop("log_probability"))
 
-    banded = lookup_join(measured, stored(_bands(measured, rules)), ["language"]).drop("language")
+    banded = lookup_join(measured, stored(_bands(measured, rules)), ["peers"])
     within = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return report(banded.withColumn("kept", ~F.col("base_failed") & within))
+    return report(banded.withColumn("kept", ~F.col("base_failed") & within).drop("peers", "family"))
+
+
+def families(texts: pa.Array) -> np.ndarray:
+    """A number that near copies most likely share: the MinHash of each text's runs of 16 bytes."""
+    data, sizes = from_blobs(texts, np.uint8)
+    eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    first, second = mix(np.arange(2)) | 1
+    hashes = eights[:-8] * first
+    hashes += eights[8:] * second
+    starts, runs = bounds_of(sizes)[:-1], np.maximum(sizes - 15, 0)
+    least = np.minimum.reduceat(hashes, np.column_stack([starts, starts + runs]).ravel())[::2]
+    return mix(least * (runs > 0)).view(np.int64)
+
+
+def _words_outside(half: int, texts: pa.Array) -> Words:
+    return split_words(texts.filter(families(texts) % len(_HALVES) != half))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band. Rounding keeps the exact quartiles' state to a small histogram."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75]).alias("quartiles")
+    """The band of all `peers`. Rounding keeps the exact quartiles' state to a small histogram."""
+    passing = measured.where(~F.col("base_failed"))
+    votes = passing.groupBy("peers", "family").agg(F.avg(F.log("perplexity")).alias("vote"))
+    quartiles = F.percentile(F.round("vote", 3), [0.25, 0.75]).alias("quartiles")
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
     margin = F.greatest(F.exp(rules.fence * (upper - lower)), F.lit(rules.min_margin))
-    languages = measured.where(~F.col("base_failed")).groupBy("language").agg(quartiles)
-    return languages.select(
-        "language",
-        (F.exp(lower) / margin).alias("min_perplexity"),
-        (F.exp(upper) * margin).alias("max_perplexity"),
-    )
-
-
-def _measures(texts: pa.Array, model: ModelPart, window: int) -> list[np.ndarray]:
-    words = split_words(texts)
+    band = {"min_perplexity": F.exp(lower) / margin, "max_perplexity": F.exp(upper) * margin}
+    return votes.groupBy("peers").agg(quartiles).withColumns(band).drop("quartiles")
+
+
+def _measures(texts: pa.Array, models: tuple[ModelPart | None, ...], window: int) -> list:
+    words, family = split_words(texts), families(texts)
+    log_probabilities = np.zeros(len(texts))
+    for half, model in zip(_HALVES, models):
+        if model:
+            own = family % len(_HALVES) == half
+            own_words = Words(words.values.filter(np.repeat(own, words.sizes)), words.sizes[own])
+            log_probabilities[own] = model.log_probabilities(own_words)
     data, sizes = from_blobs(texts, np.uint8)
     marks = data.tobytes().translate(bytes(byte in SYMBOLS for byte in range(256)))
     return [
@@ -109,7 +145,8 @@ def _measures(texts: pa.Array, model: ModelPart, window: int) -> list[np.ndarray
         run_sums(np.frombuffer(marks, bool), sizes),
         _repeated_lines(texts),
         _repeated_words(words, window),
-        model.log_probabilities(words),
+        log_probabilities,
+        family,
     ]
 
 

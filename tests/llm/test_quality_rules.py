@@ -112,7 +112,14 @@ def test_each_language_has_its_own_upper_and_lower_band(as_if_large):
     rows = [(n, prose(n), "prose") for n in range(400)]
     rows += [(n, codes(), "codes") for n in range(400, 440)]
     rows += [(440, codes(), "prose"), (441, noise, "codes"), (442, prose(442), "codes")]
-    rules = QualityRules(part_ngrams=12_000)
+    rules = QualityRules(part_ngrams=6_000)
     rejected = apply_quality_rules(documents(as_if_large, rows), rules).where("NOT kept")
     too_high = rejected.selectExpr("doc_id", "perplexity > max_perplexity")
     assert dict(too_high.collect()) == {440: False, 441: True, 442: True}
+
+
+def test_a_third_of_all_rows_may_be_copies_of_good_text_and_another_of_junk(spark):
+    menu = " | ".join(map(str, range(1000, 1080)))
+    texts = [text for n in range(100) for text in (prose(n), f"{prose('copied')} {n}", menu)]
+    verdicts = apply_quality_rules(documents(spark, enumerate(texts))).select("doc_id", "kept")
+    assert dict(verdicts.collect()) == {n: n % 3 < 2 for n in range(300)}
