@@ -12,7 +12,7 @@ import numpy as np
 
 from rowtide.llm.arrays import run_sums
 
-_MAX_STEPS = 200
+_MAX_STEPS = 500
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-5
 
@@ -36,22 +36,30 @@ class OrdinalModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls, features: Features, grades: np.ndarray, grade_count: int, slots: int, penalty: float
+        cls, features: Features, grades: np.ndarray, grade_count: int, spreads: np.ndarray
     ) -> Self:
         """Minimise `penalised_loss` for `grades` from zero up.
 
         One row without features is added for each grade. That keeps the thresholds finite if a
         grade is missing, and makes all grades equally likely if there are no rows at all.
+
+        Args:
+            spreads: For each slot, the standard deviation of a normal prior on its weight. A slot
+                with none keeps the weight zero.
         """
-        used, renumbered = np.unique(features.slots, return_inverse=True)
-        features = Features(renumbered, features.values, np.pad(features.sizes, (0, grade_count)))
+        is_free = spreads[features.slots] > 0
+        used, renumbered = np.unique(features.slots[is_free], return_inverse=True)
+        # Scaling the features turns the priors into one penalty, and keeps the problem well scaled.
+        scales, penalty = spreads[used] / spreads.max(), spreads.max() ** -2
+        sizes = np.pad(run_sums(is_free, features.sizes), (0, grade_count))
+        features = Features(renumbered, features.values[is_free] * scales[renumbered], sizes)
         grades = np.append(grades, np.arange(grade_count))
         found = _minimise(
             lambda point: penalised_loss(point, features, grades, grade_count, penalty),
             start=np.zeros(grade_count - 1 + len(used)),
         )
-        weights = np.zeros(slots)
-        weights[used] = found[grade_count - 1 :]
+        weights = np.zeros(len(spreads))
+        weights[used] = found[grade_count - 1 :] * scales
         return cls(weights, _thresholds(found[: grade_count - 1]))
 
     def tail_probabilities(self, scores: np.ndarray) -> np.ndarray:

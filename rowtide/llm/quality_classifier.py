@@ -9,36 +9,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import bounds_of, from_blobs, owners, to_blobs
+from rowtide.llm.arrays import (
+    bounds_of,
+    from_blobs,
+    multiplicity,
+    owners,
+    row_codes,
+    run_starts,
+    to_blobs,
+)
 from rowtide.llm.corpus import keyed, measure, report
 from rowtide.llm.ordinal import Features, OrdinalModel
 from rowtide.llm.words import SHAPE_COUNT, Memo, split_words, word_hashes, word_shapes
 
 _OUTER_PUNCTUATION = "!\"'(),.:;?[]"
+_FIRST_WORD_SLOT = SHAPE_COUNT + 4
 _GRADE_COLUMNS = "score double, expected_grade double, tail_probabilities array<double>"
 
 
 class HashedText:
-    """Turns texts into the roots of the shares of their hashed words and of their word shapes."""
+    """Turns texts into the roots of the shares of their hashed words, shapes and repeats.
+
+    A word is a repeat if it equals the one before it, or if the text has the two more than once.
+    """
 
     def __init__(self, slots: int):
-        if slots <= SHAPE_COUNT:
-            raise ValueError(f"the word shapes alone take {SHAPE_COUNT} slots")
+        if slots <= _FIRST_WORD_SLOT:
+            raise ValueError(f"shapes and repeats alone take {_FIRST_WORD_SLOT} slots")
         self._slots = slots
         self._slots_once = Memo(self._slots_of)
 
     def __call__(self, texts: pa.Array) -> Features:
         words = split_words(texts)
+        shapes, hashed = map(np.asarray, self._slots_once(words.values).flatten())
         first_cells = owners(words.sizes) * self._slots
-        found = [first_cells + kind.to_numpy() for kind in self._slots_once(words.values).flatten()]
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        previous = np.where(run_starts(first_cells), 0, np.roll(hashed, 1))
+        in_repeated_pair = multiplicity(row_codes([first_cells + hashed, previous])) > 1
+        repeats = SHAPE_COUNT + 2 * in_repeated_pair + (hashed == previous)
+        cells, counts = np.unique(first_cells + [shapes, repeats, hashed], return_counts=True)
         docs, slots = np.divmod(cells, self._slots)
         values = np.sqrt(counts / words.sizes[docs]).astype(np.float32)
         return Features(slots.astype(np.int32), values, np.bincount(docs, minlength=len(texts)))
 
     def _slots_of(self, words: pa.Array) -> pa.Array:
         hashes = word_hashes(pc.utf8_lower(pc.utf8_trim(words, _OUTER_PUNCTUATION)))
-        slots = [word_shapes(words), SHAPE_COUNT + hashes % (self._slots - SHAPE_COUNT)]
+        slots = [word_shapes(words), _FIRST_WORD_SLOT + hashes % (self._slots - _FIRST_WORD_SLOT)]
         return pa.StructArray.from_arrays([s.astype(np.int32) for s in slots], ["shape", "word"])
 
 
@@ -56,7 +71,7 @@ class QualityClassifier:
         grade_count: int,
         max_examples: int = 20_000,
         slots: int = 2**18,
-        penalty: float = 0.05,
+        spread: float = 100.0,
     ) -> Self:
         """Learn from the documents that `ratings` gives a `grade` from 0 to `grade_count - 1`.
 
@@ -68,7 +83,7 @@ class QualityClassifier:
             max_examples: The model is fitted in one process, on the features of at most so many
                 rated documents: those whose ids hash lowest.
             slots: The number of weights.
-            penalty: How strongly the weights are pulled towards zero.
+            spread: How large the weight of a telling word is expected to be.
         """
         if grade_count < 2:
             raise ValueError("there must be at least two grades")
@@ -89,7 +104,8 @@ class QualityClassifier:
         used, sizes = from_blobs(examples["slots"], np.int32)
         features = Features(used, from_blobs(examples["values"], np.float32)[0], sizes)
         grades = examples["grade"].to_numpy()
-        return cls(OrdinalModel.fit(features, grades, grade_count, slots, penalty))
+        spreads = spread * _promise(features, grades, grade_count, slots)
+        return cls(OrdinalModel.fit(features, grades, grade_count, spreads))
 
     def grade(self, docs: DataFrame) -> DataFrame:
         """Grade every document, in one pass without a shuffle.
@@ -110,3 +126,21 @@ class QualityClassifier:
             return [scores, tails.sum(axis=1), pa.ListArray.from_arrays(bounds, from_zero.ravel())]
 
         return report(measure(keyed(docs), grades, _GRADE_COLUMNS))
+
+
+def _promise(features: Features, grades: np.ndarray, grade_count: int, slots: int) -> np.ndarray:
+    """About one for a word that gives a grade away, and zero for one that doesn't.
+
+    Most words say nothing, and are so many that they could explain any rating. A word therefore
+    counts by how far its G statistic against the grades exceeds what chance gives, per document.
+    """
+    cells = np.repeat(grades, features.sizes).astype(np.int64) * slots + features.slots
+    seen = np.bincount(cells, minlength=grade_count * slots).reshape(grade_count, slots)
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(len(cells), 1)
+    ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
+    freedom = grade_count - 1
+    excess = 2 * (seen * np.log(ratios)).sum(axis=0) - freedom - 4 * np.sqrt(2 * freedom)
+    promise = np.sqrt(excess.clip(0) / seen.sum(axis=0).clip(1))
+    # Shapes and repeats are too few to explain ratings by chance.
+    promise[:_FIRST_WORD_SLOT] = 1
+    return promise

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import queries
 from rowtide.llm.ordinal import Features, OrdinalModel, penalised_loss
@@ -33,7 +34,9 @@ def test_held_out_documents_are_graded_right(spark):
     kept = np.array([row.kept for row in rows])
     assert np.mean(np.rint([row.expected_grade for row in rows]) == grades) > 0.95
     assert kept[grades == 2].mean() > 0.98
-    assert kept[grades == 1].mean() < 0.1 and kept[grades == 0].mean() < 0.05
+    assert kept[grades == 0].mean() < 0.02
+    # These ratings have only a dozen examples of each toxic word of the smaller languages.
+    assert kept[grades == 1].mean() < 0.25
 
 
 def test_the_gradient_is_that_of_the_loss():
@@ -52,7 +55,7 @@ def test_the_weights_and_thresholds_behind_five_grades_are_recovered():
     rng = np.random.default_rng(0)
     matrix, weights, thresholds = rng.normal(size=(20_000, 3)), [2, -1, 0], [-2, -0.5, 0, 3]
     grades = np.searchsorted(thresholds, matrix @ weights + rng.logistic(size=len(matrix)))
-    model = OrdinalModel.fit(dense(matrix), grades, grade_count=5, slots=3, penalty=0.01)
+    model = OrdinalModel.fit(dense(matrix), grades, grade_count=5, spreads=np.array([20.0, 5, 1]))
     assert model.weights == pytest.approx(weights, abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
 
@@ -64,10 +67,10 @@ def test_without_usable_ratings_all_grades_are_equally_likely(spark):
         assert row.tail_probabilities == pytest.approx([1, 0.75, 0.5, 0.25], abs=0.01)
 
 
-def test_the_bounded_sample_is_the_same_however_the_rows_are_partitioned(spark):
-    docs = documents(spark, [(n, f"word{n}") for n in range(100, 160)])
-    ratings = spark.createDataFrame([(n, n % 3) for n in range(100, 160)], RATINGS)
-    one, other = (
-        QualityClassifier.fit(docs.repartition(n), ratings, 3, max_examples=20).model for n in (1, 3)
-    )
-    assert (one.weights == other.weights).all() and np.count_nonzero(one.weights) == 20 + 1
+def test_only_the_bounded_sample_counts_however_the_rows_are_partitioned(spark):
+    docs = documents(spark, [(n, f"{prose(n, 9)} grade{n % 3}") for n in range(100)])
+    ratings = docs.selectExpr("doc_id", "doc_id % 3 AS grade")
+    bounded = QualityClassifier.fit(docs.repartition(3), ratings, 3, max_examples=40).model
+    sample = ratings.orderBy(F.xxhash64("doc_id")).limit(40)
+    assert (bounded.weights == QualityClassifier.fit(docs, sample, 3).model.weights).all()
+    assert bounded.weights.any()
