@@ -85,13 +85,13 @@ BENCHMARK_HITS_SQL = f"""
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's pieces in the training sequences, with a checksum of each."""
-    return packing_manifest(read_table(spark, sf_dir))
+    return pack_pieces(checksummed_pieces(read_table(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """`best_fit_packing` of any documents. Only checksums are shuffled, not the tokens."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents tokenized and cut for packing, with `ids_crc32` beside each piece's `ids`."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
