@@ -19,6 +19,7 @@ from rowtide.llm import queries
 from rowtide.llm.corpus import doc_key, stored, without
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.line_dedup import dedup_lines
+from rowtide.llm.packing import pack_pieces
 from rowtide.llm.quality_rules import apply_quality_rules
 from rowtide.llm.simhash import simhash_groups
 from rowtide.session import create_session
@@ -48,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     groups = simhash_groups(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
-    unwanted = stored(groups.groupBy("doc_key", "is_first").count().where("NOT is_first OR count > 1"))
+    counted = groups.groupBy("doc_key", "is_first").count()
+    unwanted = stored(counted.where("NOT is_first OR count > 1"))
     single, repeated = without(docs, unwanted), unwanted.where("is_first")
     if repeated.isEmpty():
         return single
@@ -65,8 +67,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in the training sequences. An empty text is the end token alone."""
-    return queries.packing_manifest(docs)
+    """Every row's token `ids`, in placed pieces. An empty text is the end token alone."""
+    return pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
