@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import doc_key, keyed, stored
+from rowtide.llm.corpus import doc_key, stored
 from rowtide.llm.expressions import let
-from rowtide.llm.similar_lines import LineSimilarity, line_links, word_codes
+from rowtide.llm.similar_lines import LineSimilarity, line_fingerprints, line_links, shared_buckets
 from rowtide.operators.components import connected_components
+from rowtide.operators.sizes import on_all_cores
 from rowtide.operators.skew import lookup_join
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first occurrence of each group of lines that a chain of similar ones connects.
 
-    Lines end at a line feed, and are compared without case, spacing and punctuation. The first
-    occurrence is the earliest in the document with the least `doc_id`, where null is least and a
-    hash of the text breaks ties. Lines without a letter or digit always stay.
+    Lines end at a line feed, and are compared without case, spacing and ASCII punctuation. The
+    first occurrence is the earliest in the document with the least `doc_id`, where null is least
+    and a hash of the text breaks ties. Lines without a word always stay.
 
     Every row is returned, even if all its lines go. A text that loses none is unchanged, null or
     not. Identical rows count as one document and get the same result.
@@ -33,25 +34,38 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     new_text = F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     row = F.col("row").withField("text", new_text)
-    row = row.withField("n_lines", F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)))
+    row = row.withField("n_lines", F.coalesce(line_feeds + 1, F.lit(0)))
     row = row.withField("removed_lines", F.coalesce(removed, F.array()))
     return rows.select(F.inline(F.array(row)))
 
 
 def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `removed_lines` of each `doc_key` that has any."""
-    lines = keyed(docs).select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    # As the output of a generator, the codes aren't computed a second time for the filter.
-    words = F.explode(F.array(word_codes(F.col("raw")))).alias("words")
-    lines = lines.select(F.struct("doc_key", "number").alias("place"), words)
-    lines = stored(lines.where(F.size("words") > 0).withColumn("line", F.xxhash64("words")))
+    split = F.posexplode(F.split("text", "\n")).alias("number", "text")
+    lines = on_all_cores(docs).select(doc_key().alias("doc_key"), "text").select("doc_key", split)
+    place = F.struct("doc_key", "number").alias("place")
+    lines = lines.select(F.xxhash64("text").alias("line"), place, "text")
+
+    copies = F.count("*").alias("copies")
+    distinct = lines.groupBy("line").agg(F.first("text").alias("text"), copies)
+    prints = stored(line_fingerprints(distinct, similarity))
+    members = stored(shared_buckets(prints, similarity))
+
+    # Only lines that repeat or share a bucket matter from here on. The join that finds their places
+    # is a plain one, whose hot lines Spark's adaptive execution spreads over several tasks.
+    shared = members.select("line", F.lit(True).alias("is_shared")).distinct()
+    suspects = prints.join(shared, "line", "left").where("copies > 1 OR is_shared")
+    text_to_verify = F.when(F.col("is_shared"), F.col("text"))
+    found = stored(lines.join(suspects, "line").withColumn("text", text_to_verify))
+    texts = found.where("is_shared").drop("place").distinct()
+    linked = connected_components(line_links(members, stored(texts), similarity))
 
-    linked = connected_components(line_links(lines, similarity))
     linked = stored(linked.selectExpr("node AS line", "component"))
-    grouped = lookup_join(lines.drop("words"), linked, ["line"])
+    grouped = lookup_join(found.select("line", "place"), linked, ["line"])
     grouped = stored(grouped.select("place", F.coalesce("component", "line").alias("group")))
-    groups = grouped.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    repeats = lookup_join(grouped, stored(groups.where("size > 1")), ["group"], "inner")
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
+    repeats = lookup_join(grouped, firsts, ["group"], "inner").where("place != first")
     numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
-    return repeats.where("place != first").select("place.*").groupBy("doc_key").agg(numbers)
+    return repeats.select("place.*").groupBy("doc_key").agg(numbers)

@@ -3,7 +3,8 @@
 import operator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from rowtide.llm.corpus import stored
 from rowtide.llm.expressions import let
 from rowtide.operators.skew import HotKeys, lookup_join
 
+# Java tests a listed character with one lookup, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # A word is known by a code of 20 bits. Each is a character of the supplementary planes, for the
-# edit distance, and no line has enough distinct ones to overflow a counter of 21 bits.
+# edit distance, and no line has enough distinct ones to overflow a wide counter.
 _CODE_BITS = 20
-_COUNTER_BITS = 21
-_COUNTERS_PER_LONG = 3
-_LOWEST_BITS = sum(1 << counter * _COUNTER_BITS for counter in range(_COUNTERS_PER_LONG))
+# Votes are counted side by side in the 63 bits of a positive long: in narrow counters for a run of
+# words that can't overflow them, and then in wide ones for the whole line.
+_NARROW, _WIDE, _LONG = 7, 21, 63
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class LineSimilarity:
 
     Attributes:
         blocks: The number of blocks in a line's SimHash.
-        block_bits: The bits in a block: a multiple of 3 up to 21. More keep chance meetings rare.
+        block_bits: The bits in a block: up to 24. More keep chance meetings rare among more lines.
         max_bits: The most bits in which the fingerprints may differ.
         min_similarity: The least edit similarity, which is one minus the words to insert, delete
             or replace, over the words of the longer line.
@@ -40,70 +43,91 @@ class LineSimilarity:
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if self.blocks < 2 or self.block_bits not in range(3, _COUNTER_BITS + 1, 3):
-            raise ValueError("there must be two or more blocks of 3, 6, ... or 21 bits")
+        if self.blocks < 2 or not 1 <= self.block_bits <= 24:
+            raise ValueError("there must be two or more blocks of 1 to 24 bits")
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
-def word_codes(line: Column) -> Column:
-    """A line normalised: the codes of its lower-cased runs of letters and digits."""
-    words = F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def word_codes(line: Column | str) -> Column:
+    """A line normalised: the codes of its lower-cased words, without ASCII signs and spacing."""
+    words = F.array_remove(F.split(F.lower(line), f"[{_SEPARATORS}]+"), "")
     return F.transform(words, lambda word: F.hash(word).bitwiseAND(2**_CODE_BITS - 1))
 
 
 def line_fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct `line` with its `n_words` and the SimHash of its set of `words`, in `blocks`."""
-    sums_per_block = similarity.block_bits // _COUNTERS_PER_LONG
-
-    def block(number: int) -> Column:
-        bits = []
-        for shift in range(sums_per_block):
-            # One sum counts the votes for three bits at once.
-            votes = f"sum(shiftright(hash_{number}, {shift}) & {_LOWEST_BITS})"
-            for counter in range(_COUNTERS_PER_LONG):
-                ayes = f"shiftright({votes}, {counter * _COUNTER_BITS}) & {2**_COUNTER_BITS - 1}"
-                bits.append(f"if(2 * ({ayes}) > count(*), {1 << len(bits)}, 0)")
-        return F.expr(" | ".join(bits))
-
-    words = F.explode(F.array_distinct("words")).alias("word")
-    features = lines.select("line", F.size("words").alias("n_words"), words)
-    numbers = range(similarity.blocks)
-    hashed = features.withColumns({f"hash_{n}": F.xxhash64(F.lit(n), "word") for n in numbers})
-    return hashed.groupBy("line", "n_words").agg(F.array(*map(block, numbers)).alias("blocks"))
-
-
-def line_links(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace the `text` of distinct lines by `n_words` and the SimHash of the words, in `blocks`.
+
+    A line without words is left out. Lines that are partitioned by one of their other columns are
+    not shuffled.
+    """
+    keys, size = [*lines.drop("text").columns, "n_words"], similarity.blocks * similarity.block_bits
+    sums = range(ceil(size * _NARROW / _LONG))
+    ones = sum(1 << start for start in range(0, _LONG, _NARROW))
+    every_third = sum((2**_NARROW - 1) << start for start in range(0, _LONG, _WIDE))
+
+    rows = lines.withColumn("words", word_codes("text")).withColumn("n_words", F.size("words"))
+    rows = rows.select(*keys, F.posexplode(F.array_distinct("words")).alias("position", "word"))
+    hashes = (f"xxhash64({n // _NARROW}, word) AS hash_{n // _NARROW}" for n in sums[::_NARROW])
+    rows = rows.selectExpr(*keys, f"position div {2**_NARROW - 1} AS run", *hashes)
+    votes = (f"sum(hash_{n // _NARROW} >> {n % _NARROW} & {ones}) AS votes_{n}" for n in sums)
+    runs = rows.groupBy(*keys, "run").agg(F.count("*").alias("voters"), *map(F.expr, votes))
+
+    ayes = [
+        f"sum(votes_{n} >> {narrow} & {every_third}) >> {wide} & {2**_WIDE - 1}"
+        for n in sums
+        for narrow in range(0, _WIDE, _NARROW)
+        for wide in range(0, _LONG, _WIDE)
+    ]
+    blocks = (
+        " | ".join(f"if(2 * ({each}) > sum(voters), {2**n}, 0)" for n, each in enumerate(block))
+        for block in batched(ayes[:size], similarity.block_bits)
+    )
+    return runs.groupBy(*keys).agg(F.array(*map(F.expr, blocks)).alias("blocks"))
+
+
+def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each `line` once for every `bucket`, a pair of blocks, that it shares with another."""
+    size, blocks = 2**similarity.block_bits, F.col("blocks")
+    keys = [
+        (F.lit(number).cast("long") * size + blocks[first]) * size + blocks[second]
+        for number, (first, second) in enumerate(combinations(range(similarity.blocks), 2))
+    ]
+    rows = prints.select(F.stack(F.lit(len(keys)), *keys).alias("bucket"), "line")
+    # A hot bucket is shared for sure, and need not be brought together to find that out.
+    is_hot = HotKeys.find(rows, ["bucket"]).is_hot()
+    sized = rows.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    return sized.where("size > 1").drop("size").union(rows.where(is_hot))
+
+
+def line_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Links `left`, `right` that connect the same lines as all similar pairs do.
 
-    Every line is first compared with one pivot of each of its buckets. Two lines that both match
-    the pivot are connected already, so a bucket of near copies costs one comparison per line. Only
-    the other lines are compared with their whole bucket.
+    Every line is first compared with a pivot, the most frequent line of each of its buckets. Two
+    lines that both match the pivot are connected already, so a bucket of near copies costs one
+    comparison per line. Only the other lines are compared with their whole bucket.
 
     Args:
-        occurrences: Stored rows of `words` and their hash, `line`.
+        members: The stored `shared_buckets`.
+        lines: Their lines, stored, each with its `text`, its fingerprint and its `copies`.
     """
-    prints = stored(line_fingerprints(_distinct(occurrences), similarity))
-    members = stored(_shared_buckets(prints, similarity))
-    suspects = members.select("line").distinct()
-    texts = stored(_distinct(occurrences).join(suspects, "line", "left_semi"))
-
-    members = members.join(prints, "line")
-    members = stored(members.select("bucket", F.struct(*prints.columns).alias("one")))
-    pivots = stored(members.groupBy("bucket").agg(F.min("one").alias("other")))
-    spokes = lookup_join(members, pivots, ["bucket"], "inner").where("one.line != other.line")
-    spokes = stored(spokes)
-    to_pivots = stored(_verified(spokes, texts, similarity))
-
-    matched = (F.col("other.line") == F.col("left")) & (F.col("one.line") == F.col("right"))
-    strays = stored(spokes.join(to_pivots, matched, "left_anti").selectExpr("bucket", "one AS other"))
+    prints = lines.select("line", F.struct("copies", "line", "n_words", "blocks").alias("one"))
+    printed = members.join(prints, "line").drop("line")
+    pivots = printed.groupBy("bucket").agg(F.max("one").alias("other"))
+    spokes = lookup_join(printed, pivots, ["bucket"], "inner", skewed_like=members)
+    spokes = stored(spokes.where("one.line != other.line"))
+    to_pivots = stored(_verified(spokes, lines, similarity))
+
+    ends = ["one.line", "other.line"]
+    matched = (F.least(*ends) == F.col("left")) & (F.greatest(*ends) == F.col("right"))
+    strays = spokes.join(to_pivots, matched, "left_anti").selectExpr("bucket", "one AS other")
     remaining = lookup_join(spokes.drop("other"), strays, ["bucket"], "inner")
-    return to_pivots.union(_verified(remaining, texts, similarity))
+    return to_pivots.union(_verified(remaining, lines, similarity))
 
 
 def within_edits(a: Column, b: Column, edits: Column) -> Column:
-    """Whether so many insertions, deletions and replacements turn one array of codes into the other.
+    """Whether so many insertions, deletions and replacements turn one array of codes into another.
 
     The quadratic comparison sees only what lies between the common start and the common end, and
     only if replacing word for word isn't enough.
@@ -114,7 +138,7 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
 
     def trimmed_and_turned(pair: Column) -> Column:
         first = F.greatest(F.array_position(differing(pair[0], pair[1]), True), F.lit(1))
-        return let(first, lambda at: F.transform(pair, lambda x: F.reverse(F.slice(x, at, F.size(x)))))
+        return F.transform(pair, lambda codes: F.reverse(F.slice(codes, first, F.size(codes))))
 
     def spelled(codes: Column) -> Column:
         digits = F.transform(codes, lambda code: F.lpad(F.hex(code + 0x10000), 8, "0"))
@@ -128,26 +152,8 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
     return let(let(let(F.array(a, b), trimmed_and_turned), trimmed_and_turned), close)
 
 
-def _distinct(occurrences: DataFrame) -> DataFrame:
-    return occurrences.select("line", "words").dropDuplicates(["line"])
-
-
-def _shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` once for every `bucket`, a pair of blocks, that it shares with another."""
-    size, blocks = 2**similarity.block_bits, F.col("blocks")
-    keys = [
-        (F.lit(number).cast("long") * size + blocks[first]) * size + blocks[second]
-        for number, (first, second) in enumerate(combinations(range(similarity.blocks), 2))
-    ]
-    rows = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
-    # A hot bucket is shared for sure, and need not be brought together to find that out.
-    is_hot = HotKeys.find(rows, ["bucket"]).is_hot()
-    sized = rows.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-    return sized.where("size > 1").drop("size").union(rows.where(is_hot))
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links, with `left` below `right`, among pairs of fingerprinted lines `one` and `other`."""
+def _verified(candidates: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links, with `left` below `right`, among pairs of fingerprints `one` and `other`."""
     one, other = F.col("one"), F.col("other")
     bits = (one["blocks"][n].bitwiseXOR(other["blocks"][n]) for n in range(similarity.blocks))
     edits = similarity.allowed_edits(F.greatest(one["n_words"], other["n_words"]))
@@ -159,8 +165,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarit
         edits.alias("edits"),
     )
     pairs = stored(pairs.distinct())
+    both = pairs
     for end in ("left", "right"):
-        words = texts.selectExpr(f"line AS {end}", f"words AS {end}_words")
-        pairs = lookup_join(pairs, words, [end], "inner")
-    similar = within_edits(F.col("left_words"), F.col("right_words"), F.col("edits"))
-    return pairs.where(similar).select("left", "right")
+        texts = lines.selectExpr(f"line AS {end}", f"text AS {end}_text")
+        both = lookup_join(both, texts, [end], "inner", skewed_like=pairs)
+    similar = within_edits(word_codes("left_text"), word_codes("right_text"), F.col("edits"))
+    return both.where(similar).select("left", "right")
