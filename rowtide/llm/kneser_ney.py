@@ -2,7 +2,7 @@
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-The model is to judge how a text is written, not what it is about. Frequent words therefore stand for
+The model judges how a text is written, not what it is about. Frequent words therefore stand for
 themselves and all others for their shape. Every n-gram of these symbols is kept; none is pruned.
 """
 

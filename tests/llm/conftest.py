@@ -33,8 +33,8 @@ def write_tables(tmp_path_factory):
 
     def write(docs, items=(), labels=()):
         folder = tmp_path_factory.mktemp("corpus")
-        tables = {"documents": (docs, SCHEMA), "benchmark": (items, ITEMS), "labels": (labels, LABELS)}
-        for name, (rows, schema) in tables.items():
+        schemas = {"documents": SCHEMA, "benchmark": ITEMS, "labels": LABELS}
+        for (name, schema), rows in zip(schemas.items(), (docs, items, labels)):
             table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
             for extra in CLASHING_NAMES:
                 table = table.append_column(extra, pa.array(["clash"] * len(rows), pa.string()))

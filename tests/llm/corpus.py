@@ -50,9 +50,9 @@ ODD_TEXTS = [
     "Two WORDS",
     "  spaces   before and after  ",
     "a\n\n\nb\r\nb\r\n \n \nb",
-    "ÉCOLE école İstanbul ΟΔΟΣ ß é K ǅ",
-    "no break   em\u0085next 　wide\x1cunit\x00nul",
-    "日本語のテキスト 😀😀 👩‍👧 x²",
+    "ÉCOLE école İstanbul ΟΔΟΣ ß e\u0301 \u212a ǅ",
+    "no\u00a0break \u2003 em\u0085next \u3000wide\x1cunit\x00nul",
+    "日本語のテキスト 😀😀 👩\u200d👧 x²",
     "it's we'll  I'M 12,345.67 #$% <a|b>",
     "a <|endoftext|>b\n <|endoftext|> <|startoftext|> <|ENDOFTEXT|> <|",
     "spam " * 300,
@@ -64,7 +64,8 @@ ODD_TEXTS = [
 def odd_rows():
     """Awkward texts among ordinary ones, with a repeated row, a reused id and nulls everywhere."""
     rows = list(enumerate([*ODD_TEXTS, *map(prose, range(12))], start=100))
-    return [*rows, rows[-1], (rows[-2][0], prose("reused id")), (None, prose("no id")), (None, None)]
+    reused = (rows[-2][0], prose("reused id"))
+    return [*rows, rows[-1], reused, (None, prose("no id")), (None, None)]
 
 
 def documents(spark, rows, clashing=False):

@@ -19,7 +19,7 @@ STATEMENTS = {
     "GPLv2+ or, released under the MIT License": ["gpl-2.0-or-later", "mit"],
     "Copyright (c) 2020 Nobody. ALL RIGHTS RESERVED": ["copyright", "reserved"],
     "Tous droits réservés": ["rights-reserved"],
-    "acc by, cc bye, écc by, cc by, general public licenses": [],
+    "acc by, cc bye, écc by, cc\u00a0by, general public licenses": [],
     "Sie kam mit dem General an die Apache": [],
 }
 
@@ -43,7 +43,8 @@ def example(signature, rng):
     def one_of(found):
         return rng.choice(found[1].split("|") + [""] * len(found[2]))
 
-    text = re.sub(r"\[(.)[^\]]*\](?:\+|\{(\d)\})?", lambda m: m[1] * int(m[2] or 1), signature.expanded())
+    text = signature.expanded()
+    text = re.sub(r"\[(.)[^\]]*\](?:\+|\{(\d)\})?", lambda m: m[1] * int(m[2] or 1), text)
     text = re.sub(r"(\w)(\?)", one_of, f"(?:{text})")
     while "(?:" in text:
         text = re.sub(r"\(\?:([^()]*)\)(\??)", one_of, text)
@@ -71,7 +72,8 @@ def test_base_phrases_are_found_wherever_their_words_stand(spark, tables):
 
 
 def test_base_phrases_count_inside_longer_statements_and_by_the_thousand(spark, write_tables):
-    tables = write_tables(list(enumerate([*STATEMENTS, "x CC BY-NC; all rights reserved. " * 3000])))
+    crowded = "x CC BY-NC; all rights reserved. " * 3000
+    tables = write_tables(list(enumerate([*STATEMENTS, crowded])))
     found = queries.license_scan(spark, tables.folder)
     assert not runs_python(found)
     assert {row[:6] for row in found.collect()} == {(n, *base_facts(t)) for n, t in tables.docs}
@@ -85,7 +87,8 @@ def test_the_most_specific_statement_gives_the_label(spark):
 @pytest.mark.parametrize("order, expected", [(1, "left"), (-1, "right")])
 def test_priority_decides_between_overlapping_detections(spark, order, expected):
     rules = [Signature("left", ("b",), "a b", 0.5), Signature("right", ("b",), "b c", 0.5)][::order]
-    found = scan_licenses(documents(spark, [(1, "a b c")]), [Signature("in", ("b",), "b", 1), *rules])
+    contained = Signature("within", ("b",), "b", 1)
+    found = scan_licenses(documents(spark, [(1, "a b c")]), [contained, *rules])
     assert found.select("labels", "score").first() == ([expected], 0.5)
 
 

@@ -49,8 +49,8 @@ def test_the_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_bucket(
     stops = np.repeat([1, 64, 65, 200, 320], [1, 63, 1, 135, 120])
     portions = close_pairs(np.array(values).view(np.uint64), stops, radius)
     found = sorted((i, j) for left, right in portions for i, j in zip(left, right))
-    pairs = combinations(range(len(values)), 2)
-    assert found == [(i, j) for i, j in pairs if j < stops[i] and within(radius)(values[i], values[j])]
+    pairs = [(i, j) for i, j in combinations(range(len(values)), 2) if j < stops[i]]
+    assert found == [(i, j) for i, j in pairs if within(radius)(values[i], values[j])]
 
 
 def test_crowded_buckets_are_split_without_losing_a_link(as_if_large):

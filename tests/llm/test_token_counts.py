@@ -12,10 +12,10 @@ from rowtide.llm.byte_pairs import BytePairTokenizer, tokenizer_file
 from rowtide.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tests.llm.corpus import bag
 
-PIECES = [" ", "  ", "\n", " ", " ", "\x1f", "the", "'s", "İ", "É", "<|endoftext|>", "<", "7"]
-TEXTS = st.lists(
-    st.one_of(st.sampled_from(PIECES), st.characters(max_codepoint=0x17F), st.characters(codec="utf-8"))
-).map("".join)
+PIECES = [" ", "  ", "\n", "\u00a0", "\u2028", "\x1f"]
+PIECES += ["the", "'s", "İ", "É", "<|endoftext|>", "<", "7"]
+CHARACTERS = st.characters(max_codepoint=0x17F) | st.characters(codec="utf-8")
+TEXTS = st.lists(st.sampled_from(PIECES) | CHARACTERS).map("".join)
 
 
 @pytest.fixture(scope="module", params=[queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
@@ -71,7 +71,7 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_not_taken_for_one_to
 
 def test_a_tokenizer_that_may_join_words_is_refused(tmp_path):
     with pytest.raises(ValueError, match="before each word"):
-        altered_tokenizer(tmp_path, lambda settings: settings["pre_tokenizer"].update(use_regex=False))
+        altered_tokenizer(tmp_path, lambda file: file["pre_tokenizer"].update(use_regex=False))
 
 
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark):
