@@ -1,4 +1,4 @@
-"""The stored bronze tables. Every event passes through them, so silver can always be built anew."""
+"""The stored bronze tables, which take events of any origin so that silver can be built anew."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import CREATE, DELETE, ROW_OPERATIONS, UPDATE, Entity
 from rowtide.functions.numbers import floor_to
-from rowtide.functions.wire import from_wire, json_fields, json_types, to_wire
+from rowtide.functions.wire import json_field, json_types, to_wire
 from rowtide.operators.timelines import Timeline
 from rowtide.plans.bronze import OPERATION_FIELD, declared_fields, decode_messages, outlines
 from rowtide.plans.capture import row_changes, row_image, source_values
@@ -108,7 +108,7 @@ def unpaired_tombstones(messages: DataFrame) -> DataFrame:
     # Few messages hold the operation's letter as a string, plain or escaped; only they are parsed.
     text = F.col("msg_value").cast("string")
     may_delete = text.contains(f'"{DELETE}"') | text.contains(rf'"\u{ord(DELETE):04x}"')
-    operation = F.when(may_delete, from_wire(json_fields(text, [OPERATION_FIELD]), OPERATION_FIELD))
+    operation = F.when(may_delete, json_field(text, OPERATION_FIELD))
     kinds = messages.where(F.col("msg_key").isNotNull()).select(
         "msg_partition",
         "msg_key",
@@ -136,7 +136,7 @@ def misplaced_keys(messages: DataFrame, entity: Entity) -> DataFrame:
     and silver relies on that order for events of the same millisecond.
     """
     key = F.col(entity.key)
-    sent_under = from_wire(json_fields(F.col("msg_key"), [entity.key_field]), entity.key_field)
+    sent_under = json_field(F.col("msg_key"), entity.key_field)
     events = decode_messages(messages, entity, keep=["msg_key"])
     records = events.groupBy(key.alias("record_id")).agg(
         F.count("*").alias("message_count"),

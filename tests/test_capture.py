@@ -74,7 +74,7 @@ def test_a_broker_gets_each_records_messages_in_order(binlog):
         source.reconciliation_repair,
     ],
 )
-def test_a_full_refresh_keeps_what_was_loaded_replayed_or_repaired(lake, datasets, monkeypatch, query):
+def test_a_full_refresh_keeps_snapshots_replays_and_repairs(lake, datasets, monkeypatch, query):
     monkeypatch.setattr(Lake, "scratch", lambda spark: lake)
     query(lake.spark, datasets["awkward"])
     merged = bag(merge_stored_bronze(lake, ORDERS).current())
@@ -127,7 +127,7 @@ def snapshot(taken, second):
         (snapshot(100, {}) + snapshot(200, None), None),
         (snapshot(100, {"msg_value": b"cut o", "msg_key": None}), (2, "unreadable_message")),
         (snapshot(100, None), (2, "lost_offset")),
-        ([each for each in snapshot(100, {}) if each["msg_offset"] != 103], (3, "unfinished_snapshot")),
+        ([m for m in snapshot(100, {}) if m["msg_offset"] != 103], (3, "unfinished_snapshot")),
     ],
 )
 def test_only_a_certain_delete_is_called_one(spark, sent, flaw):
@@ -136,7 +136,8 @@ def test_only_a_certain_delete_is_called_one(spark, sent, flaw):
 
     def causes(live_table):
         topic = table(spark, "customer_snapshots", sent)
-        return set(bag(snapshot_leftovers(silver, topic, CUSTOMERS, live_table), "customer_id", "cause"))
+        leftovers = snapshot_leftovers(silver, topic, CUSTOMERS, live_table)
+        return set(bag(leftovers, "customer_id", "cause"))
 
     assert causes(alive) == {(5, "missed_delete"), flaw} - {None}
     assert causes(None) == ({flaw, (5, flaw[1])} if flaw else {(5, "missed_delete")})
@@ -145,5 +146,6 @@ def test_only_a_certain_delete_is_called_one(spark, sent, flaw):
 @pytest.mark.parametrize("dataset", ["sf0.1", "empty"])
 def test_no_living_customer_is_called_deleted(spark, datasets, dataset):
     deleted = source.customers_missing_from_snapshot(spark, datasets[dataset]).where("is_deleted")
-    assert deleted.join(read_table(spark, datasets[dataset], "source_customers"), "customer_id").isEmpty()
+    alive = read_table(spark, datasets[dataset], "source_customers")
+    assert deleted.join(alive, "customer_id").isEmpty()
     assert deleted.isEmpty() == (dataset == "empty")

@@ -155,7 +155,7 @@ def test_after_a_recovery_no_later_batch_or_run_repeats_a_message(lake, topic):
     run_ingestion(lost, file_by_file)
     expected = dict.fromkeys([(1,), (2,), (3,), (4,)], 1)
     assert bag(lake.table("bronze", ORDERS.name).read(), "_seq") == expected
-    assert transform.merge_stored_bronze(lake, ORDERS).state.read().agg({"_seq": "max"}).first()[0] == 4
+    assert bag(transform.merge_stored_bronze(lake, ORDERS).current(), "order_id") == expected
 
 
 def test_a_column_that_was_added_by_hand_is_filled_in_its_type(lake, topic):

@@ -11,11 +11,14 @@ import pytest
 
 from rowtide import CUSTOMERS, ORDERS, Lake
 from rowtide.jobs.clustering import ClusteredSilver
-from rowtide.jobs.compaction import Compaction, compact
+from rowtide.jobs.compaction import Compaction, appended_tables, compact
 from rowtide.jobs.exports import daily_revenue_summary, export, run_exports
 from rowtide.layers.gold import rebuild_gold
 from rowtide.queries import maintenance
 from rowtide.queries.shared import current
+from rowtide.sources.datasets import SCHEMAS
+from rowtide.sources.topics import parquet_stream
+from rowtide.streaming.first_seen import NewCustomerOrders
 from tests.made_up import START
 from tests.support import bag, event, table
 
@@ -103,6 +106,23 @@ def test_compaction_cuts_a_crowded_partition_no_finer_than_its_files(as_if_large
     assert stored.read().count() == 6_000
 
 
+def test_streams_remember_what_they_have_seen_across_a_compaction(spark, lake, tmp_path):
+    joined = NewCustomerOrders(lake)
+    for batch in range(3):
+        if batch == 2:
+            compactions = [compact(each, rows_per_file=100) for each in appended_tables(lake)]
+            assert [each.files_after for each in compactions] == [1, 1, 1]
+        arrivals = {
+            "order_log": [event("c", 5, order_id=key, customer_id=1) for key in range(batch + 1)],
+            "customer_log": [event("c", 1, customer_id=1)],
+        }
+        for name, rows in arrivals.items():
+            table(spark, name, rows).write.mode("append").parquet(str(tmp_path / name))
+        streams = [parquet_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in arrivals]
+        joined.follow(*streams).drain()
+    assert bag(joined.read(), "order_id") == {(0,): 1, (1,): 1, (2,): 1}
+
+
 @pytest.fixture(scope="module")
 def exported(as_if_large, datasets, tmp_path_factory):
     """Reads an export of the awkward tables' gold, file after file in name order."""

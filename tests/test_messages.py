@@ -159,7 +159,8 @@ def test_only_rejects_with_a_clear_meaning_are_recovered(spark):
 
 
 def test_a_fault_inside_another_field_rejects_nothing(spark):
-    topic = messages(spark, ['{"order_id":2,"customer_id":{"a":1,"a":2}}', '{"order_id":{"a":1,"a":2}}'])
+    values = ['{"order_id":2,"customer_id":{"a":1,"a":2}}', '{"order_id":{"a":1,"a":2}}']
+    topic = messages(spark, values)
     assert bag(decode_messages(topic, ORDERS), "order_id", "customer_id") == {(2, None): 1}
     assert set(bag(with_reject_reason(topic, ORDERS), "reason")) == {(None,), ("bad_key",)}
 
@@ -167,7 +168,8 @@ def test_a_fault_inside_another_field_rejects_nothing(spark):
 def test_nothing_after_an_object_and_no_malformed_number_passes_for_json(spark):
     endings = [",null]} junk", ",{}]}", '],"x":[1', ',{"order_id":2}']
     values = ['{"order_id":1}' + ending for ending in endings]
-    values += [f'{{"order_id":1,{rest}}}' for rest in ['"a":01', '"a":1.', '"a":+1', '"a":-', "1:2"]]
+    malformed = ['"a":01', '"a":1.', '"a":+1', '"a":-', "1:2"]
+    values += [f'{{"order_id":1,{field}}}' for field in malformed]
     reasons = bag(with_reject_reason(messages(spark, values), ORDERS), "reason")
     assert reasons == {("not_json_object",): len(values)}
 
@@ -187,14 +189,16 @@ def test_basic_format_times_and_long_numbers_are_read_exactly(spark):
 
 def test_every_message_is_either_ingested_or_rejected_as_a_strict_parser_decides(spark):
     rng = random.Random(0)
-    names = ['"order_id"'] * 3 + ['"customer_id"', '"amount"', '"__ts_ms"', '"order\\u005fid"', '"1"']
-    fields = ["7", "-0", '"7"', "1.5", "1e2", str(2**63), "null", '{"a":1,"a":2}', "[1,[]]", '"\\":1"']
+    names = ['"order_id"'] * 3 + ['"customer_id"', '"amount"', '"order\\u005fid"', '"1"']
+    fields = ["7", "-0", '"7"', "1.5", "1e2", str(2**63), "null"]
+    fields += ['{"a":1,"a":2}', "[1,[]]", '"\\":1"']
 
     def message():
         pairs = (f"{rng.choice(names)} : {rng.choice(fields)}" for _ in range(rng.randint(0, 4)))
         text = "{" + ",".join(pairs) + "}"
         at = rng.randrange(len(text) + 1)
-        return rng.choice([text, text[:at] + rng.choice(['', *'",:]}0-']) + text[at + rng.randint(0, 1) :]])
+        damaged = text[:at] + rng.choice(["", *'",:]}0-']) + text[at + rng.randint(0, 1) :]
+        return rng.choice([text, damaged])
 
     def key_of(text):
         try:

@@ -181,7 +181,8 @@ def test_numbers_run_on_without_gaps_through_a_group_that_spans_tasks(as_if_larg
     rows = as_if_large.range(900).selectExpr("least(id % 9, 1) AS g", "-id AS at")
     result, ends = numbered(rows, "g", ["at"], "n", starts={1: 50, 7: 3})
     assert ends == {0: 100, 1: 850, 7: 3}
-    assert [row["n"] for row in records(result.orderBy("g", "at"))] == [*range(100), *range(50, 850)]
+    in_order = records(result.orderBy("g", "at"))
+    assert [row["n"] for row in in_order] == [*range(100), *range(50, 850)]
 
 
 @pytest.mark.parametrize("k", [1, 3, 9])

@@ -102,7 +102,7 @@ def test_a_merge_shuffles_the_changes_and_never_the_table(session, folder, actio
         (audits.late_event_report, 2),
     ],
 )
-def test_a_hot_key_costs_one_sample_and_at_most_one_more_scan(session, folder, actions, query, scans):
+def test_a_hot_key_costs_a_sample_and_at_most_one_more_scan(session, folder, actions, query, scans):
     query(session, folder).collect()
     sampled = [plan for plan in actions if "Sample" in plan]
     assert sum(plan.count("order_log.parquet") for plan in sampled) <= 1

@@ -87,7 +87,7 @@ def test_upserts_overwrite_insert_and_remove(spark, tmp_path):
     assert "Window" not in plan_of(stored.read()) and len(stored.read().inputFiles()) <= 4
 
 
-def test_a_keyed_table_is_found_by_any_form_of_its_path_and_read_without_the_catalog(spark, tmp_path):
+def test_a_keyed_table_is_read_by_any_form_of_its_path_and_without_the_catalog(spark, tmp_path):
     for key, root in enumerate([os.path.relpath(tmp_path), str(tmp_path), tmp_path.as_uri()]):
         stored = Lake(spark, root).keyed_table("a", "b", ["k"])
         stored.upsert(numbers(spark, "k", [(key,)]))
@@ -124,8 +124,8 @@ def test_files_have_timestamp_statistics_whatever_the_session_says(spark, tmp_pa
     rows = lake.spark.range(1, numPartitions=1).selectExpr("id", "timestamp_seconds(id) AS at")
     lake.table("a", "plain").replace(rows)
     lake.keyed_table("a", "keyed", ["id"], buckets=1).replace(rows)
-    columns = [pq.ParquetFile(path).metadata.row_group(0).column(1) for path in data_files(tmp_path)]
-    assert [column.statistics.has_min_max for column in columns] == [True, True]
+    groups = [pq.ParquetFile(path).metadata.row_group(0) for path in data_files(tmp_path)]
+    assert [group.column(1).statistics.has_min_max for group in groups] == [True, True]
     assert lake.spark.conf.get(setting) == "INT96"
 
 

@@ -150,9 +150,10 @@ def test_gaps_lie_only_between_the_offsets_of_one_partition(expect):
 def test_a_record_is_flagged_for_a_missing_key_a_wrong_key_or_a_second_partition(expect):
     one, two, three, four = (b'{"order_id":%d}' % key for key in (1, 2, 3, 4))
     sent = [(0, one, one), (0, None, two), (0, one, three), (0, four, four), (1, four, four)]
+    flagged = [(2, 1, 1, 0, False), (3, 1, 0, 1, False), (4, 2, 0, 0, True)]
     expect(
         audits.topic_key_audit,
-        [("orders", 2, 1, 1, 0, False), ("orders", 3, 1, 0, 1, False), ("orders", 4, 2, 0, 0, True)],
+        [("orders", *each) for each in flagged],
         order_messages=[message(part, at, *rest) for at, (part, *rest) in enumerate(sent)],
     )
 
@@ -255,9 +256,10 @@ def test_an_order_is_quarantined_with_all_its_reasons(expect):
 def test_the_trend_fills_empty_days_and_looks_back_exactly_a_week(expect):
     placed = [(january(1), "5"), (january(8), "7"), (january(8), None), (None, "100")]
     quiet = [(date(2024, 1, day), 0, 0.0, 5.0, 5.0, None) for day in range(2, 8)]
+    eighth = (date(2024, 1, 8), 2, 7.0, 7.0, 12.0, 2.0)
     expect(
         gold.daily_revenue_trend,
-        [(date(2024, 1, 1), 1, 5.0, 5.0, 5.0, None), *quiet, (date(2024, 1, 8), 2, 7.0, 7.0, 12.0, 2.0)],
+        [(date(2024, 1, 1), 1, 5.0, 5.0, 5.0, None), *quiet, eighth],
         order_log=[
             event("c", 1, order_id=key, order_date=day, amount=amount)
             for key, (day, amount) in enumerate(placed)
