@@ -10,6 +10,8 @@ from rowtide.operators.components import connected_components
 from rowtide.operators.sizes import on_all_cores
 from rowtide.operators.skew import lookup_join
 
+_BROADCAST_NUMBERS = 2**20
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first occurrence of each group of lines that a chain of similar ones connects.
@@ -26,8 +28,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         and the numbers from zero of the `removed_lines`. These two replace columns of their names.
     """
     rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    rows = rows.join(stored(_removed_lines(docs, similarity)), "doc_key", "left")
     text, removed = F.col("row.text"), F.col("removed_lines")
+    removals = stored(_removed_lines(docs, similarity))
+    rows = rows.join(_broadcast_if_few(removals, 2 + F.size(removed)), "doc_key", "left")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -53,14 +56,14 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     prints = stored(line_fingerprints(distinct, similarity))
     members = stored(shared_buckets(prints, similarity))
 
-    # Only lines that repeat or share a bucket matter from here on. The join that finds their places
-    # is a plain one, whose hot lines Spark's adaptive execution spreads over several tasks.
+    # Only lines that repeat or share a bucket matter from here on. Where they are too many to
+    # broadcast, Spark's adaptive execution spreads the join's hot lines over several tasks.
     shared = members.select("line", F.lit(True).alias("is_shared")).distinct()
-    suspects = prints.join(shared, "line", "left").where("copies > 1 OR is_shared")
-    text_to_verify = F.when(F.col("is_shared"), F.col("text"))
-    found = stored(lines.join(suspects, "line").withColumn("text", text_to_verify))
-    texts = found.where("is_shared").drop("place").distinct()
-    linked = connected_components(line_links(members, stored(texts), similarity))
+    suspects = stored(prints.join(shared, "line", "left").where("copies > 1 OR is_shared"))
+    found = lines.join(_broadcast_if_few(suspects.select("line", "is_shared"), F.lit(1)), "line")
+    found = stored(found.select("line", "place", F.expr("if(is_shared, text, NULL) AS text")))
+    texts = stored(found.drop("place").dropna().distinct())
+    linked = connected_components(line_links(members, suspects, texts, similarity))
 
     linked = stored(linked.selectExpr("node AS line", "component"))
     grouped = lookup_join(found.select("line", "place"), linked, ["line"])
@@ -69,3 +72,12 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     repeats = lookup_join(grouped, firsts, ["group"], "inner").where("place != first")
     numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
     return repeats.select("place.*").groupBy("doc_key").agg(numbers)
+
+
+def _broadcast_if_few(rows: DataFrame, numbers_in_row: Column) -> DataFrame:
+    """Spare a join the shuffle of all texts, if its stored other side has few enough numbers.
+
+    Spark's own threshold looks only at this side, however much larger the other is.
+    """
+    (numbers,) = rows.agg(F.sum(numbers_in_row)).first()
+    return F.broadcast(rows) if (numbers or 0) <= _BROADCAST_NUMBERS else rows

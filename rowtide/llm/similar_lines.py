@@ -1,6 +1,7 @@
 """Linking lines that are nearly the same, in Spark's own functions alone."""
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, combinations
@@ -20,7 +21,7 @@ _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).i
 _CODE_BITS = 20
 # Votes are counted side by side in the 63 bits of a positive long: in narrow counters for a run of
 # words that can't overflow them, and then in wide ones for the whole line.
-_NARROW, _WIDE, _LONG = 7, 21, 63
+_NARROW, _WIDE, _LANES = 7, 21, 3
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class LineSimilarity:
 
     Attributes:
         blocks: The number of blocks in a line's SimHash.
-        block_bits: The bits in a block: up to 24. More keep chance meetings rare among more lines.
+        block_bits: The bits in a block: up to 21. More keep chance meetings rare among more lines.
         max_bits: The most bits in which the fingerprints may differ.
         min_similarity: The least edit similarity, which is one minus the words to insert, delete
             or replace, over the words of the longer line.
@@ -43,8 +44,8 @@ class LineSimilarity:
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if self.blocks < 2 or not 1 <= self.block_bits <= 24:
-            raise ValueError("there must be two or more blocks of 1 to 24 bits")
+        if self.blocks < 2 or not 1 <= self.block_bits <= _WIDE:
+            raise ValueError("there must be two or more blocks of 1 to 21 bits")
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words * (1 - self.min_similarity) + 1e-9).cast("int")
@@ -62,29 +63,44 @@ def line_fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
     A line without words is left out. Lines that are partitioned by one of their other columns are
     not shuffled.
     """
-    keys, size = [*lines.drop("text").columns, "n_words"], similarity.blocks * similarity.block_bits
-    sums = range(ceil(size * _NARROW / _LONG))
-    ones = sum(1 << start for start in range(0, _LONG, _NARROW))
-    every_third = sum((2**_NARROW - 1) << start for start in range(0, _LONG, _WIDE))
+    keys = [*lines.drop("text").columns, "n_words"]
+    # A wide sum has one bit of each of three blocks, and a narrow sum makes three wide ones.
+    wide_sums = ceil(similarity.blocks / _LANES) * similarity.block_bits
+    narrow_sums = range(ceil(wide_sums / _LANES))
 
     rows = lines.withColumn("words", word_codes("text")).withColumn("n_words", F.size("words"))
     rows = rows.select(*keys, F.posexplode(F.array_distinct("words")).alias("position", "word"))
-    hashes = (f"xxhash64({n // _NARROW}, word) AS hash_{n // _NARROW}" for n in sums[::_NARROW])
+    hashes = (f"xxhash64({n}, word) AS hash_{n // _NARROW}" for n in narrow_sums[::_NARROW])
     rows = rows.selectExpr(*keys, f"position div {2**_NARROW - 1} AS run", *hashes)
-    votes = (f"sum(hash_{n // _NARROW} >> {n % _NARROW} & {ones}) AS votes_{n}" for n in sums)
+    votes = (
+        f"sum(hash_{n // _NARROW} >> {n % _NARROW} & {_in_every_lane(1, _NARROW)}) AS votes_{n}"
+        for n in narrow_sums
+    )
     runs = rows.groupBy(*keys, "run").agg(F.count("*").alias("voters"), *map(F.expr, votes))
 
-    ayes = [
-        f"sum(votes_{n} >> {narrow} & {every_third}) >> {wide} & {2**_WIDE - 1}"
-        for n in sums
-        for narrow in range(0, _WIDE, _NARROW)
-        for wide in range(0, _LONG, _WIDE)
-    ]
-    blocks = (
-        " | ".join(f"if(2 * ({each}) > sum(voters), {2**n}, 0)" for n, each in enumerate(block))
-        for block in batched(ayes[:size], similarity.block_bits)
+    every_third = _in_every_lane(2**_NARROW - 1, _WIDE)
+    ayes = (
+        f"sum(votes_{n // _LANES} >> {n % _LANES * _NARROW} & {every_third}) AS ayes_{n}"
+        for n in range(wide_sums)
     )
-    return runs.groupBy(*keys).agg(F.array(*map(F.expr, blocks)).alias("blocks"))
+    # Added to a counter, this carries into the counter's top bit exactly if it has a majority.
+    lift = f"({2**_CODE_BITS - 1} - sum(voters) div 2) * {_in_every_lane(1, _WIDE)} AS lift"
+    counted = runs.groupBy(*keys).agg(*map(F.expr, [lift, *ayes]))
+
+    def three_blocks(numbers: Sequence[int]) -> Column:
+        def append_bit(bits: Column, counters: Column) -> Column:
+            majorities = F.shiftright(counters + F.col("lift"), _CODE_BITS)
+            return F.shiftleft(bits, 1).bitwiseOR(majorities.bitwiseAND(_in_every_lane(1, _WIDE)))
+
+        def apart(bits: Column) -> Column:
+            return F.array(*(F.shiftright(bits, n * _WIDE) % 2**_WIDE for n in range(_LANES)))
+
+        counters = F.array(*(f"ayes_{n}" for n in numbers))
+        return F.aggregate(counters, F.lit(0).cast("long"), append_bit, apart)
+
+    blocks = F.concat(*map(three_blocks, batched(range(wide_sums), similarity.block_bits)))
+    blocks = F.slice(blocks, 1, similarity.blocks).cast("array<int>")
+    return counted.select(*keys, blocks.alias("blocks"))
 
 
 def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -101,7 +117,9 @@ def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return sized.where("size > 1").drop("size").union(rows.where(is_hot))
 
 
-def line_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def line_links(
+    members: DataFrame, prints: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """Links `left`, `right` that connect the same lines as all similar pairs do.
 
     Every line is first compared with a pivot, the most frequent line of each of its buckets. Two
@@ -110,20 +128,21 @@ def line_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity)
 
     Args:
         members: The stored `shared_buckets`.
-        lines: Their lines, stored, each with its `text`, its fingerprint and its `copies`.
+        prints: The stored fingerprints of at least their lines, with the number of `copies`.
+        texts: The stored `text` of each of their lines.
     """
-    prints = lines.select("line", F.struct("copies", "line", "n_words", "blocks").alias("one"))
+    prints = prints.select("line", F.struct("copies", "line", "n_words", "blocks").alias("one"))
     printed = members.join(prints, "line").drop("line")
     pivots = printed.groupBy("bucket").agg(F.max("one").alias("other"))
     spokes = lookup_join(printed, pivots, ["bucket"], "inner", skewed_like=members)
     spokes = stored(spokes.where("one.line != other.line"))
-    to_pivots = stored(_verified(spokes, lines, similarity))
+    to_pivots = stored(_verified(spokes, texts, similarity))
 
     ends = ["one.line", "other.line"]
     matched = (F.least(*ends) == F.col("left")) & (F.greatest(*ends) == F.col("right"))
     strays = spokes.join(to_pivots, matched, "left_anti").selectExpr("bucket", "one AS other")
     remaining = lookup_join(spokes.drop("other"), strays, ["bucket"], "inner")
-    return to_pivots.union(_verified(remaining, lines, similarity))
+    return to_pivots.union(_verified(remaining, texts, similarity))
 
 
 def within_edits(a: Column, b: Column, edits: Column) -> Column:
@@ -152,7 +171,11 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
     return let(let(let(F.array(a, b), trimmed_and_turned), trimmed_and_turned), close)
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _in_every_lane(value: int, lane_bits: int) -> int:
+    return sum(value << start for start in range(0, _LANES * _WIDE, lane_bits))
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links, with `left` below `right`, among pairs of fingerprints `one` and `other`."""
     one, other = F.col("one"), F.col("other")
     bits = (one["blocks"][n].bitwiseXOR(other["blocks"][n]) for n in range(similarity.blocks))
@@ -167,7 +190,7 @@ def _verified(candidates: DataFrame, lines: DataFrame, similarity: LineSimilarit
     pairs = stored(pairs.distinct())
     both = pairs
     for end in ("left", "right"):
-        texts = lines.selectExpr(f"line AS {end}", f"text AS {end}_text")
-        both = lookup_join(both, texts, [end], "inner", skewed_like=pairs)
+        named = texts.selectExpr(f"line AS {end}", f"text AS {end}_text")
+        both = lookup_join(both, named, [end], "inner", skewed_like=pairs)
     similar = within_edits(word_codes("left_text"), word_codes("right_text"), F.col("edits"))
     return both.where(similar).select("left", "right")
