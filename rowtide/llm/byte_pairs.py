@@ -1,23 +1,26 @@
 """The steps of a byte-pair tokenizer, taken apart so that repeated words are encoded only once."""
 
+import codecs
 import json
 import os
 import re
+import unicodedata
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rowtide.llm.arrays import bounds_of, from_blobs, to_blobs
+from rowtide.llm.arrays import bounds_of, from_blobs, run_sums, to_blobs
 from rowtide.llm.words import Words
 
 # The split patterns and settings of two families of tokenizers: one keeps the space before a word
 # in its pre-token, the other lowers case and drops white space. Both split before that space.
-_SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LOWERED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _SPACED_STEPS = [_BYTE_LEVEL | {"use_regex": True}]
@@ -25,11 +28,16 @@ _LOWERED_STEPS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-    {"type": "Split", "pattern": {"Regex": _LOWERED_PATTERN}, "behavior": "Removed", "invert": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": _LOWERED_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    },
     _BYTE_LEVEL | {"use_regex": False},
 ]
 # Text on which all Unicode versions and regex engines agree, and which NFC leaves alone.
-_PLAIN_LATIN = re.compile(r"[\t\n\r\x20-\x7E\xA1-ſ]*")
+_PLAIN_LATIN = r"\A[\t\n\r\x20-\x7E\xA1-\x{17F}]*\z"
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
@@ -40,7 +48,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class BytePairTokenizer:
-    """A `tokenizers` BPE file. It is read once, where the job is submitted, and sent with the tasks.
+    """A `tokenizers` BPE file, read where the job is submitted and sent with the tasks.
 
     Raises:
         ValueError: If a pre-token's ids would depend on chance or on the text around it.
@@ -56,7 +64,8 @@ class BytePairTokenizer:
             raise ValueError(f"the added tokens of {path} depend on the text around them")
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         steps = _steps(settings["normalizer"]) + _steps(settings["pre_tokenizer"])
-        if steps not in (_SPACED_STEPS, _LOWERED_STEPS) or " " in "".join(self.special_ids):
+        specials_are_visible = re.fullmatch("[!-~]*", "".join(self.special_ids))
+        if steps not in (_SPACED_STEPS, _LOWERED_STEPS) or not specials_are_visible:
             raise ValueError(f"{path} is not known to split its input before each word")
         self._lowers = steps == _LOWERED_STEPS
 
@@ -84,9 +93,16 @@ class BytePairTokenizer:
 
     def pre_tokens(self, fragments: pa.Array) -> Words:
         """Each fragment's special strings and pre-tokens, spelled as in the vocabulary."""
-        found = list(map(self._split, fragments.to_numpy(zero_copy_only=False)))
+        # The library also tracks offsets, which makes it several times slower than the pattern.
+        is_plain = pc.match_substring_regex(fragments, _PLAIN_LATIN)
+        for special in self.special_ids:
+            is_plain = pc.and_not(is_plain, pc.match_substring(fragments, special))
+        plain = pc.if_else(is_plain, fragments, "").to_numpy(zero_copy_only=False)
+        found = list(map(self._pattern.findall, map(str.lower, plain) if self._lowers else plain))
+        for other in np.flatnonzero(~np.asarray(is_plain)):
+            found[other] = list(self._split_by_library(fragments[other].as_py()))
         values = pa.array(list(chain.from_iterable(found)), pa.string())
-        return Words(values, np.fromiter(map(len, found), np.int64, len(found)))
+        return Words(_spelled(values), np.fromiter(map(len, found), np.int64, len(found)))
 
     def merge(self, pre_token: str) -> list[int]:
         """The ids that are left of a pre-token after all merges."""
@@ -94,22 +110,14 @@ class BytePairTokenizer:
             return [self.special_ids[pre_token]]
         return [token.id for token in self._model.tokenize(pre_token)]
 
-    def _split(self, text: str) -> list[str]:
-        if not self._special.search(text):
-            return self._split_ordinary(text)
-        found = []
+    def _split_by_library(self, text: str) -> Iterator[str]:
         for part in self._special.split(text):
-            found += [part] if part in self.special_ids else self._split_ordinary(part)
-        return found
-
-    def _split_ordinary(self, text: str) -> list[str]:
-        # The library also tracks offsets, which makes it several times slower than the pattern.
-        if _PLAIN_LATIN.fullmatch(text):
-            parts = self._pattern.findall(text.lower() if self._lowers else text)
-            return [part.encode().decode("latin-1").translate(self._alphabet) for part in parts]
-        if self._lowers:
-            text = self._library.normalizer.normalize_str(text)
-        return [part for part, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+            if part in self.special_ids:
+                yield part
+                continue
+            normalised = self._library.normalizer.normalize_str(part) if self._lowers else part
+            for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(normalised):
+                yield normalised[start:end]
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -120,22 +128,29 @@ class BytePairTokenizer:
         return self._library.model
 
     @cached_property
-    def _pattern(self):
-        return regex.compile(_LOWERED_PATTERN if self._lowers else _SPACED_PATTERN)
+    def _pattern(self) -> re.Pattern:
+        """The split pattern, with the letters and digits of plain Latin text written out."""
+        pattern = _LOWERED_PATTERN if self._lowers else _SPACED_PATTERN
+        for category in "LN":
+            members = (c for c in map(chr, range(0x180)) if unicodedata.category(c)[0] == category)
+            pattern = pattern.replace(rf"\p{{{category}}}", "".join(members))
+        return re.compile(pattern)
 
     @cached_property
     def _special(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    @cached_property
-    def _alphabet(self) -> str:
-        """How a vocabulary spells each byte: as itself if visible, else as a letter past 255."""
-        spare = count(256)
-        return "".join(
-            char if char.isprintable() and char != " " else chr(next(spare))
-            for char in map(chr, range(256))
-        )
+
+def _spelled(texts: pa.Array) -> pa.Array:
+    """Texts as a vocabulary spells them: a visible byte as itself, others as letters past 255."""
+    latin, spare = map(chr, range(256)), map(chr, count(256))
+    alphabet = "".join(c if c.isprintable() and c != " " else next(spare) for c in latin)
+    widths = np.array([len(letter.encode()) for letter in alphabet], np.uint8)
+    data, sizes = from_blobs(texts, np.uint8)
+    letters, _ = codecs.charmap_decode(data.tobytes(), "strict", alphabet)
+    encoded = np.frombuffer(letters.encode(), np.uint8)
+    return to_blobs(encoded, run_sums(widths[data], sizes)).view(pa.string())
 
 
 def _steps(phase: dict | None) -> list[dict]:

@@ -32,8 +32,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, separators: str = WHITESPACE, fold_case: bool = False) -> Words:
     """The longest runs of characters other than `separators`; `fold_case` lowers only A to Z."""
-    every_byte = bytes(range(256))
-    table = re.sub(f"[{separators}]".encode(), b" ", every_byte.lower() if fold_case else every_byte)
+    every_byte = bytes(range(256)).lower() if fold_case else bytes(range(256))
+    table = re.sub(f"[{separators}]".encode(), b" ", every_byte)
     data, sizes = from_blobs(texts, np.uint8)
     spaced = to_blobs(np.frombuffer(data.tobytes().translate(table), np.uint8), sizes)
     parts = pc.split_pattern(spaced, b" ")
@@ -51,7 +51,8 @@ def per_distinct(function: Callable[[pa.Array], np.ndarray], words: pa.Array) ->
 
 def places_in(values: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndarray:
     """The position of each value among the `known` ones, or -1."""
-    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+    known = known if isinstance(known, pa.Array) else pa.array(known)
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -81,11 +82,16 @@ class Memo:
         self._results: list[pa.Array] = []
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        seen = len(self._known)
-        encoded = pa.concat_arrays([self._known, strings]).dictionary_encode()
-        results = pa.concat_arrays([*self._results, self._function(encoded.dictionary[seen:])])
-        if encoded.dictionary.nbytes + results.nbytes <= self._max_bytes:
-            self._known, self._results = encoded.dictionary, [results]
-        else:
+        encoded = strings.dictionary_encode()
+        # The known strings are looked up among the batch's, whose hash table is much the smaller.
+        in_batch = places_in(self._known, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        results = pa.concat_arrays([*self._results, self._function(new)])
+        self._known, self._results = pa.concat_arrays([self._known, new]), [results]
+        if self._known.nbytes + results.nbytes > self._max_bytes:
             self._known, self._results = pa.array([], pa.string()), []
-        return results.take(encoded.indices[seen:])
+        return results.take(places).take(encoded.indices)
