@@ -17,6 +17,7 @@ from rowtide.storage.scratch import scratch_folder
 # The arrays made from a batch take some thirty times the memory of its texts.
 BATCH_BYTES = 3 * 2**20
 
+_BROADCAST_NUMBERS = 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A single row may hold megabytes, so the writer has to look at its buffers from the first one on.
 _PARQUET_OPTIONS = {
@@ -50,8 +51,17 @@ def report(rows: DataFrame) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_key` is not in `unwanted`."""
     rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    # Once stored, the keys have a known size, and no text is shuffled if they can be broadcast.
-    return rows.join(stored(unwanted.select("doc_key")), "doc_key", "left_anti").select("row.*")
+    keys = broadcast_if_few(stored(unwanted.select("doc_key")), F.lit(2))
+    return rows.join(keys, "doc_key", "left_anti").select("row.*")
+
+
+def broadcast_if_few(rows: DataFrame, numbers_in_row: Column) -> DataFrame:
+    """Spare a join the shuffle of all texts, if its stored other side has few enough numbers.
+
+    Spark's own threshold looks only at this side, however much larger the other is.
+    """
+    (numbers,) = rows.agg(F.sum(numbers_in_row)).first()
+    return F.broadcast(rows) if (numbers or 0) <= _BROADCAST_NUMBERS else rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
