@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import doc_key, stored
+from rowtide.llm.corpus import broadcast_if_few, doc_key, stored
 from rowtide.llm.expressions import let
 from rowtide.llm.similar_lines import LineSimilarity, line_fingerprints, line_links, shared_buckets
 from rowtide.operators.components import connected_components
 from rowtide.operators.sizes import on_all_cores
 from rowtide.operators.skew import lookup_join
 
-_BROADCAST_NUMBERS = 2**20
-
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first occurrence of each group of lines that a chain of similar ones connects.
@@ -30,7 +28,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
     text, removed = F.col("row.text"), F.col("removed_lines")
     removals = stored(_removed_lines(docs, similarity))
-    rows = rows.join(_broadcast_if_few(removals, 2 + F.size(removed)), "doc_key", "left")
+    rows = rows.join(broadcast_if_few(removals, 2 + F.size(removed)), "doc_key", "left")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -58,26 +56,25 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     # Only lines that repeat or share a bucket matter from here on. Where they are too many to
     # broadcast, Spark's adaptive execution spreads the join's hot lines over several tasks.
-    shared = members.select("line", F.lit(True).alias("is_shared")).distinct()
+    shared = stored(members.select("line", F.lit(True).alias("is_shared")).distinct())
+    shared = broadcast_if_few(shared, F.lit(1))
     suspects = stored(prints.join(shared, "line", "left").where("copies > 1 OR is_shared"))
-    found = lines.join(_broadcast_if_few(suspects.select("line", "is_shared"), F.lit(1)), "line")
+    found = lines.join(broadcast_if_few(suspects.select("line", "is_shared"), F.lit(1)), "line")
     found = stored(found.select("line", "place", F.expr("if(is_shared, text, NULL) AS text")))
     texts = stored(found.drop("place").dropna().distinct())
     linked = connected_components(line_links(members, suspects, texts, similarity))
 
     linked = stored(linked.selectExpr("node AS line", "component"))
-    grouped = lookup_join(found.select("line", "place"), linked, ["line"])
-    grouped = stored(grouped.select("place", F.coalesce("component", "line").alias("group")))
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
-    repeats = lookup_join(grouped, firsts, ["group"], "inner").where("place != first")
+    grouped = _lookup(found.select("line", "place"), linked, "line", "left", width=2)
+    grouped = grouped.select("place", F.coalesce("component", "line").alias("group"))
+    groups = grouped.groupBy("group").agg(F.min("place").alias("first"), copies)
+    firsts = stored(groups.where("copies > 1").drop("copies"))
+    repeats = _lookup(grouped, firsts, "group", "inner", width=4).where("place != first")
     numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
     return repeats.select("place.*").groupBy("doc_key").agg(numbers)
 
 
-def _broadcast_if_few(rows: DataFrame, numbers_in_row: Column) -> DataFrame:
-    """Spare a join the shuffle of all texts, if its stored other side has few enough numbers.
-
-    Spark's own threshold looks only at this side, however much larger the other is.
-    """
-    (numbers,) = rows.agg(F.sum(numbers_in_row)).first()
-    return F.broadcast(rows) if (numbers or 0) <= _BROADCAST_NUMBERS else rows
+def _lookup(rows: DataFrame, side: DataFrame, key: str, how: str, width: int) -> DataFrame:
+    """Join to a stored `side` of `width` numbers a row: by broadcast, or with hot keys salted."""
+    hinted = broadcast_if_few(side, F.lit(width))
+    return lookup_join(rows, side, [key], how) if hinted is side else rows.join(hinted, key, how)

@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import stored
+from rowtide.llm.corpus import broadcast_if_few, stored
 from rowtide.llm.expressions import let
 from rowtide.operators.skew import HotKeys, lookup_join
 
@@ -110,7 +110,7 @@ def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
         (F.lit(number).cast("long") * size + blocks[first]) * size + blocks[second]
         for number, (first, second) in enumerate(combinations(range(similarity.blocks), 2))
     ]
-    rows = prints.select(F.stack(F.lit(len(keys)), *keys).alias("bucket"), "line")
+    rows = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
     # A hot bucket is shared for sure, and need not be brought together to find that out.
     is_hot = HotKeys.find(rows, ["bucket"]).is_hot()
     sized = rows.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
@@ -187,10 +187,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarit
         F.greatest(one["line"], other["line"]).alias("right"),
         edits.alias("edits"),
     )
-    pairs = stored(pairs.distinct())
-    both = pairs
-    for end in ("left", "right"):
-        named = texts.selectExpr(f"line AS {end}", f"text AS {end}_text")
-        both = lookup_join(both, named, [end], "inner", skewed_like=pairs)
-    similar = within_edits(word_codes("left_text"), word_codes("right_text"), F.col("edits"))
+    # Each pair asks for its two texts in one join, whose hot pivots adaptive execution spreads.
+    ends = stored(pairs.distinct()).withColumn("line", F.explode(F.array("left", "right")))
+    asked = texts.join(broadcast_if_few(ends, F.lit(4)), "line")
+    both = asked.groupBy(*pairs.columns).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    similar = within_edits(word_codes("a"), word_codes("b"), F.col("edits"))
     return both.where(similar).select("left", "right")

@@ -72,7 +72,8 @@ def test_the_first_occurrence_stays_and_everything_else_is_untouched(spark):
     ]
 
 
-def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(as_if_large):
+def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(as_if_large, monkeypatch):
+    monkeypatch.setattr("rowtide.llm.corpus._BROADCAST_NUMBERS", 0)
     rng = random.Random(0)
     lines = [edited(prose(n % 2, 40), rng, rng.choice([0, 1, 1, 2, 5])) for n in range(120)]
     # The same words in another order have the same fingerprint, but are no edit of the line.
