@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from rowtide.llm.arrays import bounds_of, distinct_hashes, from_blobs, mix, to_blobs
+from rowtide.llm.arrays import bounds_of, distinct_hashes, from_blobs, mix, run_sums, to_blobs
 from rowtide.llm.corpus import bounded_batches, stored
 from rowtide.llm.words import split_words, word_hashes
 
@@ -31,7 +31,9 @@ _BLOCK_COLUMNS = (
     "sizes binary, training binary, hashes binary, tokens binary"
 )
 _REQUEST_COLUMNS = "block long, shard long, grams binary, counts binary"
-_ANSWER_COLUMNS = "block long, shard long, totals binary, known long"
+# Nearly all totals fit a byte. The greatest byte stands for the next of the large ones.
+_ANSWER_COLUMNS = "block long, shard long, small binary, large binary, known long"
+_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -202,9 +204,17 @@ def _answer(requests: pa.Table) -> pa.Table:
     totals = np.bincount(inverse, counts).astype(np.int64)
     known = np.zeros(len(sizes), np.int64)
     known[0] = np.count_nonzero(totals)
-    answers = requests.select(["block", "shard"])
-    answers = answers.append_column("totals", to_blobs(totals[inverse], sizes))
-    return answers.append_column("known", pa.array(known))
+    totals = totals[inverse]
+    is_large = totals >= _LARGE
+    return pa.table(
+        {
+            "block": requests["block"],
+            "shard": requests["shard"],
+            "small": to_blobs(np.minimum(totals, _LARGE).astype(np.uint8), sizes),
+            "large": to_blobs(totals[is_large], run_sums(is_large, sizes)),
+            "known": known,
+        }
+    )
 
 
 def _counts(block: Block, answers: pa.Table) -> list[np.ndarray]:
@@ -212,6 +222,8 @@ def _counts(block: Block, answers: pa.Table) -> list[np.ndarray]:
     counts = []
     for order in np.unique(orders):
         rows = np.flatnonzero(orders == order)
-        totals, _ = from_blobs(answers["totals"].take(rows[np.argsort(shards[rows])]), np.int64)
+        in_order = answers.take(rows[np.argsort(shards[rows])])
+        totals = from_blobs(in_order["small"], np.uint8)[0].astype(np.int64)
+        totals[totals == _LARGE] = from_blobs(in_order["large"], np.int64)[0]
         counts.append(totals[distinct_hashes(block.ngrams(order))[1]])
     return counts
