@@ -19,10 +19,12 @@ BATCH_BYTES = 3 * 2**20
 
 _BROADCAST_NUMBERS = 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# A single row may hold megabytes, so the writer has to look at its buffers from the first one on.
+# Hashes and texts gain nothing from a dictionary. A single row may hold megabytes, so the writer
+# has to look at its buffers from the first one on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }

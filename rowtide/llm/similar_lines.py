@@ -68,8 +68,10 @@ def line_fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
     wide_sums = ceil(similarity.blocks / _LANES) * similarity.block_bits
     narrow_sums = range(ceil(wide_sums / _LANES))
 
-    rows = lines.withColumn("words", word_codes("text")).withColumn("n_words", F.size("words"))
-    rows = rows.select(*keys, F.posexplode(F.array_distinct("words")).alias("position", "word"))
+    # Sorting and skipping equal neighbours is cheaper than the hash set of `array_distinct`.
+    rows = lines.withColumn("words", F.sort_array(word_codes("text"))).drop("text")
+    rows = rows.selectExpr("*", "size(words) AS n_words", "posexplode(words) AS (position, word)")
+    rows = rows.where("position = 0 OR words[position - 1] != word")
     hashes = (f"xxhash64({n}, word) AS hash_{n // _NARROW}" for n in narrow_sums[::_NARROW])
     rows = rows.selectExpr(*keys, f"position div {2**_NARROW - 1} AS run", *hashes)
     votes = (
@@ -111,8 +113,10 @@ def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for number, (first, second) in enumerate(combinations(range(similarity.blocks), 2))
     ]
     rows = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
-    # A hot bucket is shared for sure, and need not be brought together to find that out.
-    is_hot = HotKeys.find(rows, ["bucket"]).is_hot()
+    # A hot bucket is shared for sure, and need not be brought together to find that out. One
+    # bucket of each line shows their shares as well as all of them would.
+    one_each = F.array(*keys)[F.pmod("line", F.lit(len(keys)))].alias("bucket")
+    is_hot = HotKeys.find(prints.select(one_each), ["bucket"]).is_hot()
     sized = rows.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
     return sized.where("size > 1").drop("size").union(rows.where(is_hot))
 
