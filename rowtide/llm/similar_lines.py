@@ -22,6 +22,8 @@ _CODE_BITS = 20
 # Votes are counted side by side in the 63 bits of a positive long: in narrow counters for a run of
 # words that can't overflow them, and then in wide ones for the whole line.
 _NARROW, _WIDE, _LANES = 7, 21, 3
+# Comparing so many lines with their whole bucket is cheaper than splitting it.
+_FEW_STRAYS = 8
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,8 @@ class LineSimilarity:
     def __post_init__(self):
         if self.blocks < 2 or not 1 <= self.block_bits <= _WIDE:
             raise ValueError("there must be two or more blocks of 1 to 21 bits")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words * (1 - self.min_similarity) + 1e-9).cast("int")
@@ -128,7 +132,8 @@ def line_links(
 
     Every line is first compared with a pivot, the most frequent line of each of its buckets. Two
     lines that both match the pivot are connected already, so a bucket of near copies costs one
-    comparison per line. Only the other lines are compared with their whole bucket.
+    comparison per line. Only the other lines, the strays, are compared with their whole bucket.
+    A bucket with many strays, such as the fillings of one template, is first split by rare words.
 
     Args:
         members: The stored `shared_buckets`.
@@ -136,17 +141,34 @@ def line_links(
         texts: The stored `text` of each of their lines.
     """
     prints = prints.select("line", F.struct("copies", "line", "n_words", "blocks").alias("one"))
-    printed = members.join(prints, "line").drop("line")
-    pivots = printed.groupBy("bucket").agg(F.max("one").alias("other"))
-    spokes = lookup_join(printed, pivots, ["bucket"], "inner", skewed_like=members)
-    spokes = stored(spokes.where("one.line != other.line"))
-    to_pivots = stored(_verified(spokes, texts, similarity))
+    links, spokes, strays = _around_pivots(members, prints, texts, similarity)
+    crowded = strays.groupBy("bucket").count().where(F.col("count") > _FEW_STRAYS)
+    if not (crowded := stored(crowded.select("bucket"))).isEmpty():
+        in_crowded = stored(lookup_join(members, crowded, ["bucket"], "left_semi"))
+        finer = stored(split_by_rare_words(in_crowded, texts, similarity))
+        others = links, spokes, lookup_join(strays, crowded, ["bucket"], "left_anti")
+        in_finer = _around_pivots(finer, prints, texts, similarity)
+        links, spokes, strays = (rows.union(more) for rows, more in zip(others, in_finer))
+    remaining = lookup_join(spokes, strays, ["bucket"], "inner")
+    return links.union(_verified(remaining, texts, similarity))
+
+
+def split_by_rare_words(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Each `line` in finer buckets, such that two similar lines of a `bucket` still share one.
 
-    ends = ["one.line", "other.line"]
-    matched = (F.least(*ends) == F.col("left")) & (F.greatest(*ends) == F.col("right"))
-    strays = spokes.join(to_pivots, matched, "left_anti").selectExpr("bucket", "one AS other")
-    remaining = lookup_join(spokes.drop("other"), strays, ["bucket"], "inner")
-    return to_pivots.union(_verified(remaining, texts, similarity))
+    A line has no more words that a similar one lacks than it is allowed edits. The rarest word that
+    both have is therefore among the rarest of either, if one more than that is taken.
+    """
+    lines = texts.join(members.select("line"), "line", "left_semi")
+    lines = lines.select("line", F.explode(F.array(word_codes("text"))).alias("words"))
+    edits = similarity.allowed_edits(F.size("words")).alias("edits")
+    words = stored(lines.select("line", edits, F.explode(F.array_distinct("words")).alias("word")))
+    counted = lookup_join(words, stored(words.groupBy("word").count()), ["word"], "inner")
+    rarer = F.row_number().over(Window.partitionBy("line").orderBy("count", "word")) - 1
+    rarest = counted.withColumn("rarer", rarer).where("rarer <= edits AND count > 1")
+    return members.join(rarest, "line").select(F.xxhash64("bucket", "word").alias("bucket"), "line")
 
 
 def within_edits(a: Column, b: Column, edits: Column) -> Column:
@@ -179,6 +201,22 @@ def _in_every_lane(value: int, lane_bits: int) -> int:
     return sum(value << start for start in range(0, _LANES * _WIDE, lane_bits))
 
 
+def _around_pivots(
+    members: DataFrame, prints: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The links to pivots, each `bucket`'s other lines as `one`, and its strays as `other`."""
+    printed = members.join(prints, "line").drop("line")
+    pivots = printed.groupBy("bucket").agg(F.max("one").alias("other"))
+    spokes = lookup_join(printed, pivots, ["bucket"], "inner", skewed_like=members)
+    spokes = stored(spokes.where("one.line != other.line"))
+    links = stored(_verified(spokes, texts, similarity))
+
+    ends = ["one.line", "other.line"]
+    matched = (F.least(*ends) == F.col("left")) & (F.greatest(*ends) == F.col("right"))
+    strays = spokes.join(links, matched, "left_anti").selectExpr("bucket", "one AS other")
+    return links, spokes.drop("other"), stored(strays)
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links, with `left` below `right`, among pairs of fingerprints `one` and `other`."""
     one, other = F.col("one"), F.col("other")

@@ -1,11 +1,18 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm import queries
 from rowtide.llm.line_dedup import dedup_lines
-from rowtide.llm.similar_lines import LineSimilarity, line_fingerprints, within_edits
+from rowtide.llm.similar_lines import (
+    LineSimilarity,
+    line_fingerprints,
+    split_by_rare_words,
+    within_edits,
+)
 from tests.llm.corpus import documents, least_connected, plain_words, prose, runs_python
 
 
@@ -22,6 +29,11 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def are_similar(line, other):
+    a, b = normalised(line), normalised(other)
+    return 5 * edit_distance(a, b) <= max(len(a), len(b))
+
+
 def edited(line, rng, edits):
     words = line.split()
     for _ in range(edits):
@@ -35,6 +47,15 @@ def fingerprints_of(spark, lines):
     return dict(line_fingerprints(rows, LineSimilarity()).select("line", "blocks").collect())
 
 
+def finer_buckets_of(spark, lines):
+    """The buckets that each line gets if all of them have shared one."""
+    texts = documents(spark, enumerate(lines)).selectExpr("doc_id AS line", "text")
+    members, buckets = texts.selectExpr("0L AS bucket", "line"), defaultdict(set)
+    for bucket, line in split_by_rare_words(members, texts, LineSimilarity()).collect():
+        buckets[line].add(bucket)
+    return buckets
+
+
 def test_no_line_is_left_twice_and_none_goes_without_a_like_one(spark, tables):
     result = queries.line_dedup(spark, tables.folder)
     rows = result.collect()
@@ -72,8 +93,12 @@ def test_the_first_occurrence_stays_and_everything_else_is_untouched(spark):
     ]
 
 
-def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(as_if_large, monkeypatch):
+@pytest.mark.parametrize("few_strays", [3, 1000])
+def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(
+    as_if_large, monkeypatch, few_strays
+):
     monkeypatch.setattr("rowtide.llm.corpus._BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr("rowtide.llm.similar_lines._FEW_STRAYS", few_strays)
     rng = random.Random(0)
     lines = [edited(prose(n % 2, 40), rng, rng.choice([0, 1, 1, 2, 5])) for n in range(120)]
     # The same words in another order have the same fingerprint, but are no edit of the line.
@@ -83,9 +108,8 @@ def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(as_if_large
 
     def linked(i, j):
         differing = [(a ^ b).bit_count() for a, b in zip(prints[i], prints[j])]
-        a, b = normalised(lines[i]), normalised(lines[j])
         near = differing.count(0) >= 2 and sum(differing) <= 18
-        return near and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        return near and are_similar(lines[i], lines[j])
 
     firsts = set(least_connected(range(len(lines)), linked).values())
     kept = dedup_lines(documents(as_if_large, enumerate(lines))).where("text != ''")
@@ -93,6 +117,22 @@ def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(as_if_large
     assert {0, 1, 120} <= firsts and len(firsts) < len(set(lines)) - 30
 
 
+def test_splitting_a_bucket_parts_no_similar_lines(spark):
+    rng = random.Random(0)
+    bases = [" ".join(rng.choices("abcdefgh", k=size)) for size in (4, 5, 9, 10, 14, 15, 20)]
+    lines = [edited(base, rng, rng.randint(0, 3)) for base in bases for _ in range(25)]
+    buckets = finer_buckets_of(spark, lines)
+    pairs = combinations(range(len(lines)), 2)
+    similar = [(i, j) for i, j in pairs if are_similar(lines[i], lines[j])]
+    assert len(similar) > 500 and all(buckets[i] & buckets[j] for i, j in similar)
+
+
+def test_the_fillings_of_a_template_meet_only_if_they_share_a_rare_word(spark):
+    lines = [f"Posted by user{n} in forum{n // 3} on day{n // 5} with no reply" for n in range(600)]
+    sizes = Counter(bucket for own in finer_buckets_of(spark, lines).values() for bucket in own)
+    assert max(sizes.values()) == 5
+
+
 def test_a_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
     words = [f"w{n}" for n in range(400)]
     prints = fingerprints_of(spark, [*words, "W0, w1 w1", " ".join(words[:127]), " ".join(words)])
