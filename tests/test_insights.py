@@ -194,3 +194,12 @@ def test_a_few_kinds_of_customer_each_get_a_segment(spark, kinds):
     ]
     found = bag(customer_segments(table(spark, "order_log", orders)), "total_spent", "segment")
     assert len(found) == len({segment for _, segment in found}) == kinds
+
+
+def test_a_segment_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    orders = [
+        event("c", 1, order_id=key, customer_id=key, amount=key, order_date=START) for key in (1, 2)
+    ]
+    with pytest.raises(RuntimeError, match="empty in 5 attempts"):
+        customer_segments(table(spark, "order_log", orders))
