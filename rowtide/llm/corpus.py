@@ -19,6 +19,8 @@ BATCH_BYTES = 3 * 2**20
 
 _BROADCAST_NUMBERS = 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Spark hands Python 64 MB at once, which both sides hold outside the executor's heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**19
 # Hashes and texts gain nothing from a dictionary. A single row may hold megabytes, so the writer
 # has to look at its buffers from the first one on.
 _PARQUET_OPTIONS = {
@@ -70,7 +72,10 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared scratch space, free the shuffle files behind them, and reread."""
     spark = rows.sparkSession
     path = scratch_folder(spark).path
-    with temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+    with (
+        temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"),
+        temporary_setting(spark, _TRANSFER_SETTING, str(_TRANSFER_BYTES)),
+    ):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -78,10 +83,20 @@ def stored(rows: DataFrame) -> DataFrame:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], text_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `text_bytes`. A longer text is never cut."""
+    """The same rows, split or joined into batches of about `text_bytes`. No text is ever cut."""
+    waiting, size = [], 0
     for batch in batches:
-        for part in even_slices(pc.binary_length(batch["text"]).to_numpy() + 1, text_bytes):
-            yield batch[part]
+        lengths = pc.binary_length(batch["text"]).to_numpy() + 1
+        for part in even_slices(lengths, text_bytes):
+            if waiting and size + lengths[part].sum() > text_bytes:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(batch[part])
+            size += lengths[part].sum()
+    if waiting:
+        yield pa.concat_batches(waiting)
+    # Spark keeps the worker for later tasks, and Arrow would keep this one's memory with it.
+    pa.default_memory_pool().release_unused()
 
 
 def measure(rows: DataFrame, function: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import bounds_of, owners, ranges, run_sums, to_blobs
 from rowtide.llm.bin_packing import Placement, Plan
 from rowtide.llm.byte_pairs import BytePairTokenizer
-from rowtide.llm.corpus import BATCH_BYTES, bounded_batches, keyed, stored
+from rowtide.llm.corpus import bounded_batches, keyed, stored
 from rowtide.llm.words import Memo
 from rowtide.session import shuffle_width
 
@@ -28,7 +28,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _fragment_encoder(tokenizer)
-        for batch in bounded_batches(batches, 2 * BATCH_BYTES):
+        for batch in bounded_batches(batches):
             fragments = tokenizer.fragments(batch["text"])
             ids, sizes = _concatenated(encode(fragments.values), fragments.sizes)
             ids = np.insert(ids.astype("<u4", copy=False), np.cumsum(sizes), end_id)
