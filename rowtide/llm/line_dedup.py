@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import broadcast_if_few, doc_key, stored
 from rowtide.llm.expressions import let
-from rowtide.llm.similar_lines import LineSimilarity, line_fingerprints, line_links, shared_buckets
+from rowtide.llm.similar_lines import (
+    LineSimilarity,
+    has_word,
+    line_fingerprints,
+    line_links,
+    shared_buckets,
+)
 from rowtide.operators.components import connected_components
 from rowtide.operators.sizes import on_all_cores
 from rowtide.operators.skew import lookup_join
@@ -51,21 +57,21 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     copies = F.count("*").alias("copies")
     distinct = lines.groupBy("line").agg(F.first("text").alias("text"), copies)
-    prints = stored(line_fingerprints(distinct, similarity))
-    members = stored(shared_buckets(prints, similarity))
+    distinct = stored(distinct.where(has_word("text")))
+    members = stored(shared_buckets(distinct, similarity))
 
     # Only lines that repeat or share a bucket matter from here on. Where they are too many to
     # broadcast, Spark's adaptive execution spreads the join's hot lines over several tasks.
-    shared = stored(members.select("line", F.lit(True).alias("is_shared")).distinct())
-    shared = broadcast_if_few(shared, F.lit(1))
-    suspects = stored(prints.join(shared, "line", "left").where("copies > 1 OR is_shared"))
-    found = lines.join(broadcast_if_few(suspects.select("line", "is_shared"), F.lit(1)), "line")
-    found = stored(found.select("line", "place", F.expr("if(is_shared, text, NULL) AS text")))
-    texts = stored(found.drop("place").dropna().distinct())
-    linked = connected_components(line_links(members, suspects, texts, similarity))
+    shared = broadcast_if_few(stored(members.select("line").distinct()), F.lit(1))
+    texts = stored(distinct.join(shared, "line", "left_semi"))
+    prints = stored(line_fingerprints(texts))
+    linked = connected_components(line_links(members, prints, texts.drop("copies"), similarity))
 
     linked = stored(linked.selectExpr("node AS line", "component"))
-    grouped = _lookup(found.select("line", "place"), linked, "line", "left", width=2)
+    repeated = distinct.where("copies > 1").select("line").union(linked.select("line"))
+    repeated = broadcast_if_few(stored(repeated.distinct()), F.lit(1))
+    found = stored(lines.select("line", "place").join(repeated, "line"))
+    grouped = _lookup(found, linked, "line", "left", width=2)
     grouped = grouped.select("place", F.coalesce("component", "line").alias("group"))
     groups = grouped.groupBy("group").agg(F.min("place").alias("first"), copies)
     firsts = stored(groups.where("copies > 1").drop("copies"))

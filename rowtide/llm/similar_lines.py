@@ -1,11 +1,8 @@
 """Linking lines that are nearly the same, in Spark's own functions alone."""
 
 import operator
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, combinations
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,37 +14,28 @@ from rowtide.operators.skew import HotKeys, lookup_join
 # Java tests a listed character with one lookup, but ranges one after the other.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # A word is known by a code of 20 bits. Each is a character of the supplementary planes, for the
-# edit distance, and no line has enough distinct ones to overflow a wide counter.
+# edit distance.
 _CODE_BITS = 20
-# Votes are counted side by side in the 63 bits of a positive long: in narrow counters for a run of
-# words that can't overflow them, and then in wide ones for the whole line.
-_NARROW, _WIDE, _LANES = 7, 21, 3
+# Longer phrases meet less often by chance, but a line needs more of them.
+_PHRASE_WORDS = 3
+_MASK_LONGS = 4
+_ONE_LINE_IN = 16
 # Comparing so many lines with their whole bucket is cheaper than splitting it.
 _FEW_STRAYS = 8
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines are linked: they share two blocks and are close by both measures.
-
-    Fingerprints that differ in up to `blocks - 2` bits always share two blocks.
+    """When two lines are linked.
 
     Attributes:
-        blocks: The number of blocks in a line's SimHash.
-        block_bits: The bits in a block: up to 21. More keep chance meetings rare among more lines.
-        max_bits: The most bits in which the fingerprints may differ.
         min_similarity: The least edit similarity, which is one minus the words to insert, delete
             or replace, over the words of the longer line.
     """
 
-    blocks: int = 6
-    block_bits: int = 15
-    max_bits: int = 18
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if self.blocks < 2 or not 1 <= self.block_bits <= _WIDE:
-            raise ValueError("there must be two or more blocks of 1 to 21 bits")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
 
@@ -55,74 +43,68 @@ class LineSimilarity:
         return F.floor(words * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
+def has_word(line: Column | str) -> Column:
+    return F.regexp_like(line, F.lit(f"[^{_SEPARATORS}]"))
+
+
 def word_codes(line: Column | str) -> Column:
     """A line normalised: the codes of its lower-cased words, without ASCII signs and spacing."""
     words = F.array_remove(F.split(F.lower(line), f"[{_SEPARATORS}]+"), "")
     return F.transform(words, lambda word: F.hash(word).bitwiseAND(2**_CODE_BITS - 1))
 
 
-def line_fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace the `text` of distinct lines by `n_words` and the SimHash of the words, in `blocks`.
+def line_fingerprints(lines: DataFrame) -> DataFrame:
+    """Replace the `text` of distinct lines by `n_words` and a `mask` in which each word sets a bit.
 
-    A line without words is left out. Lines that are partitioned by one of their other columns are
-    not shuffled.
+    One edit clears at most one bit and sets at most one, so masks can prove two lines unlike.
     """
     keys = [*lines.drop("text").columns, "n_words"]
-    # A wide sum has one bit of each of three blocks, and a narrow sum makes three wide ones.
-    wide_sums = ceil(similarity.blocks / _LANES) * similarity.block_bits
-    narrow_sums = range(ceil(wide_sums / _LANES))
-
-    # Sorting and skipping equal neighbours is cheaper than the hash set of `array_distinct`.
-    rows = lines.withColumn("words", F.sort_array(word_codes("text"))).drop("text")
-    rows = rows.selectExpr("*", "size(words) AS n_words", "posexplode(words) AS (position, word)")
-    rows = rows.where("position = 0 OR words[position - 1] != word")
-    hashes = (f"xxhash64({n}, word) AS hash_{n // _NARROW}" for n in narrow_sums[::_NARROW])
-    rows = rows.selectExpr(*keys, f"position div {2**_NARROW - 1} AS run", *hashes)
-    votes = (
-        f"sum(hash_{n // _NARROW} >> {n % _NARROW} & {_in_every_lane(1, _NARROW)}) AS votes_{n}"
-        for n in narrow_sums
-    )
-    runs = rows.groupBy(*keys, "run").agg(F.count("*").alias("voters"), *map(F.expr, votes))
+    rows = lines.withColumn("words", F.explode(F.array(word_codes("text")))).drop("text")
+    rows = rows.withColumn("n_words", F.size("words")).selectExpr(*keys, "explode(words) AS word")
+    rows = rows.select(*keys, F.pmod(F.xxhash64("word"), F.lit(64 * _MASK_LONGS)).alias("bit"))
+    longs = (f"bit_or(if(bit div 64 = {n}, 1L << int(bit % 64), 0L))" for n in range(_MASK_LONGS))
+    return rows.groupBy(*keys).agg(F.array(*map(F.expr, longs)).alias("mask"))
 
-    every_third = _in_every_lane(2**_NARROW - 1, _WIDE)
-    ayes = (
-        f"sum(votes_{n // _LANES} >> {n % _LANES * _NARROW} & {every_third}) AS ayes_{n}"
-        for n in range(wide_sums)
-    )
-    # Added to a counter, this carries into the counter's top bit exactly if it has a majority.
-    lift = f"({2**_CODE_BITS - 1} - sum(voters) div 2) * {_in_every_lane(1, _WIDE)} AS lift"
-    counted = runs.groupBy(*keys).agg(*map(F.expr, [lift, *ayes]))
-
-    def three_blocks(numbers: Sequence[int]) -> Column:
-        def append_bit(bits: Column, counters: Column) -> Column:
-            majorities = F.shiftright(counters + F.col("lift"), _CODE_BITS)
-            return F.shiftleft(bits, 1).bitwiseOR(majorities.bitwiseAND(_in_every_lane(1, _WIDE)))
-
-        def apart(bits: Column) -> Column:
-            return F.array(*(F.shiftright(bits, n * _WIDE) % 2**_WIDE for n in range(_LANES)))
-
-        counters = F.array(*(f"ayes_{n}" for n in numbers))
-        return F.aggregate(counters, F.lit(0).cast("long"), append_bit, apart)
-
-    blocks = F.concat(*map(three_blocks, batched(range(wide_sums), similarity.block_bits)))
-    blocks = F.slice(blocks, 1, similarity.blocks).cast("array<int>")
-    return counted.select(*keys, blocks.alias("blocks"))
-
-
-def shared_buckets(prints: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` once for every `bucket`, a pair of blocks, that it shares with another."""
-    size, blocks = 2**similarity.block_bits, F.col("blocks")
-    keys = [
-        (F.lit(number).cast("long") * size + blocks[first]) * size + blocks[second]
-        for number, (first, second) in enumerate(combinations(range(similarity.blocks), 2))
-    ]
-    rows = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
-    # A hot bucket is shared for sure, and need not be brought together to find that out. One
-    # bucket of each line shows their shares as well as all of them would.
-    one_each = F.array(*keys)[F.pmod("line", F.lit(len(keys)))].alias("bucket")
-    is_hot = HotKeys.find(prints.select(one_each), ["bucket"]).is_hot()
-    sized = rows.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-    return sized.where("size > 1").drop("size").union(rows.where(is_hot))
+
+def phrase_buckets(words: Column, similarity: LineSimilarity) -> Column:
+    """Hashes of some of a line's phrases, such that any two similar lines have one in common.
+
+    A phrase is a run of words that may jut out over the line's ends. An edit spoils only those that
+    it touches. In any fixed order, the first phrase that both lines have is therefore among the
+    first of either, if one more is taken than can be spoilt. Long ones, the rarer, come first.
+    """
+    edit_share = 1 - similarity.min_similarity
+    # Up to this width a phrase always survives, and the bound also holds for the shorter line: the
+    # other's extra words allow more edits, but each is an insertion, which spoils one phrase less.
+    width = max(n for n in range(1, _PHRASE_WORDS + 1) if n * edit_share <= 1)
+
+    def key(phrase: Column) -> Column:
+        shortness = F.shiftleft(-F.least(F.octet_length(phrase), F.lit(127)).cast("long"), 56)
+        return shortness.bitwiseOR(F.shiftrightunsigned(F.xxhash64(phrase), 8))
+
+    def first_keys(words: Column) -> Column:
+        def phrase(start: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(words, start + n) for n in range(width)))
+
+        phrases = F.transform(F.sequence(F.lit(1 - width), F.size(words) - 1), phrase)
+        spoilt = similarity.allowed_edits(F.size(words) * width)
+        keys = F.slice(F.sort_array(F.transform(phrases, key)), 1, spoilt + 1)
+        return F.when(F.size(words) > 0, F.array_distinct(keys))
+
+    return let(words, first_keys)
+
+
+def shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each stored `line` once for every `bucket` of its `text` that it shares with another."""
+    buckets = F.explode(phrase_buckets(word_codes("text"), similarity)).alias("bucket")
+    rows = lines.select(buckets, "line")
+    # A hot bucket is shared for sure, and need not be brought together to find that out. Some of
+    # the lines show which are hot; that decides only how the rows are spread.
+    some = lines.where(F.pmod("line", F.lit(_ONE_LINE_IN)) == 0)
+    is_hot = HotKeys.find(some.select(buckets), ["bucket"]).is_hot()
+    piece = F.when(is_hot, F.col("line")).otherwise(0)
+    sized = rows.withColumn("size", F.count("*").over(Window.partitionBy("bucket", piece)))
+    return sized.where((F.col("size") > 1) | is_hot).drop("size")
 
 
 def line_links(
@@ -140,7 +122,7 @@ def line_links(
         prints: The stored fingerprints of at least their lines, with the number of `copies`.
         texts: The stored `text` of each of their lines.
     """
-    prints = prints.select("line", F.struct("copies", "line", "n_words", "blocks").alias("one"))
+    prints = prints.select("line", F.struct("copies", "line", "n_words", "mask").alias("one"))
     links, spokes, strays = _around_pivots(members, prints, texts, similarity)
     crowded = strays.groupBy("bucket").count().where(F.col("count") > _FEW_STRAYS)
     if not (crowded := stored(crowded.select("bucket"))).isEmpty():
@@ -220,9 +202,13 @@ def _around_pivots(
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links, with `left` below `right`, among pairs of fingerprints `one` and `other`."""
     one, other = F.col("one"), F.col("other")
-    bits = (one["blocks"][n].bitwiseXOR(other["blocks"][n]) for n in range(similarity.blocks))
     edits = similarity.allowed_edits(F.greatest(one["n_words"], other["n_words"]))
-    near = reduce(operator.add, map(F.bit_count, bits)) <= similarity.max_bits
+
+    def bits_only_in(a: Column, b: Column) -> Column:
+        longs = (a["mask"][n].bitwiseAND(F.bitwise_not(b["mask"][n])) for n in range(_MASK_LONGS))
+        return reduce(operator.add, map(F.bit_count, longs))
+
+    near = F.greatest(bits_only_in(one, other), bits_only_in(other, one)) <= edits
     as_long = F.abs(one["n_words"] - other["n_words"]) <= edits
     pairs = candidates.where((one["line"] != other["line"]) & as_long & near).select(
         F.least(one["line"], other["line"]).alias("left"),

@@ -10,6 +10,7 @@ from rowtide.llm.line_dedup import dedup_lines
 from rowtide.llm.similar_lines import (
     LineSimilarity,
     line_fingerprints,
+    phrase_buckets,
     split_by_rare_words,
     within_edits,
 )
@@ -44,7 +45,7 @@ def edited(line, rng, edits):
 
 def fingerprints_of(spark, lines):
     rows = documents(spark, enumerate(lines)).selectExpr("doc_id AS line", "text")
-    return dict(line_fingerprints(rows, LineSimilarity()).select("line", "blocks").collect())
+    return dict(line_fingerprints(rows).select("line", "mask").collect())
 
 
 def finer_buckets_of(spark, lines):
@@ -104,12 +105,9 @@ def test_groups_are_those_of_comparing_all_pairs_even_in_hot_buckets(
     # The same words in another order have the same fingerprint, but are no edit of the line.
     turned = " ".join(prose(0, 40).split()[::-1])
     lines += [edited(turned, rng, n % 2) for n in range(12)] + [prose(n, 9) for n in range(10, 40)]
-    prints = fingerprints_of(as_if_large, lines)
 
     def linked(i, j):
-        differing = [(a ^ b).bit_count() for a, b in zip(prints[i], prints[j])]
-        near = differing.count(0) >= 2 and sum(differing) <= 18
-        return near and are_similar(lines[i], lines[j])
+        return are_similar(lines[i], lines[j])
 
     firsts = set(least_connected(range(len(lines)), linked).values())
     kept = dedup_lines(documents(as_if_large, enumerate(lines))).where("text != ''")
@@ -133,14 +131,38 @@ def test_the_fillings_of_a_template_meet_only_if_they_share_a_rare_word(spark):
     assert max(sizes.values()) == 5
 
 
-def test_a_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
+def test_every_line_with_all_the_edits_allowed_goes_and_none_with_one_more(spark):
+    rng, texts = random.Random(0), []
+    for size in range(5, 85):
+        words = [f"w{size}x{n}" for n in range(size)]
+        places = rng.sample(range(size), 2 * (size // 5) + 1)
+        near = ["new" if n in places[: size // 5] else word for n, word in enumerate(words)]
+        far = ["odd" if n in places[size // 5 :] else word for n, word in enumerate(words)]
+        texts.append("\n".join(map(" ".join, (words, near, far))))
+    rows = dedup_lines(documents(spark, enumerate(texts))).collect()
+    assert [row.removed_lines for row in rows] == [[1]] * len(texts)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 67, 80, 100])
+def test_similar_lines_always_share_a_bucket(spark, percent):
+    rng = random.Random(0)
+    bases = [prose(size, size) for size in (4, 5, 8, 9, 10, 14, 19)]
+    lines = [edited(base, rng, rng.randint(0, 3)).split() for base in bases for _ in range(25)]
+    rows = spark.createDataFrame([(line,) for line in lines], "words array<string>")
+    found = rows.select(phrase_buckets(F.col("words"), LineSimilarity(percent / 100))).collect()
+    for (a, (of_a,)), (b, (of_b,)) in combinations(zip(lines, found), 2):
+        if not set(of_a) & set(of_b):
+            assert 100 * edit_distance(a, b) > (100 - percent) * max(len(a), len(b))
+
+
+def test_a_fingerprint_has_one_bit_for_each_of_its_words(spark):
     words = [f"w{n}" for n in range(400)]
     prints = fingerprints_of(spark, [*words, "W0, w1 w1", " ".join(words[:127]), " ".join(words)])
+    bits = {n: {k for k in range(256) if mask[k // 64] >> k % 64 & 1} for n, mask in prints.items()}
+    assert all(len(bits[n]) == 1 for n in range(400))
     for line, size in [(400, 2), (401, 127), (402, 400)]:
-        for block, found in enumerate(prints[line]):
-            ayes = [sum(prints[n][block] >> bit & 1 for n in range(size)) for bit in range(15)]
-            assert found == sum(1 << bit for bit in range(15) if 2 * ayes[bit] > size)
-    assert all(150 < count < 250 for count in ayes)
+        assert bits[line] == set().union(*(bits[n] for n in range(size)))
+    assert len(bits[402]) > 180
 
 
 def test_the_shortcuts_of_the_edit_distance_are_exact(spark):
