@@ -13,9 +13,6 @@ from rowtide.operators.skew import HotKeys, lookup_join
 
 # Java tests a listed character with one lookup, but ranges one after the other.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
-# A word is known by a code of 20 bits. Each is a character of the supplementary planes, for the
-# edit distance.
-_CODE_BITS = 20
 # Longer phrases meet less often by chance, but a line needs more of them.
 _PHRASE_WORDS = 3
 _MASK_LONGS = 4
@@ -47,10 +44,9 @@ def has_word(line: Column | str) -> Column:
     return F.regexp_like(line, F.lit(f"[^{_SEPARATORS}]"))
 
 
-def word_codes(line: Column | str) -> Column:
-    """A line normalised: the codes of its lower-cased words, without ASCII signs and spacing."""
-    words = F.array_remove(F.split(F.lower(line), f"[{_SEPARATORS}]+"), "")
-    return F.transform(words, lambda word: F.hash(word).bitwiseAND(2**_CODE_BITS - 1))
+def line_words(line: Column | str) -> Column:
+    """A line normalised: its lower-cased words, without ASCII signs and spacing."""
+    return F.array_remove(F.split(F.lower(line), f"[{_SEPARATORS}]+"), "")
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
@@ -59,7 +55,7 @@ def line_fingerprints(lines: DataFrame) -> DataFrame:
     One edit clears at most one bit and sets at most one, so masks can prove two lines unlike.
     """
     keys = [*lines.drop("text").columns, "n_words"]
-    rows = lines.withColumn("words", F.explode(F.array(word_codes("text")))).drop("text")
+    rows = lines.withColumn("words", F.explode(F.array(line_words("text")))).drop("text")
     rows = rows.withColumn("n_words", F.size("words")).selectExpr(*keys, "explode(words) AS word")
     rows = rows.select(*keys, F.pmod(F.xxhash64("word"), F.lit(64 * _MASK_LONGS)).alias("bit"))
     longs = (f"bit_or(if(bit div 64 = {n}, 1L << int(bit % 64), 0L))" for n in range(_MASK_LONGS))
@@ -96,7 +92,7 @@ def phrase_buckets(words: Column, similarity: LineSimilarity) -> Column:
 
 def shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each stored `line` once for every `bucket` of its `text` that it shares with another."""
-    buckets = F.explode(phrase_buckets(word_codes("text"), similarity)).alias("bucket")
+    buckets = F.explode(phrase_buckets(line_words("text"), similarity)).alias("bucket")
     rows = lines.select(buckets, "line")
     # A hot bucket is shared for sure, and need not be brought together to find that out. Some of
     # the lines show which are hot; that decides only how the rows are spread.
@@ -144,7 +140,7 @@ def split_by_rare_words(
     both have is therefore among the rarest of either, if one more than that is taken.
     """
     lines = texts.join(members.select("line"), "line", "left_semi")
-    lines = lines.select("line", F.explode(F.array(word_codes("text"))).alias("words"))
+    lines = lines.select("line", F.explode(F.array(line_words("text"))).alias("words"))
     edits = similarity.allowed_edits(F.size("words")).alias("edits")
     words = stored(lines.select("line", edits, F.explode(F.array_distinct("words")).alias("word")))
     counted = lookup_join(words, stored(words.groupBy("word").count()), ["word"], "inner")
@@ -154,10 +150,12 @@ def split_by_rare_words(
 
 
 def within_edits(a: Column, b: Column, edits: Column) -> Column:
-    """Whether so many insertions, deletions and replacements turn one array of codes into another.
+    """Whether so many insertions, deletions and replacements turn one array of words into another.
 
     The quadratic comparison sees only what lies between the common start and the common end, and
-    only if replacing word for word isn't enough.
+    only if replacing word for word isn't enough. For it, each word that both have is spelled as a
+    character of its own from the supplementary planes. The others match nothing, and so need only
+    one character for each side.
     """
 
     def differing(x: Column, y: Column) -> Column:
@@ -165,16 +163,24 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
 
     def trimmed_and_turned(pair: Column) -> Column:
         first = F.greatest(F.array_position(differing(pair[0], pair[1]), True), F.lit(1))
-        return F.transform(pair, lambda codes: F.reverse(F.slice(codes, first, F.size(codes))))
+        return F.transform(pair, lambda words: F.reverse(F.slice(words, first, F.size(words))))
 
-    def spelled(codes: Column) -> Column:
-        digits = F.transform(codes, lambda code: F.lpad(F.hex(code + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+    def spelled(words: Column, common: Column, side: int) -> Column:
+        def digits(place: Column) -> Column:
+            return F.lpad(F.hex(F.when(place > 0, place + 0xFFFF).otherwise(side)), 8, "0")
+
+        places = F.transform(words, lambda word: F.array_position(common, word))
+        return F.decode(F.unhex(F.array_join(F.transform(places, digits), "")), "UTF-32")
 
     def close(pair: Column) -> Column:
+        def distance(common: Column) -> Column:
+            both = (spelled(pair[side], common, side) for side in range(2))
+            return F.call_function("levenshtein", *both, edits)
+
         replacements = F.size(F.array_remove(differing(pair[0], pair[1]), False))
-        distance = F.call_function("levenshtein", spelled(pair[0]), spelled(pair[1]), edits)
-        return (replacements <= edits) | (distance >= 0)
+        possible = F.size(F.array_except(pair[0], pair[1])) <= edits
+        common = F.array_intersect(pair[0], pair[1])
+        return (replacements <= edits) | (possible & (let(common, distance) >= 0))
 
     return let(let(let(F.array(a, b), trimmed_and_turned), trimmed_and_turned), close)
 
@@ -219,5 +225,5 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarit
     ends = stored(pairs.distinct()).withColumn("line", F.explode(F.array("left", "right")))
     asked = texts.join(broadcast_if_few(ends, F.lit(4)), "line")
     both = asked.groupBy(*pairs.columns).agg(F.min("text").alias("a"), F.max("text").alias("b"))
-    similar = within_edits(word_codes("a"), word_codes("b"), F.col("edits"))
+    similar = within_edits(line_words("a"), line_words("b"), F.col("edits"))
     return both.where(similar).select("left", "right")

@@ -175,3 +175,8 @@ def test_the_shortcuts_of_the_edit_distance_are_exact(spark):
     rows = spark.createDataFrame(cases, "a array<int>, b array<int>, edits int")
     found = rows.select(within_edits(F.col("a"), F.col("b"), F.col("edits"))).collect()
     assert [close for (close,) in found] == [edit_distance(a, b) <= most for a, b, most in cases]
+
+
+def test_different_words_are_never_taken_for_the_same(spark):
+    words = ["oren", "ñga", *(f"w{n}" for n in range(6000))]
+    assert dedup_lines(documents(spark, [(1, "\n".join(words))])).first().removed_lines == []
