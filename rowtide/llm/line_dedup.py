@@ -20,7 +20,7 @@ from rowtide.operators.skew import lookup_join
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first occurrence of each group of lines that a chain of similar ones connects.
 
-    Lines end at a line feed, and are compared without case, spacing and ASCII punctuation. The
+    Lines end at a line feed, and are compared without case, spacing and any punctuation. The
     first occurrence is the earliest in the document with the least `doc_id`, where null is least
     and a hash of the text breaks ties. Lines without a word always stay.
 

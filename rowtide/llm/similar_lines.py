@@ -11,6 +11,7 @@ from rowtide.llm.corpus import broadcast_if_few, stored
 from rowtide.llm.expressions import let
 from rowtide.operators.skew import HotKeys, lookup_join
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 # Java tests a listed character with one lookup, but ranges one after the other.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # Longer phrases meet less often by chance, but a line needs more of them.
@@ -41,12 +42,18 @@ class LineSimilarity:
 
 
 def has_word(line: Column | str) -> Column:
-    return F.regexp_like(line, F.lit(f"[^{_SEPARATORS}]"))
+    return F.regexp_like(line, F.lit(_WORD))
 
 
 def line_words(line: Column | str) -> Column:
-    """A line normalised: its lower-cased words, without ASCII signs and spacing."""
-    return F.array_remove(F.split(F.lower(line), f"[{_SEPARATORS}]+"), "")
+    """A line normalised: its lower-cased runs of letters, their marks and digits, in any script."""
+
+    def words(text: Column) -> Column:
+        is_ascii = F.octet_length(text) == F.length(text)
+        faster = F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+        return F.when(is_ascii, faster).otherwise(F.regexp_extract_all(text, F.lit(_WORD), 0))
+
+    return let(F.lower(line), words)
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:

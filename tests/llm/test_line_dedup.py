@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unicodedata import category
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from rowtide.llm.similar_lines import (
     split_by_rare_words,
     within_edits,
 )
-from tests.llm.corpus import documents, least_connected, plain_words, prose, runs_python
+from tests.llm.corpus import documents, least_connected, prose, runs_python
 
 
 def normalised(line):
-    return tuple(plain_words(line.lower()))
+    return tuple("".join(c if category(c)[0] in "LMN" else " " for c in line.lower()).split())
 
 
 def edit_distance(a, b):
@@ -180,3 +181,14 @@ def test_the_shortcuts_of_the_edit_distance_are_exact(spark):
 def test_different_words_are_never_taken_for_the_same(spark):
     words = ["oren", "ñga", *(f"w{n}" for n in range(6000))]
     assert dedup_lines(documents(spark, [(1, "\n".join(words))])).first().removed_lines == []
+
+
+def test_typographic_punctuation_and_spaces_make_no_difference(spark):
+    removed = {
+        "Don't miss our offer\nDon’t miss our offer": [1],
+        "Read more\nRead\u00a0more…\n«Read» — “more”": [1, 2],
+        "你好，世界。\n你好 世界": [1],
+        "café\ncafè\nकि\nकी\n…\n…": [],
+    }
+    rows = dedup_lines(documents(spark, enumerate(removed))).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in rows] == list(removed.values())
