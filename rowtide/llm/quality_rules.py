@@ -8,7 +8,7 @@ from itertools import zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
@@ -22,6 +22,7 @@ from rowtide.llm.arrays import (
 )
 from rowtide.llm.corpus import keyed, measure, merged_passes, report, stored
 from rowtide.llm.kneser_ney import KneserNeyModel, ModelPart
+from rowtide.llm.word_model import HALVES, score_across_halves
 from rowtide.llm.words import Words, split_words
 from rowtide.operators.skew import lookup_join
 
@@ -30,7 +31,6 @@ _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "log_probability double, family long"
 )
-_HALVES = (0, 1)
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class QualityRules:
         min_words: The fewest words, split at ASCII white space.
         repeat_window: A word is a repeat if it lies in so many words that its text has twice.
         max_repeat_percent: The most repeats among a hundred words.
-        order: The order of the language model.
-        word_share: See `KneserNeyModel.fit`.
-        part_ngrams: See `KneserNeyModel.parts`. It changes no result.
+        order: The order of the language models.
+        word_share: See `KneserNeyModel.fit`. It doesn't concern the model of all words.
+        part_ngrams: See `KneserNeyModel.parts` and `score_across_halves`. It changes no result.
         fence: A language's band reaches so many interquartile ranges beyond the quartiles of its
             log perplexities. Unlike a fixed percentile, that rejects nothing of a clean corpus.
         min_margin: It reaches at least this factor beyond them, however alike the documents are.
@@ -69,6 +69,10 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     In each half, a band comes from all documents of its `lang` that pass the base rules, with one
     vote for each family of copies. A perplexity on the edge is within.
 
+    There are two models. `perplexity` judges a text's form, from frequent words and the shapes of
+    the others. `word_perplexity` knows every word, and so notices garbled and unlikely words. It
+    has only an upper edge: a low value shows that the other half has some of the same passages.
+
     A null or empty text has no words and fails the base rules. A null `lang` is a language of its
     own. Every row is counted and gets its own result, repeated or not.
 
@@ -76,12 +80,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         `doc_id`, `lang`, `n_words`, `word_chars` (code points in words), `n_symbols` (any of
         `SYMBOLS`), `n_dup_lines` (lines with a word that equal an earlier one), `n_repeat_words`,
         `base_failed`, `perplexity`, `min_perplexity` and `max_perplexity` (null if the whole
-        language fails the base rules), `kept` and `doc_key`.
+        language fails the base rules), `word_perplexity`, `max_word_perplexity`, `kept` and `doc_key`.
     """
     rows = keyed(docs, "lang")
     models = [
         KneserNeyModel.fit(rows, rules.order, rules.word_share, partial(_words_outside, half))
-        for half in _HALVES
+        for half in HALVES
     ]
     passes = [
         measure(rows, partial(_measures, models=parts, window=rules.repeat_window), _MEASURES)
@@ -92,14 +96,19 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     verdicts = {
         "base_failed": (words < rules.min_words) | repetitive,
         "perplexity": F.exp(-F.col("log_probability") / (words + 1)),
-        "peers": F.struct("lang", F.pmod("family", F.lit(len(_HALVES))).alias("half")),
+        "word_perplexity": F.exp(-F.col("word_log_probability") / (words + 1)),
+        "peers": F.struct("lang", F.pmod("family", F.lit(len(HALVES))).alias("half")),
     }
     measured = merged_passes(passes, "log_probability", operator.add)
+    by_words = score_across_halves(rows.drop("lang"), _half_of, rules.order, rules.part_ngrams)
+    measured = measured.join(by_words.dropDuplicates(["doc_key"]), "doc_key")
     measured = stored(measured.withColumns(verdicts).drop("log_probability"))
 
     banded = lookup_join(measured, stored(_bands(measured, rules)), ["peers"])
     within = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return report(banded.withColumn("kept", ~F.col("base_failed") & within).drop("peers", "family"))
+    within &= F.col("word_perplexity") <= F.col("max_word_perplexity")
+    judged = banded.withColumn("kept", ~F.col("base_failed") & within)
+    return report(judged.drop("peers", "family", "word_log_probability"))
 
 
 def families(texts: pa.Array) -> np.ndarray:
@@ -114,27 +123,42 @@ def families(texts: pa.Array) -> np.ndarray:
     return mix(least * (runs > 0)).view(np.int64)
 
 
+def _half_of(texts: pa.Array) -> np.ndarray:
+    return families(texts) % len(HALVES)
+
+
 def _words_outside(half: int, texts: pa.Array) -> Words:
-    return split_words(texts.filter(families(texts) % len(_HALVES) != half))
+    return split_words(texts.filter(_half_of(texts) != half))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The band of all `peers`. Rounding keeps the exact quartiles' state to a small histogram."""
     passing = measured.where(~F.col("base_failed"))
-    votes = passing.groupBy("peers", "family").agg(F.avg(F.log("perplexity")).alias("vote"))
-    quartiles = F.percentile(F.round("vote", 3), [0.25, 0.75]).alias("quartiles")
-    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-    margin = F.greatest(F.exp(rules.fence * (upper - lower)), F.lit(rules.min_margin))
-    band = {"min_perplexity": F.exp(lower) / margin, "max_perplexity": F.exp(upper) * margin}
-    return votes.groupBy("peers").agg(quartiles).withColumns(band).drop("quartiles")
+    votes = passing.groupBy("peers", "family").agg(
+        F.avg(F.log("perplexity")).alias("form"),
+        F.avg(-F.col("word_log_probability") / (F.col("n_words") + 1)).alias("words"),
+    )
+
+    def edges(vote: str) -> tuple[Column, Column]:
+        quartiles = F.percentile(F.round(vote, 3), [0.25, 0.75])
+        lower, upper = quartiles[0], quartiles[1]
+        margin = F.greatest(F.exp(rules.fence * (upper - lower)), F.lit(rules.min_margin))
+        return F.exp(lower) / margin, F.exp(upper) * margin
+
+    (least, most), (_, most_by_words) = edges("form"), edges("words")
+    return votes.groupBy("peers").agg(
+        least.alias("min_perplexity"),
+        most.alias("max_perplexity"),
+        most_by_words.alias("max_word_perplexity"),
+    )
 
 
 def _measures(texts: pa.Array, models: tuple[ModelPart | None, ...], window: int) -> list:
     words, family = split_words(texts), families(texts)
     log_probabilities = np.zeros(len(texts))
-    for half, model in zip(_HALVES, models):
+    for half, model in zip(HALVES, models):
         if model:
-            own = family % len(_HALVES) == half
+            own = family % len(HALVES) == half
             own_words = Words(words.values.filter(np.repeat(own, words.sizes)), words.sizes[own])
             log_probabilities[own] = model.log_probabilities(own_words)
     data, sizes = from_blobs(texts, np.uint8)

@@ -98,6 +98,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, its perplexity, and the verdict."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     band = ["lang", "perplexity", "min_perplexity", "max_perplexity"]
+    band += ["word_perplexity", "max_word_perplexity"]
     verdicts = apply_quality_rules(read_table(spark, sf_dir))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", *band)
 

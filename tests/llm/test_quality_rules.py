@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from rowtide.llm import queries
 from rowtide.llm.kneser_ney import END, START, SYMBOL_BITS, Alphabet, KneserNeyModel, discounts
 from rowtide.llm.quality_rules import QualityRules, apply_quality_rules
+from rowtide.llm.word_model import score_across_halves
 from rowtide.llm.words import split_words
 from tests.llm.corpus import bag, documents, prose, spaced_words
 
@@ -123,3 +126,57 @@ def test_a_third_of_all_rows_may_be_copies_of_good_text_and_another_of_junk(spar
     texts = [text for n in range(100) for text in (prose(n), f"{prose('copied')} {n}", menu)]
     verdicts = apply_quality_rules(documents(spark, enumerate(texts))).select("doc_id", "kept")
     assert dict(verdicts.collect()) == {n: n % 3 < 2 for n in range(300)}
+
+
+def word_model_score(learned, text):
+    def grams(text):
+        words = [None, None, *text.split(), ""]
+        return list(zip(words, words[1:], words[2:]))
+
+    counts = {3: Counter(g for each in learned for g in grams(each)), 2: Counter(), 1: Counter()}
+    for order in (2, 1):
+        for gram, count in counts[order + 1].items():
+            counts[order][gram[1:]] += count if gram[1] is None else 1
+    taken = {n: (0, *discounts(Counter(counts[n].values()))) for n in counts}
+    totals, freed = Counter(), Counter()
+    for gram, count in (counts[1] + counts[2] + counts[3]).items():
+        totals[gram[:-1]] += count
+        freed[gram[:-1]] += taken[len(gram)][min(count, 3)]
+    pairs = Counter(pair for (word,) in counts[1] for pair in pairwise(f" {word} ".encode()))
+    firsts = Counter(first for first, _ in pairs.elements())
+
+    def probability(gram):
+        spelled = pairwise(f" {gram[-1]} ".encode())
+        steps = ((pairs[a, b] + 1) / (firsts[a] + 256) for a, b in spelled)
+        lower = probability(gram[1:]) if gram[1:] else math.prod(steps)
+        count, context = counts[len(gram)][gram], gram[:-1]
+        weight = count - taken[len(gram)][min(count, 3)] + freed[context] * lower
+        return weight / totals[context] if totals[context] else lower
+
+    return sum(math.log(probability(gram)) for gram in grams(text))
+
+
+def test_the_model_of_all_words_follows_the_textbook_across_blocks_and_shards(spark):
+    first, second = TEXTS[:20], [f"{TEXTS[0]} ", prose("unseen"), "NEVER ## sé 1234 the the", ""]
+    rows = documents(spark, enumerate(first + second)).select("doc_id", "text").repartition(3)
+    found = score_across_halves(rows, lambda t: np.isin(t.to_pylist(), second) * 1, 3, 2000)
+    expected = [word_model_score(first if t in second else second, t) for t in first + second]
+    assert dict(found.collect()) == pytest.approx(dict(enumerate(expected)), rel=1e-6)
+
+
+def test_garbled_words_are_rejected_though_their_shapes_are_right(spark, given):
+    rng, docs = random.Random(0), queries.read_table(spark, given.folder)
+    good = docs.join(queries.read_table(spark, given.folder, "labels"), "doc_id")
+    good = good.where("quality = 1 AND lang = 'en' AND length(text) > 1500").orderBy("doc_id")
+    counts = Counter(word for _, text in given.docs for word in spaced_words(text))
+    frequent = counts.total() / 4096
+
+    # The corrupted text is made up for the test.
+    def garbled(word):
+        letters = (rng.choice(ascii_lowercase) if c.islower() else c for c in word)
+        return word if counts[word] >= frequent else "".join(letters)
+
+    texts = [" ".join(map(garbled, spaced_words(row.text))) for row in good.take(10)]
+    rows = documents(spark, [(-1, text, "en") for text in texts])
+    verdicts = apply_quality_rules(docs.unionByName(rows)).where("doc_id = -1")
+    assert bag(verdicts, "base_failed", "kept") == {(False, False): 10}
