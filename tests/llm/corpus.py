@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 SCHEMA = pa.schema(
@@ -106,3 +108,11 @@ def least_connected(nodes, linked):
 def runs_python(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|InArrow", plan))
+
+
+def scratch_files(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+
+def columns_in(files):
+    return {name for file in files for name in pq.read_schema(file).names}

@@ -4,18 +4,28 @@ from itertools import combinations
 from unicodedata import category
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowtide.llm import queries
+from rowtide.llm.corpus import stored
 from rowtide.llm.line_dedup import dedup_lines
 from rowtide.llm.similar_lines import (
     LineSimilarity,
     line_fingerprints,
     phrase_buckets,
+    shared_buckets,
     split_by_rare_words,
     within_edits,
 )
-from tests.llm.corpus import documents, least_connected, prose, runs_python
+from tests.llm.corpus import (
+    columns_in,
+    documents,
+    least_connected,
+    prose,
+    runs_python,
+    scratch_files,
+)
 
 
 def normalised(line):
@@ -156,6 +166,41 @@ def test_similar_lines_always_share_a_bucket(spark, percent):
             assert 100 * edit_distance(a, b) > (100 - percent) * max(len(a), len(b))
 
 
+@pytest.mark.parametrize("percent, most", [(80, 4), (80, 2), (75, 4), (30, 4)])
+def test_similar_lines_meet_in_the_bucket_of_a_rare_piece(spark, monkeypatch, percent, most):
+    monkeypatch.setattr("rowtide.llm.similar_lines._LEAST_PART_WORDS", 4000)
+    rng, similarity = random.Random(0), LineSimilarity(percent / 100)
+    bases = [prose(n, 4 + n % 40) for n in range(300)]
+    pairs = [(base, edited(base, rng, len(base.split()) // 4)) for base in bases]
+    lines = [normalised(line) for pair in pairs for line in pair]
+    rows = [(n, " ".join(words), len(words), True) for n, words in enumerate(lines)]
+    rows = stored(spark.createDataFrame(rows, "line long, text string, n_words int, asks boolean"))
+    members = shared_buckets(rows, similarity, similarity.phrase_width(most), stored)
+    buckets = defaultdict(set)
+    for bucket, line in members.collect():
+        buckets[line].add(bucket)
+    for n in range(0, len(lines), 2):
+        a, b = lines[n : n + 2]
+        if not buckets[n] & buckets[n + 1]:
+            assert 100 * edit_distance(a, b) > (100 - percent) * max(len(a), len(b))
+
+
+def test_lines_that_quote_one_passage_need_little_disk_and_free_it(spark, monkeypatch):
+    before, written, write = scratch_files(spark), [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        write(writer, path)
+        written.append(spark.read.schema("unread int").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    monkeypatch.setattr("rowtide.llm.similar_lines._FEW_STRAYS", 8)
+    lines = [f"{prose(n, 40 + n % 4)} {prose('quoted', 60)}" for n in range(200)]
+    kept = dedup_lines(documents(spark, enumerate([*lines, f"So {lines[7]}"]))).where("text != ''")
+    assert {row.doc_id for row in kept.collect()} == set(range(200))
+    assert max(written) <= sum(len(line.split()) for line in lines)
+    assert columns_in(scratch_files(spark) - before) == {"doc_key", "removed_lines"}
+
+
 def test_a_fingerprint_has_one_bit_for_each_of_its_words(spark):
     words = [f"w{n}" for n in range(400)]
     prints = fingerprints_of(spark, [*words, "W0, w1 w1", " ".join(words[:127]), " ".join(words)])
