@@ -4,7 +4,7 @@
 
 `TABLES` is a folder with `documents.parquet` and `benchmark.parquet`. Each stage is written as
 Parquet below `spark.checkpoint.dir` and read again by the next, so a lost executor never sends the
-work back further than one stage.
+work back further than one stage. Its files are removed once the next stage is written.
 
 All stages but the last return the columns in `DOCUMENT_COLUMNS` and drop any others. Each takes
 nulls in any column, texts of any length and repeated rows, and passes an empty table on.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import queries
-from rowtide.llm.corpus import doc_key, stored, without
+from rowtide.llm.corpus import Store, doc_key, stored, temporary_store, without
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.line_dedup import dedup_lines
 from rowtide.llm.packing import pack_pieces
@@ -82,10 +82,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the documents, and return where the remaining ones are packed."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: list, store: Store) -> DataFrame:
+        if not stages:
+            return queries.read_table(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        with temporary_store(spark) as briefly:
+            return store(stage(spark, after(earlier, briefly), sf_dir))
+
+    return after(STAGES, stored)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,9 @@ model of spelling, so that an unseen word costs the more, the less it looks like
 No machine holds a model. As in `ngram_counts`, blocks of documents send their distinct n-grams to
 shards of the hash range, which answer with sums over all blocks. An n-gram's count in its own half
 goes to just one block, which passes it on to the n-gram's context and tail in the next lower order.
+
+All n-grams together take several times the disk of their text. Each shuffle therefore moves only a
+wave of the shards or a portion of the blocks, and its files are freed before the next begins.
 """
 
 import math
@@ -21,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from rowtide.llm.arrays import bounds_of, distinct_hashes, from_blobs, ranges, run_sums, to_blobs
-from rowtide.llm.corpus import BATCH_BYTES, bounded_batches, stored
+from rowtide.llm.corpus import BATCH_BYTES, Store, bounded_batches, stored, temporary_store
 from rowtide.llm.kneser_ney import discounts
 from rowtide.llm.ngram_counts import Block
 from rowtide.llm.words import split_words, word_hashes
@@ -31,6 +34,7 @@ HALVES = (0, 1)
 _MARKERS = ["text start", ""]
 _START, _END = 0, 1
 _SPACE = ord(" ")
+_MOST_WAVES, _MOST_PORTIONS = 4, 8
 _BLOCK_COLUMNS = (
     "block long, half long, n_tokens long, "
     "sizes binary, training binary, hashes binary, tokens binary, letters binary, lengths binary"
@@ -59,16 +63,23 @@ def score_across_halves(
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
+    with temporary_store(rows.sparkSession) as store:
+        return _scores(rows, half_of, order, part_ngrams, store)
+
+
+def _scores(
+    rows: DataFrame, half_of: Callable, order: int, part_ngrams: int, store: Store
+) -> DataFrame:
     keys = rows.drop("text").schema
     schema = StructType.fromDDL(_BLOCK_COLUMNS).add("keys", ArrayType(keys))
     pack = partial(_pack, half_of=half_of, columns=schema.names)
-    blocks = stored(rows.mapInArrow(pack, schema))
+    blocks = _by_portion(rows.mapInArrow(pack, schema), store)
     tokens = blocks.groupBy().sum("n_tokens").first()[0] or 0
     shards = max(math.ceil(order * tokens / part_ngrams), 1)
 
     answers, taken = {}, {}
     for n in range(order, 0, -1):
-        answers[n] = stored(_exchange(blocks, n, shards, answers.get(n + 1), taken.get(n + 1)))
+        answers[n] = _exchange(blocks, n, shards, answers.get(n + 1), taken.get(n + 1), store)
         sums = np.zeros((len(HALVES), 6))
         by_half = answers[n].groupBy("half").sum("n1", "n2", "n3", "n4", "grams", "total")
         for half, *found in by_half.collect():
@@ -78,7 +89,7 @@ def score_across_halves(
     once, twice, _, _, words, totals = sums.T
     freed = (taken[1][:, 1:] * np.column_stack([once, twice, words - once - twice])).sum(axis=1)
     left = np.divide(freed, totals, out=np.ones(len(HALVES)), where=totals > 0)
-    spelling = _spelling_model(blocks, answers[1])
+    spelling = _spelling_model(blocks, answers[1], min(shards, _MOST_WAVES), store)
     result = StructType([*keys, *StructType.fromDDL("word_log_probability double")])
     layout = to_arrow_schema(result)
 
@@ -104,7 +115,8 @@ def score_across_halves(
         logs = run_sums(np.log(probabilities) + factors, block.sizes)
         return pa.Table.from_arrays([*block.keys.flatten(), logs], schema=layout)
 
-    return _per_block(blocks, reduce(DataFrame.union, answers.values()), score, result)
+    answered = reduce(DataFrame.union, answers.values()).drop("own")
+    return _per_block(blocks, answered, score, result, min(shards, _MOST_PORTIONS), stored)
 
 
 def _pack(
@@ -129,59 +141,100 @@ def _pack(
             number += 1
 
 
+def _by_portion(rows: DataFrame, store: Callable[..., DataFrame]) -> DataFrame:
+    """Store `rows` so that a `portion` of the blocks can be read without the others."""
+    portion = F.pmod(F.col("block") + F.shiftright("block", 32), F.lit(_MOST_PORTIONS))
+    return store(rows.withColumn("portion", portion), by=["portion"])
+
+
 def _per_block(
-    blocks: DataFrame, answers: DataFrame, function: Callable, schema: StructType | str
+    blocks: DataFrame,
+    answers: DataFrame,
+    function: Callable,
+    schema: StructType | str,
+    steps: int,
+    store: Store,
 ) -> DataFrame:
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+    """Store what `function` makes of each block with its answers, in so many `steps`."""
+
+    def step(number: int) -> DataFrame:
+        is_due = F.col("portion") % steps == number
+        some, theirs = (rows.where(is_due).groupBy("block") for rows in (blocks, answers))
+        return store(some.cogroup(theirs).applyInArrow(function, schema))
+
+    return reduce(DataFrame.union, map(step, range(steps)))
 
 
 def _exchange(
-    blocks: DataFrame, order: int, shards: int, higher: DataFrame | None, taken: np.ndarray | None
+    blocks: DataFrame,
+    order: int,
+    shards: int,
+    higher: DataFrame | None,
+    taken: np.ndarray | None,
+    store: Store,
 ) -> DataFrame:
-    """The answers for one order, given those for the next `higher` one and its discounts."""
+    """The stored answers for one order, given those for the next `higher` one and its discounts.
 
-    def ask(row: pa.Table, found: pa.Table) -> pa.Table:
+    Below the highest order, values are sent in rows apart from their n-grams. Only they depend on
+    the higher answers, so the blocks needn't be joined to those again for each wave.
+    """
+    waves = min(shards, _MOST_WAVES)
+
+    def requests(row: pa.Table, grams: np.ndarray, terms: list[tuple]) -> dict:
+        asked, sizes = np.unique((grams >> 32) * shards >> 32, return_counts=True)
+        values = pa.nulls(len(asked), pa.binary())
+        if terms:
+            sums = np.column_stack([np.bincount(*term, len(grams)) for term in terms])
+            values = to_blobs(sums.astype(np.float32).ravel(), sizes * len(terms))
+        return {
+            "block": np.full(len(asked), row["block"][0].as_py()),
+            "half": np.full(len(asked), row["half"][0].as_py()),
+            "shard": asked.astype(np.int64),
+            "grams": to_blobs(grams, sizes),
+            "values": values,
+        }
+
+    def pass_on(row: pa.Table, found: pa.Table) -> pa.Table:
         block, half = Block.from_row(row, 0), row["half"][0].as_py()
         grams, places = _distinct(block, order)
-        if taken is None:
-            terms = [(places[:-1], None)]
-        else:
-            counts = _at_one_token(block, order + 1, _answered(found, order + 1, "own"))
-            contexts = block.previous(places[:-1], places[-1])
-            # An n-gram counts once for each word it follows, but every time at a text's start.
-            at_start = ranges(np.zeros_like(block.sizes), block.sizes) < order - 1
-            terms = [(places[:-1], at_start | (counts > 0)), (contexts, counts)]
-            terms.append((contexts, _discount(counts, taken[half])))
-        values = np.column_stack([np.bincount(*term, len(grams)) for term in terms])
-        asked, sizes = np.unique((grams >> 32) * shards >> 32, return_counts=True)
-        return pa.table(
-            {
-                "block": np.full(len(asked), row["block"][0].as_py()),
-                "half": np.full(len(asked), half),
-                "shard": asked.astype(np.int64),
-                "grams": to_blobs(grams, sizes),
-                "values": to_blobs(values.astype(np.float32).ravel(), sizes * len(terms)),
-            }
-        )
-
-    def ask_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from ask(batch.slice(row, 1), None).to_batches()
-
-    blocks = blocks.drop("letters", "lengths")
-    if higher is None:
-        requests = blocks.mapInArrow(ask_first, _REQUEST_COLUMNS)
-    else:
-        requests = _per_block(blocks, higher.drop("other"), ask, _REQUEST_COLUMNS)
-    answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWER_COLUMNS)
-    return answers.withColumn("order", F.lit(order))
-
-
-def _answer(requests: pa.Table) -> pa.Table:
+        counts = _at_one_token(block, order + 1, _answered(found, order + 1, "own"))
+        contexts = block.previous(places[:-1], places[-1])
+        # An n-gram counts once for each word it follows, but every time at a text's start.
+        at_start = ranges(np.zeros_like(block.sizes), block.sizes) < order - 1
+        terms = [(places[:-1], at_start | (counts > 0)), (contexts, counts)]
+        terms.append((contexts, _discount(counts, taken[half])))
+        columns = requests(row, grams, terms)
+        return pa.table(columns | {"grams": pa.nulls(len(columns["shard"]), pa.binary())})
+
+    def ask(batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+            every = _grams(Block.from_row(row, 0), order)
+            due = np.flatnonzero(((every >> 32) * shards >> 32) % waves == wave)
+            grams, places = distinct_hashes(every[due])
+            # The last n-gram stands for a text's start, and ends in no token.
+            terms = [(places[due < len(every) - 1], None)] if taken is None else []
+            yield pa.record_batch(requests(row, grams, terms))
+
+    blocks, passed_on, answers = blocks.drop("letters", "lengths"), None, []
+    with temporary_store(blocks.sparkSession) as briefly:
+        if higher is not None:
+            own = higher.drop("other")
+            passed_on = _per_block(blocks, own, pass_on, _REQUEST_COLUMNS, waves, briefly)
+        for wave in range(waves):
+            sent = blocks.mapInArrow(partial(ask, wave=wave), _REQUEST_COLUMNS)
+            if passed_on is not None:
+                sent = sent.union(passed_on.where(F.col("shard") % waves == wave))
+            found = sent.groupBy("shard").applyInArrow(_answer, _ANSWER_COLUMNS)
+            answers.append(_by_portion(found.withColumn("order", F.lit(order)), store))
+    return reduce(DataFrame.union, answers)
+
+
+def _answer(sent: pa.Table) -> pa.Table:
     """The sums of the `other` half for each n-gram asked, and for one asker its `own` count."""
+    requests = sent.drop_columns("values").drop_null().sort_by("block")
+    told = sent.select(["block", "values"]).drop_null().sort_by("block")
     grams, sizes = from_blobs(requests["grams"], np.uint64)
-    values = from_blobs(requests["values"], np.float32)[0].reshape(len(grams), -1)
+    values = from_blobs(told["values"], np.float32)[0].reshape(len(grams), -1)
     distinct, inverse = distinct_hashes(grams)
     slots = 2 * inverse + np.repeat(requests["half"].to_numpy(), sizes)
     sums = [np.bincount(slots, column, 2 * len(distinct)).astype(np.float32) for column in values.T]
@@ -202,7 +255,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     )
 
 
-def _spelling_model(blocks: DataFrame, unigrams: DataFrame) -> np.ndarray:
+def _spelling_model(blocks: DataFrame, unigrams: DataFrame, steps: int, store: Store) -> np.ndarray:
     """The log probability of each byte after each other one in each half's distinct words."""
 
     def count(row: pa.Table, found: pa.Table) -> pa.Table:
@@ -214,19 +267,23 @@ def _spelling_model(blocks: DataFrame, unigrams: DataFrame) -> np.ndarray:
         return pa.table({"half": halves, "pair": seen, "count": counts[seen]})
 
     sides = blocks.select("block", "half", "hashes", "letters", "lengths"), unigrams.drop("other")
-    found = _per_block(*sides, count, "half long, pair long, count long").groupBy("half", "pair")
-    halves, pairs, sums = map(np.asarray, found.sum("count").toArrow().columns)
+    found = _per_block(*sides, count, "half long, pair long, count long", steps, store)
+    summed = found.groupBy("half", "pair").sum("count")
+    halves, pairs, sums = map(np.asarray, summed.toArrow().columns)
     counts = np.ones((len(HALVES), 256, 256))
     counts[halves, pairs // 256, pairs % 256] += sums
     return np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(len(HALVES), -1)
 
 
+def _grams(block: Block, order: int) -> np.ndarray:
+    """A block's distinct words, or above order 1 each token's n-gram and lastly a text's start."""
+    return block.hashes if order == 1 else np.append(block.ngrams(order), block.hashes[_START])
+
+
 def _distinct(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's sorted n-grams, and the place of each token's and lastly that of a text's start."""
-    if order == 1:
-        grams, places = distinct_hashes(block.hashes)
-        return grams, places[np.append(block.tokens, _START)]
-    return distinct_hashes(np.append(block.ngrams(order), block.hashes[_START]))
+    grams, places = distinct_hashes(_grams(block, order))
+    return grams, places[np.append(block.tokens, _START)] if order == 1 else places
 
 
 def _at_one_token(block: Block, order: int, per_gram: np.ndarray) -> np.ndarray:

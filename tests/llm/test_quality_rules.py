@@ -13,7 +13,7 @@ from rowtide.llm.kneser_ney import END, START, SYMBOL_BITS, Alphabet, KneserNeyM
 from rowtide.llm.quality_rules import QualityRules, apply_quality_rules
 from rowtide.llm.word_model import score_across_halves
 from rowtide.llm.words import split_words
-from tests.llm.corpus import bag, documents, prose, spaced_words
+from tests.llm.corpus import bag, columns_in, documents, prose, scratch_files, spaced_words
 
 TEXTS = [prose(n) for n in range(60)]
 
@@ -68,7 +68,7 @@ def test_base_measures_are_those_of_plain_counting(spark, tables):
     assert Counter(row[:7] for row in rows) == expected
     for row in rows:
         in_band = not row.base_failed and row.min_perplexity <= row.perplexity <= row.max_perplexity
-        assert row.kept is in_band
+        assert row.kept is (in_band and row.word_perplexity <= row.max_word_perplexity)
 
 
 def test_the_bands_keep_good_documents_and_reject_junk(spark, given):
@@ -164,6 +164,14 @@ def test_the_model_of_all_words_follows_the_textbook_across_blocks_and_shards(sp
     assert dict(found.collect()) == pytest.approx(dict(enumerate(expected)), rel=1e-6)
 
 
+def test_the_model_of_all_words_leaves_nothing_on_disk_but_its_scores(spark):
+    before = scratch_files(spark)
+    rows = documents(spark, enumerate(TEXTS)).select("doc_id", "text")
+    found = score_across_halves(rows, lambda texts: np.arange(len(texts)) % 2)
+    assert found.count() == len(TEXTS)
+    assert columns_in(scratch_files(spark) - before) == {"doc_id", "word_log_probability"}
+
+
 def test_garbled_words_are_rejected_though_their_shapes_are_right(spark, given):
     rng, docs = random.Random(0), queries.read_table(spark, given.folder)
     good = docs.join(queries.read_table(spark, given.folder, "labels"), "doc_id")
