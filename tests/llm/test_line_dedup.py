@@ -177,7 +177,7 @@ def test_similar_lines_meet_in_the_bucket_of_a_rare_piece(spark, monkeypatch, pe
     rows = stored(spark.createDataFrame(rows, "line long, text string, n_words int, asks boolean"))
     members = shared_buckets(rows, similarity, similarity.phrase_width(most), stored)
     buckets = defaultdict(set)
-    for bucket, line in members.collect():
+    for bucket, line in members.select("bucket", "line").collect():
         buckets[line].add(bucket)
     for n in range(0, len(lines), 2):
         a, b = lines[n : n + 2]
