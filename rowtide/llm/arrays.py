@@ -67,13 +67,16 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
     order = (tagged & low_bits).view(np.int64)
-    nearly_sorted = hashes[order]
-    finish = np.argsort(nearly_sorted, kind="stable")
-    ascending = nearly_sorted[finish]
+    ascending = hashes[order]
+    tied = np.unique(ascending[1:][ascending[1:] < ascending[:-1]] & ~low_bits)
+    starts = np.searchsorted(tagged, tied)
+    unsorted = ranges(starts, np.searchsorted(tagged, tied | low_bits, "right") - starts)
+    finish = unsorted[np.argsort(ascending[unsorted])]
+    ascending[unsorted], order[unsorted] = ascending[finish], order[finish]
     is_new = run_starts(ascending)
-    inverse = np.empty(len(hashes), np.int64)
-    inverse[order[finish]] = np.cumsum(is_new) - 1
-    return ascending[is_new], inverse
+    inverse = tagged.view(np.int64)
+    inverse[order] = np.cumsum(is_new) - 1
+    return ascending.compress(is_new), inverse
 
 
 def multiplicity(keys: np.ndarray) -> np.ndarray:

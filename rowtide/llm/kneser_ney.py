@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import bounds_of, distinct_hashes, mix, run_sums
-from rowtide.llm.corpus import stored, tally
-from rowtide.llm.words import SHAPE_COUNT, Memo, Words, places_in, split_words, word_shapes
+from rowtide.llm.corpus import stored, temporary_store
+from rowtide.llm.word_blocks import END_TOKEN, WordBlock, tally_blocks, word_blocks
+from rowtide.llm.words import SHAPE_COUNT, Memo, Words, places_in, word_shapes
 
 # An n-gram is a long with the latest symbol in the lowest bits. No symbol is zero, so n-grams of
 # different orders never coincide, and zero is the empty context.
@@ -44,13 +45,13 @@ class Alphabet:
     def ngrams(self, words: Words, order: int) -> np.ndarray:
         """The n-gram that ends in each word and in each text's end, padded with starts."""
         symbols = self._symbols_once(words.values).to_numpy().astype(np.int64)
-        earlier = np.insert(symbols, np.cumsum(words.sizes), END)
-        grams, firsts = earlier.copy(), bounds_of(words.sizes + 1)[:-1]
-        for age in range(1, order):
-            earlier = np.roll(earlier, 1)
-            earlier[firsts] = START
-            grams |= earlier << age * SYMBOL_BITS
-        return grams
+        return _ngrams(np.insert(symbols, np.cumsum(words.sizes), END), words.sizes + 1, order)
+
+    def block_ngrams(self, block: WordBlock, order: int) -> np.ndarray:
+        """The `ngrams` of a block's texts."""
+        symbols = self.symbols(block.words).to_numpy().astype(np.int64)
+        symbols[END_TOKEN] = END
+        return _ngrams(symbols[block.tokens], block.sizes, order)
 
 
 class HashArray:
@@ -110,29 +111,30 @@ class KneserNeyModel:
     table: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        order: int = 3,
-        word_share: float = 1 / 2048,
-        words_of: Callable[[pa.Array], Words] = split_words,
-    ) -> Self:
-        """Count the non-null `text` of all rows, in two passes.
+    def fit(cls, rows: DataFrame, order: int = 3, word_share: float = 1 / 2048) -> Self:
+        """Count the non-null `text` of all rows.
 
         Args:
             word_share: A word stands for itself from this share of all words on, so at most its
                 inverse many do, however large the corpus.
-            words_of: Splits those of a batch of texts that this model is to learn from.
         """
+        texts = rows.select(F.lit(0).alias("key"), "text")
+        with temporary_store(rows.sparkSession) as store:
+            blocks = word_blocks(texts, lambda batch: np.zeros(len(batch), int), store)
+            return cls.fit_blocks(blocks, order, word_share)
+
+    @classmethod
+    def fit_blocks(cls, blocks: DataFrame, order: int = 3, word_share: float = 1 / 2048) -> Self:
+        """`fit` for texts that are stored as `word_blocks` already."""
         if not 2 <= order <= 63 // SYMBOL_BITS or _FIRST_WORD + 1 / word_share > _mask(1):
             raise ValueError("the order must be from 2 to 4, and word_share at least 1 / 32,000")
-        words = _frequent_words(rows, word_share, words_of)
+        words = _frequent_words(blocks, word_share)
         alphabet = Alphabet(words)
 
-        def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(alphabet.ngrams(words_of(texts), order), return_counts=True)
+        def count_ngrams(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(alphabet.block_ngrams(block, order), return_counts=True)
 
-        levels = [stored(tally(rows, count_ngrams, "gram long"))]
+        levels = [stored(tally_blocks(blocks, count_ngrams, "gram long"))]
         for lower in range(order - 1, 0, -1):
             levels.append(stored(_continuation_counts(levels[-1], lower)))
         return cls(words, order, stored(reduce(DataFrame.union, map(_estimates, levels))))
@@ -167,15 +169,34 @@ def discounts(count_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _frequent_words(
-    rows: DataFrame, share: float, words_of: Callable[[pa.Array], Words]
-) -> list[str]:
-    def count_words(texts: pa.Array) -> list[pa.Array]:
-        return words_of(texts).values.value_counts().flatten()
+def _frequent_words(blocks: DataFrame, share: float) -> list[str]:
+    """Exactly the words with this share of all words, found without shuffling the rare ones.
+
+    Such a word has over half the count it needs from the blocks in which it has half that share.
+    Few words do, and only those are then counted everywhere.
+    """
+    least = share * (blocks.agg(F.sum(F.col("n_tokens") - F.col("n_docs"))).first()[0] or 0)
+
+    def reaching(count: float, is_counted: Callable) -> list[str]:
+        def count_words(block: WordBlock) -> tuple[pa.Array, np.ndarray]:
+            words, counts = block.word_counts()
+            chosen = np.flatnonzero(is_counted(words, counts))
+            return words.take(chosen), counts[chosen]
+
+        sums = tally_blocks(blocks, count_words, "word string")
+        return sorted(word for word, _ in sums.where(F.col("count") >= count).collect())
+
+    likely = reaching(least / 2, lambda _, counts: counts >= share / 2 * counts.sum())
+    return reaching(least, lambda words, _: places_in(words, pa.array(likely, pa.string())) >= 0)
+
 
-    counts = stored(tally(rows, count_words, "word string"))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return sorted(word for word, _ in counts.where(F.col("count") >= share * total).collect())
+def _ngrams(symbols: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    grams, firsts = symbols.copy(), bounds_of(sizes)[:-1]
+    for age in range(1, order):
+        symbols = np.roll(symbols, 1)
+        symbols[firsts] = START
+        grams |= symbols << age * SYMBOL_BITS
+    return grams
 
 
 def _continuation_counts(higher: DataFrame, order: int) -> DataFrame:

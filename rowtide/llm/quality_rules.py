@@ -20,9 +20,10 @@ from rowtide.llm.arrays import (
     row_codes,
     run_sums,
 )
-from rowtide.llm.corpus import keyed, measure, merged_passes, report, stored
+from rowtide.llm.corpus import keyed, measure, merged_passes, report, stored, temporary_store
 from rowtide.llm.kneser_ney import KneserNeyModel, ModelPart
-from rowtide.llm.word_model import HALVES, score_across_halves
+from rowtide.llm.word_blocks import word_blocks
+from rowtide.llm.word_model import HALVES, score_blocks
 from rowtide.llm.words import Words, split_words
 from rowtide.operators.skew import lookup_join
 
@@ -83,12 +84,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         language fails the base rules), `word_perplexity`, `max_word_perplexity`, `kept` and `doc_key`.
     """
     rows = keyed(docs, "lang")
-    # This needs the most disk and frees it again, so it runs before anything else is stored.
-    by_words = score_across_halves(rows.drop("lang"), _half_of, rules.order, rules.part_ngrams)
-    models = [
-        KneserNeyModel.fit(rows, rules.order, rules.word_share, partial(_words_outside, half))
-        for half in HALVES
-    ]
+    with temporary_store(docs.sparkSession) as store:
+        blocks = word_blocks(rows.drop("lang"), _half_of, store)
+        # This needs the most disk and frees it again, so it runs before anything else is stored.
+        by_words = score_blocks(blocks, rules.order, rules.part_ngrams)
+        others = (blocks.where(F.col("half") != half) for half in HALVES)
+        models = [KneserNeyModel.fit_blocks(each, rules.order, rules.word_share) for each in others]
     passes = [
         measure(rows, partial(_measures, models=parts, window=rules.repeat_window), _MEASURES)
         for parts in zip_longest(*(model.parts(rules.part_ngrams) for model in models))
@@ -128,10 +129,6 @@ def _half_of(texts: pa.Array) -> np.ndarray:
     return families(texts) % len(HALVES)
 
 
-def _words_outside(half: int, texts: pa.Array) -> Words:
-    return split_words(texts.filter(_half_of(texts) != half))
-
-
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The band of all `peers`. Rounding keeps the exact quartiles' state to a small histogram."""
     passing = measured.where(~F.col("base_failed"))

@@ -8,42 +8,44 @@ shards of the hash range, which answer with sums over all blocks. An n-gram's co
 goes to just one block, which passes it on to the n-gram's context and tail in the next lower order.
 
 All n-grams together take several times the disk of their text. Each shuffle therefore moves only a
-wave of the shards or a portion of the blocks, and its files are freed before the next begins.
+wave of the shards or a portion of the blocks, and its files are freed before the next begins. No
+hash is ever stored, and all that is passed on or answered are counts, most of which fit a byte.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from rowtide.llm.arrays import bounds_of, distinct_hashes, from_blobs, ranges, run_sums, to_blobs
-from rowtide.llm.corpus import BATCH_BYTES, Store, bounded_batches, stored, temporary_store
+from rowtide.llm.corpus import Store, stored, temporary_store
 from rowtide.llm.kneser_ney import discounts
-from rowtide.llm.ngram_counts import Block
-from rowtide.llm.words import split_words, word_hashes
+from rowtide.llm.word_blocks import PORTIONS, START_TOKEN, WordBlock, portion_of_block, word_blocks
 
 HALVES = (0, 1)
-# The tokens around a text. No word contains white space or is empty.
-_MARKERS = ["text start", ""]
-_START, _END = 0, 1
 _SPACE = ord(" ")
-_MOST_WAVES, _MOST_PORTIONS = 4, 8
-_BLOCK_COLUMNS = (
-    "block long, half long, n_tokens long, "
-    "sizes binary, training binary, hashes binary, tokens binary, letters binary, lengths binary"
-)
-# An n-gram's values are its count and, below the highest order, the total count of what follows it
-# and how much of that the discounts free.
-_REQUEST_COLUMNS = "block long, half long, shard long, grams binary, values binary"
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# The highest order has the disk to itself, and the distinct words are few.
+_HIGHEST_WAVES, _MIDDLE_WAVES, _WORD_WAVES = 3, 6, 2
+# An n-gram's values are its count and, below the highest order, how many words follow it once,
+# twice and more often, and by how much the counts of these last exceed three.
+_LOWER_VALUES = 5
+_TERNARY_DIGITS = np.arange(256)[:, np.newaxis] // 3 ** np.arange(_LOWER_VALUES) % 3
+_LARGE = 255
+_COUNTS = "struct<width: long, digits: binary, small: binary, large: binary>"
+# The highest bits of sorted hashes hardly change, and compress if they are kept apart.
+_HASH_PARTS = {"low": (0, np.uint32), "middle": (32, np.uint16), "high": (48, np.uint16)}
+_HASHES = "struct<low: binary, middle: binary, high: binary>"
+_REQUEST_COLUMNS = f"block long, half long, shard long, grams {_HASHES}, values {_COUNTS}"
 _ANSWER_COLUMNS = (
-    "block long, half long, shard long, own binary, other binary, "
+    f"block long, half long, shard long, own {_COUNTS}, other {_COUNTS}, "
     "n1 long, n2 long, n3 long, n4 long, grams long, total long"
 )
 
@@ -61,25 +63,25 @@ def score_across_halves(
             scored by the other's.
         part_ngrams: There is a shard for so many n-grams of the corpus, which bounds its size.
     """
+    with temporary_store(rows.sparkSession) as store:
+        return score_blocks(word_blocks(rows, half_of, store), order, part_ngrams)
+
+
+def score_blocks(blocks: DataFrame, order: int = 3, part_ngrams: int = 2**22) -> DataFrame:
+    """`score_across_halves` for texts that are stored as `word_blocks` already."""
     if order < 2:
         raise ValueError("the order must be at least 2")
-    with temporary_store(rows.sparkSession) as store:
-        return _scores(rows, half_of, order, part_ngrams, store)
+    with temporary_store(blocks.sparkSession) as store:
+        return _scores(blocks, order, part_ngrams, store)
 
 
-def _scores(
-    rows: DataFrame, half_of: Callable, order: int, part_ngrams: int, store: Store
-) -> DataFrame:
-    keys = rows.drop("text").schema
-    schema = StructType.fromDDL(_BLOCK_COLUMNS).add("keys", ArrayType(keys))
-    pack = partial(_pack, half_of=half_of, columns=schema.names)
-    blocks = _by_portion(rows.mapInArrow(pack, schema), store)
+def _scores(blocks: DataFrame, order: int, part_ngrams: int, store: Store) -> DataFrame:
     tokens = blocks.groupBy().sum("n_tokens").first()[0] or 0
     shards = max(math.ceil(order * tokens / part_ngrams), 1)
 
     answers, taken = {}, {}
     for n in range(order, 0, -1):
-        answers[n] = _exchange(blocks, n, shards, answers.get(n + 1), taken.get(n + 1), store)
+        answers[n] = _exchange(blocks.drop("keys"), n, shards, answers.get(n + 1), store)
         sums = np.zeros((len(HALVES), 6))
         by_half = answers[n].groupBy("half").sum("n1", "n2", "n3", "n4", "grams", "total")
         for half, *found in by_half.collect():
@@ -89,62 +91,37 @@ def _scores(
     once, twice, _, _, words, totals = sums.T
     freed = (taken[1][:, 1:] * np.column_stack([once, twice, words - once - twice])).sum(axis=1)
     left = np.divide(freed, totals, out=np.ones(len(HALVES)), where=totals > 0)
-    spelling = _spelling_model(blocks, answers[1], min(shards, _MOST_WAVES), store)
+    spelling = _spelling_model(blocks, answers[1], min(shards, _WORD_WAVES), store)
+    keys = blocks.schema["keys"].dataType.elementType
     result = StructType([*keys, *StructType.fromDDL("word_log_probability double")])
     layout = to_arrow_schema(result)
 
     def score(row: pa.Table, found: pa.Table) -> pa.Table:
-        block, other = Block.from_row(row, 0), 1 - row["half"][0].as_py()
-        _, places = _distinct(block, 1)
-        lower = _answered(found, 1, "other").reshape(-1, 3)
+        block = WordBlock(row)
+        other, (_, places) = 1 - block.half, _distinct(block, 1)
+        lower = _answered(found, 1, "other")
         counts = lower[distinct_hashes(block.hashes)[1], 0]
-        shares = (counts - _discount(counts, taken[1][other])) / max(totals[other], 1)
-        pairs, sizes = _byte_pairs(row)
+        shares = _discounted(counts, taken[1][other]) / max(totals[other], 1)
+        pairs, sizes = _byte_pairs(block)
         spelled = run_sums(spelling[other][pairs], sizes) + math.log(left[other])
         # A long word's spelling may be too unlikely for a float. For an unseen word it is a plain
         # factor in every order, and so can stay a logarithm.
-        factors = np.where(counts > 0, 0, spelled)[block.tokens]
+        factors = np.where(counts > 0, 0, spelled)
         probabilities = np.where(counts > 0, shares + np.exp(spelled), 1)[block.tokens]
         for n in range(2, order + 1):
-            _, total, spare = lower[block.previous(places[:-1], places[-1])].T
-            grams, places = _distinct(block, n)
-            lower = _answered(found, n, "other").reshape(len(grams), -1)
-            counts = lower[places[:-1], 0]
-            weights = counts - _discount(counts, taken[n][other]) + spare * probabilities
+            contexts = block.previous(places[:-1], places[-1])
+            places = _distinct(block, n)[1]
+            total, spare = (each[contexts] for each in _following(lower, taken[n][other]))
+            lower = _answered(found, n, "other")
+            weights = _discounted(lower[:, 0], taken[n][other])[places[:-1]]
+            weights += spare * probabilities
             np.divide(weights, total, out=probabilities, where=total > 0)
-        logs = run_sums(np.log(probabilities) + factors, block.sizes)
+            del total, spare, weights
+        logs = run_sums(np.log(probabilities) + factors[block.tokens], block.sizes)
         return pa.Table.from_arrays([*block.keys.flatten(), logs], schema=layout)
 
-    answered = reduce(DataFrame.union, answers.values()).drop("own")
-    return _per_block(blocks, answered, score, result, min(shards, _MOST_PORTIONS), stored)
-
-
-def _pack(
-    batches: Iterable[pa.RecordBatch], half_of: Callable, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
-    """Blocks that each have documents of one half only."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in bounded_batches(batches, len(HALVES) * BATCH_BYTES):
-        halves = half_of(batch["text"])
-        for half in np.unique(halves).tolist():
-            own = batch.filter(halves == half)
-            values, sizes = split_words(own["text"])
-            encoded = pa.concat_arrays([pa.array(_MARKERS), values]).dictionary_encode()
-            tokens = np.insert(encoded.indices.to_numpy()[len(_MARKERS) :], np.cumsum(sizes), _END)
-            keys = own.drop_columns("text").to_struct_array()
-            hashes = word_hashes(encoded.dictionary)
-            row = Block(keys, sizes + 1, np.ones(len(own), bool), hashes, tokens).to_row(number)
-            letters, lengths = from_blobs(encoded.dictionary, np.uint8)
-            row = row.append_column("letters", pa.array([letters.tobytes()]))
-            row = row.append_column("lengths", pa.array([lengths.astype(np.int32).tobytes()]))
-            yield row.append_column("half", pa.array([half])).select(columns)
-            number += 1
-
-
-def _by_portion(rows: DataFrame, store: Callable[..., DataFrame]) -> DataFrame:
-    """Store `rows` so that a `portion` of the blocks can be read without the others."""
-    portion = F.pmod(F.col("block") + F.shiftright("block", 32), F.lit(_MOST_PORTIONS))
-    return store(rows.withColumn("portion", portion), by=["portion"])
+    answered = reduce(DataFrame.union, answers.values()).select("block", "order", "shard", "other")
+    return _per_block(blocks, answered, score, result, min(shards, PORTIONS), stored)
 
 
 def _per_block(
@@ -156,6 +133,7 @@ def _per_block(
     store: Store,
 ) -> DataFrame:
     """Store what `function` makes of each block with its answers, in so many `steps`."""
+    answers = answers.withColumn("portion", portion_of_block())
 
     def step(number: int) -> DataFrame:
         is_due = F.col("portion") % steps == number
@@ -166,88 +144,106 @@ def _per_block(
 
 
 def _exchange(
-    blocks: DataFrame,
-    order: int,
-    shards: int,
-    higher: DataFrame | None,
-    taken: np.ndarray | None,
-    store: Store,
+    blocks: DataFrame, order: int, shards: int, higher: DataFrame | None, store: Store
 ) -> DataFrame:
-    """The stored answers for one order, given those for the next `higher` one and its discounts.
+    """The stored answers for one order, given those for the next `higher` one.
 
     Below the highest order, values are sent in rows apart from their n-grams. Only they depend on
     the higher answers, so the blocks needn't be joined to those again for each wave.
     """
-    waves = min(shards, _MOST_WAVES)
-
-    def requests(row: pa.Table, grams: np.ndarray, terms: list[tuple]) -> dict:
-        asked, sizes = np.unique((grams >> 32) * shards >> 32, return_counts=True)
-        values = pa.nulls(len(asked), pa.binary())
-        if terms:
-            sums = np.column_stack([np.bincount(*term, len(grams)) for term in terms])
-            values = to_blobs(sums.astype(np.float32).ravel(), sizes * len(terms))
-        return {
-            "block": np.full(len(asked), row["block"][0].as_py()),
-            "half": np.full(len(asked), row["half"][0].as_py()),
-            "shard": asked.astype(np.int64),
-            "grams": to_blobs(grams, sizes),
-            "values": values,
-        }
+    is_highest = higher is None
+    most_waves = _HIGHEST_WAVES if is_highest else _MIDDLE_WAVES if order > 1 else _WORD_WAVES
+    waves = min(shards, most_waves)
+    layout = to_arrow_schema(StructType.fromDDL(_REQUEST_COLUMNS))
+
+    def requests(block: WordBlock, grams: np.ndarray, /, **contents: Callable) -> pa.RecordBatch:
+        """A row for each shard of the sorted `grams`. The `contents` are told how many each has."""
+        sizes = np.diff(np.searchsorted(grams, _least_hashes(shards)), append=len(grams))
+        asked = np.flatnonzero(sizes)
+        columns = {field.name: pa.nulls(len(asked), field.type) for field in layout}
+        columns |= {name: content(sizes[asked]) for name, content in contents.items()}
+        columns["block"], columns["half"] = np.repeat([[block.number], [block.half]], len(asked), 1)
+        return pa.record_batch(columns | {"shard": asked}, layout)
 
     def pass_on(row: pa.Table, found: pa.Table) -> pa.Table:
-        block, half = Block.from_row(row, 0), row["half"][0].as_py()
-        grams, places = _distinct(block, order)
-        counts = _at_one_token(block, order + 1, _answered(found, order + 1, "own"))
-        contexts = block.previous(places[:-1], places[-1])
-        # An n-gram counts once for each word it follows, but every time at a text's start.
-        at_start = ranges(np.zeros_like(block.sizes), block.sizes) < order - 1
-        terms = [(places[:-1], at_start | (counts > 0)), (contexts, counts)]
-        terms.append((contexts, _discount(counts, taken[half])))
-        columns = requests(row, grams, terms)
-        return pa.table(columns | {"grams": pa.nulls(len(columns["shard"]), pa.binary())})
-
-    def ask(batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            every = _grams(Block.from_row(row, 0), order)
-            due = np.flatnonzero(((every >> 32) * shards >> 32) % waves == wave)
-            grams, places = distinct_hashes(every[due])
-            # The last n-gram stands for a text's start, and ends in no token.
-            terms = [(places[due < len(every) - 1], None)] if taken is None else []
-            yield pa.record_batch(requests(row, grams, terms))
-
-    blocks, passed_on, answers = blocks.drop("letters", "lengths"), None, []
+        block = WordBlock(row)
+        grams, values = _lower_values(block, order, _answered(found, order + 1, "own").ravel())
+        return pa.table(requests(block, grams, values=partial(_packed, values)))
+
+    def ask(batches: Iterable[pa.RecordBatch], first: int, end: int) -> Iterator[pa.RecordBatch]:
+        bounds = [*_least_hashes(shards).tolist(), 2**64]
+        for block in WordBlock.each_of(batches):
+            every = _grams(block, order)
+            due = np.flatnonzero((bounds[first] <= every) & (every <= bounds[end] - 1))
+            grams, counts = np.unique(every[due], return_counts=True)
+            contents = {"grams": partial(_packed_hashes, grams)}
+            if is_highest:
+                # The last n-gram stands for a text's start, and ends in no token.
+                counts -= grams == every[-1]
+                contents["values"] = partial(_packed, counts[:, np.newaxis])
+            yield requests(block, grams, **contents)
+
+    asking, answers = blocks.drop("tokens") if order == 1 else blocks, []
     with temporary_store(blocks.sparkSession) as briefly:
-        if higher is not None:
-            own = higher.drop("other")
-            passed_on = _per_block(blocks, own, pass_on, _REQUEST_COLUMNS, waves, briefly)
-        for wave in range(waves):
-            sent = blocks.mapInArrow(partial(ask, wave=wave), _REQUEST_COLUMNS)
-            if passed_on is not None:
-                sent = sent.union(passed_on.where(F.col("shard") % waves == wave))
+        if not is_highest:
+            own, steps = higher.select("block", "order", "shard", "own"), min(shards, PORTIONS)
+            passed_on = _per_block(blocks, own, pass_on, _REQUEST_COLUMNS, steps, briefly)
+        for first, end in pairwise(wave * shards // waves for wave in range(waves + 1)):
+            sent = asking.mapInArrow(partial(ask, first=first, end=end), _REQUEST_COLUMNS)
+            if not is_highest:
+                sent = sent.union(passed_on.where(F.col("shard").between(first, end - 1)))
             found = sent.groupBy("shard").applyInArrow(_answer, _ANSWER_COLUMNS)
-            answers.append(_by_portion(found.withColumn("order", F.lit(order)), store))
+            answers.append(store(found.withColumn("order", F.lit(order))))
     return reduce(DataFrame.union, answers)
 
 
+def _lower_values(block: WordBlock, order: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's sorted n-grams and their values, from its `own` counts in the next higher order."""
+    counts = _at_one_token(block, order + 1, own)
+    grams, places = _distinct(block, order)
+    values, is_counted = np.empty((len(grams), _LOWER_VALUES), np.float32), counts > 0
+    counted = np.flatnonzero(is_counted)
+    contexts, counts = block.previous(places[:-1], places[-1])[counted], counts[counted]
+    is_frequent = counts >= 3
+    for column, chosen in enumerate([counts == 1, counts == 2, is_frequent], start=1):
+        values[:, column] = np.bincount(contexts[chosen], minlength=len(grams))
+    values[:, 4] = np.bincount(contexts[is_frequent], counts[is_frequent] - 3, len(grams))
+    # An n-gram counts once for each word it follows, but every time at a text's start.
+    is_counted[ranges(bounds_of(block.sizes)[:-1], np.minimum(block.sizes, order - 1))] = True
+    values[:, 0] = np.bincount(places[:-1], is_counted, len(grams))
+    return grams, values
+
+
+def _following(values: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total count of what follows each n-gram, and how much of that the discounts free."""
+    _, once, twice, more, excess = values.T
+    total = once + 2 * twice + 3 * more + excess
+    return total, amounts[1] * once + amounts[2] * twice + amounts[3] * more
+
+
 def _answer(sent: pa.Table) -> pa.Table:
     """The sums of the `other` half for each n-gram asked, and for one asker its `own` count."""
     requests = sent.drop_columns("values").drop_null().sort_by("block")
     told = sent.select(["block", "values"]).drop_null().sort_by("block")
-    grams, sizes = from_blobs(requests["grams"], np.uint64)
-    values = from_blobs(told["values"], np.float32)[0].reshape(len(grams), -1)
+    grams, sizes = _unpacked_hashes(requests["grams"])
+    values = _unpacked(told["values"])
     distinct, inverse = distinct_hashes(grams)
     slots = 2 * inverse + np.repeat(requests["half"].to_numpy(), sizes)
-    sums = [np.bincount(slots, column, 2 * len(distinct)).astype(np.float32) for column in values.T]
     # The least block is chosen, so that a retried task answers as the first one did.
-    askers = np.repeat(requests["block"].to_numpy(), sizes)
-    chosen = np.full(2 * len(distinct), np.iinfo(np.int64).max)
+    askers = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    chosen = np.full(2 * len(distinct), len(sizes), np.int32)
     np.minimum.at(chosen, slots, askers)
-    own = sums[0][slots] * (chosen[slots] == askers)
+    other, opposite = np.empty_like(values), slots ^ 1
+    for number, column in enumerate(values.T):
+        sums = np.bincount(slots, column, len(chosen))
+        other[:, number] = sums[opposite]
+        if number == 0:
+            own = sums[slots] * (chosen[slots] == askers)
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "half", "shard")},
-            "own": to_blobs(own, sizes),
-            "other": to_blobs(np.column_stack(sums)[slots ^ 1].ravel(), sizes * len(sums)),
+            "own": _packed(own[:, np.newaxis], sizes),
+            "other": _packed(other, sizes),
             **{f"n{count}": run_sums(own == count, sizes) for count in range(1, 5)},
             "grams": run_sums(own > 0, sizes),
             "total": run_sums(own, sizes).astype(np.int64),
@@ -259,14 +255,15 @@ def _spelling_model(blocks: DataFrame, unigrams: DataFrame, steps: int, store: S
     """The log probability of each byte after each other one in each half's distinct words."""
 
     def count(row: pa.Table, found: pa.Table) -> pa.Table:
-        _, places = distinct_hashes(from_blobs(row["hashes"], np.uint64)[0])
-        pairs, sizes = _byte_pairs(row)
-        counts = np.bincount(pairs[np.repeat(_answered(found, 1, "own")[places] > 0, sizes)])
+        block = WordBlock(row)
+        _, places = distinct_hashes(block.hashes)
+        pairs, sizes = _byte_pairs(block)
+        counts = np.bincount(pairs[np.repeat(_answered(found, 1, "own")[places, 0] > 0, sizes)])
         seen = np.flatnonzero(counts)
-        halves = np.full(len(seen), row["half"][0].as_py())
+        halves = np.full(len(seen), block.half)
         return pa.table({"half": halves, "pair": seen, "count": counts[seen]})
 
-    sides = blocks.select("block", "half", "hashes", "letters", "lengths"), unigrams.drop("other")
+    sides = blocks.drop("keys", "tokens"), unigrams.select("block", "order", "shard", "own")
     found = _per_block(*sides, count, "half long, pair long, count long", steps, store)
     summed = found.groupBy("half", "pair").sum("count")
     halves, pairs, sums = map(np.asarray, summed.toArrow().columns)
@@ -275,21 +272,33 @@ def _spelling_model(blocks: DataFrame, unigrams: DataFrame, steps: int, store: S
     return np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(len(HALVES), -1)
 
 
-def _grams(block: Block, order: int) -> np.ndarray:
+def _grams(block: WordBlock, order: int) -> np.ndarray:
     """A block's distinct words, or above order 1 each token's n-gram and lastly a text's start."""
-    return block.hashes if order == 1 else np.append(block.ngrams(order), block.hashes[_START])
+    if order == 1:
+        return block.hashes
+    grams = words = block.hashes[np.append(block.tokens, START_TOKEN)]
+    for _ in range(1, order):
+        at_start, grams = grams[-1], np.roll(grams, 1)
+        grams[bounds_of(block.sizes)] = at_start
+        grams *= _HASH_FACTOR
+        grams += words
+    return grams
 
 
-def _distinct(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _least_hashes(shards: int) -> np.ndarray:
+    return np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+
+
+def _distinct(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's sorted n-grams, and the place of each token's and lastly that of a text's start."""
     grams, places = distinct_hashes(_grams(block, order))
-    return grams, places[np.append(block.tokens, _START)] if order == 1 else places
+    return grams, places[np.append(block.tokens, START_TOKEN)] if order == 1 else places
 
 
-def _at_one_token(block: Block, order: int, per_gram: np.ndarray) -> np.ndarray:
+def _at_one_token(block: WordBlock, order: int, per_gram: np.ndarray) -> np.ndarray:
     """Each n-gram's value at one of the tokens in which it ends, and zero at the others."""
     _, places = _distinct(block, order)
-    tokens, per_token = np.empty(len(per_gram), np.int64), np.zeros(len(places))
+    tokens, per_token = np.empty(len(per_gram), np.int64), np.zeros(len(places), per_gram.dtype)
     tokens[places] = np.arange(len(places))
     per_token[tokens] = per_gram
     return per_token[:-1]
@@ -299,16 +308,57 @@ def _answered(answers: pa.Table, order: int, column: str) -> np.ndarray:
     """What all shards told one block about the n-grams of an order, by ascending hash."""
     rows = np.flatnonzero(answers["order"].to_numpy() == order)
     rows = rows[np.argsort(answers["shard"].to_numpy()[rows])]
-    return from_blobs(answers[column].take(rows), np.float32)[0]
+    return _unpacked(answers[column].take(rows))
+
+
+def _packed(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run of rows of `counts`, in little more than a byte a row.
+
+    That byte has a ternary digit for each count. A two stands for the next of the small counts,
+    and the greatest byte among those for the next of the large ones.
+    """
+    digits, width = np.minimum(counts, 2).astype(np.uint8), counts.shape[1]
+    places = np.flatnonzero(digits == 2)
+    rest, bounds = counts.ravel()[places], np.searchsorted(places, width * bounds_of(sizes))
+    large = np.flatnonzero(rest >= _LARGE)
+    fields = {
+        "width": np.full(len(sizes), width),
+        "digits": to_blobs(sum(column * 3**n for n, column in enumerate(digits.T)), sizes),
+        "small": to_blobs(np.minimum(rest, _LARGE).astype(np.uint8), np.diff(bounds)),
+        "large": to_blobs(rest[large].astype(np.float32), np.diff(np.searchsorted(large, bounds))),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    width, digits, small, large = packed.flatten()
+    rest = from_blobs(small, np.uint8)[0].astype(np.float32)
+    rest[rest == _LARGE] = from_blobs(large, np.float32)[0]
+    by_byte = _TERNARY_DIGITS[:, : width[0].as_py()].astype(np.float32)
+    counts = by_byte.take(from_blobs(digits, np.uint8)[0], axis=0)
+    counts.put(np.flatnonzero(counts == 2), rest)
+    return counts
+
+
+def _packed_hashes(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    parts = [to_blobs((hashes >> bits).astype(kind), sizes) for bits, kind in _HASH_PARTS.values()]
+    return pa.StructArray.from_arrays(parts, list(_HASH_PARTS))
+
+
+def _unpacked_hashes(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = 0
+    for blobs, (bits, kind) in zip(packed.flatten(), _HASH_PARTS.values()):
+        part, sizes = from_blobs(blobs, kind)
+        hashes |= part.astype(np.uint64) << bits
+    return hashes, sizes
 
 
-def _discount(counts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return amounts[np.minimum(counts, 3).astype(np.intp)]
+def _discounted(counts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return counts - amounts[np.minimum(counts, 3).astype(np.intp)]
 
 
-def _byte_pairs(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _byte_pairs(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
     """The neighbouring bytes in a block's distinct words, between spaces, and how many each has."""
-    letters, _ = from_blobs(row["letters"], np.uint8)
-    lengths, _ = from_blobs(row["lengths"], np.int32)
+    letters, lengths = from_blobs(block.words, np.uint8)
     spaced = np.insert(letters, bounds_of(lengths), _SPACE).astype(np.int32)
     return spaced[:-1] * 256 + spaced[1:], lengths + 1

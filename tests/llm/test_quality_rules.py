@@ -7,6 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtide.llm import queries
 from rowtide.llm.kneser_ney import END, START, SYMBOL_BITS, Alphabet, KneserNeyModel, discounts
@@ -172,6 +173,36 @@ def test_the_model_of_all_words_leaves_nothing_on_disk_but_its_scores(spark):
     assert columns_in(scratch_files(spark) - before) == {"doc_id", "word_log_probability"}
 
 
+def test_the_model_of_all_words_stores_less_than_half_its_texts(spark, monkeypatch):
+    before, sizes, write = scratch_files(spark), [], DataFrameWriter.parquet
+
+    def measured(writer, path):
+        write(writer, path)
+        sizes.append(sum(file.stat().st_size for file in scratch_files(spark) - before))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    texts = [prose(n, 500) for n in range(600)]
+    rows = documents(spark, enumerate(texts)).select("doc_id", "text").coalesce(1)
+    assert score_across_halves(rows, lambda batch: np.arange(len(batch)) % 2).count() == len(texts)
+    assert max(sizes) < sum(map(len, texts)) / 2
+
+
+def test_counts_beyond_a_byte_stay_exact(spark):
+    first = [" ".join(f"so it w{n} is" for n in range(size)) for size in (254, 255, 256, 700)]
+    first += [f"x{size} y{size} z{size} " * size for size in (254, 255, 256, 258)]
+    second = ["so it w3 is so it is", "x254 y254 z254 x255 y255 z255 x256 y256 z256 x258 y258 z258"]
+    rows = documents(spark, enumerate(first + second)).select("doc_id", "text")
+    found = score_across_halves(rows, lambda texts: np.isin(texts.to_pylist(), second) * 1)
+    expected = [word_model_score(first if t in second else second, t) for t in first + second]
+    assert dict(found.collect()) == pytest.approx(dict(enumerate(expected)), rel=1e-6)
+
+
+def test_frequent_words_are_exact_however_unevenly_they_are_spread(spark):
+    texts = ["edge " * 37 + "below " * 36 + "rest " * 27, *["edge below " + "rest " * 98] * 3]
+    rows = documents(spark, enumerate(texts)).repartitionByRange(4, "doc_id")
+    assert KneserNeyModel.fit(rows, word_share=0.1).words == ["edge", "rest"]
+
+
 def test_garbled_words_are_rejected_though_their_shapes_are_right(spark, given):
     rng, docs = random.Random(0), queries.read_table(spark, given.folder)
     good = docs.join(queries.read_table(spark, given.folder, "labels"), "doc_id")
