@@ -1,9 +1,12 @@
 import os
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import CLASHING_NAMES, SCHEMA, odd_rows, prose
 
@@ -67,3 +70,18 @@ def empty(write_tables):
 @pytest.fixture(params=["given", "odd", "empty"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def pairs_written(monkeypatch):
+    """Gets the number of rows in each table of pairs or links that is stored during the test."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        write(writer, path)
+        files = Path(urlparse(path).path).rglob("*.parquet")
+        pairs = (file for file in files if {"left", "right"} <= set(pq.read_schema(file).names))
+        counts.append(sum(pq.read_metadata(file).num_rows for file in pairs))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return counts

@@ -201,6 +201,26 @@ def test_lines_that_quote_one_passage_need_little_disk_and_free_it(spark, monkey
     assert columns_in(scratch_files(spark) - before) == {"doc_key", "removed_lines"}
 
 
+def test_near_copies_unlike_their_pivot_are_not_compared_pair_by_pair(spark, pairs_written):
+    passage = prose("quoted", 60)
+    lines = [f"{passage} {prose('longer', 40)}"] * 2 + [f"{passage} w{n}" for n in range(250)]
+    kept = dedup_lines(documents(spark, enumerate(lines))).where("text != ''")
+    assert {row.doc_id for row in kept.collect()} == {0, 2}
+    assert 0 < max(pairs_written) <= 25 * len(lines)
+
+
+def test_pairs_that_the_first_hubs_miss_are_still_found(spark):
+    # The two lines of a pair have no four words in a row in common, but for those that all have.
+    passage = " ".join(f"p{n}" for n in range(20))
+    lines = [
+        " ".join([passage, *(f"w{pair}x{n}" if n % 3 else f"{side}{pair}x{n}" for n in range(19))])
+        for pair in range(100)
+        for side in "ab"
+    ]
+    kept = dedup_lines(documents(spark, enumerate(lines))).where("text != ''")
+    assert {row.doc_id for row in kept.collect()} == set(range(0, 200, 2))
+
+
 def test_a_fingerprint_has_one_bit_for_each_of_its_words(spark):
     words = [f"w{n}" for n in range(400)]
     prints = fingerprints_of(spark, [*words, "W0, w1 w1", " ".join(words[:127]), " ".join(words)])
