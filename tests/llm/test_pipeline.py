@@ -40,6 +40,17 @@ def test_each_stage_removes_what_it_is_there_for(spark, write_tables):
     assert {row.doc_id for row in packed.collect()} == {*range(40), 54, None}
 
 
+def test_documents_that_quote_one_passage_cost_a_few_links_each(spark, empty, pairs_written):
+    passage = prose("quoted", 50)
+    quotes = [f"{prose('longer', 30)} {passage}"] * 2 + [f"w{n} {passage}" for n in range(200)]
+    docs = documents(spark, [(n, f"{prose(n, 20)}\n{quote}") for n, quote in enumerate(quotes)])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, empty.folder).orderBy("doc_id")
+    firsts = {n: f"\n{quotes[n]}" for n in (0, 2)}
+    expected = [prose(n, 20) + firsts.get(n, "") for n in range(len(quotes))]
+    assert [row.text for row in kept.collect()] == expected
+    assert 0 < max(pairs_written) <= 25 * len(quotes)
+
+
 def test_every_stage_takes_odd_rows_directly(spark, odd):
     docs = documents(spark, odd_rows(), clashing=True)
     for name, stage in corpus_pipeline.STAGES:
