@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rowtide.llm import queries
+from rowtide.llm import queries, similar_lines
 from rowtide.llm.corpus import stored
 from rowtide.llm.line_dedup import dedup_lines
 from rowtide.llm.similar_lines import (
@@ -221,6 +221,56 @@ def test_pairs_that_the_first_hubs_miss_are_still_found(spark):
     assert {row.doc_id for row in kept.collect()} == set(range(0, 200, 2))
 
 
+def test_shared_phrases_are_those_of_plain_counting_and_need_no_sort(as_if_large, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LEAST_PART_WORDS", 1000)
+    monkeypatch.setattr(similar_lines, "_TASK_PHRASES", 3000, raising=False)
+    rng, plans, pieces = random.Random(0), [], defaultdict(Counter)
+    lines = [["hot"] * 4000] * 2 + [["own"] * 12, ["x"] * 12, list("axxxxbcd")]
+    lines += [rng.choices("abcdefgh", k=rng.choice([4, 8, 12])) for _ in range(300)]
+    for line, words in enumerate(lines):
+        padded = (None, *words, None, None)
+        for at in range(len(words)):
+            pieces[padded[at : at + 4]][line] += at % 4 == 1
+
+    def store(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    rows = [(n, " ".join(words), len(words)) for n, words in enumerate(lines)]
+    rows = stored(as_if_large.createDataFrame(rows, "line long, text string, n_words int"))
+    found = defaultdict(list)
+    for row in similar_lines._shared_phrases(rows, LineSimilarity(), 4, store).collect():
+        found[row.bucket].append((row.line, row.pieces))
+    expected = [own.items() for own in pieces.values() if len(own) > 1 and own.total()]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+    assert len(plans) > 1 and not any("Sort" in plan for plan in plans)
+
+
+def test_long_lines_with_unlike_words_are_parted_before_their_edit_distance(spark, monkeypatch):
+    def only_if_close(a, b, edits):
+        unlike = F.size(F.array_except(a, b)) > 2 * edits + 1
+        return F.when(unlike, F.raise_error("unlike lines")).otherwise(within_edits(a, b, edits))
+
+    def replaced(name, places):
+        return " ".join(f"{name if n in places else 'w'}{n}" for n in range(1000))
+
+    monkeypatch.setattr(similar_lines, "within_edits", only_if_close)
+    lines = [replaced("", ()), replaced("near", range(200)), replaced("far", range(200, 401))]
+    lines += [replaced(name, range(600)) for name in "abcdef"]
+    assert dedup_lines(documents(spark, [(1, "\n".join(lines))])).first().removed_lines == [1]
+
+
+def test_words_are_the_same_between_any_signs_and_spaces(spark):
+    rng = random.Random(0)
+    # Made-up lines of letters, marks, digits, signs and spaces, some beyond 16 bits.
+    characters = "aZ7É\u0301²語𝐀   ,-_^]\\\t\r\x00\u00a0…😀"
+    lines = ["".join(rng.choices(characters, k=rng.randint(0, 12))) for _ in range(3000)]
+    rows = similar_lines.normalised(documents(spark, enumerate(lines))).collect()
+    words = {n: own for n, line in enumerate(lines) if (own := normalised(line))}
+    expected = {n: (" ".join(own), len(own)) for n, own in words.items()}
+    assert {row.doc_id: (row.text, row.n_words) for row in rows} == expected
+
+
 def test_a_fingerprint_has_one_bit_for_each_of_its_words(spark):
     words = [f"w{n}" for n in range(400)]
     prints = fingerprints_of(spark, [*words, "W0, w1 w1", " ".join(words[:127]), " ".join(words)])
