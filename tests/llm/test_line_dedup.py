@@ -260,6 +260,32 @@ def test_long_lines_with_unlike_words_are_parted_before_their_edit_distance(spar
     assert dedup_lines(documents(spark, [(1, "\n".join(lines))])).first().removed_lines == [1]
 
 
+@pytest.mark.parametrize("size", [50, 400])
+def test_lines_that_repeat_words_unlike_often_are_parted_before_their_edit_distance(
+    spark, monkeypatch, size
+):
+    def only_if_close(a, b, edits):
+        others = [F.size(F.array_remove(words, "buy")) for words in (a, b)]
+        unlike = F.abs(others[0] - others[1]) > edits
+        return F.when(unlike, F.raise_error("unlike lines")).otherwise(within_edits(a, b, edits))
+
+    monkeypatch.setattr(similar_lines, "within_edits", only_if_close)
+    # Made-up spam. The second line takes all the edits allowed, and each later one takes one more.
+    steps = [4 + n * (size // 5) + max(n - 1, 0) for n in range(4)]
+    lines = [" ".join(["buy"] * step + ["now"] * (size - step)) for step in steps]
+    assert dedup_lines(documents(spark, [(1, "\n".join(lines))])).first().removed_lines == [1]
+
+
+def test_a_fingerprint_counts_every_word_of_a_repetitive_line_or_none(spark):
+    words = [f"w{n}" for n in range(100)]
+    lines = [" ".join(words * 3), "w0 " * (2**15 - 1), "w0 " * 2**15, " ".join(words)]
+    rows = documents(spark, enumerate(lines)).selectExpr("doc_id AS line", "text")
+    counts = dict(line_fingerprints(rows).select("line", "counts").collect())
+    assert sum(counts[0]) == 300 and all(count and count % 3 == 0 for count in counts[0])
+    assert sorted(counts[1]) == [0] * 15 + [2**15 - 1]
+    assert counts[2] is None and counts[3] is None
+
+
 def test_words_are_the_same_between_any_signs_and_spaces(spark):
     rng = random.Random(0)
     # Made-up lines of letters, marks, digits, signs and spaces, some beyond 16 bits.
